@@ -8,6 +8,7 @@ import sys
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 
@@ -16,6 +17,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Entries gathered at a time for a batched solve. Small enough to stay in the processor's cache.
 _SOLVE_ENTRIES = 4096
+# A column with more entries than this is cheaper to multiply in dense form.
+_DENSE_COLUMN_ROWS = 24
 
 
 class SparseRows:
@@ -90,6 +93,52 @@ def solve_rows(
     return solved, predicted
 
 
+def sample_features(features: pa.Array, weights: pa.Array, n_draws: int, seed: int) -> np.ndarray:
+    """Draw features of each non-empty row in proportion to their squared weights.
+
+    In every draw, each feature gets one random waiting time, the same in all rows, and a row takes
+    the feature that comes first once the times are divided by its squared weights. Rows therefore
+    agree about as often as their weights overlap (Moulton and Jiang, 2018).
+    """
+    found, sizes = features.flatten().to_numpy(), features.value_lengths().to_numpy()
+    distinct, positions = np.unique(found, return_inverse=True)
+    slowness = (weights.flatten().to_numpy() ** -2).astype(np.float32)
+    drawn = np.empty((len(sizes), n_draws), np.int32)
+    for draw, salt in enumerate(np.random.default_rng(seed).integers(1 << 62, size=n_draws)):
+        uniform = (pd.util.hash_array(distinct + salt) >> 11) / (1 << 53)
+        waits = -np.log1p(-uniform).astype(np.float32)[positions] * slowness
+        # Positive floats order as their bits do, so the feature can ride in the low half.
+        tagged = waits.view(np.int32).astype(np.int64) << 32 | found
+        drawn[:, draw] = np.minimum.reduceat(tagged, np.cumsum(sizes) - sizes) & 0xFFFFFFFF
+    return drawn
+
+
+def cosines_within_groups(features: pa.Array, weights: pa.Array, groups: pa.Array) -> np.ndarray:
+    """The matrix of cosines between different rows of the same group, and 0 elsewhere."""
+    size = len(features)
+    rows, values = features.value_parent_indices().to_numpy(), weights.flatten().to_numpy()
+    values = values / np.sqrt(np.bincount(rows, values**2))[rows]
+    group_numbers = groups.dictionary_encode().indices.to_numpy().astype(np.int64)
+    columns = group_numbers[rows] << 32 | features.flatten().to_numpy()
+    order = np.argsort(columns)
+    rows, columns, values = rows[order], columns[order], values[order]
+    columns = np.cumsum(np.diff(columns, prepend=columns[:1]) > 0)
+
+    # Columns that many rows share are multiplied as a dense matrix, the others entry by entry.
+    is_common = np.bincount(columns) > _DENSE_COLUMN_ROWS
+    in_dense = is_common[columns]
+    dense = np.zeros((size, is_common.sum()))
+    dense[rows[in_dense], is_common.cumsum()[columns[in_dense]] - 1] = values[in_dense]
+    cosines = dense @ dense.T
+    padded, first = np.append(columns, -1), np.flatnonzero(~in_dense)
+    for gap in range(1, _DENSE_COLUMN_ROWS):
+        first = first[padded[first + gap] == columns[first]]
+        for one, other in ((first, first + gap), (first + gap, first)):
+            np.add.at(cosines.ravel(), rows[one] * size + rows[other], values[one] * values[other])
+    np.fill_diagonal(cosines, 0)
+    return cosines
+
+
 def to_lists(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as an Arrow list array."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
