@@ -15,8 +15,8 @@ from pyspark import cloudpickle
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Entries gathered at a time for a batched solve. Small enough to stay in the processor's cache.
-_SOLVE_ENTRIES = 4096
+# Entries worked on at a time. Their model rows are few enough to stay in the processor's cache.
+_GROUP_ENTRIES = 4096
 # A column with more entries than this is cheaper to multiply in dense form.
 _DENSE_COLUMN_ROWS = 24
 
@@ -32,7 +32,6 @@ class SparseRows:
         found = features.flatten().to_numpy()
         position = np.full(max(found.max(initial=0), vocabulary.max(initial=0)) + 1, len(vocabulary))
         position[vocabulary] = np.arange(len(vocabulary))
-        self.width = len(vocabulary)
         self.sizes = features.value_lengths().fill_null(0).to_numpy()
         self.rows = np.repeat(np.arange(len(self.sizes)), self.sizes)
         self.columns = position[found]
@@ -42,18 +41,23 @@ class SparseRows:
         """Sum one value per entry within each row."""
         return np.bincount(self.rows, values, len(self.sizes))
 
-    def column_sums(self, values: np.ndarray) -> np.ndarray:
-        """Sum one value per entry within each column of the vocabulary."""
-        return np.bincount(self.columns, values, self.width)[: self.width]
-
     def per_entry(self, values: np.ndarray) -> np.ndarray:
         """Repeat one value per row for each of the row's entries."""
         return np.repeat(values, self.sizes)
 
-    def dot_each(self, vectors: np.ndarray) -> np.ndarray:
-        """The dot product of every row with each of a stack of dense vectors."""
-        products = [self.row_sums(vector.take(self.columns) * self.weights) for vector in vectors]
-        return np.stack(products, axis=1)
+    def times(self, matrix: np.ndarray) -> np.ndarray:
+        """Multiply by a matrix with one row per column. Equal rows give equal bits."""
+        products = np.zeros((len(self.sizes), matrix.shape[1]))
+        for rows, entries, is_real in self.padded_groups():
+            weights = (self.weights[entries] * is_real).astype(matrix.dtype)
+            products[rows] = np.einsum("re,rek->rk", weights, matrix.take(self.columns[entries], 0))
+        return products
+
+    def add_to_columns(self, sums: np.ndarray, scales: np.ndarray, by_row: np.ndarray) -> None:
+        """For each entry, add its row's vector in `by_row`, scaled, to its column of `sums`."""
+        scales = scales.astype(sums.dtype)
+        for line, values in zip(sums, by_row.T.astype(sums.dtype, order="C")):
+            np.add.at(line, self.columns, scales * self.per_entry(values))
 
     def padded_groups(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Non-empty rows of similar size: their numbers, a grid of their entries, and its mask."""
@@ -62,7 +66,7 @@ class SparseRows:
         for value in np.unique(size_class[self.sizes > 0]):
             members = np.flatnonzero(size_class == value)
             steps = np.arange(self.sizes[members].max())
-            at_once = max(1, _SOLVE_ENTRIES // max(len(steps), 32))
+            at_once = max(1, _GROUP_ENTRIES // max(len(steps), 32))
             for first in range(0, len(members), at_once):
                 rows = members[first : first + at_once]
                 is_real = steps < self.sizes[rows, None]
@@ -82,17 +86,45 @@ def solve_rows(
     solved = np.zeros((len(batch.sizes), rank), np.float32)
     predicted = np.zeros(len(batch.rows), np.float32)
     for rows, entries, is_real in batch.padded_groups():
-        present = factors[batch.columns[entries]] * is_real[..., None]
-        extra = (confidence * batch.weights[entries]).astype(np.float32)[..., None]
+        present = factors.take(batch.columns[entries], 0)
+        extra = (confidence * batch.weights[entries] * is_real).astype(np.float32)[..., None]
         transposed = present.transpose(0, 2, 1)
         system = gram + transposed @ (extra * present)
         system[:, diagonal, diagonal] += ridge * batch.sizes[rows, None]
-        solution = np.linalg.solve(system, transposed @ (1 + extra)).astype(np.float32)
+        solution = np.linalg.solve(system, transposed @ (is_real[..., None] + extra))
         solved[rows] = solution[..., 0]
-        predicted[entries[is_real]] = (present @ solution)[..., 0][is_real]
+        predicted[entries[is_real]] = (present @ solved[rows, :, None])[..., 0][is_real]
     return solved, predicted
 
 
+def infer_mixtures(
+    batch: SparseRows, likelihoods: np.ndarray, prior: float, steps: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The Dirichlet parameters of each row's topic mixture, by variational inference.
+
+    `likelihoods` has a row for every column, with zeros for the unknown features. Also returns
+    each entry's count divided by its likelihood under the mixture.
+    """
+    posterior = np.full((len(batch.sizes), likelihoods.shape[1]), prior, np.float32)
+    surprise = np.zeros(len(batch.rows), np.float32)
+    for rows, entries, is_real in batch.padded_groups():
+        present = likelihoods.take(batch.columns[entries], 0)
+        counts = (batch.weights[entries] * is_real).astype(np.float32)[..., None]
+        shares = np.ones((len(rows), likelihoods.shape[1], 1), np.float32)
+        for _ in range(steps):
+            ratios = counts / (present @ shares + 1e-20)
+            estimate = prior + shares * (present.transpose(0, 2, 1) @ ratios)
+            shares = exp_digamma(estimate)
+        posterior[rows] = estimate[..., 0]
+        surprise[entries[is_real]] = (counts / (present @ shares + 1e-20))[..., 0][is_real]
+    return posterior, surprise
+
+
+def exp_digamma(x: np.ndarray) -> np.ndarray:
+    """exp(digamma(x)) to within 0.1%: two steps of the recurrence, then the asymptotic series."""
+    return (x + 1.5 + 1 / (24 * x + 37)) * np.exp(-1 / x - 1 / (x + 1))
+
+
 def sample_features(features: pa.Array, weights: pa.Array, n_draws: int, seed: int) -> np.ndarray:
     """Draw features of each non-empty row in proportion to their squared weights.
 

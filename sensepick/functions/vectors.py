@@ -7,6 +7,8 @@ of the squared weights. The functions here take the name of such a column.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_FEW_FEATURES = 6
+
 
 def entries(vector: str = "vector") -> Column:
     """Generate a `feature` and `weight` row for each entry; none for an empty vector."""
@@ -28,13 +30,21 @@ def fingerprint(vector: str = "vector") -> Column:
 
 
 def dot(left: str, right: str) -> Column:
-    """Dot product, summed in feature order so that equal vectors give equal bits."""
+    """Dot product, summed in feature order so that equal vectors give equal bits.
+
+    The features of a short `right` vector, such as a category's, are looked up one by one. Longer
+    vectors are intersected first.
+    """
+
+    def weight(vector: str) -> str:
+        return f"get({vector}.weights, int(array_position({vector}.features, feature)) - 1)"
+
     return F.expr(f"""
         aggregate(
-            array_intersect({left}.features, {right}.features), 0D,
-            (total, shared) -> total
-                + {left}.weights[array_position({left}.features, shared) - 1]
-                * {right}.weights[array_position({right}.features, shared) - 1])""")
+            if(size({right}.features) <= {_FEW_FEATURES},
+               {right}.features, array_intersect({left}.features, {right}.features)),
+            0D,
+            (total, feature) -> total + coalesce({weight(left)} * {weight(right)}, 0D))""")
 
 
 def cosine(left: str, right: str) -> Column:

@@ -112,8 +112,8 @@ class TopicClassifier:
         cells = self._gains().selectExpr("feature", "tinyint(slot) AS slot", "gain").toArrow()
         features = cells["feature"].to_numpy()
         is_known = np.bincount(features, minlength=HASH_WIDTH) > 0
-        gains = np.zeros((len(self.topics), is_known.sum() + 1))
-        gains[cells["slot"].to_numpy(), is_known.cumsum()[features] - 1] = cells["gain"].to_numpy()
+        gains = np.zeros((is_known.sum() + 1, len(self.topics)))
+        gains[is_known.cumsum()[features] - 1, cells["slot"].to_numpy()] = cells["gain"].to_numpy()
         context = self.likelihoods.sparkSession.sparkContext
         model = context.broadcast((np.flatnonzero(is_known), gains))
         numbers, priors, unseen = map(np.array, zip(*self.topics))
@@ -122,7 +122,7 @@ class TopicClassifier:
         def predict_topic(features: pa.Array, weights: pa.Array) -> pa.Array:
             vocabulary, gains = model.value
             batch = SparseRows(features, weights, vocabulary)
-            scores = priors + np.outer(batch.row_sums(batch.weights), unseen) + batch.dot_each(gains)
+            scores = priors + np.outer(batch.row_sums(batch.weights), unseen) + batch.times(gains)
             slots = (scores >= scores.max(axis=1, keepdims=True) - TIE_MARGIN).argmax(axis=1)
             return pa.StructArray.from_arrays(
                 [numbers[slots].astype(np.int32), scores[np.arange(len(slots)), slots]],

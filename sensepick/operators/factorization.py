@@ -49,10 +49,10 @@ class FeatureFactors:
     def fit(cls, index: Index) -> "FeatureFactors":
         """Factorize the articles' vectors, in one pass over them per iteration."""
         settings, vocabulary = index.settings, index.idf.vocabulary
-        if not matrices.fits_broadcast(vocabulary, settings.rank):
-            raise ValueError(f"feature factors of rank {settings.rank} are too large to broadcast")
-        noise = np.random.default_rng(settings.seed).standard_normal
-        model = cls(vocabulary, noise((len(vocabulary), settings.rank), np.float32) / settings.rank, settings)
+        matrices.require_broadcast(vocabulary, settings.rank)
+        shape = (len(vocabulary), settings.rank)
+        noise = np.random.default_rng(settings.seed).standard_normal(shape, np.float32)
+        model = cls(vocabulary, noise / np.linalg.norm(noise, axis=1, keepdims=True), settings)
         with matrices.cached_matrix(index.articles) as matrix:
             for _ in range(settings.iterations if len(vocabulary) else 0):
                 model = model._sweep(matrix)
@@ -102,11 +102,9 @@ class FeatureFactors:
         def add_batch(sums: np.ndarray, batch: SparseRows, inputs: tuple) -> None:
             solved, predicted = solve_rows(batch, *inputs)
             extra = confidence * batch.weights
-            pull = 1 + extra * (1 - predicted)
-            for factor, values in enumerate(solved.T):
-                sums[factor, :size] += batch.column_sums(pull * batch.per_entry(values))
-            sums[rank, :size] += batch.column_sums(np.ones_like(extra))
-            sums[rank + 1, :size] += batch.column_sums(extra * batch.per_entry((solved**2).sum(axis=1)))
+            batch.add_to_columns(sums[:rank], 1 + extra * (1 - predicted), solved)
+            batch.add_to_columns(sums[rank + 1 :], extra, (solved**2).sum(axis=1, keepdims=True))
+            sums[rank] += np.bincount(batch.columns, minlength=size + rank)
             sums[:rank, size:] += solved.T @ solved
 
         # One column per feature holds b - E y, then n, then E's trace. G follows the last column.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sensepick.operators import links
-from sensepick.operators.partitioning import salted_join
+from sensepick.operators.partitioning import TINY_INPUT_BYTES, input_bytes, salted_join
 from sensepick.sources.scratch import checkpoint, materialize
 
 
@@ -21,6 +21,9 @@ def pagerank(outlines: DataFrame, iterations: int = 20, damping: float = 0.85) -
         .agg(F.expr("collect_list(target_doc_id) AS successors")),
         "edges",
     )
+    # Cached by source, the edges stay where they are and only the ranks move.
+    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed_edges = edges.repartition(min(tasks, input_bytes(edges) // TINY_INPUT_BYTES + 1), "doc_id").persist()
     n_articles = max(outlines.count(), 1)
     out_degrees = edges.selectExpr("doc_id", "bigint(size(successors)) AS n_out")
 
@@ -31,13 +34,14 @@ def pagerank(outlines: DataFrame, iterations: int = 20, damping: float = 0.85) -
         handed_on = Observation()
         share = (F.lit(base) + damping * F.expr("coalesce(inflow, 0D)")) / F.size("successors")
         inflows = checkpoint(
-            edges.join(inflows, "doc_id", "left")
+            placed_edges.join(inflows.hint("shuffle_hash"), "doc_id", "left")
             .select(F.explode("successors").alias("doc_id"), share.alias("share"))
             .groupBy("doc_id")
             .agg(F.expr("sum(share) AS inflow"), F.expr("count(*) AS n_in"))
             .observe(handed_on, F.expr("coalesce(sum(inflow), 0D) AS total"))
         )
         base = (1 - damping * handed_on.get["total"]) / n_articles
+    placed_edges.unpersist()
     return (
         outlines.join(inflows, "doc_id", "left")
         .join(out_degrees, "doc_id", "left")

@@ -11,15 +11,11 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from sensepick.functions import vectors
 from sensepick.functions.kernels import SparseRows, to_lists
-from sensepick.operators.features import plain_counts
-from sensepick.sources.scratch import materialize
 
 # The most that a model may take up if it is to be sent to every executor.
-MAX_BROADCAST_BYTES = 512 << 20
+MAX_BROADCAST_BYTES = 640 << 20
 # Sums are shuffled in blocks of this many numbers.
 BLOCK_CELLS = 1 << 16
 # Every task emits a whole set of sums, so a pass uses no more tasks per core than this.
@@ -31,16 +27,19 @@ def fits_broadcast(vocabulary: np.ndarray, width: int) -> bool:
     return 4 * len(vocabulary) * width <= MAX_BROADCAST_BYTES
 
 
+def require_broadcast(vocabulary: np.ndarray, width: int) -> None:
+    if not fits_broadcast(vocabulary, width):
+        raise ValueError(f"{width} numbers for each of {len(vocabulary)} features are too many")
+
+
 @contextmanager
-def cached_matrix(articles: DataFrame) -> Iterator[DataFrame]:
-    """The `features` and `weights` of the non-empty vectors, cached while the block runs."""
-    tasks = TASKS_PER_CORE * articles.sparkSession.sparkContext.defaultParallelism
-    matrix = (
-        articles.where("vector.norm2 > 0")
-        .selectExpr("vector.features", "vector.weights::array<float> AS weights")
-        .coalesce(tasks)
-        .persist()
-    )
+def cached_matrix(
+    rows: DataFrame, features: str = "vector.features", weights: str = "vector.weights"
+) -> Iterator[DataFrame]:
+    """Two list columns as `features` and `weights`, cached while the block runs."""
+    tasks = TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    matrix = rows.selectExpr(f"{features} AS features", f"{weights} AS weights")
+    matrix = matrix.coalesce(tasks).persist()
     try:
         yield matrix
     finally:
@@ -53,6 +52,7 @@ def sum_over_batches(
     model: object,
     shape: tuple[int, int],
     add_batch: Callable[[np.ndarray, SparseRows, object], None],
+    dtype: type = np.float32,
 ) -> np.ndarray:
     """One pass: `add_batch(sums, batch, model)` adds each batch's share to an array of sums.
 
@@ -65,7 +65,7 @@ def sum_over_batches(
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, model = shared.value
-        sums = np.zeros(shape, np.float32)
+        sums = np.zeros(shape, dtype)
         for batch in batches:
             add_batch(sums, SparseRows(batch["features"], batch["weights"], vocabulary), model)
         for block, start in enumerate(range(0, sums.size, BLOCK_CELLS)):
@@ -77,34 +77,12 @@ def sum_over_batches(
             for block, cells in zip(batch["block"].to_pylist(), batch["cells"]):
                 totals[block] = totals.get(block, 0) + cells.values.to_numpy().astype(np.float64)
         for block, cells in totals.items():
-            yield as_row(block, cells.astype(np.float32))
+            yield as_row(block, cells.astype(dtype))
 
-    schema = "block int, cells array<float>"
+    schema = f"block int, cells array<{'float' if dtype == np.float32 else 'double'}>"
     try:
         partial = matrix.mapInArrow(sum_partition, schema)
         blocks = partial.repartition("block").mapInArrow(add_blocks, schema).toArrow()
     finally:
         shared.destroy()
     return blocks.sort_by("block")["cells"].combine_chunks().flatten().to_numpy().reshape(shape)
-
-
-def vocabulary_counts(articles: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """`doc_id` and an MLlib vector `counts` as wide as the vocabulary, where that is not empty.
-
-    MLlib's models are dense, so dropping the unused hash buckets shrinks them in proportion.
-    """
-    shared = articles.sparkSession.sparkContext.broadcast(vocabulary)
-
-    @F.arrow_udf("struct<indices: array<int>, values: array<double>>")
-    def renumber(features: pa.Array, counts: pa.Array) -> pa.Array:
-        batch = SparseRows(features, counts, shared.value)
-        is_known = batch.columns < len(shared.value)
-        offsets = np.append(0, batch.row_sums(is_known).cumsum()).astype(np.int32)
-        kept = batch.columns[is_known].astype(np.int32), batch.weights[is_known]
-        lists = [pa.ListArray.from_arrays(offsets, values) for values in kept]
-        return pa.StructArray.from_arrays(lists, ["indices", "values"])
-
-    kept = plain_counts(articles).withColumn("kept", renumber("counts.indices", "counts.values"))
-    counts = vectors.mllib_layout(len(vocabulary), "kept.indices", "kept.values").alias("counts")
-    stored = materialize(kept.select("doc_id", counts, F.expr("size(kept.indices) AS size")), "counts")
-    return stored.where("size > 0").drop("size")

@@ -17,9 +17,14 @@ MAX_WINDOW_ROWS = 1_000_000
 _POSITION_BITS = 33
 
 
+def highest_first(value: str, tie_break: str, decimals: int = SCORE_DECIMALS) -> list[Column]:
+    """Ascending sort keys for the highest rounded value first, then the lowest tie-breaker."""
+    # Spark's `round` goes through BigDecimal, which would dominate the cost of a sort.
+    return [F.expr(f"-rint({value} * 1e{decimals})"), F.expr(tie_break)]
+
+
 def by_score(tie_break: str = "doc_id") -> list[Column]:
-    """Ascending sort keys for the highest `score` first, then the lowest id."""
-    return [F.expr(f"-round(score, {SCORE_DECIMALS})"), F.col(tie_break)]
+    return highest_first("score", tie_break)
 
 
 def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:

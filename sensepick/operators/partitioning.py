@@ -3,11 +3,11 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-# Keys are counted in this many hash buckets, which bounds the histogram that finds hot ones.
-KEY_BUCKETS = 4096
+# At most this many keys of a join are split, the heaviest first. Other keys are joined unsplit.
+MAX_HOT_KEYS = 256
 # A key is never split into shards of fewer rows than this.
 MIN_SHARD_ROWS = 10_000
 # Rows that come from less input than this are not worth a counting pass.
@@ -24,10 +24,6 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Spread a scan of few row groups over all cores before costly per-row work.
 
@@ -53,10 +49,11 @@ def salted_join(
 ) -> DataFrame:
     """An equi-join with the usual result, in which no task receives all rows of a hot key.
 
-    A counting pass over the key column finds the keys that hold more than a task's share. Their
-    rows are dealt into shards by a hash of the `left_id` expression, and only their partners are
-    copied to each shard. An inner join with `right_id` splits hot keys on the right too. A side
-    that is counted is computed twice, so it should be cheap or stored.
+    A counting pass over the key columns finds the keys with more than a task's share of the work.
+    Their rows are dealt into shards by a hash of the `left_id` expression, and only their partners
+    are copied to each shard. An inner join with `right_id` counts and splits both sides, so it also
+    finds keys that are hot only in the output. A counted side is computed twice, so it should be
+    cheap or stored.
 
     Adaptive execution splits skewed joins as well, but not when a side ends in an aggregate, and
     not when the input is small and only the output is large. Both are common here.
@@ -64,40 +61,55 @@ def salted_join(
     if how not in ("inner", "left", "semi", "anti") or (right_id and how != "inner"):
         raise ValueError(f"cannot salt a {how} join this way")
     keys = [on] if isinstance(on, str) else list(on)
-    bucket = f"pmod(xxhash64({', '.join(keys)}), {KEY_BUCKETS})"
-    left_shards = _hot_buckets(left, bucket)
-    right_shards = _hot_buckets(right, bucket) if right_id else {}
-    salts = []
-    if left_shards:
-        left, right = _add_salt(left, right, "_left_salt", bucket, left_shards, left_id)
-        salts.append("_left_salt")
-    if right_shards:
-        right, left = _add_salt(right, left, "_right_salt", bucket, right_shards, right_id)
-        salts.append("_right_salt")
-    joined = left.join(right, keys + salts, how)
-    return joined.drop(*salts) if salts else joined
-
-
-def _hot_buckets(rows: DataFrame, bucket: str) -> dict[int, int]:
-    """The number of shards for each bucket of keys that is too large for one task."""
-    if input_bytes(rows) < SMALL_INPUT_BYTES:
+    key = f"xxhash64({', '.join(keys)})"
+    hot = _hot_keys(key, left, right if right_id else None)
+    if not hot:
+        return left.join(right, keys, how)
+    left_shards, right_shards = (
+        ", ".join(f"{value}L, {shards[side]}" for value, shards in hot.items()) for side in (0, 1)
+    )
+    left, right = _add_salt(left, right, "_left_salt", f"map({left_shards})[{key}]", left_id)
+    right, left = _add_salt(right, left, "_right_salt", f"map({right_shards})[{key}]", right_id)
+    salts = ["_left_salt", "_right_salt"] if right_id else ["_left_salt"]
+    return left.join(right, keys + salts, how).drop(*salts)
+
+
+def _hot_keys(key: str, left: DataFrame, right: DataFrame | None) -> dict[int, tuple[int, int]]:
+    """The hashes of the keys that are too heavy for one task, with their shards on each side."""
+    counted = [left] if right is None else [left, right]
+    if sum(map(input_bytes, counted)) < SMALL_INPUT_BYTES:
         return {}
-    sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
-    tasks = min(2 * shuffle_partitions(rows), KEY_BUCKETS // 2)
-    shard_rows = max(MIN_SHARD_ROWS, sum(sizes.values()) / tasks)
-    # Shards land in tasks by hash, so many small ones even out better than a few full ones.
-    return {
-        key: math.ceil(size / max(MIN_SHARD_ROWS, shard_rows / 8))
-        for key, size in sizes.items()
-        if size > shard_rows
-    }
+    rows = left.selectExpr(f"{key} AS key", "true AS is_left")
+    if right is not None:
+        rows = rows.union(right.selectExpr(key, "false"))
+    overall = Observation()
+    heaviest = (
+        rows.groupBy("key")
+        .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
+        .selectExpr("*", "double(n_left) * n_right + n_left + n_right AS work")
+        .observe(overall, F.expr("coalesce(sum(work), 0D) AS work"))
+        .orderBy(F.desc("work"))
+        .take(MAX_HOT_KEYS)
+    )
+    # Shards land in tasks by hash, so several small ones per task even out better than one.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shard_work = max(MIN_SHARD_ROWS, overall.get["work"] / tasks / 8) if heaviest else 0
+    hot = {}
+    for value, n_left, n_right, work in heaviest:
+        shards = work / shard_work
+        if shards > 2:
+            # Square shards copy the fewest rows.
+            across = max(1, min(shards, math.sqrt(shards * n_left / max(n_right, 1e-9))))
+            hot[value] = math.ceil(across), math.ceil(shards / across)
+    return hot
 
 
 def _add_salt(
-    dealt: DataFrame, copied: DataFrame, salt: str, bucket: str, hot: dict[int, int], row_id: str
+    dealt: DataFrame, copied: DataFrame, salt: str, shards: str, row_id: str | None
 ) -> tuple[DataFrame, DataFrame]:
-    listed = ", ".join(f"{key}L, {count}" for key, count in hot.items())
-    shards = f"coalesce(try_element_at(map({listed}), {bucket}), 1)"
+    if row_id is None:
+        return dealt, copied
+    shards = f"coalesce({shards}, 1)"
     return (
         dealt.selectExpr("*", f"int(pmod(xxhash64({row_id}), {shards})) AS {salt}"),
         copied.selectExpr("*", f"explode(sequence(0, {shards} - 1)) AS {salt}"),

@@ -10,7 +10,7 @@ from sensepick.functions.stemming import porter_stem
 from sensepick.functions.tokens import feature_of
 from sensepick.operators.features import Idf, count_runs
 from sensepick.operators.index import Index
-from sensepick.operators.ordering import SCORE_DECIMALS, top_per_group
+from sensepick.operators.ordering import SCORE_DECIMALS, highest_first, top_per_group
 from sensepick.operators.partitioning import salted_join
 from sensepick.sources.scratch import materialize
 
@@ -94,5 +94,5 @@ def _with_idf(terms: DataFrame, idf: Idf) -> DataFrame:
 
 def _heaviest(counts: DataFrame, idf: Idf, group: str, limit: int, decimals: int) -> DataFrame:
     weighted = _with_idf(counts, idf).where("idf > 0").selectExpr(group, "term", "n * idf AS weight")
-    order = [F.expr(f"-round(weight, {decimals})"), F.col("term")]
+    order = highest_first("weight", "term", decimals)
     return top_per_group(weighted, [group], order, limit).selectExpr(group, "rank", "term", "weight")

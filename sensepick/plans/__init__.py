@@ -3,3 +3,20 @@
 The folder holds one `<table>.parquet` per table of `sensepick.sources.tables`. A query that writes
 on its way uses a fresh scratch location. `sql/` states the same results in plain SQL.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sensepick.plans import corpus, indexing, links, search, topics, traffic
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name."""
+    return {
+        name: query
+        for module in (corpus, indexing, links, search, topics, traffic)
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -79,7 +79,8 @@ def fold_in_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     location = scratch_location(spark, "index")
     IndexStore(spark, location).save(inputs.index())
     indexing.factorize_index(spark, location)
-    return indexing.fold_in_edits(spark, location, inputs.location(ARTICLE_EDITS))
+    output = scratch_location(spark, "factors")
+    return indexing.fold_in_edits(spark, location, inputs.location(ARTICLE_EDITS), output)
 
 
 def cluster_articles(spark: SparkSession, data_dir: str) -> DataFrame:

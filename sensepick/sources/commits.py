@@ -57,6 +57,11 @@ class CommitFolder:
             return None
         return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(self.path(entry["part"]))
 
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write and commit one table, and return it as stored."""
+        self.commit(**{name: self.write_table(rows, name)})
+        return self.read_table(name)
+
     def commit(self, **changes: object) -> None:
         """Publish the state with some entries replaced."""
         state = self.state | changes

@@ -53,8 +53,7 @@ class IndexStore:
     def save_feature_factors(self, model: FeatureFactors) -> None:
         """Publish a version that also holds the feature side of a factorization."""
         self.folder.require_finished()
-        table = model.to_table(self.folder.spark)
-        self.folder.commit(feature_factors=self.folder.write_table(table, "feature-factors"))
+        self.folder.publish("feature_factors", model.to_table(self.folder.spark))
 
     def load(self, tokenizer: Tokenizer | None = None) -> Index:
         """The latest finished version. A custom tokenizer is not stored and must be given again."""

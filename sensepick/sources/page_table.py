@@ -27,7 +27,7 @@ class PageTable:
     def start_from(self, pages: DataFrame) -> None:
         """Store the pages of the dump, unless an earlier run did."""
         if not self._dump.state:
-            self._dump.commit(pages=self._dump.write_table(pages.select("doc_id", *self._content), "pages"))
+            self._dump.publish("pages", pages.select("doc_id", *self._content))
 
     def read(self) -> DataFrame:
         """The existing pages: `doc_id`, their content, and the deciding `edit_id` if any."""

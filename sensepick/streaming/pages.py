@@ -91,7 +91,7 @@ def start_fitting_idf(
     counts = features.document_frequencies(features.with_counts(corpus.with_tokens(articles, tokenizer)))
 
     def publish(frequencies: DataFrame, _: Batch) -> None:
-        folder.commit(frequencies=folder.write_table(frequencies, "frequencies"))
+        folder.publish("frequencies", frequencies)
 
     return micro_batches.start(counts, output, publish, pace, mode="complete")
 

@@ -1,13 +1,22 @@
-"""Helpers for comparing results."""
+"""Helpers for comparing results and for interrupting jobs."""
 
+import contextlib
+import io
+import itertools
 import math
+from collections.abc import Iterator
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from sensepick.operators.features import to_triples
 from sensepick.plans import sql
+from sensepick.sources.commits import CommitFolder
 
 
 def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -29,6 +38,37 @@ def expected(data_dir: str | Path, name: str, **tables: pa.Table) -> pa.Table:
     return connection.sql(sql.statement(name)).to_arrow_table()
 
 
+def physical_plan(result: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def dense_matrix(articles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending ids of the non-empty vectors, and those vectors over the features in use."""
+    triples = to_triples(articles).toArrow()
+    ids, rows = np.unique(triples["doc_id"], return_inverse=True)
+    features, columns = np.unique(triples["feature"], return_inverse=True)
+    matrix = np.zeros((len(ids), len(features)))
+    matrix[rows, columns] = triples["weight"]
+    return ids, matrix
+
+
+@contextlib.contextmanager
+def stop_at_commit(number: int) -> Iterator[None]:
+    """Expect the block to fail, as it is stopped just before its `number`-th commit."""
+    commit, calls = CommitFolder.commit, itertools.count(1)
+
+    def failing_commit(folder: CommitFolder, **changes: object) -> None:
+        if next(calls) == number:
+            raise RuntimeError("stopped by the test")
+        commit(folder, **changes)
+
+    with mock.patch.object(CommitFolder, "commit", failing_commit):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in an order that floating-point noise cannot change."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
