@@ -97,11 +97,16 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif parameter.name == "tokenizer":
         command.add_argument("--tokenizer", choices=("english", "unicode"), default="english")
         if parameter.default is parameter.empty:
-            command.add_argument("--stop-words", help="Parquet table; default: Spark's English list")
+            command.add_argument(
+                "--stop-words", help="Parquet table; default: Spark's English list"
+            )
     elif parameter.name == "settings":
         for field in dataclasses.fields(Settings):
             command.add_argument(
-                _flag(field.name), type=field.type, default=field.default, help="default: %(default)r"
+                _flag(field.name),
+                type=field.type,
+                default=field.default,
+                help="default: %(default)r",
             )
     elif parameter.name == "pace":
         command.add_argument("--files-per-batch", type=int, help="default: all that are waiting")

@@ -19,6 +19,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _GROUP_ENTRIES = 4096
 # A column with more entries than this is cheaper to multiply in dense form.
 _DENSE_COLUMN_ROWS = 24
+# Columns made dense at a time, which bounds the memory that very long texts take.
+_DENSE_SLAB_COLUMNS = 4096
+# Added to divisors that can be zero.
+_TINY = 1e-25
 
 
 class SparseRows:
@@ -30,7 +34,9 @@ class SparseRows:
 
     def __init__(self, features: pa.Array, weights: pa.Array, vocabulary: np.ndarray) -> None:
         found = features.flatten().to_numpy()
-        position = np.full(max(found.max(initial=0), vocabulary.max(initial=0)) + 1, len(vocabulary))
+        position = np.full(
+            max(found.max(initial=0), vocabulary.max(initial=0)) + 1, len(vocabulary)
+        )
         position[vocabulary] = np.arange(len(vocabulary))
         self.sizes = features.value_lengths().fill_null(0).to_numpy()
         self.rows = np.repeat(np.arange(len(self.sizes)), self.sizes)
@@ -79,24 +85,47 @@ def solve_rows(
     """The implicit-feedback least-squares factors of each row, given the features' `factors`.
 
     `gram` is the Gram matrix of `factors`, and the ridge penalty is scaled by each row's number of
-    entries. Also returns the preference that the solution predicts for each entry.
+    entries. Unknown features are ignored. Also returns the preference predicted for each entry.
     """
-    rank = factors.shape[1]
-    diagonal = np.arange(rank)
-    solved = np.zeros((len(batch.sizes), rank), np.float32)
+    eigenvalues, basis = (part.astype(np.float32) for part in np.linalg.eigh(gram))
+    solved = np.zeros((len(batch.sizes), len(basis)), np.float32)
     predicted = np.zeros(len(batch.rows), np.float32)
     for rows, entries, is_real in batch.padded_groups():
-        present = factors.take(batch.columns[entries], 0)
-        extra = (confidence * batch.weights[entries] * is_real).astype(np.float32)[..., None]
-        transposed = present.transpose(0, 2, 1)
-        system = gram + transposed @ (extra * present)
-        system[:, diagonal, diagonal] += ridge * batch.sizes[rows, None]
-        solution = np.linalg.solve(system, transposed @ (is_real[..., None] + extra))
-        solved[rows] = solution[..., 0]
-        predicted[entries[is_real]] = (present @ solved[rows, :, None])[..., 0][is_real]
+        columns = batch.columns[entries]
+        is_real &= columns < len(factors)
+        present = factors.take(columns, 0, mode="clip")
+        extra = (confidence * batch.weights[entries] * is_real).astype(np.float32)
+        penalty = ridge * is_real.sum(axis=1, keepdims=True, dtype=np.float32).clip(min=1)
+        # In these coordinates the equations are the identity plus the small part from `extra`.
+        scale = (eigenvalues.clip(min=0) + penalty) ** -0.5
+        solved[rows] = _conjugate_gradient(present, is_real + extra, extra, basis, scale)
+        predicted[entries[is_real]] = np.matvec(present, solved[rows])[is_real]
     return solved, predicted
 
 
+def _conjugate_gradient(
+    present: np.ndarray,
+    targets: np.ndarray,
+    extra: np.ndarray,
+    basis: np.ndarray,
+    scale: np.ndarray,
+) -> np.ndarray:
+    """Solve the equations of several rows at once, to a relative residual of 1e-5."""
+    residual = direction = np.vecmat(targets, present) @ basis * scale
+    solution = np.zeros_like(residual)
+    error = first_error = np.vecdot(residual, residual)[:, None]
+    for _ in range(4 * len(basis)):
+        if (error <= 1e-10 * first_error).all():
+            break
+        pulls = extra * np.matvec(present, (direction * scale) @ basis.T)
+        response = direction + np.vecmat(pulls, present) @ basis * scale
+        step = error / (np.vecdot(direction, response)[:, None] + _TINY)
+        solution, residual = solution + step * direction, residual - step * response
+        previous, error = error, np.vecdot(residual, residual)[:, None]
+        direction = residual + error / (previous + _TINY) * direction
+    return (solution * scale) @ basis.T
+
+
 def infer_mixtures(
     batch: SparseRows, likelihoods: np.ndarray, prior: float, steps: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -109,14 +138,14 @@ def infer_mixtures(
     surprise = np.zeros(len(batch.rows), np.float32)
     for rows, entries, is_real in batch.padded_groups():
         present = likelihoods.take(batch.columns[entries], 0)
-        counts = (batch.weights[entries] * is_real).astype(np.float32)[..., None]
-        shares = np.ones((len(rows), likelihoods.shape[1], 1), np.float32)
+        counts = (batch.weights[entries] * is_real).astype(np.float32)
+        shares = np.ones((len(rows), likelihoods.shape[1]), np.float32)
         for _ in range(steps):
-            ratios = counts / (present @ shares + 1e-20)
-            estimate = prior + shares * (present.transpose(0, 2, 1) @ ratios)
+            ratios = counts / (np.matvec(present, shares) + _TINY)
+            estimate = prior + shares * np.vecmat(ratios, present)
             shares = exp_digamma(estimate)
-        posterior[rows] = estimate[..., 0]
-        surprise[entries[is_real]] = (counts / (present @ shares + 1e-20))[..., 0][is_real]
+        posterior[rows] = estimate
+        surprise[entries[is_real]] = (counts / (np.matvec(present, shares) + _TINY))[is_real]
     return posterior, surprise
 
 
@@ -159,9 +188,13 @@ def cosines_within_groups(features: pa.Array, weights: pa.Array, groups: pa.Arra
     # Columns that many rows share are multiplied as a dense matrix, the others entry by entry.
     is_common = np.bincount(columns) > _DENSE_COLUMN_ROWS
     in_dense = is_common[columns]
-    dense = np.zeros((size, is_common.sum()))
-    dense[rows[in_dense], is_common.cumsum()[columns[in_dense]] - 1] = values[in_dense]
-    cosines = dense @ dense.T
+    cosines = np.zeros((size, size))
+    slabs, slots = np.divmod(is_common.cumsum()[columns] - 1, _DENSE_SLAB_COLUMNS)
+    for slab in np.unique(slabs[in_dense]):
+        chosen = in_dense & (slabs == slab)
+        dense = np.zeros((size, slots[chosen].max() + 1))
+        dense[rows[chosen], slots[chosen]] = values[chosen]
+        cosines += dense @ dense.T
     padded, first = np.append(columns, -1), np.flatnonzero(~in_dense)
     for gap in range(1, _DENSE_COLUMN_ROWS):
         first = first[padded[first + gap] == columns[first]]

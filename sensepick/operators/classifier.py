@@ -96,7 +96,9 @@ class TopicClassifier:
             return rows.selectExpr("*", f"cast(NULL AS {PREDICTION_TYPE}) AS prediction")
         if len(self.topics) > MAX_BROADCAST_TOPICS:
             return self._predict_by_join(rows, vector)
-        return rows.withColumn("prediction", self._predict(f"{vector}.features", f"{vector}.weights"))
+        return rows.withColumn(
+            "prediction", self._predict(f"{vector}.features", f"{vector}.weights")
+        )
 
     def _gains(self) -> DataFrame:
         """How much likelier a feature is than an unseen one, in the topic at position `slot`."""
@@ -133,7 +135,9 @@ class TopicClassifier:
 
     def _predict_by_join(self, rows: DataFrame, vector: str) -> DataFrame:
         """The same prediction through a shuffle join, with the common features salted."""
-        rows = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _row"), "unscored")
+        rows = materialize(
+            rows.selectExpr("*", "monotonically_increasing_id() AS _row"), "unscored"
+        )
         entries = rows.select("_row", vectors.entries(vector))
         gained = (
             salted_join(entries, self._gains(), "feature", left_id="_row")

@@ -49,12 +49,16 @@ def head_sample(pages: DataFrame, size: int = 600) -> DataFrame:
     The cut is found from the two order columns alone. It then reaches the scan as a filter, so
     the text of the rest of the dump is not read.
     """
-    head = pages.select(*DUMP_ORDER).orderBy(*DUMP_ORDER).take(size)
+    # Every task hands `size` rows to the final merge, so there is one task per core.
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    head = pages.select(*DUMP_ORDER).coalesce(cores).orderBy(*DUMP_ORDER).take(size)
     if not head:
         return pages.limit(0)
     last_file, last_pos = head[-1]
     file, pos = map(F.col, DUMP_ORDER)
-    return drop_redirects(pages.where((file < last_file) | ((file == last_file) & (pos <= last_pos))))
+    return drop_redirects(
+        pages.where((file < last_file) | ((file == last_file) & (pos <= last_pos)))
+    )
 
 
 def classify_pages(pages: DataFrame, tokenizer: Tokenizer) -> DataFrame:

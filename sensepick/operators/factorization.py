@@ -31,7 +31,9 @@ from sensepick.sources.scratch import ensure_checkpoint_dir
 def article_factors(index: Index) -> DataFrame:
     """`doc_id` and `factors` of every article with a non-empty vector."""
     settings, vocabulary = index.settings, index.idf.vocabulary
-    needs_mllib = settings.solver == "mllib" or not matrices.fits_broadcast(vocabulary, settings.rank)
+    needs_mllib = settings.solver == "mllib" or not matrices.fits_broadcast(
+        vocabulary, settings.rank
+    )
     if needs_mllib and len(vocabulary):
         return _mllib_factors(index.articles, settings)
     return FeatureFactors.fit(index).with_factors(index.articles).selectExpr("doc_id", "factors")
@@ -109,7 +111,9 @@ class FeatureFactors:
 
         # One column per feature holds b - E y, then n, then E's trace. G follows the last column.
         shape = (rank + 2, size + rank)
-        sums = matrices.sum_over_batches(matrix, self.vocabulary, self._solver_inputs(), shape, add_batch)
+        sums = matrices.sum_over_batches(
+            matrix, self.vocabulary, self._solver_inputs(), shape, add_batch
+        )
         n_articles, damping = sums[rank, :size, None], sums[rank + 1, :size, None] / 2
         right_side = sums[:rank, :size].T + damping * self.factors
         eigenvalues, basis = np.linalg.eigh(sums[:rank, size:])

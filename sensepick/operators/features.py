@@ -87,9 +87,11 @@ class Idf:
     min_doc_freq: int = DEFAULTS.min_doc_freq
 
     def table(self, with_corpus_size: bool = False) -> DataFrame:
-        """One `feature`, `df`, `n_articles`, `idf` row per feature, if wanted `EVERY_ARTICLE` too."""
+        """`feature`, `df`, `n_articles` and `idf` rows, if wanted one for `EVERY_ARTICLE` too."""
         idf = f"if(df >= {self.min_doc_freq}, ln({self.n_articles + 1}L / (df + 1)), 0D)"
-        table = self.frequencies.selectExpr("*", f"{self.n_articles}L AS n_articles", f"{idf} AS idf")
+        table = self.frequencies.selectExpr(
+            "*", f"{self.n_articles}L AS n_articles", f"{idf} AS idf"
+        )
         return table if with_corpus_size else table.where(f"feature != {EVERY_ARTICLE}")
 
     @property

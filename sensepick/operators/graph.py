@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sensepick.operators import links
-from sensepick.operators.partitioning import TINY_INPUT_BYTES, input_bytes, salted_join
-from sensepick.sources.scratch import checkpoint, materialize
+from sensepick.operators.partitioning import salted_join, shuffle_partitions
+from sensepick.sources.scratch import cached, checkpoint, materialize
 
 
 def pagerank(outlines: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -14,37 +14,30 @@ def pagerank(outlines: DataFrame, iterations: int = 20, damping: float = 0.85) -
     An article without links hands its rank to all. Shares are summed before they are shuffled, so
     a page that everything links to receives one row per task.
     """
-    edges = materialize(
+    successors = (
         links.resolve_links(outlines.withColumn("targets", F.array_distinct("targets")))
         .where("target_doc_id != doc_id")
         .groupBy("doc_id")
-        .agg(F.expr("collect_list(target_doc_id) AS successors")),
-        "edges",
+        .agg(F.expr("collect_list(target_doc_id) AS successors"), F.expr("count(*) AS n_out"))
     )
-    # Cached by source, the edges stay where they are and only the ranks move.
-    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed_edges = edges.repartition(min(tasks, input_bytes(edges) // TINY_INPUT_BYTES + 1), "doc_id").persist()
+    sources = materialize(successors, "successors")
     n_articles = max(outlines.count(), 1)
-    out_degrees = edges.selectExpr("doc_id", "bigint(size(successors)) AS n_out")
 
-    # An article's rank is `base`, which all get, plus the damped `inflow` of those linked to.
+    # An article's rank is `base`, which all get, plus its damped `inflow`.
     base = 1 / n_articles
-    inflows = edges.limit(0).selectExpr("doc_id", "0D AS inflow", "0L AS n_in")
-    for _ in range(iterations):
-        handed_on = Observation()
-        share = (F.lit(base) + damping * F.expr("coalesce(inflow, 0D)")) / F.size("successors")
-        inflows = checkpoint(
-            placed_edges.join(inflows.hint("shuffle_hash"), "doc_id", "left")
-            .select(F.explode("successors").alias("doc_id"), share.alias("share"))
-            .groupBy("doc_id")
-            .agg(F.expr("sum(share) AS inflow"), F.expr("count(*) AS n_in"))
-            .observe(handed_on, F.expr("coalesce(sum(inflow), 0D) AS total"))
-        )
-        base = (1 - damping * handed_on.get["total"]) / n_articles
-    placed_edges.unpersist()
+    inflows = sources.selectExpr("doc_id", "0D AS inflow")
+    # Cached by source, the edges stay where they are and only the ranks move.
+    with cached(sources.repartition(shuffle_partitions(sources), "doc_id")) as placed:
+        for _ in range(0 if sources.isEmpty() else iterations):
+            ranks = inflows.selectExpr("doc_id", f"{base!r}D + {damping!r}D * inflow AS rank")
+            inflows, handed_on = _hand_on(placed, ranks)
+            base = (1 - damping * handed_on) / n_articles
+
+    targets = sources.selectExpr("explode(successors) AS doc_id")
     return (
         outlines.join(inflows, "doc_id", "left")
-        .join(out_degrees, "doc_id", "left")
+        .join(targets.groupBy("doc_id").agg(F.expr("count(*) AS n_in")), "doc_id", "left")
+        .join(sources, "doc_id", "left")
         .selectExpr(
             "doc_id",
             f"{base!r}D + {damping!r}D * coalesce(inflow, 0D) AS pagerank",
@@ -54,13 +47,30 @@ def pagerank(outlines: DataFrame, iterations: int = 20, damping: float = 0.85) -
     )
 
 
+def _hand_on(sources: DataFrame, ranks: DataFrame) -> tuple[DataFrame, float]:
+    """Each article's `inflow` over the edges, and the total that flowed."""
+    # The last share is a zero to the source itself, which keeps it even if nothing links to it.
+    shares = sources.join(ranks.hint("shuffle_hash"), "doc_id").selectExpr(
+        "n_out",
+        "rank / n_out AS share",
+        "posexplode(array_append(successors, doc_id)) AS (pos, doc_id)",
+    )
+    inflows = shares.groupBy("doc_id").agg(F.expr("sum(if(pos < n_out, share, 0D)) AS inflow"))
+    overall = Observation()
+    return checkpoint(
+        inflows.observe(overall, F.expr("sum(inflow) AS total"))
+    ), overall.get["total"]
+
+
 def nested_senses(outlines: DataFrame) -> DataFrame:
     """The ordinary articles that each keyword reaches through disambiguation pages, with `depth`.
 
     The walk runs over ambiguous titles, not pages, so pages that share a title are one node.
     """
     pages = outlines.where("is_disambiguation AND title IS NOT NULL")
-    listed = pages.selectExpr("title AS via", "explode(array_distinct(targets)) AS title").distinct()
+    listed = pages.selectExpr(
+        "title AS via", "explode(array_distinct(targets)) AS title"
+    ).distinct()
     steps = salted_join(listed, pages.select("title").distinct(), "title", "semi", left_id="via")
     paths = shortest_paths(steps.selectExpr("via AS source", "title AS target"))
 
@@ -69,14 +79,20 @@ def nested_senses(outlines: DataFrame) -> DataFrame:
         "keyword", "explode(array_distinct(targets)) AS title", "1 AS depth"
     )
     onward = salted_join(
-        first.withColumnRenamed("title", "source"), paths, "source", left_id="keyword", right_id="target"
+        first.withColumnRenamed("title", "source"),
+        paths,
+        "source",
+        left_id="keyword",
+        right_id="target",
     )
     passed = first.union(onward.selectExpr("keyword", "target", "1 + distance"))
     passed = materialize(_least(passed, "depth").withColumnRenamed("title", "via"), "passed")
     last = salted_join(passed, listed, "via", left_id="keyword", right_id="title")
     reached = _least(first.union(last.selectExpr("keyword", "title", "depth + 1")), "depth")
     ordinary = outlines.where("NOT is_disambiguation AND title IS NOT NULL")
-    found = salted_join(materialize(reached, "reached"), ordinary, "title", left_id="keyword", right_id="doc_id")
+    found = salted_join(
+        materialize(reached, "reached"), ordinary, "title", left_id="keyword", right_id="doc_id"
+    )
     return found.selectExpr("keyword", "doc_id", "title", "depth")
 
 
@@ -92,7 +108,9 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         heads = longest.selectExpr("source", "target AS via")
         tails = paths.withColumnRenamed("source", "via")
         joined = salted_join(heads, tails, "via", left_id="source", right_id="target")
-        longer = joined.where("source != target").selectExpr("source", "target", f"{covered} + distance")
+        longer = joined.where("source != target").selectExpr(
+            "source", "target", f"{covered} + distance"
+        )
         paths = materialize(_least(paths.union(longer), "distance"), "paths")
         covered *= 2
     return paths

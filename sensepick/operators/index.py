@@ -74,7 +74,7 @@ class Index:
         return predicted.selectExpr("* EXCEPT (prediction)", f"prediction.topic AS {name}")
 
     def describe(self) -> DataFrame:
-        """One row per `component`: its `n_entries`, and the `total` of their values as a checksum."""
+        """One row per `component`: its `n_entries`, and as a checksum their `total`."""
         pages = self.articles.where("is_disambiguation")
         values = {
             "idf": self.idf.table().select("idf"),
@@ -88,7 +88,9 @@ class Index:
             values["topic_features"] = model.select("log_likelihood")
         summaries = (
             rows.toDF("value").selectExpr(
-                f"'{name}' AS component", "count(*) AS n_entries", "coalesce(sum(value), 0D) AS total"
+                f"'{name}' AS component",
+                "count(*) AS n_entries",
+                "coalesce(sum(value), 0D) AS total",
             )
             for name, rows in values.items()
         )

@@ -41,7 +41,9 @@ def senses(outlines: DataFrame, *carried: str) -> DataFrame:
 
     These are all articles whose title the keyword's page links to.
     """
-    listed = keyword_pages(outlines).selectExpr("keyword", "explode(array_distinct(targets)) AS title")
+    listed = keyword_pages(outlines).selectExpr(
+        "keyword", "explode(array_distinct(targets)) AS title"
+    )
     titled = outlines.where("title IS NOT NULL").selectExpr("doc_id", "title", *carried)
     found = salted_join(titled, listed, "title", left_id="doc_id", right_id="keyword")
     return found.selectExpr("keyword", "doc_id", "title", *carried)
@@ -62,7 +64,9 @@ def answerable_keywords(outlines: DataFrame) -> DataFrame:
 def resolve_links(outlines: DataFrame) -> DataFrame:
     """One row per link: `doc_id`, `pos`, `target` and the first article so titled, if any."""
     links = outlines.selectExpr("doc_id", "posexplode(targets) AS (pos, target)")
-    found = salted_join(links, title_directory(outlines, "target"), "target", "left", left_id="doc_id")
+    found = salted_join(
+        links, title_directory(outlines, "target"), "target", "left", left_id="doc_id"
+    )
     return found.selectExpr("doc_id", "pos", "target", "first_doc_id AS target_doc_id")
 
 
@@ -85,7 +89,9 @@ def keyword_links(outlines: DataFrame, requests: DataFrame) -> DataFrame:
 
 def candidate_articles(outlines: DataFrame, requests: DataFrame) -> DataFrame:
     """The existing articles that each request could mean."""
-    found = salted_join(requests, senses(outlines), "keyword", left_id="query_id", right_id="doc_id")
+    found = salted_join(
+        requests, senses(outlines), "keyword", left_id="query_id", right_id="doc_id"
+    )
     return found.selectExpr("query_id", "doc_id", "title")
 
 
@@ -111,7 +117,9 @@ def disambiguation_coverage(outlines: DataFrame, requests: DataFrame) -> DataFra
         "keyword", "page_id", "n_pages", "explode_outer(array_distinct(targets)) AS target"
     )
     reach = (
-        salted_join(listed, title_directory(outlines, "target"), "target", "left", left_id="keyword")
+        salted_join(
+            listed, title_directory(outlines, "target"), "target", "left", left_id="keyword"
+        )
         .groupBy("keyword", "page_id", "n_pages")
         .agg(
             F.expr("count(target) AS n_targets"),

@@ -6,13 +6,14 @@ statistics, so a feature found in every article costs the shuffle no more than a
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sensepick.functions.kernels import SparseRows, to_lists
+from sensepick.sources.scratch import cached
 
 # The most that a model may take up if it is to be sent to every executor.
 MAX_BROADCAST_BYTES = 640 << 20
@@ -32,18 +33,13 @@ def require_broadcast(vocabulary: np.ndarray, width: int) -> None:
         raise ValueError(f"{width} numbers for each of {len(vocabulary)} features are too many")
 
 
-@contextmanager
 def cached_matrix(
     rows: DataFrame, features: str = "vector.features", weights: str = "vector.weights"
-) -> Iterator[DataFrame]:
+) -> AbstractContextManager[DataFrame]:
     """Two list columns as `features` and `weights`, cached while the block runs."""
     tasks = TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
     matrix = rows.selectExpr(f"{features} AS features", f"{weights} AS weights")
-    matrix = matrix.coalesce(tasks).persist()
-    try:
-        yield matrix
-    finally:
-        matrix.unpersist()
+    return cached(matrix.coalesce(tasks))
 
 
 def sum_over_batches(
@@ -61,7 +57,9 @@ def sum_over_batches(
     shared = matrix.sparkSession.sparkContext.broadcast((vocabulary, model))
 
     def as_row(block: int, cells: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"block": pa.array([block], pa.int32()), "cells": to_lists(cells[None])})
+        return pa.record_batch(
+            {"block": pa.array([block], pa.int32()), "cells": to_lists(cells[None])}
+        )
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, model = shared.value

@@ -24,6 +24,12 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, or fewer if the input would leave them tiny."""
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured, input_bytes(rows) // TINY_INPUT_BYTES + 1)
+
+
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """Spread a scan of few row groups over all cores before costly per-row work.
 
@@ -33,7 +39,9 @@ def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     size = input_bytes(scan)
     if not TINY_INPUT_BYTES < size < cores * ROW_GROUP_BYTES:
         return scan
-    if size > SMALL_INPUT_BYTES and 2 * scan.select(F.spark_partition_id()).distinct().count() > cores:
+    if size > SMALL_INPUT_BYTES and 2 * scan.select(
+        F.spark_partition_id()
+    ).distinct().count() > cores:
         return scan
     return scan.repartition(cores, key)
 

@@ -29,10 +29,15 @@ def search_quality(index: Index, requests: DataFrame, votes: DataFrame) -> DataF
     relevant = materialize(verdicts(votes).where("is_relevant"), "relevant")
     judged = requests.join(relevant.select("query_id").distinct(), "query_id", "semi")
     search = Search(index, judged)
-    winners = search.winners("cosine"), search.winners("squared_norm"), search.winners_within_topic()
+    winners = search.winners("cosine"), search.winners(
+        "squared_norm"
+    ), search.winners_within_topic()
     picks = functools.reduce(
         DataFrame.union,
-        (rows.selectExpr(f"'{name}' AS method", "query_id", "doc_id") for name, rows in zip(METHODS, winners)),
+        (
+            rows.selectExpr(f"'{name}' AS method", "query_id", "doc_id")
+            for name, rows in zip(METHODS, winners)
+        ),
     )
     tallies = ", ".join(
         f"struct('{name}' AS method, count_if(method = '{name}') AS n_answered,"
@@ -54,7 +59,9 @@ def search_quality(index: Index, requests: DataFrame, votes: DataFrame) -> DataF
     )
 
 
-def with_relevance_probability(pairs: DataFrame, votes: DataFrame, penalty: float = 0.001) -> DataFrame:
+def with_relevance_probability(
+    pairs: DataFrame, votes: DataFrame, penalty: float = 0.001
+) -> DataFrame:
     """Add the `probability` that raters accept each pair, given its `score` and `topic_match`.
 
     It comes from a logistic regression on the pairs that have a verdict, with a ridge `penalty`

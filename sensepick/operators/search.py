@@ -102,15 +102,24 @@ class Search:
     def winners(self, metric: str = "cosine") -> DataFrame:
         """The best candidate of each request that has any."""
         best = best_senses(self._questions, self._contenders, metric)
-        return hand_out(best, self.requests).selectExpr("query_id", "keyword", "doc_id", "title", "score")
+        return hand_out(best, self.requests).selectExpr(
+            "query_id", "keyword", "doc_id", "title", "score"
+        )
 
     def compare_metrics(self) -> DataFrame:
         """The winners by squared norm, with the winner by cosine and whether it `differs`."""
         short = best_senses(self._questions, self._contenders, "squared_norm")
         cosine = best_senses(self._questions, self._contenders, "cosine")
-        both = short.join(cosine.selectExpr("question_id", "doc_id AS cosine_doc_id"), "question_id")
+        both = short.join(
+            cosine.selectExpr("question_id", "doc_id AS cosine_doc_id"), "question_id"
+        )
         return hand_out(both, self.requests).selectExpr(
-            "query_id", "doc_id", "title", "score", "cosine_doc_id", "doc_id != cosine_doc_id AS differs"
+            "query_id",
+            "doc_id",
+            "title",
+            "score",
+            "cosine_doc_id",
+            "doc_id != cosine_doc_id AS differs",
         )
 
     def topic_scores(self) -> DataFrame:
@@ -131,7 +140,9 @@ class Search:
         """The first row of each request in `rank_within_topic`, without ranking the rest."""
         kept = self._topic_pairs.where("article_topic = category_topic")
         best = first_per_group(kept, ["question_id"], by_score())
-        return hand_out(best, self.requests).selectExpr("query_id", "keyword", "doc_id", "title", "score")
+        return hand_out(best, self.requests).selectExpr(
+            "query_id", "keyword", "doc_id", "title", "score"
+        )
 
     @cached_property
     def _questions(self) -> DataFrame:

@@ -28,8 +28,7 @@ def similar_articles(index: Index, limit: int = 5, min_score: float = 0.5) -> Da
     likely to draw a list in common, and only those that do are compared. Scores are exact. About
     nine in ten neighbours at a cosine of 0.5 are found, and nearly all closer ones.
     """
-    articles = index.articles.where("vector.norm2 > 0").selectExpr("doc_id", "vector")
-    compared, copy_pairs = _set_copies_aside(articles, [], limit)
+    compared, copy_pairs = _set_copies_aside(index.articles, [], limit)
     width, n_lists = _list_shape(compared.count())
     seed = index.settings.seed
 
@@ -37,10 +36,11 @@ def similar_articles(index: Index, limit: int = 5, min_score: float = 0.5) -> Da
     def draw_features(features: pa.Array, weights: pa.Array) -> pa.Array:
         return to_lists(sample_features(features, weights, width * n_lists, seed))
 
-    lists = f"transform(sequence(0, {n_lists - 1}), i -> xxhash64(slice(drawn, i * {width} + 1, {width})))"
+    one_list = f"xxhash64(slice(drawn, i * {width} + 1, {width}))"
+    lists = f"transform(sequence(0, {n_lists - 1}), i -> {one_list})"
     drawn = compared.withColumn("drawn", draw_features("vector.features", "vector.weights"))
     members = drawn.selectExpr(f"explode(array_distinct({lists})) AS list", "doc_id")
-    pairs = nearest_within_groups(members, "list", compared, limit, min_score)
+    pairs = nearest_within_groups(materialize(members, "lists"), "list", limit, min_score, compared)
     found = pairs.groupBy("doc_id", "neighbor_id").agg(F.expr("max(score) AS score"))
     return top_per_group(found.union(copy_pairs), ["doc_id"], by_score("neighbor_id"), limit)
 
@@ -51,22 +51,30 @@ def confusable_senses(index: Index, min_score: float = 0.25) -> DataFrame:
     One `keyword`, `doc_id`, `neighbor_id`, `score` row for each sense whose closest fellow has a
     cosine of at least `min_score`. The result is exact.
     """
-    senses = materialize(links.senses(index.articles, "vector"), "senses").where("vector.norm2 > 0")
-    compared, copy_pairs = _set_copies_aside(senses.drop("title"), ["keyword"], 1)
-    pairs = nearest_within_groups(compared.select("keyword", "doc_id"), "keyword", index.articles, 1, min_score)
-    return top_per_group(pairs.union(copy_pairs), ["keyword", "doc_id"], by_score("neighbor_id"), 1).drop("rank")
+    senses = materialize(links.senses(index.articles, "vector").drop("title"), "senses")
+    compared, copy_pairs = _set_copies_aside(senses, ["keyword"], 1)
+    pairs = nearest_within_groups(compared, "keyword", 1, min_score)
+    return top_per_group(
+        pairs.union(copy_pairs), ["keyword", "doc_id"], by_score("neighbor_id"), 1
+    ).drop("rank")
 
 
 def nearest_within_groups(
-    members: DataFrame, group: str, articles: DataFrame, limit: int, min_score: float
+    members: DataFrame, group: str, limit: int, min_score: float, articles: DataFrame | None = None
 ) -> DataFrame:
     """`group`, `doc_id`, `neighbor_id`, `score` rows that include each member's best `limit`.
 
     Members are compared by matrix products in tiles of bounded size, and only the best of a tile
     leave it. A group of any size is covered completely, by as many tasks as it needs.
+
+    `members` is read several times. If it has no `vector`, that is fetched from `articles` for the
+    members that are not alone in their group.
     """
-    members = materialize(members, "members")
-    sizes = materialize(members.groupBy(group).agg(F.expr("count(*) AS size")).where("size > 1"), "sizes")
+    if min_score <= 0:
+        raise ValueError("min_score must be positive")
+    sizes = materialize(
+        members.groupBy(group).agg(F.expr("count(*) AS size")).where("size > 1"), "sizes"
+    )
     is_small = f"size <= {PACKED_TILE_ROWS // 2}"
     n_packed = (sizes.where(is_small).agg(F.sum("size")).first()[0] or 0) // PACKED_TILE_ROWS + 1
     tiles = f"""
@@ -80,7 +88,10 @@ def nearest_within_groups(
         .selectExpr("*", f"ceil(size / {BLOCK_ROWS}) AS n_blocks")
         .selectExpr("*", "pmod(xxhash64(doc_id), n_blocks) AS block")
     )
-    tiled = placed.join(articles.selectExpr("doc_id", "vector"), "doc_id").selectExpr(
+    if articles is not None:
+        # Vectors take far more memory than their files suggest, so they must not be broadcast.
+        placed = placed.join(articles.selectExpr("doc_id", "vector").hint("merge"), "doc_id")
+    tiled = placed.selectExpr(
         f"explode({tiles}) AS tile", group, "doc_id", "vector.features", "vector.weights"
     )
 
@@ -92,10 +103,14 @@ def nearest_within_groups(
         order = np.lexsort((-scores[rows, others].round(SCORE_DECIMALS), rows))
         best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < limit]
         rows, others = rows[best], others[best]
-        columns = [groups.take(rows), ids.take(rows), ids.take(others), scores[rows, others].clip(max=1)]
+        columns = [
+            groups.take(rows), ids.take(rows), ids.take(others), scores[rows, others].clip(max=1)
+        ]
         return pa.table(columns, [group, "doc_id", "neighbor_id", "score"])
 
-    schema = f"{group} {dict(members.dtypes)[group]}, doc_id bigint, neighbor_id bigint, score double"
+    schema = (
+        f"{group} {dict(members.dtypes)[group]}, doc_id bigint, neighbor_id bigint, score double"
+    )
     return tiled.groupBy("tile").applyInArrow(best_of_tile, schema)
 
 
@@ -106,10 +121,13 @@ def _set_copies_aside(rows: DataFrame, group: list[str], limit: int) -> tuple[Da
     copy than the first ones, so those are its neighbours.
     """
     keys = [*group, "fingerprint"]
-    marked = rows.withColumn("fingerprint", vectors.fingerprint())
+    marked = rows.where("vector.norm2 > 0").select(
+        *group, "doc_id", "vector", vectors.fingerprint().alias("fingerprint")
+    )
     firsts = materialize(top_per_group(marked, keys, [F.col("doc_id")], limit + 1), "first-copies")
-    much_copied = firsts.groupBy(*keys).agg(F.expr("sort_array(collect_list(doc_id)) AS ids"))
-    later = salted_join(marked, much_copied.where(f"size(ids) > {limit}"), keys, left_id="doc_id")
+    copies = firsts.join(firsts.where(f"rank > {limit}").select(*keys), keys, "semi")
+    much_copied = copies.groupBy(*keys).agg(F.expr("sort_array(collect_list(doc_id)) AS ids"))
+    later = salted_join(marked, much_copied, keys, left_id="doc_id")
     pairs = later.where("doc_id > array_max(ids)").selectExpr(
         *group, "doc_id", f"explode(slice(ids, 1, {limit})) AS neighbor_id", "1D AS score"
     )

@@ -17,6 +17,8 @@ from sensepick.operators.partitioning import salted_join
 from sensepick.sources.scratch import materialize
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
+# The most daily keywords that are sent to every executor.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def split_submissions(submissions: DataFrame) -> DataFrame:
@@ -43,12 +45,15 @@ def unresolved_keywords(outlines: DataFrame, log: DataFrame) -> DataFrame:
         .where("n_searches > 0")
     )
     # At most one spelling is the keyword itself, so the first two always hold the answer.
-    titles = links.title_directory(outlines, "title").withColumn("folded", ascii_lower(F.col("title")))
+    titles = links.title_directory(outlines, "title").withColumn(
+        "folded", ascii_lower(F.col("title"))
+    )
     spellings = (
         top_per_group(titles, ["folded"], [F.col("first_doc_id")], 2)
         .groupBy("folded")
         .agg(F.expr("collect_list(struct(first_doc_id, title)) AS spellings"))
     )
+    other_spellings = "filter(spellings, spelling -> spelling.title != keyword)"
     return (
         demand.join(links.answerable_keywords(outlines), "keyword", "anti")
         .withColumn("folded", ascii_lower(F.col("keyword")))
@@ -58,7 +63,7 @@ def unresolved_keywords(outlines: DataFrame, log: DataFrame) -> DataFrame:
             "n_searches",
             "n_visitors",
             "last_at",
-            "array_min(filter(spellings, s -> s.title != keyword)).first_doc_id AS case_match_doc_id",
+            f"array_min({other_spellings}).first_doc_id AS case_match_doc_id",
         )
     )
 
@@ -76,7 +81,9 @@ def with_next_search(visits: DataFrame) -> DataFrame:
     across = Window.partitionBy("visitor_id", "inner_minute").orderBy(*order)
     return (
         visits.withColumn("minute", times.period_number(F.col("submitted_at"), times.MINUTE))
-        .withColumns({"next": F.lead(search).over(in_minute), "place": F.row_number().over(in_minute)})
+        .withColumns(
+            {"next": F.lead(search).over(in_minute), "place": F.row_number().over(in_minute)}
+        )
         .selectExpr("*", "if(place = 1 OR next IS NULL, NULL, minute) AS inner_minute")
         .withColumn("next", F.coalesce("next", F.lead(search).over(across)))
         .drop("minute", "place", "inner_minute")
@@ -86,9 +93,9 @@ def with_next_search(visits: DataFrame) -> DataFrame:
 def query_refinements(log: DataFrame, within_minutes: int = 30) -> DataFrame:
     """Per keyword, how often it is searched bare and then at once with a category, and which."""
     visits = searches(log.where("visitor_id IS NOT NULL"), "visitor_id", "submitted_at")
-    is_refined = f"""
-        next.keyword = keyword AND next.category != ''
-        AND unix_micros(next.submitted_at) - unix_micros(submitted_at) <= {within_minutes * times.MINUTE}"""
+    pause = "unix_micros(next.submitted_at) - unix_micros(submitted_at)"
+    is_prompt = f"{pause} <= {within_minutes * times.MINUTE}"
+    is_refined = f"{is_prompt} AND next.keyword = keyword AND next.category != ''"
     return (
         with_next_search(visits)
         .where("keyword != '' AND category = ''")
@@ -106,21 +113,26 @@ def query_refinements(log: DataFrame, within_minutes: int = 30) -> DataFrame:
 def frequent_keywords(log: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """Each UTC day's keywords with at least `min_share` of its searches, and their audience.
 
-    Searches are counted exactly. Visitors are estimated by a sketch, for the frequent keywords only.
+    Searches are counted exactly. Visitors are estimated by a sketch, for frequent keywords only.
     """
     dated = log.withColumn("search_date", times.utc_date(F.col("submitted_at")))
-    asked = materialize(searches(dated, "search_date", "visitor_id").drop("log_id", "category"), "searches")
+    asked = materialize(searches(dated, "search_date", "visitor_id").drop("category"), "searches")
     asked = asked.where("keyword != ''")
-    # One row per day, and then at most 1 / min_share rows per day: both are safe to broadcast.
-    days = asked.groupBy("search_date").agg(F.expr("count(*) AS n_day"))
-    frequent = (
-        asked.groupBy("search_date", "keyword")
-        .agg(F.expr("count(*) AS n_searches"))
-        .join(F.broadcast(days), "search_date")
-        .where(f"n_searches >= {min_share}D * n_day")
+    days = materialize(asked.groupBy("search_date").agg(F.expr("count(*) AS n_day")), "days")
+    counts = asked.groupBy("search_date", "keyword").agg(F.expr("count(*) AS n_searches"))
+    # A day has at most 1 / min_share frequent keywords, which bounds both small sides.
+    is_small = days.count() / min_share <= MAX_BROADCAST_ROWS
+
+    def look_up(rows: DataFrame, table: DataFrame, keys: list[str], row_id: str) -> DataFrame:
+        if is_small:
+            return rows.join(F.broadcast(table), keys)
+        return salted_join(rows, table, keys, left_id=row_id)
+
+    frequent = look_up(counts, days, ["search_date"], "keyword").where(
+        f"n_searches >= {min_share}D * n_day"
     )
     return (
-        asked.join(F.broadcast(frequent), ["search_date", "keyword"])
+        look_up(asked, frequent, ["search_date", "keyword"], "log_id")
         .groupBy("search_date", "keyword", "n_day", "n_searches")
         .agg(F.expr("hll_sketch_estimate(hll_sketch_agg(visitor_id, 14)) AS n_visitors"))
     )
@@ -134,6 +146,8 @@ def score_quantiles(answers: DataFrame, percentiles: Sequence[int] = PERCENTILES
         answers.where("score IS NOT NULL")
         .groupBy("route")
         .agg(F.expr("count(*) AS n_searches"), F.percentile_approx("score", shares).alias("scores"))
-        .selectExpr("route", "n_searches", f"inline(arrays_zip({listed}, scores)) AS (percentile, score)")
+        .selectExpr(
+            "route", "n_searches", f"inline(arrays_zip({listed}, scores)) AS (percentile, score)"
+        )
         .selectExpr("route", "percentile", "n_searches", "score")
     )

@@ -39,14 +39,18 @@ def stemmed_vocabulary(tokenized: DataFrame) -> DataFrame:
         "doc_id", "inline(arrays_zip(distinct_items, item_counts)) AS (term, n)"
     )
     occurrences = materialize(occurrences, "occurrences")
-    terms = occurrences.groupBy("term").agg(F.expr("sum(n) AS n_occurrences"), F.expr("count(*) AS term_df"))
+    terms = occurrences.groupBy("term").agg(
+        F.expr("sum(n) AS n_occurrences"), F.expr("count(*) AS term_df")
+    )
     terms = materialize(terms.withColumn("stem", porter_stem(F.col("term"))), "terms")
     stems = (
         salted_join(occurrences, terms.select("term", "stem"), "term", left_id="doc_id")
         .groupBy("stem")
         .agg(F.expr("count(DISTINCT doc_id) AS stem_df"))
     )
-    return terms.join(stems, "stem").selectExpr("term", "stem", "n_occurrences", "term_df", "stem_df")
+    return terms.join(stems, "stem").selectExpr(
+        "term", "stem", "n_occurrences", "term_df", "stem_df"
+    )
 
 
 def article_keywords(index: Index, limit: int = 5) -> DataFrame:
@@ -76,7 +80,10 @@ def approx_vocabulary_size(tokenized: DataFrame) -> DataFrame:
     files = materialize(
         tokenized.selectExpr("source_file", "explode_outer(tokens) AS term")
         .groupBy("source_file")
-        .agg(F.expr("count(term) AS n_tokens"), F.expr(f"hll_sketch_agg(term, {SKETCH_BITS}) AS terms")),
+        .agg(
+            F.expr("count(term) AS n_tokens"),
+            F.expr(f"hll_sketch_agg(term, {SKETCH_BITS}) AS terms"),
+        ),
         "sketches",
     )
     total = files.selectExpr("true", "'*'", "coalesce(sum(n_tokens), 0)", "hll_union_agg(terms)")
@@ -89,10 +96,16 @@ def approx_vocabulary_size(tokenized: DataFrame) -> DataFrame:
 
 def _with_idf(terms: DataFrame, idf: Idf) -> DataFrame:
     # The idf table has at most one row per hash bucket.
-    return terms.withColumn("feature", feature_of(F.col("term"))).join(F.broadcast(idf.table()), "feature")
+    return terms.withColumn("feature", feature_of(F.col("term"))).join(
+        F.broadcast(idf.table()), "feature"
+    )
 
 
 def _heaviest(counts: DataFrame, idf: Idf, group: str, limit: int, decimals: int) -> DataFrame:
-    weighted = _with_idf(counts, idf).where("idf > 0").selectExpr(group, "term", "n * idf AS weight")
+    weighted = _with_idf(counts, idf).where("idf > 0").selectExpr(
+        group, "term", "n * idf AS weight"
+    )
     order = highest_first("weight", "term", decimals)
-    return top_per_group(weighted, [group], order, limit).selectExpr(group, "rank", "term", "weight")
+    return top_per_group(weighted, [group], order, limit).selectExpr(
+        group, "rank", "term", "weight"
+    )

@@ -30,7 +30,9 @@ def extract_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's title and link targets."""
-    return corpus.with_outline(Inputs(spark, data_dir).articles()).select("doc_id", "title", "targets")
+    return corpus.with_outline(Inputs(spark, data_dir).articles()).select(
+        "doc_id", "title", "targets"
+    )
 
 
 def tokenize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

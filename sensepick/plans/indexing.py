@@ -34,7 +34,9 @@ def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_custom_tokenizer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF matrix of the multilingual documents, with a tokenizer for any script."""
-    return features.to_triples(Index.build(Inputs(spark, data_dir).read(DOCUMENTS), unicode_words).articles)
+    return features.to_triples(
+        Index.build(Inputs(spark, data_dir).read(DOCUMENTS), unicode_words).articles
+    )
 
 
 def vector_norms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,14 +66,18 @@ def write_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each article's title with its vector, and return the vectors' sizes and norms."""
-    titles = materialize(Inputs(spark, data_dir).index().articles.select("doc_id", "title", "vector"), "titles")
+    titles = materialize(
+        Inputs(spark, data_dir).index().articles.select("doc_id", "title", "vector"), "titles"
+    )
     return titles.select("doc_id", "title", vectors.n_features(), "vector.norm2")
 
 
 def lookup_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vector of the first article titled as each keyword that was asked for."""
     inputs = Inputs(spark, data_dir)
-    found = search.lookup_vectors(inputs.index(), inputs.read(SEARCH_REQUESTS).selectExpr("keyword AS title"))
+    found = search.lookup_vectors(
+        inputs.index(), inputs.read(SEARCH_REQUESTS).selectExpr("keyword AS title")
+    )
     return found.select("*", vectors.entries()).select("title", "feature", "doc_id", "weight")
 
 
@@ -113,7 +119,11 @@ def refresh_index(spark: SparkSession, data_dir: str) -> DataFrame:
     IndexStore(spark, location).save(inputs.index())
     index = indexing.refresh_index(spark, location, inputs.location(ARTICLE_EDITS))
     return index.articles.join(index.edits, "doc_id", "left").select(
-        "doc_id", "title", vectors.n_features(), "vector.norm2", F.expr("edit_id IS NOT NULL AS was_edited")
+        "doc_id",
+        "title",
+        vectors.n_features(),
+        "vector.norm2",
+        F.expr("edit_id IS NOT NULL AS was_edited"),
     )
 
 

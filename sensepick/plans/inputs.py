@@ -28,7 +28,9 @@ class Inputs:
 
     @cached_property
     def tokenizer(self) -> EnglishTokenizer:
-        return EnglishTokenizer(tables.read_stop_words(self.spark, self.location(tables.STOP_WORDS)))
+        return EnglishTokenizer(
+            tables.read_stop_words(self.spark, self.location(tables.STOP_WORDS))
+        )
 
     def articles(self) -> DataFrame:
         """The pages of the dump that are articles."""
@@ -42,7 +44,9 @@ class Inputs:
     def outlines(self) -> DataFrame:
         """The articles' titles and links, stored so that the text is read only once."""
         parsed = corpus.with_outline(self.articles())
-        return materialize(parsed.selectExpr("doc_id", "title", "is_disambiguation", "targets"), "outlines")
+        return materialize(
+            parsed.selectExpr("doc_id", "title", "is_disambiguation", "targets"), "outlines"
+        )
 
     def index(self, keep_tokens: bool = False) -> Index:
         return Index.build(self.read(tables.ARTICLES), self.tokenizer, keep_tokens=keep_tokens)

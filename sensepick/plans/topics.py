@@ -49,7 +49,9 @@ def predict_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier's accuracy on editors' labels that it was not trained on."""
     inputs = Inputs(spark, data_dir)
-    return topics.holdout_accuracy(topics.holdout_predictions(inputs.index(), inputs.read(TOPIC_LABELS)))
+    return topics.holdout_accuracy(
+        topics.holdout_predictions(inputs.index(), inputs.read(TOPIC_LABELS))
+    )
 
 
 def topic_confusion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,9 @@ class BatchTable:
         """
         dated = arrivals.withColumn("day", times.utc_date(F.col("received_at")).cast("string"))
         if self._positions:
-            listed = ", ".join(f"'{source}', {position}L" for source, position in self._positions.items())
+            listed = ", ".join(
+                f"'{source}', {position}L" for source, position in self._positions.items()
+            )
             dated = dated.where(f"coalesce(unix_micros(received_at) > map({listed})[day], true)")
         due = sorted(dated.groupBy("day").agg(F.expr("max(unix_micros(received_at))")).collect())
         if due:
@@ -100,7 +102,9 @@ class BatchTable:
         return self._folder.write_table(rows.selectExpr(*self._columns), "batch")["part"]
 
     def _write_days(self, rows: DataFrame) -> dict[str, str]:
-        part = self._folder.write_table(rows.selectExpr(*self._columns, "day"), "days", "day")["part"]
+        part = self._folder.write_table(
+            rows.selectExpr(*self._columns, "day"), "days", "day"
+        )["part"]
         names = Folder(self._folder.spark, self._folder.path(part)).names("day=*")
         return {name.removeprefix("day="): f"{part}/{name}" for name in names}
 

@@ -55,7 +55,9 @@ class CommitFolder:
         entry = self.state.get(name)
         if entry is None:
             return None
-        return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(self.path(entry["part"]))
+        return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(
+            self.path(entry["part"])
+        )
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Write and commit one table, and return it as stored."""

@@ -1,6 +1,8 @@
 """Small file operations on whichever Hadoop file system a location names."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,7 +23,9 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The names in this folder that match a glob pattern."""
-        return [match.getPath().getName() for match in self._fs.globStatus(self._child(pattern)) or ()]
+        return [
+            match.getPath().getName() for match in self._fs.globStatus(self._child(pattern)) or ()
+        ]
 
     def last_name(self, pattern: str) -> str | None:
         """The alphabetically last file name that matches a glob pattern."""
@@ -47,12 +51,25 @@ class Folder:
             self._fs.delete(draft, False)
             raise FileExistsError(target.toString())
 
-    def create_temporary(self, prefix: str) -> str:
+    def create_until_exit(self, prefix: str) -> str:
         """Create a new subfolder that is removed when the Spark application ends."""
-        path = self._child(f"{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(path)
+        path = self._create_unique(prefix)
         self._fs.deleteOnExit(path)
         return path.toString()
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Create a new subfolder that is removed when the block ends."""
+        path = self._create_unique(prefix)
+        try:
+            yield path.toString()
+        finally:
+            self._fs.delete(path, True)
+
+    def _create_unique(self, prefix: str):
+        path = self._child(f"{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(path)
+        return path
+
     def _child(self, name: str):
         return self._new_path(self._path, name)

@@ -46,7 +46,7 @@ class IndexStore:
         )
 
     def save_model(self, index: Index) -> None:
-        """Publish a version that has this index's topics and classifier and is otherwise the same."""
+        """Publish a version that differs only in having this index's topics and classifier."""
         self.folder.require_finished()
         self.folder.commit(**self._write_model(index))
 
@@ -69,7 +69,9 @@ class IndexStore:
             topics = tuple(Topic(**entry) for entry in state["classes"])
             classifier = TopicClassifier(topics, read("likelihoods"))
         idf = Idf(read("idf").selectExpr("feature", "df"), settings.min_doc_freq)
-        return Index(read("articles"), idf, tokenizer, settings, classifier, read("topics"), read("edits"))
+        return Index(
+            read("articles"), idf, tokenizer, settings, classifier, read("topics"), read("edits")
+        )
 
     def load_feature_factors(self) -> FeatureFactors:
         table = self.folder.read_table("feature_factors")
@@ -88,7 +90,9 @@ class IndexStore:
         classifier = index.classifier
         return {
             "classes": classifier and [topic._asdict() for topic in classifier.topics],
-            "likelihoods": self._write_optional(classifier and classifier.likelihoods, "likelihoods"),
+            "likelihoods": self._write_optional(
+                classifier and classifier.likelihoods, "likelihoods"
+            ),
             "topics": self._write_optional(index.topics, "topics"),
         }
 

@@ -1,8 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,9 @@ from sensepick.sources.files import Folder
 
 _MLLIB_LAYOUT = VectorUDT.sqlType().simpleString()
 
+_application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -27,8 +32,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_location(spark: SparkSession, label: str) -> str:
-    """A fresh location in the shared folder, which lasts as long as the application."""
-    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A fresh location in the shared folder. It lasts until its scope or the application ends."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made in the block when it ends, so a long run piles none up."""
+    with Folder(spark, _application_folder(spark)).temporary("scope") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -49,9 +65,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@functools.lru_cache(maxsize=8)
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache a loop's input while the block runs. Lost partitions are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _application_folder(spark: SparkSession) -> str:
-    return Folder(spark, ensure_checkpoint_dir(spark)).create_temporary("sensepick")
+    shared = ensure_checkpoint_dir(spark)
+    key = spark.sparkContext.applicationId, shared
+    if key not in _application_folders:
+        _application_folders[key] = Folder(spark, shared).create_until_exit("sensepick")
+    return _application_folders[key]
 
 
 def _as_read_back(field: StructField) -> StructField:

@@ -73,7 +73,9 @@ def read_vectors(spark: SparkSession, location: str) -> DataFrame:
 
 def write_scores(scores: DataFrame, location: str) -> None:
     """Write candidates' scores as comma-separated files with a header."""
-    scores.selectExpr("query_id", "doc_id", "title", "score").write.options(**_CSV_OPTIONS).csv(location)
+    scores.selectExpr(
+        "query_id", "doc_id", "title", "score"
+    ).write.options(**_CSV_OPTIONS).csv(location)
 
 
 def read_scores(spark: SparkSession, location: str) -> DataFrame:

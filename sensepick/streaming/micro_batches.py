@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from sensepick.sources.batch_table import Batch
+from sensepick.sources.scratch import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -34,10 +35,15 @@ def start(
     mode: str = "append",
 ) -> StreamingQuery:
     """Call `handle` with each micro-batch. After a stop, the last one may come a second time."""
+
+    def handle_in_scope(rows: DataFrame, number: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            handle(rows, Batch("stream", number))
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda rows, number: handle(rows, Batch("stream", number)))
+        .foreachBatch(handle_in_scope)
         .option("checkpointLocation", f"{output}/checkpoint")
         .trigger(**trigger)
         .start()

@@ -54,9 +54,11 @@ def start_classifying_edits(
     pace: Pace = UNTIL_CAUGHT_UP,
     tokenizer: Tokenizer | None = None,
 ) -> StreamingQuery:
-    """Give each edit that leaves an article a topic, from a stored index. See `read_edit_topics`."""
+    """Give each new text of an article a topic, from a stored index. See `read_edit_topics`."""
     stored = IndexStore(spark, index).load(tokenizer)
-    dump_topics = stored.with_topic(stored.articles, "dump_topic").selectExpr("doc_id", "dump_topic")
+    dump_topics = stored.with_topic(
+        stored.articles, "dump_topic"
+    ).selectExpr("doc_id", "dump_topic")
     dump_topics = materialize(dump_topics, "dump-topics")
     table = BatchTable(spark, output, EDIT_TOPICS_SCHEMA)
 
@@ -88,7 +90,9 @@ def start_fitting_idf(
     """
     folder = CommitFolder(spark, output)
     articles = corpus.drop_redirects(ARTICLES.read_stream(spark, dump, pace.files_per_batch))
-    counts = features.document_frequencies(features.with_counts(corpus.with_tokens(articles, tokenizer)))
+    counts = features.document_frequencies(
+        features.with_counts(corpus.with_tokens(articles, tokenizer))
+    )
 
     def publish(frequencies: DataFrame, _: Batch) -> None:
         folder.publish("frequencies", frequencies)
@@ -96,7 +100,9 @@ def start_fitting_idf(
     return micro_batches.start(counts, output, publish, pace, mode="complete")
 
 
-def read_idf(spark: SparkSession, output: str, min_doc_freq: int = DEFAULTS.min_doc_freq) -> DataFrame:
+def read_idf(
+    spark: SparkSession, output: str, min_doc_freq: int = DEFAULTS.min_doc_freq
+) -> DataFrame:
     """`feature`, `df`, `n_articles` and `idf` over the articles that have arrived so far."""
     folder = CommitFolder(spark, output)
     folder.require_finished()

@@ -19,7 +19,9 @@ ANSWERS_SCHEMA = """
     log_id bigint, submitted_at timestamp, keyword string, category string,
     route string, doc_id bigint, score double, url string, received_at timestamp"""
 SEEN_SCHEMA = "log_id bigint, received_at timestamp"
-HOURS_SCHEMA = "hour_start timestamp, route string, n_searches bigint, n_late bigint, score_sum double"
+HOURS_SCHEMA = (
+    "hour_start timestamp, route string, n_searches bigint, n_late bigint, score_sum double"
+)
 
 
 def start_answering(
@@ -64,11 +66,12 @@ def start_counting_routes(
         if seen.has(batch):
             return
         searches = _new_searches(rows, seen)
+        delay = "unix_micros(received_at) - unix_micros(submitted_at)"
         tallies = router.resolve(searches, "log_id").select(
             times.utc_hour(F.col("submitted_at")).alias("hour_start"),
             "route",
             F.expr("1L AS n_searches"),
-            F.expr(f"bigint(unix_micros(received_at) - unix_micros(submitted_at) > {times.HOUR}) AS n_late"),
+            F.expr(f"bigint({delay} > {times.HOUR}) AS n_late"),
             F.expr("score AS score_sum"),
         )
         # In this order, a batch replayed between the two commits finds the same new searches.

@@ -21,7 +21,7 @@ _TEXTS = [
     "'''Mole (animal)''' digs tunnels, soil soil fur [[Mole]] [[Mole (animal)]] [[Spy]]",
     "'''Mole (unit)''' counts atoms <ref>atoms\r</ref> in chemistry, x < y and z > W2nd",
     "'''''' has an empty title, and atoms",
-    f"'''{TRICKY_TITLE}''' soil chemistry Kelvin café",
+    f"'''{TRICKY_TITLE}''' soil chemistry\u2028\u212aelvin café",
     "'''Spy''' may refer to: [[Agent]] [[Mole]] [[Spy]]",
     "'''Agent''' may refer to: [[Spy]] [[Secret agent]]",
     "'''Secret agent''' hides in tunnels",
@@ -76,7 +76,7 @@ _SEARCHES = [
     (2, " \x0b\x0c", 6),
     (2, "a in in b", 7),
     (2, "plug in", 8),
-    (2, "a IN b c", 9),
+    (2, "a IN b\u00a0c", 9),
     (None, "mole", 3600),
     (None, "man in black in film", 3600),
     (3, "Dead end", 1),
@@ -122,7 +122,7 @@ ODD_ROWS = {
         (BASE + 5, BASE + 999, BASE + 8, True),
     ],
     "stop_words": [("Soil",), ("o'er",), ("back\\slash",)],
-    "documents": [(BASE, None), (BASE + 1, ""), (BASE + 2, "Été ÉTÉ éte"), (BASE + 3, "été")],
+    "documents": [(BASE, None), (BASE + 1, ""), (BASE + 2, "Été ÉTÉ e\u0301te"), (BASE + 3, "été")],
     "embeddings": [
         (BASE, None),
         (BASE + 1, []),

@@ -78,7 +78,9 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order, with numbers equal to nine digits."""
-    actual, wanted = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, wanted))
+    actual, wanted = (
+        side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, wanted)
+    )
     assert _columns(actual) == _columns(wanted), f"{_columns(actual)} != {_columns(wanted)}"
     assert len(actual) == len(wanted), f"{len(actual)} rows instead of {len(wanted)}"
     for got, want in zip(rows_of(actual), rows_of(wanted)):
@@ -102,7 +104,9 @@ def _close(got: object, want: object) -> bool:
     if got == want:
         return True
     if isinstance(got, float) and isinstance(want, float):
-        return math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(got) and math.isnan(want))
+        return math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-12) or (
+            math.isnan(got) and math.isnan(want)
+        )
     if isinstance(got, (list, tuple)) and isinstance(want, (list, tuple)):
         return len(got) == len(want) and all(map(_close, got, want))
     return False

@@ -46,7 +46,9 @@ def test_a_model_with_too_many_topics_to_broadcast_is_joined(small, index):
     assert len(model.topics) > classifier.MAX_BROADCAST_TOPICS
     predicted = model.with_prediction(index.articles).select("doc_id", "prediction.*")
     assert "ArrowEvalPython" not in physical_plan(predicted)
-    assert_same_rows(predicted, expected(small.data_dir, "predict_topic", topic_labels=labels.toArrow()))
+    assert_same_rows(
+        predicted, expected(small.data_dir, "predict_topic", topic_labels=labels.toArrow())
+    )
 
 
 def test_accuracy_on_held_out_labels(medium, medium_index):
@@ -72,16 +74,21 @@ def test_ranker_reaches_the_optimum_that_newtons_method_finds(small, pairs):
     shares = cast.groupby(["query_id", "doc_id"], as_index=False).relevant.mean()
     examples = ranked.merge(shares[shares.relevant != 0.5])
     inputs, all_inputs = (
-        rows.assign(one=1)[["one", "score", "topic_match"]].to_numpy() for rows in (examples, ranked)
+        rows.assign(one=1)[["one", "score", "topic_match"]].to_numpy()
+        for rows in (examples, ranked)
     )
     weights, penalty = np.zeros(3), np.diag([0, 0.001, 0.001]) * len(inputs)
     for _ in range(50):
         chance = 1 / (1 + np.exp(-inputs @ weights))
         gradient = inputs.T @ (chance - (examples.relevant > 0.5).to_numpy()) + penalty @ weights
         weights -= np.linalg.solve((inputs.T * chance * (1 - chance)) @ inputs + penalty, gradient)
-    assert ranked.probability.to_numpy() == approx(1 / (1 + np.exp(-all_inputs @ weights)), abs=1e-7)
+    assert ranked.probability.to_numpy() == approx(
+        1 / (1 + np.exp(-all_inputs @ weights)), abs=1e-7
+    )
 
 
 def test_ranker_needs_both_verdicts(small, pairs):
-    ranked = relevance.with_relevance_probability(pairs, small.read(RELEVANCE_VOTES).where("relevant"))
+    ranked = relevance.with_relevance_probability(
+        pairs, small.read(RELEVANCE_VOTES).where("relevant")
+    )
     assert rows_of(ranked.select("probability").distinct()) == [(None,)]

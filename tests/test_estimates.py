@@ -24,7 +24,9 @@ def recall_of_neighbours(index: Index) -> float:
     found = rows_of(similarity.similar_articles(index))
     for doc_id, rows in itertools.groupby(found, key=lambda row: row[0]):
         own = np.searchsorted(ids, doc_id)
-        _, neighbours, scores, ranks = zip(*sorted(rows, key=lambda row: (-round(row[2], 9), row[1])))
+        _, neighbours, scores, ranks = zip(
+            *sorted(rows, key=lambda row: (-round(row[2], 9), row[1]))
+        )
         assert ranks == tuple(range(1, len(set(neighbours)) + 1)) and len(ranks) <= 5
         assert scores == approx(cosines[own, np.searchsorted(ids, neighbours)], abs=1e-9)
         assert min(scores) >= 0.5

@@ -33,17 +33,17 @@ def test_english_tokens(spark):
         "The <b>Quick</b> fox's 2nd café": ["quick", "fox", "nd", "caf"],
         "x < y and z > W2nd": ["x", "w", "nd"],
         "<a\nb>c": ["a", "b", "c"],
-        "<a\r b>c": ["c"],
+        "<a\r\u2028b>c": ["c"],
         "<>a>b": ["b"],
         "&lt;ref&gt; running runs": ["lt", "ref", "gt", "running", "runs"],
-        "Kelvin": ["elvin"],
+        "\u212aelvin": ["elvin"],
         "": [],
     }
     assert_maps(spark, TOKENIZER, cases)
 
 
 def test_unicode_tokens(spark):
-    cases = {"Été ΟΔΟΣ éte 2x": ["été", "οδος", "e", "te", "x"], "İ": ["i̇"]}
+    cases = {"Été ΟΔΟΣ e\u0301te 2x": ["été", "οδος", "e", "te", "x"], "İ": ["i\u0307"]}
     assert_maps(spark, unicode_words, cases)
 
 
@@ -53,7 +53,7 @@ def test_titles(spark):
         "'''''BI''''' x": "''BI",
         "''''''": "",
         "'''a\nb''' c'''": " c",
-        "x ''' a\r b ''' '''c'''": " a\r b ",
+        "x ''' a\r\u2028b ''' '''c'''": " a\r\u2028b ",
     }
     assert_maps(spark, markup.title, cases)
 
@@ -67,9 +67,13 @@ def test_link_targets(spark):
 def test_urls(spark):
     titles = {"Lek (bird)": "/wiki/Lek_%28bird%29", " \t": "/wiki/", "a+b ~*": "/wiki/a%2Bb_%7E*"}
     assert_maps(spark, urls.article_url, titles)
-    words = {"C++ & co": "C%2B%2B+%26+co", None: "", "\x0ba b \n c\r": "a%C2%A0b+c"}
+    words = {"C++ & co": "C%2B%2B+%26+co", None: "", "\x0ba\u00a0b \n c\r": "a%C2%A0b+c"}
     searches = {text: f"/wiki/Special:Search?search={query}&go=Go" for text, query in words.items()}
     assert_maps(spark, urls.search_url, searches)
+    literal = {"C++  (é)": "//example.org/wiki/C++_(é)"}
+    assert_maps(
+        spark, lambda title: urls.article_url(title, "//example.org", escape=False), literal
+    )
 
 
 def test_submissions_are_cut_at_the_last_separator(spark):
@@ -118,7 +122,9 @@ def test_every_kind_of_vector_unpivots_alike(spark, vector):
     assert rows_of(features.to_triples(rows)) == [(5, 1, 2.0), (5, 3, -1.0)]
 
 
-@pytest.mark.parametrize("wrong", [{"metric": "x"}, {"solver": "x"}, {"rank": 0}, {"train_share": 2}])
+@pytest.mark.parametrize(
+    "wrong", [{"metric": "x"}, {"solver": "x"}, {"rank": 0}, {"train_share": 2}]
+)
 def test_settings_are_checked(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
         Settings(**wrong)

@@ -35,7 +35,8 @@ def test_the_main_job_resumes_and_answers_with_its_own_topics(spark, small, tmp_
         inputs = small.location(ARTICLES), small.location(SEARCH_REQUESTS)
         return answering.search_end_to_end(spark, *inputs, tmp_path, small.tokenizer, settings)
 
-    with stop_at_commit(3):
+    # The commits are those of the arguments, the index, the topics and the answers.
+    with stop_at_commit(4):
         run()
     assert not CommitFolder(spark, tmp_path / "answers").state
     answers = run()
@@ -57,7 +58,9 @@ def test_the_main_job_resumes_and_answers_with_its_own_topics(spark, small, tmp_
 
 def test_an_index_is_whole_or_absent_and_never_overwritten(spark, small, tmp_path):
     def run():
-        return indexing.index_corpus(spark, small.location(ARTICLES), tmp_path, unicode_words, QUICK)
+        return indexing.index_corpus(
+            spark, small.location(ARTICLES), tmp_path, unicode_words, QUICK
+        )
 
     with stop_at_commit(1):
         run()
@@ -73,7 +76,9 @@ def test_an_index_is_whole_or_absent_and_never_overwritten(spark, small, tmp_pat
 def test_the_training_job_stores_a_classifier_of_its_own_topics(spark, small, tmp_path):
     index = indexing.build_index(spark, small.location(ARTICLES), tmp_path, small.tokenizer, QUICK)
     assert index.tokenizer.stop_words == small.tokenizer.stop_words
-    assert_same_rows(index.topics.select("doc_id"), title_vectors(index).where("norm2 > 0").select("doc_id"))
+    assert_same_rows(
+        index.topics.select("doc_id"), title_vectors(index).where("norm2 > 0").select("doc_id")
+    )
     predicted = index.classifier.with_prediction(index.articles).select("doc_id", "prediction.*")
     wanted = expected(small.data_dir, "predict_topic", topic_labels=index.topics.toArrow())
     assert_same_rows(predicted, wanted)
@@ -82,7 +87,9 @@ def test_the_training_job_stores_a_classifier_of_its_own_topics(spark, small, tm
 def test_refreshing_in_any_order_equals_a_rebuild(spark, small, stored_index, tmp_path):
     location = tmp_path / "index"
     IndexStore(spark, location).save(IndexStore(spark, stored_index).load())
-    newer = written(small.read(ARTICLE_EDITS).where("edited_at >= '2024-03-06 01:00:00Z'"), tmp_path / "newer")
+    newer = written(
+        small.read(ARTICLE_EDITS).where("edited_at >= '2024-03-06 01:00:00Z'"), tmp_path / "newer"
+    )
     with stop_at_commit(1):
         indexing.refresh_index(spark, location, newer)
     old = IndexStore(spark, location).load()
@@ -91,8 +98,13 @@ def test_refreshing_in_any_order_equals_a_rebuild(spark, small, stored_index, tm
     indexing.refresh_index(spark, location, newer)
     refreshed = indexing.refresh_index(spark, location, small.location(ARTICLE_EDITS))
     edited = expected(small.data_dir, "merge_article_edits")
-    assert_same_rows(title_vectors(refreshed), expected(small.data_dir, "title_vectors", articles=edited))
-    assert_same_rows(refreshed.idf.table().drop("n_articles"), expected(small.data_dir, "fit_idf", articles=edited))
+    assert_same_rows(
+        title_vectors(refreshed), expected(small.data_dir, "title_vectors", articles=edited)
+    )
+    assert_same_rows(
+        refreshed.idf.table().drop("n_articles"),
+        expected(small.data_dir, "fit_idf", articles=edited),
+    )
 
 
 def test_folding_in_an_unchanged_text_gives_its_own_factors(spark, small, tmp_path):
@@ -100,9 +112,16 @@ def test_folding_in_an_unchanged_text_gives_its_own_factors(spark, small, tmp_pa
     index = indexing.index_corpus(spark, small.location(ARTICLES), location, small.tokenizer, QUICK)
     indexing.factorize_index(spark, location)
     puts = small.read(ARTICLES).selectExpr(
-        "doc_id AS edit_id", "doc_id", "'put' AS edit_kind", "text", "now() AS edited_at", "now() AS received_at"
+        "doc_id AS edit_id",
+        "doc_id",
+        "'put' AS edit_kind",
+        "text",
+        "now() AS edited_at",
+        "now() AS received_at",
+    )
+    folded = indexing.fold_in_edits(
+        spark, location, written(puts, tmp_path / "edits"), tmp_path / "out"
     )
-    folded = indexing.fold_in_edits(spark, location, written(puts, tmp_path / "edits"), tmp_path / "out")
     fitted = FeatureFactors.fit(index).with_factors(index.articles)
     assert rows_of(folded.select("doc_id", "topic", "factors")) == [
         (doc_id, factors.index(max(factors)), approx(factors, abs=1e-4))
@@ -135,13 +154,17 @@ def test_the_answer_cache_counts_each_search_once(spark, small, stored_index, tm
     with stop_at_commit(3):
         run(small.location(SEARCH_LOG))
     for _ in range(2):
-        assert_same_rows(run(small.location(SEARCH_LOG)), expected(small.data_dir, "upsert_answer_cache"))
+        assert_same_rows(
+            run(small.location(SEARCH_LOG)), expected(small.data_dir, "upsert_answer_cache")
+        )
 
 
 def test_answering_a_log_again_replaces_only_its_days(spark, small, stored_index, tmp_path):
     output = tmp_path / "answers"
     answering.resolve_query_log(spark, stored_index, small.location(SEARCH_LOG), output)
-    first_days = written(small.read(SEARCH_LOG).where("submitted_at < '2024-03-04 00:00:00Z'"), tmp_path / "log")
+    first_days = written(
+        small.read(SEARCH_LOG).where("submitted_at < '2024-03-04 00:00:00Z'"), tmp_path / "log"
+    )
     answers = answering.resolve_query_log(spark, stored_index, first_days, output)
     assert_same_rows(answers, expected(small.data_dir, "resolve_query_log"))
     one_day = answering.daily_answers(spark, output).read_day(date(2024, 3, 5))
@@ -164,7 +187,8 @@ def test_from_text_files_to_answers_on_the_command_line(spark, tmp_path):
     written(request, tmp_path / "requests")
     for command in (
         "import-text --text-folder {0}/text --dump {0}/dump",
-        "train --dump {0}/dump --output {0}/index --rank 1 --iterations 1 --host https://example.org",
+        "train --dump {0}/dump --output {0}/index --rank 1 --iterations 1"
+        " --host https://example.org",
         "answer --index {0}/index --requests {0}/requests --output {0}/answers",
     ):
         cli.main(command.format(tmp_path).split())

@@ -15,7 +15,7 @@ from tests.support import rows_of
 
 def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path):
     files = {
-        "a b+c%.txt": ["", " padded ", "same", "same", "one line", "x" * 5000, ""],
+        "a b+c%.txt": ["", " padded ", "same", "same", "one\u2028line", "x" * 5000, ""],
         "part/é.txt": [f"line {number}" for number in range(700)],
     }
     (tmp_path / "part").mkdir()
@@ -32,7 +32,9 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path):
 
 
 def test_scores_survive_csv_exactly(spark, tmp_path):
-    titles = ["", " padded ", 'a,"b"', "back\\slash\\", "cr\rlf\nboth\r\n", '""', "#x", "null", "\0"]
+    titles = [
+        "", " padded ", 'a,"b"', "back\\slash\\", "cr\rlf\nboth\r\n", '""', "#x", "null", "\0"
+    ]
     rows = [(number, -(2**62), title, 0.1 / 3**number) for number, title in enumerate(titles)]
     location = str(tmp_path / "scores")
     text_files.write_scores(spark.createDataFrame(rows, text_files.SCORES_SCHEMA), location)
@@ -84,10 +86,16 @@ def test_batches_merge_once_and_survive_compaction(spark, tmp_path, monkeypatch)
     assert rows_of(table().read()) == [(0, 4), (1, 3), (2, 2), (3, 1)]
 
 
-def test_scratch_tables_lie_in_the_shared_folder(spark):
+def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
+    def first_file(rows) -> Path:
+        return Path(scratch.materialize(rows, "numbers").inputFiles()[0].removeprefix("file:"))
+
     shared = Path(scratch.ensure_checkpoint_dir(spark).removeprefix("file:"))
-    stored = scratch.materialize(spark.range(3), "numbers")
-    assert all(Path(file.removeprefix("file:")).is_relative_to(shared) for file in stored.inputFiles())
+    lasting = first_file(spark.range(3))
+    with scratch.scratch_scope(spark):
+        passing = first_file(spark.range(3))
+        assert passing.exists() and passing.is_relative_to(shared)
+    assert lasting.exists() and lasting.is_relative_to(shared) and not passing.exists()
 
 
 def test_a_cluster_must_name_a_shared_folder():

@@ -84,7 +84,9 @@ def test_examples_of_the_paper(spark):
 
 def test_random_words(spark):
     choose = random.Random(0)
-    endings = [*STEP_2, *STEP_3, *LAST_SUFFIXES.split(), *"s ies sses eed ed ing y e ll".split() * 3]
+    endings = [
+        *STEP_2, *STEP_3, *LAST_SUFFIXES.split(), *"s ies sses eed ed ing y e ll".split() * 3
+    ]
     words = {
         "".join(choose.choices("aeiyybltswz", k=length) + choose.choices(endings, k=n_endings))
         for length in range(7)

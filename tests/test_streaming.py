@@ -35,7 +35,9 @@ def test_answers(spark, small_dir, stored_index, interrupted):
     assert_same_rows(searches.read_answers(spark, output), expected(small_dir, "answered_searches"))
 
 
-def test_route_counts_stopped_between_their_two_commits(spark, small_dir, stored_index, interrupted):
+def test_route_counts_stopped_between_their_two_commits(
+    spark, small_dir, stored_index, interrupted
+):
     output = interrupted(
         SEARCH_LOG, lambda *at: searches.start_counting_routes(spark, stored_index, *at), stop_at=2
     )
@@ -45,17 +47,27 @@ def test_route_counts_stopped_between_their_two_commits(spark, small_dir, stored
 
 def test_title_index(spark, small, interrupted):
     dump = small.location(ARTICLES)
-    output = interrupted(ARTICLE_EDITS, lambda *at: pages.start_title_index(spark, dump, *at), stop_at=2)
-    assert_same_rows(pages.read_title_index(spark, output), expected(small.data_dir, "edited_outlines"))
+    output = interrupted(
+        ARTICLE_EDITS, lambda *at: pages.start_title_index(spark, dump, *at), stop_at=2
+    )
+    assert_same_rows(
+        pages.read_title_index(spark, output), expected(small.data_dir, "edited_outlines")
+    )
 
 
 def test_edit_topics(spark, small_dir, stored_index, interrupted):
-    output = interrupted(ARTICLE_EDITS, lambda *at: pages.start_classifying_edits(spark, stored_index, *at))
+    output = interrupted(
+        ARTICLE_EDITS, lambda *at: pages.start_classifying_edits(spark, stored_index, *at)
+    )
     assert_same_rows(pages.read_edit_topics(spark, output), expected(small_dir, "edit_topics"))
 
 
 def test_idf(spark, small, interrupted):
     output = interrupted(
-        ARTICLES, lambda *at: pages.start_fitting_idf(spark, *at, small.tokenizer), with_repeats=False
+        ARTICLES, lambda *at: pages.start_fitting_idf(
+            spark, *at, small.tokenizer
+        ), with_repeats=False
+    )
+    assert_same_rows(
+        pages.read_idf(spark, output), expected(small.data_dir, "idf_with_corpus_size")
     )
-    assert_same_rows(pages.read_idf(spark, output), expected(small.data_dir, "idf_with_corpus_size"))

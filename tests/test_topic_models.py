@@ -77,10 +77,26 @@ def test_sweeps_follow_exact_alternating_least_squares(small_index, monkeypatch)
         exact = least_squares(weights.T, least_squares(weights, exact))
     assert loss(weights, ours) == approx(loss(weights, least_squares(weights, exact)), rel=0.01)
 
-    by_mllib = factorization.article_factors(replace(small_index, settings=replace(settings, solver="mllib")))
+    by_mllib = factorization.article_factors(
+        replace(small_index, settings=replace(settings, solver="mllib"))
+    )
     assert loss(weights, ours) == approx(loss(weights, factor_matrix(by_mllib)), rel=0.03)
 
 
+def test_features_that_the_factorization_never_saw_are_ignored(small_index):
+    vocabulary, (_, weights) = small_index.idf.vocabulary, dense_matrix(small_index.articles)
+    known = np.count_nonzero(weights, axis=0) > 3
+    factors = np.random.default_rng(1).standard_normal((known.sum(), 4), np.float32)
+    model = FeatureFactors(vocabulary[known], factors, small_index.settings)
+    solved, has_known = factor_matrix(
+        model.with_factors(small_index.articles)
+    ), weights[:, known].any(axis=1)
+    assert solved[has_known] == approx(
+        least_squares(weights[has_known][:, known], factors), abs=1e-4
+    )
+    assert not solved[~has_known].any()
+
+
 def test_factors_recover_the_editors_topics(medium_index, labels):
     rows = rows_of(factorization.article_factors(medium_index))
     ids, weights = dense_matrix(medium_index.articles)
@@ -102,11 +118,15 @@ def test_factors_recover_the_editors_topics(medium_index, labels):
 
 def test_clusters_are_described_by_their_own_means(medium_index, labels):
     ids, weights = dense_matrix(medium_index.articles)
-    found, cluster, similarity = map(np.array, zip(*rows_of(clustering.cluster_articles(medium_index))))
+    found, cluster, similarity = map(
+        np.array, zip(*rows_of(clustering.cluster_articles(medium_index)))
+    )
     assert list(found) == list(ids) and set(cluster) <= set(range(50))
     used, position = np.unique(cluster, return_inverse=True)
     scaled = unit_rows(weights)
-    cosines = scaled @ unit_rows(np.array([scaled[cluster == each].mean(axis=0) for each in used])).T
+    cosines = scaled @ unit_rows(
+        np.array([scaled[cluster == each].mean(axis=0) for each in used])
+    ).T
     assert similarity == approx(cosines[np.arange(len(ids)), position], abs=1e-9)
     assert (cosines.max(axis=1) <= similarity + 1e-9).mean() >= 0.97
     assert lift(dict(zip(ids, cluster)), labels) >= 3

@@ -72,7 +72,9 @@ def test_recall_in_statistics_means_precision_and_recall(index, requests):
 
 
 def test_all_four_routes(index, requests):
-    assert rows_of(Router(index).resolve(requests).select("query_id", "route", "doc_id", "url")) == [
+    assert rows_of(
+        Router(index).resolve(requests).select("query_id", "route", "doc_id", "url")
+    ) == [
         (0, "disambiguated", 1, "/wiki/Precision_and_recall"),
         (1, "topic_mismatch", 2, "/wiki/Special:Search?search=recall&go=Go"),
         (2, "disambiguated", 3, "/wiki/Recall_election"),
@@ -91,12 +93,16 @@ def test_filtering_by_topic_first_can_pick_another_article(index, requests):
 
 def test_metric_and_host_are_settings(index, requests):
     settings = Settings(metric="squared_norm", host="https://example.org")
-    answers = Router(replace(index, settings=settings)).resolve(requests.where("query_id IN (4, 7)"))
+    answers = Router(replace(index, settings=settings)).resolve(
+        requests.where("query_id IN (4, 7)")
+    )
     direct, short = sorted(answers.collect(), key=lambda answer: answer.query_id)
     assert direct.url == "https://example.org/wiki/General_election"
     assert (short.doc_id, short.score) == (2, approx(0.212372, abs=1e-6))
 
 
 def test_without_labels_no_winner_is_confirmed(index, labels, requests):
-    answer = Router(index.trained_on(labels.limit(0))).resolve(requests.where("query_id = 0")).first()
+    answer = Router(index.trained_on(labels.limit(0))).resolve(
+        requests.where("query_id = 0")
+    ).first()
     assert (answer.route, answer.doc_id, answer.article_topic) == ("topic_mismatch", 1, None)
