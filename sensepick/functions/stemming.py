@@ -11,6 +11,8 @@ from collections import defaultdict
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sensepick.functions.tokens import Tokenizer
+
 # The suffixes of steps 2, 3 and 4 of the paper, with what replaces them.
 STEP_2 = {
     "ational": "ate",
@@ -62,6 +64,11 @@ def porter_stem(term: Column) -> Column:
     return F.when(F.length(term) > 2, F.lower(stem)).otherwise(term)
 
 
+def with_stemming(tokenizer: Tokenizer) -> Tokenizer:
+    """A tokenizer that gives the stems of an English tokenizer's tokens."""
+    return lambda text: F.transform(tokenizer(text), porter_stem)
+
+
 def _rewrites() -> list[tuple[str, str]]:
     return [
         (f"(^|{_VOWEL})y", "$1Y"),

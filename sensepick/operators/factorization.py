@@ -29,14 +29,14 @@ from sensepick.sources.scratch import ensure_checkpoint_dir
 
 
 def article_factors(index: Index) -> DataFrame:
-    """`doc_id` and `factors` of every article with a non-empty vector."""
+    """`doc_id`, `vector` and `factors` of every article with a non-empty vector."""
     settings, vocabulary = index.settings, index.idf.vocabulary
     needs_mllib = settings.solver == "mllib" or not matrices.fits_broadcast(
         vocabulary, settings.rank
     )
     if needs_mllib and len(vocabulary):
         return _mllib_factors(index.articles, settings)
-    return FeatureFactors.fit(index).with_factors(index.articles).selectExpr("doc_id", "factors")
+    return FeatureFactors.fit(index).with_factors(index.articles.selectExpr("doc_id", "vector"))
 
 
 @dataclass(frozen=True)
@@ -141,4 +141,5 @@ def _mllib_factors(articles: DataFrame, settings: Settings) -> DataFrame:
         numUserBlocks=blocks,
         numItemBlocks=blocks,
     ).fit(numbered.select("id", vectors.entries()))
-    return numbered.join(model.userFactors, "id").selectExpr("doc_id", "features AS factors")
+    solved = numbered.join(model.userFactors, "id")
+    return solved.selectExpr("doc_id", "vector", "features AS factors")

@@ -12,23 +12,21 @@ from importlib import resources
 _RELATION = re.compile(r"\b(FROM|JOIN) (\w+)(?:\((\w+) := (\w+)\))?")
 
 
-@functools.cache
-def _sources() -> dict[str, str]:
-    files = (entry for entry in resources.files(__name__).iterdir() if entry.name.endswith(".sql"))
-    return {entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8") for entry in files}
-
-
 def names() -> list[str]:
-    return sorted(_sources())
+    return sorted(_files(__name__))
+
 
+def statement(name: str, package: str = __name__) -> str:
+    """One file as a self-contained statement, with the files that it uses as a WITH clause.
 
-def statement(name: str) -> str:
-    """One file as a self-contained statement, with the files that it uses as a WITH clause."""
+    The files of another `package` can build on those of this one.
+    """
+    files = _files(__name__) | _files(package)
     steps: dict[str, str] = {}
 
     @functools.cache
     def include(name: str, swaps: tuple[tuple[str, str], ...]) -> str:
-        if name in dict(swaps) or name not in _sources():
+        if name in dict(swaps) or name not in files:
             return dict(swaps).get(name, name)
 
         def resolve(match: re.Match) -> str:
@@ -36,9 +34,15 @@ def statement(name: str) -> str:
             more = ((replaced, include(replacement, swaps)),) if replaced else ()
             return f"{clause} {include(relation, swaps + more)}"
 
-        body = _RELATION.sub(resolve, _sources()[name])
+        body = _RELATION.sub(resolve, files[name])
         return steps.setdefault(body, f"{name}_{len(steps)}")
 
     last = include(name, ())
     clauses = ",\n".join(f"{step} AS MATERIALIZED (\n{body})" for body, step in steps.items())
     return f"WITH {clauses}\nSELECT * FROM {last}"
+
+
+@functools.cache
+def _files(package: str) -> dict[str, str]:
+    found = (entry for entry in resources.files(package).iterdir() if entry.name.endswith(".sql"))
+    return {entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8") for entry in found}

@@ -9,12 +9,12 @@ from sensepick.operators.classifier import labelled_vectors
 from sensepick.plans.inputs import Inputs
 from sensepick.sources.index_store import IndexStore
 from sensepick.sources.scratch import scratch_location
-from sensepick.sources.tables import ARTICLE_EDITS, EMBEDDINGS, TOPIC_LABELS
+from sensepick.sources.tables import ARTICLE_EDITS, EMBEDDINGS, SEARCH_REQUESTS, TOPIC_LABELS
 
 
 def factorize_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 latent factors of each article."""
-    return factorization.article_factors(Inputs(spark, data_dir).index())
+    return factorization.article_factors(Inputs(spark, data_dir).index()).drop("vector")
 
 
 def assign_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +46,17 @@ def predict_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.classifier.with_prediction(index.articles).select("doc_id", "prediction.*")
 
 
+def category_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likeliest topic of every request's category: the fields that people ask about."""
+    inputs = Inputs(spark, data_dir)
+    index = inputs.trained_index()
+    categories = index.vectorize(inputs.read(SEARCH_REQUESTS).drop("keyword"), "category")
+    return index.with_topic(categories, "category_topic").select("query_id", "category_topic")
+
+
 def topic_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier's accuracy on editors' labels that it was not trained on."""
-    inputs = Inputs(spark, data_dir)
-    return topics.holdout_accuracy(
-        topics.holdout_predictions(inputs.index(), inputs.read(TOPIC_LABELS))
-    )
+    return topics.holdout_accuracy(topics.holdout_predictions(_labelled(spark, data_dir)))
 
 
 def topic_confusion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,14 @@
 """A stored table that takes each batch exactly once, whole or not at all."""
 
-import datetime
 from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sensepick.functions import times
 from sensepick.sources.commits import CommitFolder
-from sensepick.sources.files import Folder
 
 # A table that merges rows by key is compacted when it has more parts than this.
 MAX_PARTS = 32
@@ -38,13 +37,12 @@ class BatchTable:
         merge: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         self._folder = CommitFolder(spark, location)
-        self._reader = spark.read.schema(schema)
-        self._columns = self._reader.parquet().columns
+        self._schema = StructType.fromDDL(schema)
         self._merge = merge
 
     def read(self) -> DataFrame:
         """The table as of the latest commit."""
-        rows = self._reader.parquet(*map(self._folder.path, self._parts.values()))
+        rows = self._folder.read_parts(self._parts.values(), self._schema)
         return self._merge(rows) if self._merge and len(self._parts) > 1 else rows
 
     def has(self, batch: Batch) -> bool:
@@ -61,7 +59,8 @@ class BatchTable:
         `prepare` gets the new rows with that date as `day`, and returns the table's rows with
         `day`, at most one per key and day. However many days are due, they are prepared and
         written in one pass, and then committed one by one. A day that was still open when it was
-        added is continued from its last `received_at`.
+        added is continued after its last `received_at`, so within a day the feed must grow in that
+        order.
         """
         dated = arrivals.withColumn("day", times.utc_date(F.col("received_at")).cast("string"))
         if self._positions:
@@ -71,20 +70,11 @@ class BatchTable:
             dated = dated.where(f"coalesce(unix_micros(received_at) > map({listed})[day], true)")
         due = sorted(dated.groupBy("day").agg(F.expr("max(unix_micros(received_at))")).collect())
         if due:
-            parts = self._write_days(prepare(dated))
+            rows = prepare(dated).selectExpr(*self._schema.names, "day")
+            parts = self._folder.write_partitions(rows, "day")
             for day, last_received in due:
                 self._commit(Batch(day, last_received), parts.get(day))
 
-    def replace_days(self, rows: DataFrame, date: str) -> None:
-        """Store the rows in one folder per date, in place of what those dates held before."""
-        parts = self._write_days(rows.withColumn("day", F.col(date)))
-        self._folder.commit(parts=self._parts | parts)
-
-    def read_day(self, day: datetime.date) -> DataFrame:
-        """One date of a table that `replace_days` wrote, without opening the others."""
-        part = self._parts.get(day.isoformat())
-        return self._reader.parquet(*([self._folder.path(part)] if part else []))
-
     def compact(self) -> None:
         """Rewrite the table as one part, which is read without merging."""
         if len(self._parts) > 1:
@@ -99,14 +89,7 @@ class BatchTable:
         return self._folder.state.get("positions", {})
 
     def _write(self, rows: DataFrame) -> str:
-        return self._folder.write_table(rows.selectExpr(*self._columns), "batch")["part"]
-
-    def _write_days(self, rows: DataFrame) -> dict[str, str]:
-        part = self._folder.write_table(
-            rows.selectExpr(*self._columns, "day"), "days", "day"
-        )["part"]
-        names = Folder(self._folder.spark, self._folder.path(part)).names("day=*")
-        return {name.removeprefix("day="): f"{part}/{name}" for name in names}
+        return self._folder.write_table(rows.selectExpr(*self._schema.names), "batch")["part"]
 
     def _commit(self, batch: Batch, part: str | None) -> None:
         added = {f"{batch.source}@{batch.position}": part} if part else {}

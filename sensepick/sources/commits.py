@@ -7,6 +7,7 @@ leaves the last commit untouched, and nothing is ever overwritten or removed.
 
 import json
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -50,14 +51,28 @@ class CommitFolder:
         rows.write.parquet(self.path(part), partitionBy=partition_by)
         return {"part": part, "schema": rows.schema.jsonValue()}
 
+    def write_partitions(self, rows: DataFrame, column: str) -> dict[str, str]:
+        """Write one Parquet part per value of a column, in one pass, and return them by value."""
+        run = f"data/run={uuid.uuid4()}"
+        rows.write.parquet(self.path(run), partitionBy=column)
+        names = Folder(self.spark, self.path(run)).names(f"{column}=*")
+        return {name.removeprefix(f"{column}="): f"{run}/{name}" for name in names}
+
     def read_table(self, name: str) -> DataFrame | None:
         """The table committed under a name, if there is one."""
         entry = self.state.get(name)
-        if entry is None:
-            return None
-        return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(
-            self.path(entry["part"])
-        )
+        return entry and self.read_parts([entry["part"]], StructType.fromJson(entry["schema"]))
+
+    def read_parts(
+        self, parts: Iterable[str], schema: StructType, partitioned: bool = False
+    ) -> DataFrame:
+        """Parts as one table. If `partitioned`, the column of `write_partitions` is restored."""
+        paths = [self.path(part) for part in parts]
+        if not paths:
+            return self.spark.range(0).select().to(schema)
+        options = {"basePath": self.path("data")} if partitioned else {}
+        rows = self.spark.read.schema(schema).options(**options).parquet(*paths)
+        return rows.selectExpr(*schema.names)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Write and commit one table, and return it as stored."""

@@ -37,7 +37,7 @@ class IndexStore:
             text_files.write_lines(corpus, self.folder.path(corpus_part))
         self.folder.commit(
             settings=asdict(index.settings),
-            stop_words=tokenizer.stop_words if isinstance(tokenizer, EnglishTokenizer) else None,
+            stop_words=tokenizer.stop_words if type(tokenizer) is EnglishTokenizer else None,
             corpus=corpus_part,
             articles=self.folder.write_table(index.articles, "articles", "is_disambiguation"),
             idf=self.folder.write_table(index.idf.table(with_corpus_size=True), "idf"),

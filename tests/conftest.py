@@ -16,8 +16,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "3g",
-        # Tiny inputs never repay the time that the JVM's optimizing compiler takes.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.explainMode": "simple",
         # Not a whole hour from UTC, so any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
@@ -26,6 +25,26 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def shared_indexes():
+    """Most queries begin by deriving the same read-only tables, so the tests derive each once."""
+    derived = {}
+
+    def once(method):
+        def shared(inputs, *arguments, **options):
+            key = method, inputs.data_dir, *arguments, *options.values()
+            if key not in derived:
+                derived[key] = method(inputs, *arguments, **options)
+            return derived[key]
+
+        return shared
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("outlines", "index", "trained_index", "store_trained_index"):
+            patch.setattr(Inputs, name, once(getattr(Inputs, name)))
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

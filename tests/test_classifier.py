@@ -52,8 +52,8 @@ def test_a_model_with_too_many_topics_to_broadcast_is_joined(small, index):
 
 
 def test_accuracy_on_held_out_labels(medium, medium_index):
-    predictions = topics.holdout_predictions(medium_index, medium.read(TOPIC_LABELS))
-    result = topics.holdout_accuracy(predictions).first()
+    labelled = classifier.labelled_vectors(medium_index.articles, medium.read(TOPIC_LABELS))
+    result = topics.holdout_accuracy(topics.holdout_predictions(labelled)).first()
     assert abs(result.n_train - 0.6 * result.n_labelled) <= 2.5 * result.n_labelled**0.5
     assert result.accuracy >= 0.75
 

@@ -1,7 +1,5 @@
 """What the batch jobs store, and how they behave when stopped or run again."""
 
-from datetime import date
-
 import pyarrow as pa
 import pytest
 from pytest import approx
@@ -14,7 +12,7 @@ from sensepick.settings import Settings
 from sensepick.sources.commits import CommitFolder
 from sensepick.sources.index_store import IndexStore
 from sensepick.sources.tables import ARTICLE_EDITS, ARTICLES, SEARCH_LOG, SEARCH_REQUESTS
-from tests.support import assert_same_rows, expected, rows_of, stop_at_commit
+from tests.support import assert_same_rows, expected, physical_plan, rows_of, stop_at_commit
 from tests.test_worked_example import PAGES
 
 QUICK = Settings(rank=5, iterations=2)
@@ -167,8 +165,10 @@ def test_answering_a_log_again_replaces_only_its_days(spark, small, stored_index
     )
     answers = answering.resolve_query_log(spark, stored_index, first_days, output)
     assert_same_rows(answers, expected(small.data_dir, "resolve_query_log"))
-    one_day = answering.daily_answers(spark, output).read_day(date(2024, 3, 5))
-    assert_same_rows(one_day, answers.where("search_date = '2024-03-05'"))
+    assert len(list(output.glob("data/*/search_date=2024-03-01"))) == 2
+    assert len(list(output.glob("data/*/search_date=2024-03-05"))) == 1
+    one_day = answering.daily_answers(spark, output).read().where("search_date = '2024-03-05'")
+    assert "PartitionFilters: [isnotnull(search_date" in physical_plan(one_day)
 
 
 def test_validation_lists_the_unusable_pages(spark, small, tmp_path):

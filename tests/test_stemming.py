@@ -6,7 +6,8 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from sensepick.functions.stemming import STEP_2, STEP_3, porter_stem
+from sensepick.functions.stemming import STEP_2, STEP_3, porter_stem, with_stemming
+from sensepick.functions.tokens import EnglishTokenizer
 from sensepick.plans.indexing import stemmed_vocabulary
 from tests.support import expected, rows_of
 
@@ -82,6 +83,13 @@ def test_examples_of_the_paper(spark):
     assert stems(spark, wanted) == wanted
 
 
+def test_stop_words_go_before_stemming(spark):
+    tokenizer = with_stemming(EnglishTokenizer(["be", "the"]))
+    assert spark.range(1).select(
+        tokenizer(F.lit("The beings, running"))
+    ).first()[0] == ["be", "run"]
+
+
 def test_random_words(spark):
     choose = random.Random(0)
     endings = [

@@ -1,14 +1,17 @@
 """Each stream is stopped in mid-batch, started again, and compared with the batch result."""
 
 import random
+from collections import Counter
 from pathlib import Path
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from sensepick.sources.tables import ARTICLE_EDITS, ARTICLES, SEARCH_LOG
 from sensepick.streaming import pages, searches
-from tests.support import assert_same_rows, expected, stop_at_commit
+from tests.support import assert_same_rows, database, expected, rows_of, stop_at_commit
 
 
 @pytest.fixture
@@ -30,19 +33,30 @@ def interrupted(small, tmp_path):
     return run
 
 
-def test_answers(spark, small_dir, stored_index, interrupted):
+@pytest.fixture(scope="module")
+def batch_answers(small_dir) -> pa.Table:
+    times = expected(small_dir, "searches").select(["log_id", "submitted_at", "received_at"])
+    return expected(small_dir, "resolve_query_log").join(times, "log_id")
+
+
+def test_answers(spark, stored_index, batch_answers, interrupted):
     output = interrupted(SEARCH_LOG, lambda *at: searches.start_answering(spark, stored_index, *at))
-    assert_same_rows(searches.read_answers(spark, output), expected(small_dir, "answered_searches"))
+    answers = searches.read_answers(spark, output)
+    columns = ["log_id", "submitted_at", "keyword", "category", "route", "doc_id", "score", "url"]
+    assert_same_rows(answers, batch_answers.select(columns))
 
 
-def test_route_counts_stopped_between_their_two_commits(
-    spark, small_dir, stored_index, interrupted
-):
+def test_route_counts_stopped_between_two_commits(spark, stored_index, batch_answers, interrupted):
     output = interrupted(
         SEARCH_LOG, lambda *at: searches.start_counting_routes(spark, stored_index, *at), stop_at=2
     )
-    wanted = expected(small_dir, "hourly_route_counts")
-    assert_same_rows(searches.read_route_counts(spark, output), wanted)
+    wanted = duckdb.from_arrow(batch_answers).aggregate("""
+        to_timestamp(floor(epoch(submitted_at) / 3600) * 3600) AS hour_start,
+        route,
+        count(*) AS n_searches,
+        count(*) FILTER (received_at > submitted_at + INTERVAL 1 HOUR) AS n_late,
+        avg(score) AS mean_score""")
+    assert_same_rows(searches.read_route_counts(spark, output), wanted.to_arrow_table())
 
 
 def test_title_index(spark, small, interrupted):
@@ -50,24 +64,41 @@ def test_title_index(spark, small, interrupted):
     output = interrupted(
         ARTICLE_EDITS, lambda *at: pages.start_title_index(spark, dump, *at), stop_at=2
     )
-    assert_same_rows(
-        pages.read_title_index(spark, output), expected(small.data_dir, "edited_outlines")
+    stored = pages.read_title_index(spark, output)
+    edited = expected(small.data_dir, "merge_article_edits")
+    outlines = expected(small.data_dir, "article_outlines", articles=edited)
+    assert_same_rows(stored.drop("edit_id"), outlines)
+    versions = edited.drop_columns("text").join(
+        outlines.select(["doc_id"]), "doc_id", None, "inner"
     )
+    assert_same_rows(stored.select("doc_id", "edit_id"), versions)
 
 
 def test_edit_topics(spark, small_dir, stored_index, interrupted):
     output = interrupted(
         ARTICLE_EDITS, lambda *at: pages.start_classifying_edits(spark, stored_index, *at)
     )
-    assert_same_rows(pages.read_edit_topics(spark, output), expected(small_dir, "edit_topics"))
+    texts = database(small_dir).sql("""
+        SELECT DISTINCT edit_id AS query_id, doc_id, text AS category
+        FROM article_edits
+        WHERE edit_kind != 'delete' AND NOT contains(text, '#REDIRECT')""")
+    texts = texts.to_arrow_table()
+    weights = expected(small_dir, "vectorize_queries", search_requests=texts)
+    n_features = Counter(weights["query_id"].to_pylist())
+    topic = dict(rows_of(expected(small_dir, "category_topics", search_requests=texts)))
+    dump_topic = dict(rows_of(expected(small_dir, "predict_topic").drop_columns("log_score")))
+    assert rows_of(pages.read_edit_topics(spark, output)) == [
+        (edit_id, doc_id, n_features[edit_id], topic[edit_id], dump_topic.get(doc_id))
+        for edit_id, doc_id, _ in rows_of(texts)
+    ]
 
 
 def test_idf(spark, small, interrupted):
     output = interrupted(
-        ARTICLES, lambda *at: pages.start_fitting_idf(
-            spark, *at, small.tokenizer
-        ), with_repeats=False
-    )
-    assert_same_rows(
-        pages.read_idf(spark, output), expected(small.data_dir, "idf_with_corpus_size")
+        ARTICLES,
+        lambda *at: pages.start_fitting_idf(spark, *at, small.tokenizer),
+        with_repeats=False,
     )
+    stored = pages.read_idf(spark, output)
+    assert_same_rows(stored.drop("n_articles"), expected(small.data_dir, "fit_idf"))
+    assert rows_of(stored.select("n_articles").distinct()) == [(small.articles().count(),)]

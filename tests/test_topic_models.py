@@ -98,7 +98,7 @@ def test_features_that_the_factorization_never_saw_are_ignored(small_index):
 
 
 def test_factors_recover_the_editors_topics(medium_index, labels):
-    rows = rows_of(factorization.article_factors(medium_index))
+    rows = rows_of(factorization.article_factors(medium_index).drop("vector"))
     ids, weights = dense_matrix(medium_index.articles)
     factors = np.array([factors for _, factors in rows])
     assert [doc_id for doc_id, _ in rows] == list(ids)
