@@ -56,10 +56,11 @@ def sum_over_batches(
     """
     shared = matrix.sparkSession.sparkContext.broadcast((vocabulary, model))
 
+    # As bytes, a block crosses the JVM in one copy instead of number by number.
+    schema = "block bigint, cells binary"
+
     def as_row(block: int, cells: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch(
-            {"block": pa.array([block], pa.int32()), "cells": to_lists(cells[None])}
-        )
+        return pa.record_batch({"block": [block], "cells": [cells.astype(dtype).tobytes()]})
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, model = shared.value
@@ -73,14 +74,15 @@ def sum_over_batches(
         totals = {}
         for batch in batches:
             for block, cells in zip(batch["block"].to_pylist(), batch["cells"]):
-                totals[block] = totals.get(block, 0) + cells.values.to_numpy().astype(np.float64)
+                so_far = totals.get(block, np.float64(0))
+                totals[block] = so_far + np.frombuffer(cells.as_buffer(), dtype)
         for block, cells in totals.items():
-            yield as_row(block, cells.astype(dtype))
+            yield as_row(block, cells)
 
-    schema = f"block int, cells array<{'float' if dtype == np.float32 else 'double'}>"
     try:
         partial = matrix.mapInArrow(sum_partition, schema)
         blocks = partial.repartition("block").mapInArrow(add_blocks, schema).toArrow()
     finally:
         shared.destroy()
-    return blocks.sort_by("block")["cells"].combine_chunks().flatten().to_numpy().reshape(shape)
+    in_order = b"".join(blocks.sort_by("block")["cells"].to_pylist())
+    return np.frombuffer(in_order, dtype).reshape(shape)
