@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 MAX_HOT_KEYS = 256
 # A key is never split into shards of fewer rows than this.
 MIN_SHARD_ROWS = 10_000
+# A hot key with more rows than this on both sides gives far more rows than it takes.
+MAX_FAN_OUT = 50
 # Rows that come from less input than this are not worth a counting pass.
 SMALL_INPUT_BYTES = 8 << 20
 # Less input than this is best left to one task.
@@ -26,8 +29,7 @@ def input_bytes(rows: DataFrame) -> int:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The session's number of shuffle partitions, or fewer if the input would leave them tiny."""
-    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(configured, input_bytes(rows) // TINY_INPUT_BYTES + 1)
+    return min(_configured_partitions(rows), input_bytes(rows) // TINY_INPUT_BYTES + 1)
 
 
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
@@ -39,13 +41,65 @@ def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
     size = input_bytes(scan)
     if not TINY_INPUT_BYTES < size < cores * ROW_GROUP_BYTES:
         return scan
-    if size > SMALL_INPUT_BYTES and 2 * scan.select(
-        F.spark_partition_id()
-    ).distinct().count() > cores:
-        return scan
+    if size > SMALL_INPUT_BYTES:
+        busy_tasks = scan.select(F.spark_partition_id()).distinct().count()
+        if 2 * busy_tasks > cores:
+            return scan
     return scan.repartition(cores, key)
 
 
+class HotKey(NamedTuple):
+    """A join key with more than a task's share of the work: its rows and shards on each side."""
+
+    hash: int
+    n_left: int
+    n_right: int
+    left_shards: int
+    right_shards: int
+
+
+def key_hash(keys: Sequence[str]) -> str:
+    """The SQL expression that gives `HotKey.hash`."""
+    return f"xxhash64({', '.join(keys)})"
+
+
+def hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None = None) -> list[HotKey]:
+    """Count the key columns of one or both sides of a join, and return the hot keys.
+
+    With both sides, the work of a key includes the rows that it gives, and far smaller inputs can
+    hide a hot one.
+    """
+    size = input_bytes(left) if right is None else 8 * (input_bytes(left) + input_bytes(right))
+    if size < SMALL_INPUT_BYTES:
+        return []
+    rows = left.selectExpr(f"{key_hash(keys)} AS key", "true AS is_left")
+    if right is not None:
+        rows = rows.union(right.selectExpr(key_hash(keys), "false"))
+    overall = Observation()
+    heaviest = (
+        rows.groupBy("key")
+        .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
+        .selectExpr("*", "double(n_left) * n_right + n_left + n_right AS work")
+        .observe(overall, F.expr("sum(work) AS work"))
+        .orderBy(F.desc("work"))
+        .take(MAX_HOT_KEYS)
+    )
+    if not heaviest:
+        return []
+    # Shards land in tasks by hash, so several small ones per task even out better than one.
+    shard_work = max(MIN_SHARD_ROWS, overall.get["work"] / _configured_partitions(left) / 8)
+    hot = []
+    for value, n_left, n_right, work in heaviest:
+        shards = work / shard_work
+        if shards > 2:
+            # Square shards copy the fewest rows.
+            across = max(1, min(shards, math.sqrt(shards * n_left / max(n_right, 1))))
+            hot.append(
+                HotKey(value, n_left, n_right, math.ceil(across), math.ceil(shards / across))
+            )
+    return hot
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -54,13 +108,13 @@ def salted_join(
     *,
     left_id: str,
     right_id: str | None = None,
+    hot: Sequence[HotKey] | None = None,
 ) -> DataFrame:
     """An equi-join with the usual result, in which no task receives all rows of a hot key.
 
-    A counting pass over the key columns finds the keys with more than a task's share of the work.
-    Their rows are dealt into shards by a hash of the `left_id` expression, and only their partners
-    are copied to each shard. An inner join with `right_id` counts and splits both sides, so it also
-    finds keys that are hot only in the output. A counted side is computed twice, so it should be
+    Unless they are given, `hot_keys` finds those first. Their rows are dealt into shards by a hash
+    of the `left_id` expression, and only their partners are copied to each shard. An inner join
+    with `right_id` counts and splits both sides. A counted side is computed twice, so it should be
     cheap or stored.
 
     Adaptive execution splits skewed joins as well, but not when a side ends in an aggregate, and
@@ -69,55 +123,34 @@ def salted_join(
     if how not in ("inner", "left", "semi", "anti") or (right_id and how != "inner"):
         raise ValueError(f"cannot salt a {how} join this way")
     keys = [on] if isinstance(on, str) else list(on)
-    key = f"xxhash64({', '.join(keys)})"
-    hot = _hot_keys(key, left, right if right_id else None)
+    if hot is None:
+        hot = hot_keys(keys, left, right if right_id else None)
     if not hot:
         return left.join(right, keys, how)
-    left_shards, right_shards = (
-        ", ".join(f"{value}L, {shards[side]}" for value, shards in hot.items()) for side in (0, 1)
-    )
-    left, right = _add_salt(left, right, "_left_salt", f"map({left_shards})[{key}]", left_id)
-    right, left = _add_salt(right, left, "_right_salt", f"map({right_shards})[{key}]", right_id)
-    salts = ["_left_salt", "_right_salt"] if right_id else ["_left_salt"]
+
+    def shards(side: str) -> str:
+        listed = ", ".join(f"{key.hash}L, {getattr(key, side)}" for key in hot)
+        return f"coalesce(map({listed})[{key_hash(keys)}], 1)"
+
+    salts = ["_left_salt"]
+    left, right = _add_salt(left, right, "_left_salt", shards("left_shards"), left_id)
+    if right_id:
+        salts.append("_right_salt")
+        right, left = _add_salt(right, left, "_right_salt", shards("right_shards"), right_id)
+    if any(min(key.n_left, key.n_right) > MAX_FAN_OUT for key in hot):
+        # Spark sizes tasks by their input, so it would merge these shards again or broadcast.
+        tasks = _configured_partitions(left)
+        left, right = (side.repartition(tasks, *keys, *salts) for side in (left, right))
     return left.join(right, keys + salts, how).drop(*salts)
 
 
-def _hot_keys(key: str, left: DataFrame, right: DataFrame | None) -> dict[int, tuple[int, int]]:
-    """The hashes of the keys that are too heavy for one task, with their shards on each side."""
-    counted = [left] if right is None else [left, right]
-    if sum(map(input_bytes, counted)) < SMALL_INPUT_BYTES:
-        return {}
-    rows = left.selectExpr(f"{key} AS key", "true AS is_left")
-    if right is not None:
-        rows = rows.union(right.selectExpr(key, "false"))
-    overall = Observation()
-    heaviest = (
-        rows.groupBy("key")
-        .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
-        .selectExpr("*", "double(n_left) * n_right + n_left + n_right AS work")
-        .observe(overall, F.expr("coalesce(sum(work), 0D) AS work"))
-        .orderBy(F.desc("work"))
-        .take(MAX_HOT_KEYS)
-    )
-    # Shards land in tasks by hash, so several small ones per task even out better than one.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shard_work = max(MIN_SHARD_ROWS, overall.get["work"] / tasks / 8) if heaviest else 0
-    hot = {}
-    for value, n_left, n_right, work in heaviest:
-        shards = work / shard_work
-        if shards > 2:
-            # Square shards copy the fewest rows.
-            across = max(1, min(shards, math.sqrt(shards * n_left / max(n_right, 1e-9))))
-            hot[value] = math.ceil(across), math.ceil(shards / across)
-    return hot
+def _configured_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _add_salt(
-    dealt: DataFrame, copied: DataFrame, salt: str, shards: str, row_id: str | None
+    dealt: DataFrame, copied: DataFrame, salt: str, shards: str, row_id: str
 ) -> tuple[DataFrame, DataFrame]:
-    if row_id is None:
-        return dealt, copied
-    shards = f"coalesce({shards}, 1)"
     return (
         dealt.selectExpr("*", f"int(pmod(xxhash64({row_id}), {shards})) AS {salt}"),
         copied.selectExpr("*", f"explode(sequence(0, {shards} - 1)) AS {salt}"),

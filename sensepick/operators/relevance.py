@@ -11,8 +11,6 @@ from sensepick.operators.index import Index
 from sensepick.operators.search import Search
 from sensepick.sources.scratch import materialize
 
-METHODS = ("cosine", "squared_norm", "within_topic")
-
 
 def verdicts(votes: DataFrame) -> DataFrame:
     """`is_relevant` for each `query_id` and `doc_id` whose votes have a majority."""
@@ -29,20 +27,18 @@ def search_quality(index: Index, requests: DataFrame, votes: DataFrame) -> DataF
     relevant = materialize(verdicts(votes).where("is_relevant"), "relevant")
     judged = requests.join(relevant.select("query_id").distinct(), "query_id", "semi")
     search = Search(index, judged)
-    winners = search.winners("cosine"), search.winners(
-        "squared_norm"
-    ), search.winners_within_topic()
-    picks = functools.reduce(
-        DataFrame.union,
-        (
-            rows.selectExpr(f"'{name}' AS method", "query_id", "doc_id")
-            for name, rows in zip(METHODS, winners)
-        ),
-    )
+    winners = {
+        "cosine": search.winners("cosine"),
+        "squared_norm": search.winners("squared_norm"),
+        "within_topic": search.winners_within_topic(),
+    }
+    named = (rows.withColumn("method", F.lit(name)) for name, rows in winners.items())
+    picks = functools.reduce(DataFrame.union, named)
+    # One overall aggregate, unlike a grouped one, gives a row even to a method without picks.
     tallies = ", ".join(
         f"struct('{name}' AS method, count_if(method = '{name}') AS n_answered,"
         f" count_if(method = '{name}' AND is_relevant) AS n_correct)"
-        for name in METHODS
+        for name in winners
     )
     return (
         picks.join(relevant, ["query_id", "doc_id"], "left")

@@ -13,13 +13,17 @@ from sensepick.functions import vectors
 from sensepick.operators import links, partitioning
 from sensepick.operators.index import Index
 from sensepick.operators.ordering import by_score, first_per_group, rank_per_group, top_per_group
-from sensepick.operators.partitioning import salted_join
+from sensepick.operators.partitioning import HotKey, hot_keys, key_hash, salted_join
+from sensepick.operators.shortlist import shortlist
 from sensepick.sources.scratch import materialize
 
 SIMILARITIES = {"cosine": vectors.cosine, "squared_norm": vectors.squared_norm_similarity}
 
 # Squared-norm scores have no fixed scale, so they tie within this fraction of the best.
 RELATIVE_TIE = 1e-9
+# A shortlist pays for a keyword with more questions and senses, and more pairs of them, than this.
+CROWD_SIDE = 200
+CROWD_PAIRS = 5_000_000
 
 
 def distinct_questions(index: Index, requests: DataFrame) -> DataFrame:
@@ -51,32 +55,56 @@ def hand_out(
     return joined.drop("_category", "question_id")
 
 
-def first_copies(rows: DataFrame, group: str, copies: int = 1) -> DataFrame:
-    """Of a group's articles with one and the same vector, those with the lowest ids.
+def contenders(index: Index, copies: int = 1) -> DataFrame:
+    """The senses that can be among a keyword's best `copies`, with `title` and `vector`.
 
-    Copies score alike and ties go to the lowest id, so later copies can never be among the best
-    `copies` of the group. Leaving them out changes no result, however often a page was copied.
+    Articles with one and the same vector score alike and ties go to the lowest id, so leaving out
+    the later ones changes no result, however often a page was copied.
     """
-    marked = rows.withColumn("fingerprint", vectors.fingerprint())
-    firsts = top_per_group(marked, [group, "fingerprint"], [F.col("doc_id")], copies)
+    marked = links.senses(index.articles, "vector").withColumn("fingerprint", vectors.fingerprint())
+    firsts = top_per_group(marked, ["keyword", "fingerprint"], [F.col("doc_id")], copies)
     return firsts.drop("fingerprint", "rank")
 
 
-def contenders(index: Index, copies: int = 1) -> DataFrame:
-    """The senses that can win: `keyword`, `doc_id`, `title` and `vector`."""
-    return first_copies(links.senses(index.articles, "vector"), "keyword", copies)
-
+def score_senses(
+    questions: DataFrame, senses: DataFrame, metric: str = "cosine", best: int | None = None
+) -> DataFrame:
+    """Pair each question with the senses of its keyword, and `score` them by the category.
 
-def score_senses(questions: DataFrame, senses: DataFrame, metric: str = "cosine") -> DataFrame:
-    """Pair each question with the senses of its keyword, and `score` them by the category."""
-    pairs = salted_join(questions, senses, "keyword", left_id="question_id", right_id="doc_id")
+    If only the `best` few of each question are wanted, keywords with very many pairs give just
+    those that could be among them.
+    """
+    hot = hot_keys(["keyword"], questions, senses)
+    crowded = [key for key in hot if best and _is_crowded(key)]
+    is_crowded = F.expr(key_hash(["keyword"])).isin([key.hash for key in crowded])
+    pairs = salted_join(
+        questions.where(~is_crowded),
+        senses.where(~is_crowded),
+        "keyword",
+        left_id="question_id",
+        right_id="doc_id",
+        hot=None if crowded else hot,
+    )
+    if crowded:
+        listed = shortlist(questions.where(is_crowded), senses.where(is_crowded), best, metric)
+        found = salted_join(
+            materialize(listed, "shortlist"), senses, ["keyword", "doc_id"], left_id="question_id"
+        )
+        pairs = pairs.unionByName(
+            salted_join(found, questions, ["question_id", "keyword"], left_id="doc_id")
+        )
     score = SIMILARITIES[metric]("vector", "category_vector")
     return pairs.withColumn("score", score).drop("vector", "category_vector")
 
 
+def _is_crowded(keyword: HotKey) -> bool:
+    fewer, more = sorted((keyword.n_left, keyword.n_right))
+    return fewer > CROWD_SIDE and fewer * more > CROWD_PAIRS
+
+
 def best_senses(questions: DataFrame, senses: DataFrame, metric: str = "cosine") -> DataFrame:
     """Each question's best scoring sense. The lowest `doc_id` wins ties."""
-    scored = score_senses(questions, senses, metric)
+    scored = score_senses(questions, senses, metric, best=1)
     if metric == "cosine":
         return first_per_group(scored, ["question_id"], by_score())
     scored = materialize(scored, "scores")
@@ -110,9 +138,8 @@ class Search:
         """The winners by squared norm, with the winner by cosine and whether it `differs`."""
         short = best_senses(self._questions, self._contenders, "squared_norm")
         cosine = best_senses(self._questions, self._contenders, "cosine")
-        both = short.join(
-            cosine.selectExpr("question_id", "doc_id AS cosine_doc_id"), "question_id"
-        )
+        cosine = cosine.selectExpr("question_id", "doc_id AS cosine_doc_id")
+        both = short.join(cosine, "question_id")
         return hand_out(both, self.requests).selectExpr(
             "query_id",
             "doc_id",
@@ -124,13 +151,13 @@ class Search:
 
     def topic_scores(self) -> DataFrame:
         """`scores`, with `topic_match`: 1 if candidate and category share a topic, else 0."""
-        return self._hand_out_all(self._topic_pairs).selectExpr(
+        return self._hand_out_all(self._topic_pairs(self._senses)).selectExpr(
             "query_id", "doc_id", "score", "if(article_topic = category_topic, 1, 0) AS topic_match"
         )
 
     def rank_within_topic(self) -> DataFrame:
         """The candidates in the category's `topic`, each with its `rank` by similarity."""
-        kept = self._topic_pairs.where("article_topic = category_topic")
+        kept = self._topic_pairs(self._senses).where("article_topic = category_topic")
         ranked = rank_per_group(kept, "question_id", by_score(), self._most_senses)
         return self._hand_out_all(ranked).selectExpr(
             "query_id", "doc_id", "title", "article_topic AS topic", "score", "rank"
@@ -138,7 +165,7 @@ class Search:
 
     def winners_within_topic(self) -> DataFrame:
         """The first row of each request in `rank_within_topic`, without ranking the rest."""
-        kept = self._topic_pairs.where("article_topic = category_topic")
+        kept = self._topic_pairs(self._contenders).where("article_topic = category_topic")
         best = first_per_group(kept, ["question_id"], by_score())
         return hand_out(best, self.requests).selectExpr(
             "query_id", "keyword", "doc_id", "title", "score"
@@ -160,10 +187,9 @@ class Search:
     def _most_senses(self) -> int:
         return self._senses.groupBy("keyword").count().agg(F.max("count")).first()[0] or 0
 
-    @cached_property
-    def _topic_pairs(self) -> DataFrame:
+    def _topic_pairs(self, senses: DataFrame) -> DataFrame:
         questions = self.index.with_topic(self._questions, "category_topic", "category_vector")
-        return score_senses(questions, self.index.with_topic(self._senses, "article_topic"))
+        return score_senses(questions, self.index.with_topic(senses, "article_topic"))
 
     def _hand_out_all(self, pairs: DataFrame) -> DataFrame:
         is_crowded = self._most_senses > partitioning.MIN_SHARD_ROWS

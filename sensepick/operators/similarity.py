@@ -54,9 +54,8 @@ def confusable_senses(index: Index, min_score: float = 0.25) -> DataFrame:
     senses = materialize(links.senses(index.articles, "vector").drop("title"), "senses")
     compared, copy_pairs = _set_copies_aside(senses, ["keyword"], 1)
     pairs = nearest_within_groups(compared, "keyword", 1, min_score)
-    return top_per_group(
-        pairs.union(copy_pairs), ["keyword", "doc_id"], by_score("neighbor_id"), 1
-    ).drop("rank")
+    pairs = pairs.union(copy_pairs)
+    return top_per_group(pairs, ["keyword", "doc_id"], by_score("neighbor_id"), 1).drop("rank")
 
 
 def nearest_within_groups(

@@ -1,11 +1,14 @@
 """The paths that only large or lopsided inputs take, reached here by lowering their thresholds."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from sensepick import plans
-from sensepick.operators import graph, ordering, partitioning
+from sensepick.operators import graph, ordering, partitioning, search
 from sensepick.operators.partitioning import salted_join
+from sensepick.sources.tables import SEARCH_REQUESTS
 from tests.support import assert_same_rows, expected, physical_plan, rows_of
 
 
@@ -77,6 +80,29 @@ def test_queries_give_the_same_rows_on_the_large_paths(spark, small_dir, as_if_l
     assert_same_rows(plans.catalog()[name](spark, small_dir), expected(small_dir, name))
 
 
+@pytest.mark.parametrize("name", ["best_candidate", "fallback_search"])
+def test_shortlists_lose_no_winner(spark, small_dir, monkeypatch, name):
+    monkeypatch.setattr(partitioning, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(partitioning, "MIN_SHARD_ROWS", 1)
+    monkeypatch.setattr(search, "CROWD_SIDE", 0)
+    monkeypatch.setattr(search, "CROWD_PAIRS", 0)
+    with mock.patch.object(search, "shortlist", wraps=search.shortlist) as shortlist:
+        assert_same_rows(plans.catalog()[name](spark, small_dir), expected(small_dir, name))
+    assert shortlist.called
+
+
+@pytest.mark.parametrize("metric, limit", [("cosine", 10), ("squared_norm", 1)])
+def test_a_shortlist_of_the_whole_corpus_is_short_and_complete(medium, medium_index, metric, limit):
+    requests = medium.read(SEARCH_REQUESTS).orderBy("query_id").limit(150)
+    questions = search.distinct_questions(medium_index, requests.withColumn("keyword", F.lit("k")))
+    senses = medium_index.articles.selectExpr("'k' AS keyword", "doc_id", "vector")
+    scored = search.score_senses(questions, senses, metric)
+    best = ordering.top_per_group(scored, ["question_id"], ordering.by_score(), limit)
+    listed = set(rows_of(search.shortlist(questions, senses, limit, metric)))
+    assert set(rows_of(best.select("question_id", "keyword", "doc_id"))) <= listed
+    assert len(listed) < 0.1 * questions.count() * senses.count()
+
+
 def test_paths_around_a_long_ring(spark):
     size = 37
     ring = spark.range(size).selectExpr("id AS source", f"if(id + 1 < {size}, id + 1, 0) AS target")
