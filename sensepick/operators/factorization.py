@@ -31,10 +31,8 @@ from sensepick.sources.scratch import ensure_checkpoint_dir
 def article_factors(index: Index) -> DataFrame:
     """`doc_id`, `vector` and `factors` of every article with a non-empty vector."""
     settings, vocabulary = index.settings, index.idf.vocabulary
-    needs_mllib = settings.solver == "mllib" or not matrices.fits_broadcast(
-        vocabulary, settings.rank
-    )
-    if needs_mllib and len(vocabulary):
+    is_too_large = not matrices.fits_broadcast(vocabulary, settings.rank)
+    if len(vocabulary) and (settings.solver == "mllib" or is_too_large):
         return _mllib_factors(index.articles, settings)
     return FeatureFactors.fit(index).with_factors(index.articles.selectExpr("doc_id", "vector"))
 
@@ -49,7 +47,7 @@ class FeatureFactors:
 
     @classmethod
     def fit(cls, index: Index) -> "FeatureFactors":
-        """Factorize the articles' vectors, in one pass over them per iteration."""
+        """Factorize the articles' vectors with the `sweep` solver: one pass per iteration."""
         settings, vocabulary = index.settings, index.idf.vocabulary
         matrices.require_broadcast(vocabulary, settings.rank)
         shape = (len(vocabulary), settings.rank)
@@ -91,12 +89,13 @@ class FeatureFactors:
         return self.factors, gram, self.settings.confidence, self.settings.regularization
 
     def _sweep(self, matrix: DataFrame) -> "FeatureFactors":
-        """Solve every article's factors x exactly, then update every feature's factors y.
+        """Solve every article's factors x, then update every feature's factors y.
 
         A feature's equations are (G + ridge * n + E) y = b, where G is the Gram matrix of all x,
-        and E sums `extra` * x x' over its n articles. E is small, but summing it would take
-        rank**2 numbers per feature, so it is applied to the previous y instead. Adding half of
-        E's trace to both sides guarantees that the loss falls, and leaves the solution as it is.
+        and over the feature's n articles, b sums (1 + extra) x and E sums extra * x x'. Here
+        `extra` is the confidence that an entry's weight adds. E is small, but summing it would
+        take rank**2 numbers per feature, so it is applied to the previous y instead. Adding half
+        of E's trace to both sides guarantees that the loss falls, and keeps the same solution.
         """
         size, rank = self.factors.shape
         confidence, ridge = self.settings.confidence, self.settings.regularization

@@ -57,20 +57,20 @@ def _hand_on(sources: DataFrame, ranks: DataFrame) -> tuple[DataFrame, float]:
     )
     inflows = shares.groupBy("doc_id").agg(F.expr("sum(if(pos < n_out, share, 0D)) AS inflow"))
     overall = Observation()
-    return checkpoint(
-        inflows.observe(overall, F.expr("sum(inflow) AS total"))
-    ), overall.get["total"]
+    stored = checkpoint(inflows.observe(overall, F.expr("sum(inflow) AS total")))
+    return stored, overall.get["total"]
 
 
 def nested_senses(outlines: DataFrame) -> DataFrame:
     """The ordinary articles that each keyword reaches through disambiguation pages, with `depth`.
 
-    The walk runs over ambiguous titles, not pages, so pages that share a title are one node.
+    The walk runs over ambiguous titles, not pages, so pages that share a title are one node. A way
+    from a keyword to an article is a `first` link, then any shortest path among ambiguous titles,
+    then a `last` link, unless the first one already leads there.
     """
     pages = outlines.where("is_disambiguation AND title IS NOT NULL")
-    listed = pages.selectExpr(
-        "title AS via", "explode(array_distinct(targets)) AS title"
-    ).distinct()
+    linked = pages.selectExpr("title AS via", "explode(array_distinct(targets)) AS title")
+    listed = linked.distinct()
     steps = salted_join(listed, pages.select("title").distinct(), "title", "semi", left_id="via")
     paths = shortest_paths(steps.selectExpr("via AS source", "title AS target"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensepick.operators.partitioning import salted_join
+from sensepick.sources.scratch import materialize
 
 
 def title_directory(outlines: DataFrame, key: str = "keyword") -> DataFrame:
@@ -36,14 +37,22 @@ def keyword_pages(outlines: DataFrame) -> DataFrame:
     )
 
 
-def senses(outlines: DataFrame, *carried: str) -> DataFrame:
+def only_asked(rows: DataFrame, asked: DataFrame | None) -> DataFrame:
+    """Of rows with one `keyword` each, those whose keyword is in `asked`; all without it."""
+    return (
+        rows if asked is None else rows.join(asked.select("keyword").distinct(), "keyword", "semi")
+    )
+
+
+def senses(outlines: DataFrame, *carried: str, asked: DataFrame | None = None) -> DataFrame:
     """The articles that each keyword could mean: `keyword`, `doc_id`, `title` and `carried`.
 
-    These are all articles whose title the keyword's page links to.
+    These are all articles whose title the keyword's page links to. The links are stored first, so
+    Spark knows their size, and moves no article if few keywords are `asked` about.
     """
-    listed = keyword_pages(outlines).selectExpr(
-        "keyword", "explode(array_distinct(targets)) AS title"
-    )
+    pages = only_asked(keyword_pages(outlines), asked)
+    listed = pages.selectExpr("keyword", "explode(array_distinct(targets)) AS title")
+    listed = materialize(listed, "listed-titles")
     titled = outlines.where("title IS NOT NULL").selectExpr("doc_id", "title", *carried)
     found = salted_join(titled, listed, "title", left_id="doc_id", right_id="keyword")
     return found.selectExpr("keyword", "doc_id", "title", *carried)
@@ -89,9 +98,8 @@ def keyword_links(outlines: DataFrame, requests: DataFrame) -> DataFrame:
 
 def candidate_articles(outlines: DataFrame, requests: DataFrame) -> DataFrame:
     """The existing articles that each request could mean."""
-    found = salted_join(
-        requests, senses(outlines), "keyword", left_id="query_id", right_id="doc_id"
-    )
+    meanings = senses(outlines, asked=requests)
+    found = salted_join(requests, meanings, "keyword", left_id="query_id", right_id="doc_id")
     return found.selectExpr("query_id", "doc_id", "title")
 
 

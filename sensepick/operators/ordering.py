@@ -47,9 +47,8 @@ def rank_per_group(
 ) -> DataFrame:
     """All rows with their 1-based `rank` in their group, given a bound on the groups' sizes."""
     if largest_group <= MAX_WINDOW_ROWS:
-        return rows.withColumn(
-            "rank", F.row_number().over(Window.partitionBy(group).orderBy(*order))
-        )
+        in_group = Window.partitionBy(group).orderBy(*order)
+        return rows.withColumn("rank", F.row_number().over(in_group))
     numbered = number_rows(rows, [F.col(group), *order], "_number")
     starts = numbered.groupBy(group).agg(F.expr("min(_number) AS _start"))
     ranked = salted_join(numbered, starts, group, left_id="_number")

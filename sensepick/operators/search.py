@@ -55,13 +55,14 @@ def hand_out(
     return joined.drop("_category", "question_id")
 
 
-def contenders(index: Index, copies: int = 1) -> DataFrame:
+def contenders(index: Index, asked: DataFrame | None = None, copies: int = 1) -> DataFrame:
     """The senses that can be among a keyword's best `copies`, with `title` and `vector`.
 
     Articles with one and the same vector score alike and ties go to the lowest id, so leaving out
     the later ones changes no result, however often a page was copied.
     """
-    marked = links.senses(index.articles, "vector").withColumn("fingerprint", vectors.fingerprint())
+    senses = links.senses(index.articles, "vector", asked=asked)
+    marked = senses.withColumn("fingerprint", vectors.fingerprint())
     firsts = top_per_group(marked, ["keyword", "fingerprint"], [F.col("doc_id")], copies)
     return firsts.drop("fingerprint", "rank")
 
@@ -177,11 +178,12 @@ class Search:
 
     @cached_property
     def _senses(self) -> DataFrame:
-        return materialize(links.senses(self.index.articles, "vector"), "senses")
+        senses = links.senses(self.index.articles, "vector", asked=self._questions)
+        return materialize(senses, "senses")
 
     @cached_property
     def _contenders(self) -> DataFrame:
-        return materialize(contenders(self.index), "contenders")
+        return materialize(contenders(self.index, self._questions), "contenders")
 
     @cached_property
     def _most_senses(self) -> int:

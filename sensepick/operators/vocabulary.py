@@ -35,10 +35,7 @@ def hash_collisions(index: Index) -> DataFrame:
 
 def stemmed_vocabulary(tokenized: DataFrame) -> DataFrame:
     """Every term with its `stem`, its counts, and the number of articles that have the stem."""
-    occurrences = count_runs(tokenized, F.col("tokens")).selectExpr(
-        "doc_id", "inline(arrays_zip(distinct_items, item_counts)) AS (term, n)"
-    )
-    occurrences = materialize(occurrences, "occurrences")
+    occurrences = materialize(_term_counts(tokenized), "occurrences")
     terms = occurrences.groupBy("term").agg(
         F.expr("sum(n) AS n_occurrences"), F.expr("count(*) AS term_df")
     )
@@ -55,10 +52,7 @@ def stemmed_vocabulary(tokenized: DataFrame) -> DataFrame:
 
 def article_keywords(index: Index, limit: int = 5) -> DataFrame:
     """Each article's heaviest terms, by their own count times their feature's idf."""
-    terms = count_runs(index.articles.selectExpr("doc_id", "tokens"), F.col("tokens")).selectExpr(
-        "doc_id", "inline(arrays_zip(distinct_items, item_counts)) AS (term, n)"
-    )
-    return _heaviest(terms, index.idf, "doc_id", limit, SCORE_DECIMALS)
+    return _heaviest(_term_counts(index.articles), index.idf, "doc_id", limit, SCORE_DECIMALS)
 
 
 def topic_top_terms(index: Index, limit: int = 10) -> DataFrame:
@@ -94,18 +88,20 @@ def approx_vocabulary_size(tokenized: DataFrame) -> DataFrame:
     )
 
 
+def _term_counts(tokenized: DataFrame) -> DataFrame:
+    """The number `n` of times that each `term` occurs in each article."""
+    runs = count_runs(tokenized.select("doc_id", "tokens"), F.col("tokens"))
+    return runs.selectExpr("doc_id", "inline(arrays_zip(distinct_items, item_counts)) AS (term, n)")
+
+
 def _with_idf(terms: DataFrame, idf: Idf) -> DataFrame:
+    hashed = terms.withColumn("feature", feature_of(F.col("term")))
     # The idf table has at most one row per hash bucket.
-    return terms.withColumn("feature", feature_of(F.col("term"))).join(
-        F.broadcast(idf.table()), "feature"
-    )
+    return hashed.join(F.broadcast(idf.table()), "feature")
 
 
 def _heaviest(counts: DataFrame, idf: Idf, group: str, limit: int, decimals: int) -> DataFrame:
-    weighted = _with_idf(counts, idf).where("idf > 0").selectExpr(
-        group, "term", "n * idf AS weight"
-    )
-    order = highest_first("weight", "term", decimals)
-    return top_per_group(weighted, [group], order, limit).selectExpr(
-        group, "rank", "term", "weight"
-    )
+    known = _with_idf(counts, idf).where("idf > 0")
+    weighted = known.selectExpr(group, "term", "n * idf AS weight")
+    ranked = top_per_group(weighted, [group], highest_first("weight", "term", decimals), limit)
+    return ranked.selectExpr(group, "rank", "term", "weight")

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from sensepick.functions import urls
 from sensepick.jobs import answering
-from sensepick.operators import traffic
-from sensepick.operators.routing import Router
+from sensepick.operators import routing, traffic
 from sensepick.plans.inputs import Inputs
 from sensepick.sources.scratch import materialize, scratch_location
 from sensepick.sources.tables import SEARCH_LOG
@@ -55,6 +54,6 @@ def approx_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of the winners' scores in real traffic, to choose a least score by."""
-    router = Router(Inputs(spark, data_dir).trained_index())
+    index = Inputs(spark, data_dir).trained_index()
     searches = materialize(split_query_log(spark, data_dir), "searches")
-    return traffic.score_quantiles(router.resolve(searches, "log_id"))
+    return traffic.score_quantiles(routing.resolve(index, searches, "log_id"))

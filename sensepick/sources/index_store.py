@@ -87,14 +87,12 @@ class IndexStore:
         return text_files.read_lines(self.folder.spark, self.folder.path(part))
 
     def _write_model(self, index: Index) -> dict:
-        classifier = index.classifier
-        return {
-            "classes": classifier and [topic._asdict() for topic in classifier.topics],
-            "likelihoods": self._write_optional(
-                classifier and classifier.likelihoods, "likelihoods"
-            ),
-            "topics": self._write_optional(index.topics, "topics"),
-        }
+        classes = likelihoods = None
+        if index.classifier is not None:
+            classes = [topic._asdict() for topic in index.classifier.topics]
+            likelihoods = self.folder.write_table(index.classifier.likelihoods, "likelihoods")
+        topics = self._write_optional(index.topics, "topics")
+        return {"classes": classes, "likelihoods": likelihoods, "topics": topics}
 
     def _write_optional(self, rows: DataFrame | None, label: str) -> dict | None:
         return None if rows is None else self.folder.write_table(rows, label)

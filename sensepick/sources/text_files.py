@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sensepick.settings import HASH_WIDTH
 from sensepick.sources.files import Folder
+from sensepick.sources.scratch import materialize
 
 VECTORS_SCHEMA = "doc_id bigint, width int, features array<int>, weights array<double>"
 SCORES_SCHEMA = "query_id bigint, doc_id bigint, title string, score double"
@@ -26,7 +27,8 @@ def read_dump(spark: SparkSession, location: str) -> DataFrame:
     """Every line of every file under a folder: `source_file`, 0-based `line_no` and `text`.
 
     `source_file` is the file's path within the folder. Large files are read in parallel splits.
-    A first pass counts each split's lines, so the second can number them without sorting any text.
+    Lines are numbered within their split and then shifted by the sizes of the splits before it, so
+    no text is sorted or shuffled.
     """
     root = Folder(spark, location).absolute_path.rstrip("/") + "/"
     lines = spark.read.text(location, recursiveFileLookup=True).selectExpr(
@@ -35,6 +37,8 @@ def read_dump(spark: SparkSession, location: str) -> DataFrame:
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS place",
     )
+    # A second scan could split the files differently, if executors came or went in between.
+    lines = materialize(lines, "lines")
     path = F.expr(r"url_decode(replace(regexp_replace(uri, '^[^/]*(//[^/]*)?', ''), '+', '%2B'))")
     up_to_split = F.sum("n_lines").over(Window.partitionBy("uri").orderBy("split"))
     splits = (

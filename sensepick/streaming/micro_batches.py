@@ -37,8 +37,11 @@ def start(
     """Call `handle` with each micro-batch. After a stop, the last one may come a second time."""
 
     def handle_in_scope(rows: DataFrame, number: int) -> None:
+        # A query keeps its id across restarts. Without its checkpoint it gets a new one, so the
+        # batches that it numbers from 0 again are not taken for replays.
+        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(rows.sparkSession):
-            handle(rows, Batch("stream", number))
+            handle(rows, Batch(f"stream-{query_id}", number))
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
@@ -51,7 +54,7 @@ def start(
 
 
 def first_arrivals(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` is not stored yet.
+    """One copy of each row whose `key` is not stored yet.
 
     Copies of a row share its `received_at`, so only stored rows from the batch's own span of
     time can match, and Parquet statistics skip the rest. That keeps the check exact for copies
@@ -62,4 +65,4 @@ def first_arrivals(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
         return rows
     earliest, latest = (f"timestamp_micros({micros}L)" for micros in span)
     recent = stored.where(f"received_at BETWEEN {earliest} AND {latest}")
-    return rows.join(recent.select(key), key, "anti")
+    return rows.distinct().join(recent.select(key), key, "anti")

@@ -65,8 +65,8 @@ def start_classifying_edits(
     def classify(rows: DataFrame, batch: Batch) -> None:
         if table.has(batch):
             return
-        new = micro_batches.first_arrivals(rows, table.read(), "edit_id")
-        texts = corpus.drop_redirects(new.where("edit_kind != 'delete'")).distinct()
+        puts = corpus.drop_redirects(rows.where("edit_kind != 'delete'"))
+        texts = micro_batches.first_arrivals(puts, table.read(), "edit_id")
         classified = stored.with_topic(stored.vectorize(texts, "text"))
         classified = classified.select("*", vectors.n_features())
         table.add(batch, salted_join(classified, dump_topics, "doc_id", "left", left_id="edit_id"))

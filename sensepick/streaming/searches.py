@@ -89,8 +89,8 @@ def read_route_counts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _new_searches(rows: DataFrame, stored: BatchTable) -> DataFrame:
-    new = micro_batches.first_arrivals(rows, stored.read(), "log_id")
-    return materialize(traffic.searches(new, "submitted_at", "received_at"), "searches")
+    new = micro_batches.first_arrivals(rows.drop("visitor_id"), stored.read(), "log_id")
+    return materialize(traffic.split_submissions(new), "searches")
 
 
 def _hours_table(spark: SparkSession, output: str) -> BatchTable:

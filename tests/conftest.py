@@ -22,7 +22,8 @@ def spark():
     }
     session = get_session("local[4]", conf)
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    yield session
+    session.stop()
 
 
 @pytest.fixture(scope="session", autouse=True)

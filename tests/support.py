@@ -31,11 +31,11 @@ def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
 
 def expected(data_dir: str | Path, name: str, **tables: pa.Table) -> pa.Table:
     """The result of one SQL file over the folder, with some of its tables replaced."""
-    connection = database(data_dir)
-    for table, rows in tables.items():
-        connection.execute(f"DROP VIEW IF EXISTS {table}")
-        connection.register(table, rows)
-    return connection.sql(sql.statement(name)).to_arrow_table()
+    with database(data_dir) as connection:
+        for table, rows in tables.items():
+            connection.execute(f"DROP VIEW IF EXISTS {table}")
+            connection.register(table, rows)
+        return connection.sql(sql.statement(name)).to_arrow_table()
 
 
 def physical_plan(result: DataFrame) -> str:

@@ -1,6 +1,7 @@
 """Each stream is stopped in mid-batch, started again, and compared with the batch result."""
 
 import random
+import shutil
 from collections import Counter
 from pathlib import Path
 
@@ -74,6 +75,22 @@ def test_title_index(spark, small, interrupted):
     assert_same_rows(stored.select("doc_id", "edit_id"), versions)
 
 
+def test_a_stream_that_lost_its_checkpoint_misses_nothing(spark, small, tmp_path):
+    edits = pq.read_table(small.location(ARTICLE_EDITS))
+    dump, feed = small.location(ARTICLES), tmp_path / "feed"
+    feed.mkdir()
+    pq.write_table(edits[:5], feed / "first.parquet")
+    pages.start_title_index(spark, dump, str(feed), tmp_path / "before").awaitTermination()
+
+    output = tmp_path / "restored"
+    shutil.copytree(tmp_path / "before", output, ignore=shutil.ignore_patterns("checkpoint"))
+    pq.write_table(edits[5:], feed / "second.parquet")
+    pages.start_title_index(spark, dump, str(feed), output).awaitTermination()
+    edited = expected(small.data_dir, "merge_article_edits")
+    outlines = expected(small.data_dir, "article_outlines", articles=edited)
+    assert_same_rows(pages.read_title_index(spark, output).drop("edit_id"), outlines)
+
+
 def test_edit_topics(spark, small_dir, stored_index, interrupted):
     output = interrupted(
         ARTICLE_EDITS, lambda *at: pages.start_classifying_edits(spark, stored_index, *at)
