@@ -7,7 +7,7 @@ of the squared weights. The functions here take the name of such a column.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FEW_FEATURES = 6
+_FEW_FEATURES = 4
 
 
 def entries(vector: str = "vector") -> Column:
@@ -32,19 +32,24 @@ def fingerprint(vector: str = "vector") -> Column:
 def dot(left: str, right: str) -> Column:
     """Dot product, summed in feature order so that equal vectors give equal bits.
 
-    The features of a short `right` vector, such as a category's, are looked up one by one. Longer
-    vectors are intersected first.
+    A short `right` vector, such as most categories, is spelled out term by term, because Spark
+    compiles that but interprets a lambda. Longer vectors are intersected first.
     """
 
-    def weight(vector: str) -> str:
-        return f"get({vector}.weights, int(array_position({vector}.features, feature)) - 1)"
+    def weight(vector: str, feature: str) -> str:
+        return f"get({vector}.weights, int(array_position({vector}.features, {feature})) - 1)"
 
+    spelled_out = " + ".join(
+        f"coalesce(get({right}.weights, {i}) * {weight(left, f'get({right}.features, {i})')}, 0D)"
+        for i in range(_FEW_FEATURES)
+    )
     return F.expr(f"""
-        aggregate(
-            if(size({right}.features) <= {_FEW_FEATURES},
-               {right}.features, array_intersect({left}.features, {right}.features)),
-            0D,
-            (total, feature) -> total + coalesce({weight(left)} * {weight(right)}, 0D))""")
+        if(size({right}.features) <= {_FEW_FEATURES},
+           {spelled_out},
+           aggregate(
+               array_intersect({left}.features, {right}.features),
+               0D,
+               (total, shared) -> total + {weight(left, "shared")} * {weight(right, "shared")}))""")
 
 
 def cosine(left: str, right: str) -> Column:
