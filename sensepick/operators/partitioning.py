@@ -17,6 +17,8 @@ MAX_FAN_OUT = 50
 SMALL_INPUT_BYTES = 8 << 20
 # Less input than this is best left to one task.
 TINY_INPUT_BYTES = 256 << 10
+# A stored table of distinct keys up to this size has a few million rows at most.
+MAX_BROADCAST_BYTES = 8 << 20
 # The usual upper size of a Parquet row group, which is the least that a task can read.
 ROW_GROUP_BYTES = 128 << 20
 
@@ -144,6 +146,19 @@ def salted_join(
     return left.join(right, keys + salts, how).drop(*salts)
 
 
+def lookup_join(
+    rows: DataFrame, stored: DataFrame, on: str | Sequence[str], how: str = "inner", *, row_id: str
+) -> DataFrame:
+    """Join rows to a narrow stored table, without moving them if that table is small.
+
+    The table is broadcast if its files are within `MAX_BROADCAST_BYTES`. A larger one goes through
+    `salted_join`, which spreads the rows of a hot key by the `row_id` expression.
+    """
+    if input_bytes(stored) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(stored), on if isinstance(on, str) else list(on), how)
+    return salted_join(rows, stored, on, how, left_id=row_id)
+
+
 def _configured_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
