@@ -55,7 +55,7 @@ def fit_severity_model(
     docs: DataFrame,
     labels: DataFrame,
     split_flags_into: int | None = None,
-    l1: float = 0.5,
+    l1: float = 0.1,
     max_examples: int = 10_000,
     max_entries: int = 1 << 23,
 ) -> OrdinalModel:
