@@ -1,5 +1,7 @@
 """A Spark session configured for the library's jobs."""
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -22,3 +24,19 @@ def get_session(master: str | None = None, conf: dict[str, str] | None = None) -
     """Start or join a session. Results do not depend on these settings; speed does."""
     builder = SparkSession.builder.appName("sensepick").config(map=RECOMMENDED_CONF | (conf or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder that `spark.checkpoint.dir` names, set up for checkpoints.
+
+    A cluster must name one. A session on a single machine that names none gets a temporary one.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="sensepick-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
