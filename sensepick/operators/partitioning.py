@@ -7,8 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-# At most this many keys of a join are split, the heaviest first. Other keys are joined unsplit.
-MAX_HOT_KEYS = 256
+# Shards land in tasks by hash, so several small ones per task even out better than one.
+SHARDS_PER_TASK = 8
 # A key is never split into shards of fewer rows than this.
 MIN_SHARD_ROWS = 10_000
 # A hot key with more rows than this on both sides gives far more rows than it takes.
@@ -68,8 +68,9 @@ def key_hash(keys: Sequence[str]) -> str:
 def hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None = None) -> list[HotKey]:
     """Count the key columns of one or both sides of a join, and return the hot keys.
 
-    With both sides, the work of a key includes the rows that it gives, and far smaller inputs can
-    hide a hot one.
+    Every key with more work than two shards is hot, so there are fewer of them than half the
+    shards. With both sides, the work of a key includes the rows that it gives, and far smaller
+    inputs can hide a hot one.
     """
     size = input_bytes(left) if right is None else 8 * (input_bytes(left) + input_bytes(right))
     if size < SMALL_INPUT_BYTES:
@@ -77,19 +78,18 @@ def hot_keys(keys: Sequence[str], left: DataFrame, right: DataFrame | None = Non
     rows = left.selectExpr(f"{key_hash(keys)} AS key", "true AS is_left")
     if right is not None:
         rows = rows.union(right.selectExpr(key_hash(keys), "false"))
-    overall = Observation()
+    overall, n_shards = Observation(), SHARDS_PER_TASK * _configured_partitions(left)
     heaviest = (
         rows.groupBy("key")
         .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
         .selectExpr("*", "double(n_left) * n_right + n_left + n_right AS work")
         .observe(overall, F.expr("sum(work) AS work"))
         .orderBy(F.desc("work"))
-        .take(MAX_HOT_KEYS)
+        .take(n_shards // 2)
     )
     if not heaviest:
         return []
-    # Shards land in tasks by hash, so several small ones per task even out better than one.
-    shard_work = max(MIN_SHARD_ROWS, overall.get["work"] / _configured_partitions(left) / 8)
+    shard_work = max(MIN_SHARD_ROWS, overall.get["work"] / n_shards)
     hot = []
     for value, n_left, n_right, work in heaviest:
         shards = work / shard_work
@@ -132,7 +132,9 @@ def salted_join(
 
     def shards(side: str) -> str:
         listed = ", ".join(f"{key.hash}L, {getattr(key, side)}" for key in hot)
-        return f"coalesce(map({listed})[{key_hash(keys)}], 1)"
+        # A map is searched from its start, so a set lookup spares all other rows that.
+        is_hot = f"{key_hash(keys)} IN ({', '.join(f'{key.hash}L' for key in hot)})"
+        return f"if({is_hot}, map({listed})[{key_hash(keys)}], 1)"
 
     salts = ["_left_salt"]
     left, right = _add_salt(left, right, "_left_salt", shards("left_shards"), left_id)
