@@ -4,12 +4,14 @@ Spark's own functions could multiply a vector by a matrix only by exploding, joi
 it. These kernels do it where the row already is.
 """
 
+import functools
 import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Tasks carry this module with them, so executors need not have the package installed.
@@ -32,16 +34,32 @@ class SparseRows:
     vocabulary gets the column after the last.
     """
 
-    def __init__(self, features: pa.Array, weights: pa.Array, vocabulary: np.ndarray) -> None:
-        found = features.flatten().to_numpy()
-        position = np.full(
-            max(found.max(initial=0), vocabulary.max(initial=0)) + 1, len(vocabulary)
-        )
-        position[vocabulary] = np.arange(len(vocabulary))
-        self.sizes = features.value_lengths().fill_null(0).to_numpy()
-        self.rows = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        self.columns = position[found]
-        self.weights = weights.flatten().to_numpy()
+    def __init__(self, sizes: np.ndarray, columns: np.ndarray, weights: np.ndarray) -> None:
+        self.sizes = sizes
+        self.columns = columns
+        self.weights = weights
+
+    @staticmethod
+    def of_lists(features: pa.Array, weights: pa.Array, vocabulary: np.ndarray) -> "SparseRows":
+        found = pc.list_flatten(features).cast(pa.int64())
+        columns = pc.index_in(found, pa.array(np.asarray(vocabulary), pa.int64()))
+        sizes = pc.list_value_length(features).fill_null(0)
+        parts = sizes, columns.fill_null(len(vocabulary)), pc.list_flatten(weights)
+        return SparseRows(*(part.to_numpy() for part in parts))
+
+    @staticmethod
+    def of_entries(
+        rows: np.ndarray, columns: np.ndarray, weights: np.ndarray, n_rows: int
+    ) -> "SparseRows":
+        order = np.argsort(rows, kind="stable")
+        return SparseRows(np.bincount(rows, minlength=n_rows), columns[order], weights[order])
+
+    @functools.cached_property
+    def rows(self) -> np.ndarray:
+        return self.per_entry(np.arange(len(self.sizes)))
+
+    def norms(self) -> np.ndarray:
+        return np.sqrt(self.row_sums(self.weights**2))
 
     def row_sums(self, values: np.ndarray) -> np.ndarray:
         """Sum one value per entry within each row."""
@@ -81,26 +99,25 @@ class SparseRows:
 
 def solve_rows(
     batch: SparseRows, factors: np.ndarray, gram: np.ndarray, confidence: float, ridge: float
-) -> tuple[np.ndarray, np.ndarray]:
+) -> np.ndarray:
     """The implicit-feedback least-squares factors of each row, given the features' `factors`.
 
-    `gram` is the Gram matrix of `factors`, and the ridge penalty is scaled by each row's number of
-    entries. Unknown features are ignored. Also returns the preference predicted for each entry.
+    `gram` is the Gram matrix of all features' factors, and the ridge penalty is scaled by each
+    row's number of positive entries. Unknown features are ignored.
     """
     eigenvalues, basis = (part.astype(np.float32) for part in np.linalg.eigh(gram))
     solved = np.zeros((len(batch.sizes), len(basis)), np.float32)
-    predicted = np.zeros(len(batch.rows), np.float32)
-    for rows, entries, is_real in batch.padded_groups():
+    for rows, entries, is_real in batch.padded_groups() if len(factors) else ():
         columns = batch.columns[entries]
-        is_real &= columns < len(factors)
+        weights = batch.weights[entries] * (is_real & (columns < len(factors)))
         present = factors.take(columns, 0, mode="clip")
-        extra = (confidence * batch.weights[entries] * is_real).astype(np.float32)
-        penalty = ridge * is_real.sum(axis=1, keepdims=True, dtype=np.float32).clip(min=1)
+        extra = (confidence * np.abs(weights)).astype(np.float32)
+        is_liked = weights > 0
+        penalty = ridge * is_liked.sum(axis=1, keepdims=True, dtype=np.float32).clip(min=1)
         # In these coordinates the equations are the identity plus the small part from `extra`.
         scale = (eigenvalues.clip(min=0) + penalty) ** -0.5
-        solved[rows] = _conjugate_gradient(present, is_real + extra, extra, basis, scale)
-        predicted[entries[is_real]] = np.matvec(present, solved[rows])[is_real]
-    return solved, predicted
+        solved[rows] = _conjugate_gradient(present, is_liked * (1 + extra), extra, basis, scale)
+    return solved
 
 
 def _conjugate_gradient(
@@ -131,8 +148,8 @@ def infer_mixtures(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The Dirichlet parameters of each row's topic mixture, by variational inference.
 
-    `likelihoods` has a row for every column, with zeros for the unknown features. Also returns
-    each entry's count divided by its likelihood under the mixture.
+    `likelihoods` has a row for every column. Also returns each entry's count divided by its
+    likelihood under the mixture.
     """
     posterior = np.full((len(batch.sizes), likelihoods.shape[1]), prior, np.float32)
     surprise = np.zeros(len(batch.rows), np.float32)

@@ -123,7 +123,7 @@ class TopicClassifier:
         @F.arrow_udf(PREDICTION_TYPE)
         def predict_topic(features: pa.Array, weights: pa.Array) -> pa.Array:
             vocabulary, gains = model.value
-            batch = SparseRows(features, weights, vocabulary)
+            batch = SparseRows.of_lists(features, weights, vocabulary)
             scores = priors + np.outer(batch.row_sums(batch.weights), unseen) + batch.times(gains)
             slots = (scores >= scores.max(axis=1, keepdims=True) - TIE_MARGIN).argmax(axis=1)
             return pa.StructArray.from_arrays(

@@ -1,135 +1,104 @@
-"""Latent topic factors, by implicit-feedback alternating least squares on the TF-IDF matrix.
+"""Latent topic factors, by implicit-feedback alternating least squares on a sparse matrix.
 
 The model is that of Hu, Koren and Volinsky, "Collaborative Filtering for Implicit Feedback
-Datasets" (2008), with articles as users and features as items. Two solvers minimise its loss:
+Datasets" (2008), with documents as users and features as items. `Settings.solver` alone chooses
+between two solvers of the same equations:
 
-- `sweep` sends the feature factors to the articles and sums what they say about each feature.
-  It takes any number of articles, and no task holds more than the feature factors.
-- `mllib` is `pyspark.ml.recommendation.ALS`. It takes any rank, but at most 2**31 articles, and it
-  gathers the factors of all articles that have a common word in one task.
-
-`mllib` also takes over where the feature factors are too large to broadcast.
+- `sweep` iterates as `matrices` describes, and takes any number of documents.
+- `mllib` is `pyspark.ml.recommendation.ALS`. It takes at most 2**31 documents, and it gathers the
+  factors of all documents that have a common word in one task.
 """
 
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensepick.functions import vectors
-from sensepick.functions.kernels import SparseRows, solve_rows, to_lists
+from sensepick.functions.kernels import to_lists
+from sensepick.functions.learners import LeastSquares
 from sensepick.operators import matrices
 from sensepick.operators.index import Index
 from sensepick.operators.ordering import number_rows
-from sensepick.settings import Settings
-from sensepick.sources.scratch import ensure_checkpoint_dir
+from sensepick.operators.partitioning import salted_join
+from sensepick.session import ensure_checkpoint_dir
+from sensepick.settings import DEFAULTS, Settings
+from sensepick.sources.scratch import materialize
 
 
 def article_factors(index: Index) -> DataFrame:
     """`doc_id`, `vector` and `factors` of every article with a non-empty vector."""
-    settings, vocabulary = index.settings, index.idf.vocabulary
-    is_too_large = not matrices.fits_broadcast(vocabulary, settings.rank)
-    if len(vocabulary) and (settings.solver == "mllib" or is_too_large):
-        return _mllib_factors(index.articles, settings)
     return FeatureFactors.fit(index).with_factors(index.articles.selectExpr("doc_id", "vector"))
 
 
+def factorize_triples(triples: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Factorize any table of `doc_id`, `feature` and `weight`, with no corpus or index.
+
+    Returns `side` ("document" or "feature"), `id` and `factors`. A positive weight is a preference,
+    and a negative one is confidence in its absence. Entries with a null or a non-finite weight are
+    ignored, and those of one document and feature add up.
+    """
+    entries = triples.selectExpr("bigint(doc_id)", "bigint(feature)", "double(weight)").dropna()
+    entries = entries.where("abs(weight) < double('inf')").groupBy("doc_id", "feature")
+    listed = entries.agg(F.expr("sum(weight) AS weight")).groupBy("doc_id")
+    listed = listed.agg(F.expr("sort_array(collect_list(struct(feature, weight))) AS own"))
+    matrix = listed.selectExpr("doc_id", "own.feature AS features", "own.weight AS weights")
+    matrix = materialize(matrix, "matrix")
+    features = matrix.selectExpr("explode(features) AS feature")
+    n_features = features.agg(F.approx_count_distinct("feature")).first()[0]
+    model = FeatureFactors.fit_matrix(matrix, n_features, settings)
+    documents = model.solve(matrix).selectExpr("'document' AS side", "doc_id AS id", "factors")
+    return documents.union(model.table.selectExpr("'feature'", "feature", "factors"))
+
+
 @dataclass(frozen=True)
 class FeatureFactors:
-    """The feature side of a factorization: one row of `factors` per feature of `vocabulary`."""
+    """The feature side of a factorization: a `table` of each `feature` with its `factors`."""
 
-    vocabulary: np.ndarray
-    factors: np.ndarray
+    table: DataFrame
     settings: Settings
 
     @classmethod
     def fit(cls, index: Index) -> "FeatureFactors":
-        """Factorize the articles' vectors with the `sweep` solver: one pass per iteration."""
-        settings, vocabulary = index.settings, index.idf.vocabulary
-        matrices.require_broadcast(vocabulary, settings.rank)
-        shape = (len(vocabulary), settings.rank)
-        noise = np.random.default_rng(settings.seed).standard_normal(shape, np.float32)
-        model = cls(vocabulary, noise / np.linalg.norm(noise, axis=1, keepdims=True), settings)
-        with matrices.cached_matrix(index.articles) as matrix:
-            for _ in range(settings.iterations if len(vocabulary) else 0):
-                model = model._sweep(matrix)
-        return model
+        """Factorize the articles' vectors."""
+        matrix = matrices.of_vectors(index.articles)
+        return cls.fit_matrix(matrix, len(index.idf.vocabulary), index.settings)
 
     @classmethod
-    def from_table(cls, table: DataFrame, settings: Settings) -> "FeatureFactors":
-        """Load what `to_table` gave."""
-        rows = table.toArrow().sort_by("feature")
-        factors = rows["factors"].combine_chunks().flatten().to_numpy().reshape(-1, settings.rank)
-        return cls(rows["feature"].to_numpy(), factors, settings)
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """The model as `feature` and `factors` rows, for storing."""
-        rows = pa.table({"feature": self.vocabulary, "factors": to_lists(self.factors)})
-        return spark.createDataFrame(rows, "feature int, factors array<float>")
+    def fit_matrix(cls, matrix: DataFrame, n_features: int, settings: Settings) -> "FeatureFactors":
+        if settings.solver == "mllib" and n_features:
+            return cls(_mllib_factors(matrix, settings), settings)
+        model = matrices.fit(matrix, n_features, _learner(settings), settings.iterations)
+        return cls(model.table.withColumnRenamed("parameters", "factors"), settings)
 
     def with_factors(self, rows: DataFrame) -> DataFrame:
-        """The rows with a non-empty `vector`, each with the `factors` that fit it best."""
-        model = rows.sparkSession.sparkContext.broadcast((self.vocabulary, self._solver_inputs()))
-
-        @F.arrow_udf("array<float>")
-        def solve_factors(features: pa.Array, weights: pa.Array) -> pa.Array:
-            vocabulary, inputs = model.value
-            solved, _ = solve_rows(SparseRows(features, weights, vocabulary), *inputs)
-            return to_lists(solved)
-
-        factors = solve_factors("vector.features", "vector.weights")
-        return rows.where("vector.norm2 > 0").withColumn("factors", factors)
-
-    def _solver_inputs(self) -> tuple:
-        precise = self.factors.astype(np.float64)
-        gram = precise.T @ precise
-        return self.factors, gram, self.settings.confidence, self.settings.regularization
-
-    def _sweep(self, matrix: DataFrame) -> "FeatureFactors":
-        """Solve every article's factors x, then update every feature's factors y.
-
-        A feature's equations are (G + ridge * n + E) y = b, where G is the Gram matrix of all x,
-        and over the feature's n articles, b sums (1 + extra) x and E sums extra * x x'. Here
-        `extra` is the confidence that an entry's weight adds. E is small, but summing it would
-        take rank**2 numbers per feature, so it is applied to the previous y instead. Adding half
-        of E's trace to both sides guarantees that the loss falls, and keeps the same solution.
-        """
-        size, rank = self.factors.shape
-        confidence, ridge = self.settings.confidence, self.settings.regularization
-
-        def add_batch(sums: np.ndarray, batch: SparseRows, inputs: tuple) -> None:
-            solved, predicted = solve_rows(batch, *inputs)
-            extra = confidence * batch.weights
-            batch.add_to_columns(sums[:rank], 1 + extra * (1 - predicted), solved)
-            batch.add_to_columns(sums[rank + 1 :], extra, (solved**2).sum(axis=1, keepdims=True))
-            sums[rank] += np.bincount(batch.columns, minlength=size + rank)
-            sums[:rank, size:] += solved.T @ solved
-
-        # One column per feature holds b - E y, then n, then E's trace. G follows the last column.
-        shape = (rank + 2, size + rank)
-        sums = matrices.sum_over_batches(
-            matrix, self.vocabulary, self._solver_inputs(), shape, add_batch
+        """Of rows with a `doc_id`, those with a non-empty `vector`, and its best `factors`."""
+        return self.solve(matrices.of_vectors(rows))
+
+    def solve(self, matrix: DataFrame) -> DataFrame:
+        """The `factors` of each row of a matrix. Features that the model lacks are ignored."""
+        learner = _learner(self.settings)
+        model = matrices.Model(learner, self.table.withColumnRenamed("factors", "parameters"))
+        return model.apply(
+            matrix, "factors array<float>", lambda *block: to_lists(learner.factors(*block))
         )
-        n_articles, damping = sums[rank, :size, None], sums[rank + 1, :size, None] / 2
-        right_side = sums[:rank, :size].T + damping * self.factors
-        eigenvalues, basis = np.linalg.eigh(sums[:rank, size:])
-        factors = (right_side @ basis / (eigenvalues + ridge * n_articles + damping)) @ basis.T
-        return FeatureFactors(self.vocabulary, factors, self.settings)
 
 
-def _mllib_factors(articles: DataFrame, settings: Settings) -> DataFrame:
-    spark = articles.sparkSession
+def _learner(settings: Settings) -> LeastSquares:
+    return LeastSquares(settings.rank, settings.confidence, settings.regularization, settings.seed)
+
+
+def _mllib_factors(matrix: DataFrame, settings: Settings) -> DataFrame:
+    spark = matrix.sparkSession
     ensure_checkpoint_dir(spark)
     # MLlib takes only 32-bit ids.
-    weighted = articles.where("vector.norm2 > 0").selectExpr("doc_id", "vector")
-    numbered = number_rows(weighted, ["doc_id"], "id")
+    documents = number_rows(matrix.select("doc_id", "features", "weights"), ["doc_id"], "row")
+    entries = documents.selectExpr("row", "inline(arrays_zip(features, weights)) (feature, weight)")
+    features = number_rows(entries.select("feature").distinct(), ["feature"], "id")
     blocks = spark.sparkContext.defaultParallelism
     model = ALS(
-        userCol="id",
-        itemCol="feature",
+        userCol="row",
+        itemCol="id",
         ratingCol="weight",
         implicitPrefs=True,
         rank=settings.rank,
@@ -139,6 +108,5 @@ def _mllib_factors(articles: DataFrame, settings: Settings) -> DataFrame:
         seed=settings.seed,
         numUserBlocks=blocks,
         numItemBlocks=blocks,
-    ).fit(numbered.select("id", vectors.entries()))
-    solved = numbered.join(model.userFactors, "id")
-    return solved.selectExpr("doc_id", "vector", "features AS factors")
+    ).fit(salted_join(entries, features, "feature", left_id="row"))
+    return features.join(model.itemFactors, "id").selectExpr("feature", "features AS factors")

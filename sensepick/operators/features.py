@@ -110,16 +110,11 @@ class Idf:
 
         Counts that are not stored yet are stored first, which turns them into MLlib vectors.
         """
-        if not isinstance(counted.schema["counts"].dataType, VectorUDT):
-            counted = materialize(counted, "counts")
-        scaled = self._scaler.transform(counted).withColumn("_scaled", F.unwrap_udt("_scaled"))
-        return scaled.selectExpr(
-            "* EXCEPT (_scaled)",
-            f"""named_struct(
-                'features', filter(_scaled.indices, (feature, i) -> _scaled.values[i] != 0),
-                'weights', array_remove(_scaled.values, 0D),
-                'norm2', aggregate(_scaled.values, 0D, (total, x) -> total + x * x)) AS {output}""",
-        )
+        return _scaled(counted, self._scaler, output)
+
+    def known_counts(self, counted: DataFrame, output: str = "vector") -> DataFrame:
+        """Add each row's `counts` as a vector, without the features that weigh nothing."""
+        return _scaled(counted, self._scaler_by(np.ones(len(self.vocabulary))), output)
 
     @cached_property
     def _frequency_arrays(self) -> tuple[np.ndarray, np.ndarray]:
@@ -129,14 +124,30 @@ class Idf:
     @cached_property
     def _scaler(self) -> ElementwiseProduct:
         features, df = self._frequency_arrays
-        idf = np.log((self.n_articles + 1) / (df[np.searchsorted(features, self.vocabulary)] + 1))
-        if len(idf) < HASH_WIDTH // 16:
-            factors = Vectors.sparse(HASH_WIDTH, self.vocabulary, idf)
+        known = df[np.searchsorted(features, self.vocabulary)]
+        return self._scaler_by(np.log((self.n_articles + 1) / (known + 1)))
+
+    def _scaler_by(self, per_feature: np.ndarray) -> ElementwiseProduct:
+        if len(per_feature) < HASH_WIDTH // 16:
+            factors = Vectors.sparse(HASH_WIDTH, self.vocabulary, per_feature)
         else:
-            factors = Vectors.dense(np.bincount(self.vocabulary, idf, HASH_WIDTH))
+            factors = Vectors.dense(np.bincount(self.vocabulary, per_feature, HASH_WIDTH))
         return ElementwiseProduct(scalingVec=factors, inputCol="counts", outputCol="_scaled")
 
 
+def _scaled(counted: DataFrame, scaler: ElementwiseProduct, output: str) -> DataFrame:
+    if not isinstance(counted.schema["counts"].dataType, VectorUDT):
+        counted = materialize(counted, "counts")
+    scaled = scaler.transform(counted).withColumn("_scaled", F.unwrap_udt("_scaled"))
+    return scaled.selectExpr(
+        "* EXCEPT (_scaled)",
+        f"""named_struct(
+            'features', filter(_scaled.indices, (feature, i) -> _scaled.values[i] != 0),
+            'weights', array_remove(_scaled.values, 0D),
+            'norm2', aggregate(_scaled.values, 0D, (total, x) -> total + x * x)) AS {output}""",
+    )
+
+
 def to_triples(rows: DataFrame, key: str = "doc_id", vector: str = "vector") -> DataFrame:
     """Unpivot vectors to `key`, `feature`, `weight` rows, leaving out zeros and nulls.
 

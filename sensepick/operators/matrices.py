@@ -1,88 +1,235 @@
-"""Repeated passes over the term matrix that sum dense statistics per feature.
+"""Fitting and applying models that have a row of parameters per feature of a sparse matrix.
 
-The corpus has any number of articles but at most `HASH_WIDTH` features. A model with a few numbers
-per feature can therefore be sent to the articles, which never move. Each task sums its own
-statistics, so a feature found in every article costs the shuffle no more than a rare one.
+Documents are dealt once into cached blocks of bounded size, and features into shards. An iteration
+is two shuffles: each block sends every shard its evidence about the features that it has, and each
+shard updates those features and sends back just them. Evidence about a common feature is summed
+before it is sent, so that feature is no hot key. No process ever holds the whole model, whose size
+is therefore not limited.
+
+A *matrix* is a table with `doc_id` and the non-empty lists `features` and `weights`.
 """
 
+import itertools
+import math
 from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager
+from contextlib import contextmanager
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-
-from sensepick.functions.kernels import SparseRows
-from sensepick.sources.scratch import cached
-
-# The most that a model may take up if it is to be sent to every executor.
-MAX_BROADCAST_BYTES = 640 << 20
-# Sums are shuffled in blocks of this many numbers.
-BLOCK_CELLS = 1 << 16
-# Every task emits a whole set of sums, so a pass uses no more tasks per core than this.
-TASKS_PER_CORE = 4
-
-
-def fits_broadcast(vocabulary: np.ndarray, width: int) -> bool:
-    """Whether a model of `width` single-precision numbers per feature may be broadcast."""
-    return 4 * len(vocabulary) * width <= MAX_BROADCAST_BYTES
-
-
-def require_broadcast(vocabulary: np.ndarray, width: int) -> None:
-    if not fits_broadcast(vocabulary, width):
-        raise ValueError(f"{width} numbers for each of {len(vocabulary)} features are too many")
-
-
-def cached_matrix(
-    rows: DataFrame, features: str = "vector.features", weights: str = "vector.weights"
-) -> AbstractContextManager[DataFrame]:
-    """Two list columns as `features` and `weights`, cached while the block runs."""
-    tasks = TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    matrix = rows.selectExpr(f"{features} AS features", f"{weights} AS weights")
-    return cached(matrix.coalesce(tasks))
-
-
-def sum_over_batches(
-    matrix: DataFrame,
-    vocabulary: np.ndarray,
-    model: object,
-    shape: tuple[int, int],
-    add_batch: Callable[[np.ndarray, SparseRows, object], None],
-    dtype: type = np.float32,
-) -> np.ndarray:
-    """One pass: `add_batch(sums, batch, model)` adds each batch's share to an array of sums.
-
-    The tasks' arrays are cut into blocks and added up by a shuffle, so only their total returns.
-    """
-    shared = matrix.sparkSession.sparkContext.broadcast((vocabulary, model))
-
-    # As bytes, a block crosses the JVM in one copy instead of number by number.
-    schema = "block bigint, cells binary"
-
-    def as_row(block: int, cells: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"block": [block], "cells": [cells.astype(dtype).tobytes()]})
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, model = shared.value
-        sums = np.zeros(shape, dtype)
-        for batch in batches:
-            add_batch(sums, SparseRows(batch["features"], batch["weights"], vocabulary), model)
-        for block, start in enumerate(range(0, sums.size, BLOCK_CELLS)):
-            yield as_row(block, sums.ravel()[start : start + BLOCK_CELLS])
-
-    def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {}
-        for batch in batches:
-            for block, cells in zip(batch["block"].to_pylist(), batch["cells"]):
-                so_far = totals.get(block, np.float64(0))
-                totals[block] = so_far + np.frombuffer(cells.as_buffer(), dtype)
-        for block, cells in totals.items():
-            yield as_row(block, cells)
-
-    try:
-        partial = matrix.mapInArrow(sum_partition, schema)
-        blocks = partial.repartition("block").mapInArrow(add_blocks, schema).toArrow()
-    finally:
-        shared.destroy()
-    in_order = b"".join(blocks.sort_by("block")["cells"].to_pylist())
-    return np.frombuffer(in_order, dtype).reshape(shape)
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from sensepick.functions.kernels import SparseRows, to_lists
+from sensepick.functions.learners import Learner
+from sensepick.sources.scratch import cached, materialize
+
+# A block's entries times the parameters per feature. It bounds the part of a model that it needs.
+BLOCK_CELLS = 1 << 26
+# The numbers that a shard holds while it updates its features.
+SHARD_CELLS = 1 << 24
+# Shards grow in number with the blocks up to this many, unless they need more for their size.
+BUSY_SHARDS = 4096
+# Fewer entries than this are not worth a task of their own.
+_LEAST_BLOCK_ENTRIES = 40_000
+# Iterations that run as one Spark job before their result is stored.
+_ITERATIONS_PER_JOB = 10
+# Arrays travel as bytes, which cross the JVM in one copy instead of number by number.
+_LETTERS = "block int, shard int, content binary"
+# In place of a block, this marks a shard's letter with all its features.
+_WHOLE_SHARD = -1
+
+
+class Model(NamedTuple):
+    """A learner with a table of each `feature` and its `parameters`."""
+
+    learner: Learner
+    table: DataFrame
+
+    def summary(self) -> np.ndarray:
+        """The learner's summary of all features."""
+        learner = self.learner
+        total = learner.summarize(np.zeros((0, learner.width)))
+
+        def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = (batch["parameters"].flatten().to_numpy() for batch in batches)
+            cells = sum((learner.summarize(x.reshape(-1, learner.width)) for x in parts), total)
+            yield pa.record_batch({"cell": np.arange(cells.size), "value": cells.ravel()})
+
+        partial = self.table.select("parameters").mapInArrow(summarize, "cell long, value double")
+        cells, values = partial.groupBy("cell").sum("value").toArrow().columns
+        return total + np.bincount(cells, values, total.size).reshape(total.shape)
+
+    def apply(
+        self,
+        matrix: DataFrame,
+        column: str,
+        compute: Callable[[SparseRows, np.ndarray, np.ndarray], pa.Array],
+    ) -> DataFrame:
+        """Replace the lists of a matrix by a `column`, which is given as name and type.
+
+        `compute` gets a block's rows, the parameters of their known features, and the summary.
+        """
+        width, summary = self.learner.width, self.summary()
+        kept = matrix.drop("features", "weights").schema.toNullable()
+        schema = StructType([*kept, *StructType.fromDDL(column)])
+        rows, n_blocks = _with_blocks(matrix, width)
+        wanted = rows.selectExpr("block", "explode(features) AS feature").distinct()
+        # Even the commonest feature is wanted only once per block.
+        known = wanted.join(self.table.hint("merge"), "feature")
+
+        def compute_block(rows: pa.Table, known: pa.Table) -> pa.Table:
+            parameters = known["parameters"].combine_chunks().flatten().to_numpy()
+            block = SparseRows.of_lists(rows["features"], rows["weights"], known["feature"])
+            computed = compute(block, parameters.reshape(-1, width), summary)
+            columns = [*rows.select(kept.names).columns, computed]
+            return pa.table(columns, schema.names).cast(to_arrow_schema(schema))
+
+        known = known.select(F.col("block").alias("wanted_by"), "feature", "parameters")
+        pairs = _by_number(rows, n_blocks, "block").groupBy("block")
+        pairs = pairs.cogroup(_by_number(known, n_blocks, "wanted_by").groupBy("wanted_by"))
+        return pairs.applyInArrow(compute_block, schema)
+
+
+def of_vectors(rows: DataFrame) -> DataFrame:
+    """The rows with a non-empty `vector`, as a matrix that keeps their columns."""
+    return rows.where("vector.norm2 > 0").select("*", "vector.features", "vector.weights")
+
+
+def fit(matrix: DataFrame, n_features: int, learner: Learner, iterations: int) -> Model:
+    """Run a fixed number of iterations. `n_features` sizes the shards and may be an estimate."""
+    with fitting(matrix, n_features, learner) as advance:
+        return advance(iterations)
+
+
+@contextmanager
+def fitting(
+    matrix: DataFrame, n_features: int, learner: Learner
+) -> Iterator[Callable[[int], Model]]:
+    """A function that runs some more iterations and returns the model so far."""
+    rows, n_blocks = _with_blocks(matrix.select("doc_id", "features", "weights"), learner.width)
+    n_shards = math.ceil(n_features * learner.update_width / SHARD_CELLS)
+    n_shards = max(n_shards, min(n_blocks, BUSY_SHARDS))
+    with cached(_packed(rows, n_blocks, n_shards)) as blocks:
+        replies = None
+
+        def advance(iterations: int) -> Model:
+            nonlocal replies
+            # The first exchange only tells the shards which features there are.
+            for done in range(replies is not None, iterations + 1):
+                evidence = _observe(blocks, n_blocks, replies, learner)
+                replies = _update(evidence, n_shards, learner, is_first=replies is None)
+                if done == iterations or done and done % _ITERATIONS_PER_JOB == 0:
+                    replies = materialize(replies, "replies")
+            return Model(learner, _parameter_table(replies, learner))
+
+        yield advance
+
+
+def _with_blocks(matrix: DataFrame, width: int) -> tuple[DataFrame, int]:
+    """The rows with their `block`, and the number of blocks, which grows with the input."""
+    n_entries = matrix.selectExpr("sum(size(features))").first()[0] or 0
+    cores = matrix.sparkSession.sparkContext.defaultParallelism
+    n_blocks = min(cores, n_entries // _LEAST_BLOCK_ENTRIES + 1)
+    n_blocks = max(n_blocks, math.ceil(n_entries * width / BLOCK_CELLS))
+    return matrix.selectExpr("*", f"int(pmod(xxhash64(doc_id), {n_blocks})) AS block"), n_blocks
+
+
+def _by_number(rows: DataFrame, count: int, number: str) -> DataFrame:
+    """One task per block or shard. Hashing so few keys would give some tasks several."""
+    return rows.repartitionById(count, F.col(number))
+
+
+def _packed(rows: DataFrame, n_blocks: int, n_shards: int) -> DataFrame:
+    """One row per block: its documents, its features by shard, and each shard's range of them."""
+
+    def pack(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("doc_id")
+        features = np.unique(rows["features"].combine_chunks().flatten())
+        features = features[np.argsort(features % n_shards, kind="stable")]
+        bounds = np.searchsorted(features % n_shards, np.arange(n_shards + 1))
+        shards = list(itertools.starmap(slice, itertools.pairwise(bounds)))
+        block = SparseRows.of_lists(rows["features"], rows["weights"], features)
+        content = cloudpickle.dumps((block, features, shards))
+        return pa.table({"block": rows["block"][:1], "content": [content]})
+
+    grouped = _by_number(rows, n_blocks, "block").groupBy("block")
+    packed = grouped.applyInArrow(pack, "block int, content binary")
+    return _by_number(packed, n_blocks, "block").sortWithinPartitions("block")
+
+
+def _observe(
+    blocks: DataFrame, n_blocks: int, replies: DataFrame | None, learner: Learner
+) -> DataFrame:
+    """Each block's letter to each shard: the features that it has there, and its evidence."""
+
+    def observe(packed: pa.Table, replies: pa.Table | None) -> pa.Table:
+        rows, features, shards = cloudpickle.loads(packed["content"][0].as_buffer())
+        evidence = itertools.repeat(None)
+        if replies is not None:
+            opened = [cloudpickle.loads(x.as_buffer()) for x in replies.sort_by("shard")["content"]]
+            parameters, summaries = zip(*opened)
+            evidence = learner.observe(rows, np.concatenate(parameters), sum(summaries), shards)
+        contents = [cloudpickle.dumps((features[own], x)) for own, x in zip(shards, evidence)]
+        block = pa.repeat(packed["block"][0], len(shards))
+        shard = np.arange(len(shards), dtype=np.int32)
+        return pa.table({"block": block, "shard": shard, "content": contents})
+
+    def introduce(packed: pa.Table) -> pa.Table:
+        return observe(packed, None)
+
+    if replies is None:
+        return blocks.groupBy("block").applyInArrow(introduce, _LETTERS)
+    inboxes = _by_number(replies.where(f"block != {_WHOLE_SHARD}"), n_blocks, "block")
+    return blocks.groupBy("block").cogroup(inboxes.groupBy("block")).applyInArrow(observe, _LETTERS)
+
+
+def _update(evidence: DataFrame, n_shards: int, learner: Learner, is_first: bool) -> DataFrame:
+    """Each shard's reply to each block. A shard reads its letters as a stream."""
+
+    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features, wanted, shard = pd.Index([], np.int64), {}, None
+
+        def opened() -> Iterator[tuple[np.ndarray, object]]:
+            nonlocal features, shard
+            for batch in batches:
+                for block, shard, content in zip(*batch.columns):
+                    own, found = cloudpickle.loads(content.as_buffer())
+                    if len(new := own[features.get_indexer(own) < 0]):
+                        features = pd.Index(np.append(features, new))
+                    slots = features.get_indexer(own)
+                    wanted[block.as_py()] = np.packbits(np.bincount(slots) > 0).tobytes()
+                    yield slots, found
+
+        if is_first:
+            for _ in opened():
+                pass
+        parameters = learner.start(features.to_numpy()) if is_first else learner.update(opened())
+        features, summary = features.to_numpy(), learner.summarize(parameters)
+
+        def letter(block: int, content: object) -> pa.RecordBatch:
+            numbers = [pa.array([number], pa.int32()) for number in (block, shard.as_py())]
+            return pa.record_batch([*numbers, [cloudpickle.dumps(content)]], evidence_columns)
+
+        yield letter(_WHOLE_SHARD, (features, parameters))
+        for block, mask in wanted.items():
+            slots = np.flatnonzero(np.unpackbits(np.frombuffer(mask, np.uint8)))
+            yield letter(block, (parameters[slots[np.argsort(features[slots])]], summary))
+
+    evidence_columns = evidence.columns
+    return _by_number(evidence, n_shards, "shard").mapInArrow(update, _LETTERS)
+
+
+def _parameter_table(replies: DataFrame, learner: Learner) -> DataFrame:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for content in itertools.chain.from_iterable(batch["content"] for batch in batches):
+            features, parameters = cloudpickle.loads(content.as_buffer())
+            yield pa.record_batch({"feature": features, "parameters": to_lists(parameters)})
+
+    kind = "float" if learner.start(np.zeros(0, int)).dtype == np.float32 else "double"
+    shards = replies.where(f"block = {_WHOLE_SHARD}").select("content")
+    return shards.mapInArrow(unpack, f"feature bigint, parameters array<{kind}>")

@@ -6,6 +6,7 @@ from sensepick.functions import vectors
 from sensepick.jobs import indexing
 from sensepick.operators import clustering, factorization, topics, vocabulary
 from sensepick.operators.classifier import labelled_vectors
+from sensepick.operators.features import to_triples
 from sensepick.plans.inputs import Inputs
 from sensepick.sources.index_store import IndexStore
 from sensepick.sources.scratch import scratch_location
@@ -17,6 +18,12 @@ def factorize_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return factorization.article_factors(Inputs(spark, data_dir).index()).drop("vector")
 
 
+def factorize_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 latent factors of each document and feature of the embeddings, taken as entries."""
+    embeddings = Inputs(spark, data_dir).read(EMBEDDINGS).toDF("doc_id", "vector")
+    return factorization.factorize_triples(to_triples(embeddings))
+
+
 def assign_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic of each embedding, taken as a document's factors."""
     embeddings = Inputs(spark, data_dir).read(EMBEDDINGS)

@@ -18,8 +18,8 @@ class IndexStore:
     """A folder with the successive versions of an index. Readers get the last finished one.
 
     Its tables are `articles` (titles, links, counts and vectors, with the disambiguation pages in
-    a partition of their own), `idf`, and where present `likelihoods`, `topics`, `edits` and
-    `feature_factors`. Settings, stop words and the classifier's priors are part of the commit.
+    a partition of their own), `idf`, and where present `likelihoods`, `topics`, `edits`, `origins`
+    and `feature_factors`. Settings, stop words and the classifier's priors are part of the commit.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
@@ -28,8 +28,13 @@ class IndexStore:
     def exists(self) -> bool:
         return bool(self.folder.state)
 
-    def save(self, index: Index, corpus: DataFrame | None = None) -> None:
-        """Publish an index as the new version, if wanted with its articles' `text` as lines."""
+    def save(
+        self, index: Index, corpus: DataFrame | None = None, origins: DataFrame | None = None
+    ) -> None:
+        """Publish an index as the new version.
+
+        If given, the articles' `text` is stored as lines, and where each came from as a table.
+        """
         tokenizer = index.tokenizer
         corpus_part = None
         if corpus is not None:
@@ -42,6 +47,7 @@ class IndexStore:
             articles=self.folder.write_table(index.articles, "articles", "is_disambiguation"),
             idf=self.folder.write_table(index.idf.table(with_corpus_size=True), "idf"),
             edits=self._write_optional(index.edits, "edits"),
+            origins=self._write_optional(origins, "origins"),
             **self._write_model(index),
         )
 
@@ -53,7 +59,7 @@ class IndexStore:
     def save_feature_factors(self, model: FeatureFactors) -> None:
         """Publish a version that also holds the feature side of a factorization."""
         self.folder.require_finished()
-        self.folder.publish("feature_factors", model.to_table(self.folder.spark))
+        self.folder.publish("feature_factors", model.table)
 
     def load(self, tokenizer: Tokenizer | None = None) -> Index:
         """The latest finished version. A custom tokenizer is not stored and must be given again."""
@@ -77,7 +83,7 @@ class IndexStore:
         table = self.folder.read_table("feature_factors")
         if table is None:
             raise FileNotFoundError(f"{self.folder.location} holds no feature factors")
-        return FeatureFactors.from_table(table, Settings(**self.folder.state["settings"]))
+        return FeatureFactors(table, Settings(**self.folder.state["settings"]))
 
     def corpus_lines(self) -> DataFrame:
         """The articles' text, one `line` each, if it was saved with this version."""
@@ -86,6 +92,10 @@ class IndexStore:
             raise FileNotFoundError(f"{self.folder.location} holds no corpus text")
         return text_files.read_lines(self.folder.spark, self.folder.path(part))
 
+    def origins(self) -> DataFrame | None:
+        """The `source_file` and `line_no` of each `doc_id`, if this version has them."""
+        return self.folder.read_table("origins")
+
     def _write_model(self, index: Index) -> dict:
         classes = likelihoods = None
         if index.classifier is not None:

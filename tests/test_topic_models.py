@@ -5,15 +5,19 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pytest import approx
 
-from sensepick.functions.kernels import exp_digamma
+from sensepick.functions.kernels import exp_digamma, to_lists
+from sensepick.functions.learners import LeastSquares
 from sensepick.operators import clustering, factorization, matrices, topics
 from sensepick.operators.factorization import FeatureFactors
+from sensepick.plans import indexing
+from sensepick.plans import topics as queries
 from sensepick.settings import Settings
 from sensepick.sources.index_store import IndexStore
-from sensepick.sources.tables import TOPIC_LABELS
+from sensepick.sources.tables import EMBEDDINGS, TOPIC_LABELS
 from tests.support import dense_matrix, expected, rows_of
 
 
@@ -64,18 +68,43 @@ def factor_matrix(rows) -> np.ndarray:
     return np.array([factors for _, factors in rows_of(rows.select("doc_id", "factors"))])
 
 
+def feature_matrix(model: FeatureFactors) -> np.ndarray:
+    return np.array([factors for _, factors in rows_of(model.table)])
+
+
+def worst_residual(weights: np.ndarray, own: np.ndarray, other: np.ndarray) -> float:
+    """How far any row's factors are from solving their normal equations, relative to the sides."""
+    confidence, preference = 1 + 0.01 * np.abs(weights), weights > 0
+    right = (confidence * preference) @ other
+    left = (confidence * (own @ other.T)) @ other + 0.01 * preference.sum(1, keepdims=True) * own
+    return (np.linalg.norm(left - right, axis=1) / np.linalg.norm(right, axis=1)).max()
+
+
+def test_both_half_steps_solve_their_equations_at_rank_50(medium_index):
+    _, weights = dense_matrix(medium_index.articles)
+    before, after = (
+        FeatureFactors.fit(replace(medium_index, settings=Settings(iterations=count)))
+        for count in (1, 2)
+    )
+    articles = factor_matrix(before.with_factors(medium_index.articles.select("doc_id", "vector")))
+    assert worst_residual(weights, articles, feature_matrix(before)) < 1e-4
+    assert worst_residual(weights.T, feature_matrix(after), articles) < 1e-4
+
+
 def test_sweeps_follow_exact_alternating_least_squares(small_index, monkeypatch):
-    monkeypatch.setattr(matrices, "BLOCK_CELLS", 1000)
     _, weights = dense_matrix(small_index.articles)
+    # Three blocks, and four shards.
+    monkeypatch.setattr(matrices, "BLOCK_CELLS", 1.5 * np.count_nonzero(weights))
+    monkeypatch.setattr(matrices, "SHARD_CELLS", 7 * weights.shape[1])
     settings = Settings(rank=4)
     model = FeatureFactors.fit(replace(small_index, settings=settings))
     ours = factor_matrix(model.with_factors(small_index.articles))
-    assert ours == approx(least_squares(weights, model.factors), abs=1e-3)
+    assert ours == approx(least_squares(weights, feature_matrix(model)), abs=1e-3)
 
-    exact = unit_rows(np.random.default_rng(0).standard_normal(model.factors.shape, np.float32))
+    exact = LeastSquares(4, 0.01, 0.01, seed=0).start(small_index.idf.vocabulary)
     for _ in range(settings.iterations):
         exact = least_squares(weights.T, least_squares(weights, exact))
-    assert loss(weights, ours) == approx(loss(weights, least_squares(weights, exact)), rel=0.01)
+    assert feature_matrix(model) == approx(exact, abs=1e-3)
 
     by_mllib = factorization.article_factors(
         replace(small_index, settings=replace(settings, solver="mllib"))
@@ -83,11 +112,34 @@ def test_sweeps_follow_exact_alternating_least_squares(small_index, monkeypatch)
     assert loss(weights, ours) == approx(loss(weights, factor_matrix(by_mllib)), rel=0.03)
 
 
-def test_features_that_the_factorization_never_saw_are_ignored(small_index):
+def test_the_embeddings_are_fitted_nearly_as_well_as_rank_50_allows(spark, medium):
+    weights = np.array([vector for _, vector in rows_of(medium.read(EMBEDDINGS))])
+    rows = rows_of(queries.factorize_triples(spark, medium.data_dir))
+    documents, features = (
+        np.array([factors for side, _, factors in rows if side == name])
+        for name in ("document", "feature")
+    )
+    least = (np.linalg.svd(weights > 0, compute_uv=False)[50:] ** 2).sum()
+    assert (((weights > 0) - documents @ features.T) ** 2).sum() <= 1.15 * least
+    assert worst_residual(weights, documents, features) < 1e-4
+
+
+def test_any_table_of_entries_can_be_factorized(spark):
+    large = 1 << 40
+    entries = [(large, -large, 2.0), (1, -large, 1.5), (1, -large, 0.5), (2, 7, -3.0)]
+    entries += [(3, 7, float("nan")), (3, 8, float("inf")), (None, 9, 1.0), (4, 9, None)]
+    triples = spark.createDataFrame(entries, "doc_id bigint, feature bigint, weight double")
+    rows = rows_of(factorization.factorize_triples(triples, Settings(rank=2, iterations=1)))
+    assert [row[1] for row in rows] == [1, 2, large, -large, 7]
+    assert rows[0][2] == rows[2][2] != [0, 0] and rows[1][2] == rows[4][2] == [0, 0]
+
+
+def test_features_that_the_factorization_never_saw_are_ignored(spark, small_index):
     vocabulary, (_, weights) = small_index.idf.vocabulary, dense_matrix(small_index.articles)
     known = np.count_nonzero(weights, axis=0) > 3
     factors = np.random.default_rng(1).standard_normal((known.sum(), 4), np.float32)
-    model = FeatureFactors(vocabulary[known], factors, small_index.settings)
+    table = pa.table({"feature": vocabulary[known], "factors": to_lists(factors)})
+    model = FeatureFactors(spark.createDataFrame(table), small_index.settings)
     solved, has_known = factor_matrix(
         model.with_factors(small_index.articles)
     ), weights[:, known].any(axis=1)
@@ -97,8 +149,8 @@ def test_features_that_the_factorization_never_saw_are_ignored(small_index):
     assert not solved[~has_known].any()
 
 
-def test_factors_recover_the_editors_topics(medium_index, labels):
-    rows = rows_of(factorization.article_factors(medium_index).drop("vector"))
+def test_factors_recover_the_editors_topics(spark, medium, medium_index, labels):
+    rows = rows_of(queries.factorize_topics(spark, medium.data_dir))
     ids, weights = dense_matrix(medium_index.articles)
     factors = np.array([factors for _, factors in rows])
     assert [doc_id for doc_id, _ in rows] == list(ids)
@@ -116,10 +168,10 @@ def test_factors_recover_the_editors_topics(medium_index, labels):
     assert cosines[same & ~np.eye(len(topic), dtype=bool)].mean() - cosines[~same].mean() >= 0.1
 
 
-def test_clusters_are_described_by_their_own_means(medium_index, labels):
+def test_clusters_are_described_by_their_own_means(spark, medium, medium_index, labels):
     ids, weights = dense_matrix(medium_index.articles)
     found, cluster, similarity = map(
-        np.array, zip(*rows_of(clustering.cluster_articles(medium_index)))
+        np.array, zip(*rows_of(queries.cluster_articles(spark, medium.data_dir)))
     )
     assert list(found) == list(ids) and set(cluster) <= set(range(50))
     used, position = np.unique(cluster, return_inverse=True)
@@ -139,9 +191,14 @@ def test_fewer_vectors_than_clusters(small_index):
     assert [similarity for *_, similarity in rows] == approx([1] * 4)
 
 
-def test_mixtures_are_distributions_that_recover_the_editors_topics(medium_index, labels):
-    ids, topic, mixtures = map(np.array, zip(*rows_of(clustering.lda_topics(medium_index))))
-    assert len(ids) == medium_index.articles.where("vector.norm2 > 0").count()
+def test_clusters_that_have_not_settled_are_not_returned(medium_index):
+    with pytest.raises(clustering.NotConverged):
+        clustering.cluster_articles(medium_index, k=300, max_moving_share=0, max_iterations=2)
+
+
+def test_mixtures_are_distributions_that_recover_the_editors_topics(spark, medium, labels):
+    ids, topic, mixtures = map(np.array, zip(*rows_of(queries.lda_topics(spark, medium.data_dir))))
+    assert len(ids) == medium.index().articles.where("vector.norm2 > 0").count()
     assert mixtures.shape[1] == 50 and mixtures.min() >= 0
     assert mixtures.sum(axis=1) == approx(1, abs=1e-9)
     assert list(topic) == list(mixtures.argmax(axis=1))
@@ -154,8 +211,8 @@ def test_digamma_approximation(x):
     assert exp_digamma(np.float64(x)) == approx(math.exp(digamma), rel=1e-3)
 
 
-def test_the_scoring_run_trains_on_the_training_rows_only(small_dir, small_index):
-    result = topics.evaluate_topic_model(small_index)
+def test_the_scoring_run_trains_on_the_training_rows_only(spark, small_dir, small_index):
+    result = queries.evaluate_topic_model(spark, small_dir)
     training = result.where("split = 'train'").select("doc_id", "topic").toArrow()
     predictions = expected(small_dir, "predict_topic", topic_labels=training)
     wanted = {doc_id: topic for doc_id, topic, _ in rows_of(predictions)}
@@ -171,3 +228,30 @@ def test_comparing_ranks(small_index):
     assert (one.rank, one.n_topics_used, one.accuracy) == (1, 1, 1.0)
     assert three.rank == 3 and 1 < three.n_topics_used <= 3
     assert (three.n_test, three.accuracy) == (one.n_test, three.n_correct / three.n_test)
+
+
+def test_tuning_scores_three_ranks_on_the_same_split(spark, small_dir):
+    rows = sorted(queries.tune_topic_rank(spark, small_dir).collect())
+    assert [row.rank for row in rows] == [10, 25, 50]
+    assert len({(row.n_train, row.n_test) for row in rows}) == 1
+    assert all(1 < row.n_topics_used <= row.rank and row.accuracy > 1 / row.rank for row in rows)
+
+
+def test_the_training_run_gives_a_topic_to_every_article_with_a_vector(spark, small, small_dir):
+    rows = indexing.build_index(spark, small_dir).collect()
+    assert len(rows) == small.articles().count()
+    assert all(row.topic in (range(50) if row.norm2 else [None]) for row in rows)
+    assert {row.predicted_topic for row in rows} <= {row.topic for row in rows} - {None}
+
+
+def test_folded_in_pages_are_those_that_an_edit_decides(spark, small_dir):
+    merged = expected(small_dir, "merge_article_edits").select(["doc_id", "edit_id"])
+    rows = queries.fold_in_edits(spark, small_dir).collect()
+    assert rows and {row[:2] for row in rows} <= set(rows_of(merged))
+    assert all(len(row.factors) == 50 and row.topic == np.argmax(row.factors) for row in rows)
+
+
+def test_the_split_is_even_within_every_topic(spark, medium):
+    split = queries.holdout_split(spark, medium.data_dir).toArrow().to_pandas()
+    for _, own in split.groupby("topic"):
+        assert (own.split == "train").sum() == approx(0.6 * len(own), abs=2.5 * len(own) ** 0.5)
