@@ -1,4 +1,4 @@
-"""Running a stream as numbered batches that a `BatchTable` takes exactly once."""
+"""Running a stream as numbered batches that a stored table takes exactly once."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -51,18 +51,3 @@ def start(
         .trigger(**trigger)
         .start()
     )
-
-
-def first_arrivals(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """One copy of each row whose `key` is not stored yet.
-
-    Copies of a row share its `received_at`, so only stored rows from the batch's own span of
-    time can match, and Parquet statistics skip the rest. That keeps the check exact for copies
-    of any age without holding every key ever seen in a state store.
-    """
-    span = rows.selectExpr("unix_micros(min(received_at))", "unix_micros(max(received_at))").first()
-    if span[0] is None:
-        return rows
-    earliest, latest = (f"timestamp_micros({micros}L)" for micros in span)
-    recent = stored.where(f"received_at BETWEEN {earliest} AND {latest}")
-    return rows.distinct().join(recent.select(key), key, "anti")

@@ -9,7 +9,8 @@ from sensepick.functions.tokens import Tokenizer
 from sensepick.operators import corpus, edits, features
 from sensepick.operators.partitioning import salted_join
 from sensepick.settings import DEFAULTS
-from sensepick.sources.batch_table import Batch, BatchTable
+from sensepick.sources.arrival_table import ArrivalTable
+from sensepick.sources.batch_table import Batch
 from sensepick.sources.commits import CommitFolder
 from sensepick.sources.index_store import IndexStore
 from sensepick.sources.page_table import PageTable
@@ -60,13 +61,13 @@ def start_classifying_edits(
         stored.articles, "dump_topic"
     ).selectExpr("doc_id", "dump_topic")
     dump_topics = materialize(dump_topics, "dump-topics")
-    table = BatchTable(spark, output, EDIT_TOPICS_SCHEMA)
+    table = ArrivalTable(spark, output, EDIT_TOPICS_SCHEMA)
 
     def classify(rows: DataFrame, batch: Batch) -> None:
         if table.has(batch):
             return
         puts = corpus.drop_redirects(rows.where("edit_kind != 'delete'"))
-        texts = micro_batches.first_arrivals(puts, table.read(), "edit_id")
+        texts = table.first_arrivals(puts, "edit_id")
         classified = stored.with_topic(stored.vectorize(texts, "text"))
         classified = classified.select("*", vectors.n_features())
         table.add(batch, salted_join(classified, dump_topics, "doc_id", "left", left_id="edit_id"))
@@ -77,7 +78,7 @@ def start_classifying_edits(
 
 def read_edit_topics(spark: SparkSession, output: str) -> DataFrame:
     """One row per classified edit: its `topic`, and the `dump_topic` that its page had before."""
-    return BatchTable(spark, output, EDIT_TOPICS_SCHEMA).read().drop("received_at")
+    return ArrivalTable(spark, output, EDIT_TOPICS_SCHEMA).read().drop("received_at")
 
 
 def start_fitting_idf(

@@ -8,6 +8,7 @@ from sensepick.functions import times
 from sensepick.functions.tokens import Tokenizer
 from sensepick.operators import traffic
 from sensepick.operators.routing import Router
+from sensepick.sources.arrival_table import ArrivalTable
 from sensepick.sources.batch_table import Batch, BatchTable
 from sensepick.sources.index_store import IndexStore
 from sensepick.sources.scratch import materialize
@@ -34,7 +35,7 @@ def start_answering(
 ) -> StreamingQuery:
     """Answer each search once as it arrives, from a stored index. See `read_answers`."""
     router = Router(IndexStore(spark, index).load(tokenizer))
-    answers = BatchTable(spark, output, ANSWERS_SCHEMA)
+    answers = ArrivalTable(spark, output, ANSWERS_SCHEMA)
 
     def answer(rows: DataFrame, batch: Batch) -> None:
         if not answers.has(batch):
@@ -46,7 +47,7 @@ def start_answering(
 
 def read_answers(spark: SparkSession, output: str) -> DataFrame:
     """One row per search answered so far."""
-    return BatchTable(spark, output, ANSWERS_SCHEMA).read().drop("received_at")
+    return ArrivalTable(spark, output, ANSWERS_SCHEMA).read().drop("received_at")
 
 
 def start_counting_routes(
@@ -60,7 +61,7 @@ def start_counting_routes(
     """Count the searches of each UTC hour by route as they arrive. See `read_route_counts`."""
     router = Router(IndexStore(spark, index).load(tokenizer))
     hours = _hours_table(spark, output)
-    seen = BatchTable(spark, f"{output}/seen", SEEN_SCHEMA)
+    seen = ArrivalTable(spark, f"{output}/seen", SEEN_SCHEMA)
 
     def count(rows: DataFrame, batch: Batch) -> None:
         if seen.has(batch):
@@ -88,8 +89,8 @@ def read_route_counts(spark: SparkSession, output: str) -> DataFrame:
     return hours.selectExpr("* EXCEPT (score_sum)", "score_sum / n_searches AS mean_score")
 
 
-def _new_searches(rows: DataFrame, stored: BatchTable) -> DataFrame:
-    new = micro_batches.first_arrivals(rows.drop("visitor_id"), stored.read(), "log_id")
+def _new_searches(rows: DataFrame, stored: ArrivalTable) -> DataFrame:
+    new = stored.first_arrivals(rows.drop("visitor_id"), "log_id")
     return materialize(traffic.split_submissions(new), "searches")
 
 
