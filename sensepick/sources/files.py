@@ -1,11 +1,16 @@
 """Small file operations on whichever Hadoop file system a location names."""
 
+import itertools
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Checksums and the marks of a finished write are no data, and Spark does read partition folders.
+_NOT_HIDDEN_DATA = re.compile(r"\..*\.crc|_SUCCESS|_.*=.*")
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store."""
@@ -27,6 +32,18 @@ class Folder:
             match.getPath().getName() for match in self._fs.globStatus(self._child(pattern)) or ()
         ]
 
+    def hidden_data(self) -> list[str]:
+        """What Spark's readers would skip for its name, at any depth, although it is not empty."""
+        hidden = []
+        for depth in itertools.count():
+            if not self._fs.globStatus(self._child("*/" * depth + "*")):
+                return hidden
+            for match in self._fs.globStatus(self._child("*/" * depth + "{[._]*,*._COPYING_}")):
+                path = match.getPath()
+                is_harmless = _NOT_HIDDEN_DATA.fullmatch(path.getName())
+                if not is_harmless and self._fs.getContentSummary(path).getLength():
+                    hidden.append(path.toString())
+
     def last_name(self, pattern: str) -> str | None:
         """The alphabetically last file name that matches a glob pattern."""
         matches = self._fs.globStatus(self._child(pattern))

@@ -3,7 +3,10 @@
 The writers refuse a location that exists.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensepick.settings import HASH_WIDTH
@@ -13,6 +16,11 @@ from sensepick.sources.scratch import materialize
 VECTORS_SCHEMA = "doc_id bigint, width int, features array<int>, weights array<double>"
 SCORES_SCHEMA = "query_id bigint, doc_id bigint, title string, score double"
 
+# The splits of about 250 TB. With more, the lines are shuffled to meet their splits' offsets.
+MAX_BROADCAST_SPLITS = 2_000_000
+
+# Files that Spark decompresses. Their size says nothing about their lines, so a mark stays lost.
+_COMPRESSED = "[.](bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 # RFC 4180 quoting, with nothing trimmed.
 _CSV_OPTIONS = {
     "header": True,
@@ -23,37 +31,91 @@ _CSV_OPTIONS = {
 }
 
 
-def read_dump(spark: SparkSession, location: str) -> DataFrame:
+def read_dump(
+    spark: SparkSession, location: str, min_parts: int | None = None, numbered: Column | None = None
+) -> DataFrame:
     """Every line of every file under a folder: `source_file`, 0-based `line_no` and `text`.
 
-    `source_file` is the file's path within the folder. Large files are read in parallel splits.
-    Lines are numbered within their split and then shifted by the sizes of the splits before it, so
-    no text is sorted or shuffled.
+    `source_file` is the file's path within the folder. Only LF ends a line, and nothing else is
+    removed. Raises `ValueError` if the folder holds data that Spark would skip for its name.
+
+    Large files are read in parallel splits. Lines are numbered within their split and then shifted
+    by the sizes of the splits before it, so no text is sorted or shuffled.
+
+    Args:
+        min_parts: The least number of splits to read the files in.
+        numbered: A condition on `text`. The lines that meet it get a `doc_id`, densely from 0 in
+            the order of files and lines. The others get null.
     """
-    root = Folder(spark, location).absolute_path.rstrip("/") + "/"
-    lines = spark.read.text(location, recursiveFileLookup=True).selectExpr(
+    folder = Folder(spark, location)
+    if hidden := folder.hidden_data():
+        raise ValueError(f"Spark cannot read these by their names; rename them: {hidden[:10]}")
+    lines = spark.read.text(str(location), lineSep="\n", recursiveFileLookup=True).selectExpr(
         "value AS text",
         "_metadata.file_path AS uri",
         "_metadata.file_block_start AS split",
+        "_metadata.file_size",
         "monotonically_increasing_id() AS place",
     )
+    # This counter advances only where it is evaluated.
+    is_numbered = F.lit(False) if numbered is None else numbered
+    lines = lines.withColumn("number", F.when(is_numbered, F.monotonically_increasing_id()))
     # A second scan could split the files differently, if executors came or went in between.
-    lines = materialize(lines, "lines")
+    with _least_splits(spark, min_parts):
+        lines = materialize(lines, "lines")
+    splits = materialize(_shifts(lines, folder.absolute_path.rstrip("/") + "/"), "splits")
+    if splits.count() <= MAX_BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
+    placed = lines.join(splits, ["uri", "split"]).selectExpr(
+        "source_file",
+        "place + shift AS line_no",
+        "if(has_mark AND place + shift = 0, concat('\ufeff', text), text) AS text",
+        "number + id_shift AS doc_id",
+    )
+    return placed.drop("doc_id") if numbered is None else placed
+
+
+def _shifts(lines: DataFrame, root: str) -> DataFrame:
+    """Per split, what turns its counters into line numbers and ids, and if its file `has_mark`.
+
+    Spark drops a byte order mark at the start of a file. Such a file is three bytes longer than
+    its lines, or two if the last has no ending.
+    """
     path = F.expr(r"url_decode(replace(regexp_replace(uri, '^[^/]*(//[^/]*)?', ''), '+', '%2B'))")
-    up_to_split = F.sum("n_lines").over(Window.partitionBy("uri").orderBy("split"))
-    splits = (
-        lines.groupBy("uri", "split")
-        .agg(F.expr("count(*) AS n_lines"), F.expr("max(place) + 1 AS end_place"))
-        .select(
-            "uri",
-            "split",
-            F.substr(path, F.lit(len(root) + 1)).alias("source_file"),
-            (up_to_split - F.col("end_place")).alias("shift"),
-        )
+    splits = lines.groupBy("uri", "split", "file_size").agg(
+        F.expr("count(*) AS n_lines"),
+        F.expr("max(place) + 1 AS end_place"),
+        F.expr("count(number) AS n_numbered"),
+        F.expr("max(number) + 1 AS end_number"),
+        F.expr("sum(octet_length(text) + 1L) AS n_bytes"),
     )
-    # There is one row per split, and Spark already holds the list of splits to plan the scan.
-    numbered = lines.join(F.broadcast(splits), ["uri", "split"])
-    return numbered.selectExpr("source_file", "place + shift AS line_no", "text")
+    # The window over all splits is no larger than the list of them that Spark plans the scan from.
+    return splits.withColumn("source_file", F.substr(path, F.lit(len(root) + 1))).selectExpr(
+        "uri",
+        "split",
+        "source_file",
+        "sum(n_lines) OVER (PARTITION BY uri ORDER BY split) - end_place AS shift",
+        "sum(n_numbered) OVER (ORDER BY source_file, split) - end_number AS id_shift",
+        f"""file_size - sum(n_bytes) OVER (PARTITION BY uri) IN (2, 3)
+            AND uri NOT RLIKE '{_COMPRESSED}' AS has_mark""",
+    )
+
+
+@contextmanager
+def _least_splits(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Have the scans that run in the block cut their files into at least so many splits."""
+    wanted = {"spark.sql.files.minPartitionNum": count, "spark.sql.files.openCostInBytes": 1}
+    before = {key: spark.conf.get(key, None) for key in wanted if count}
+    try:
+        for key in before:
+            spark.conf.set(key, wanted[key])
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def write_lines(articles: DataFrame, location: str) -> None:
@@ -62,7 +124,7 @@ def write_lines(articles: DataFrame, location: str) -> None:
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.text(location).selectExpr("value AS line")
+    return read_dump(spark, location).selectExpr("text AS line")
 
 
 def write_vectors(articles: DataFrame, location: str) -> None:

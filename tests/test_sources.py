@@ -6,16 +6,19 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from sensepick.sources import batch_table, scratch, text_files
+from sensepick.session import ensure_checkpoint_dir
+from sensepick.sources import arrival_table, batch_table, scratch, text_files
+from sensepick.sources.arrival_table import ArrivalTable
 from sensepick.sources.batch_table import Batch, BatchTable
 from sensepick.sources.commits import CommitFolder
 from sensepick.sources.tables import SEARCH_REQUESTS, SchemaError
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 
 def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path):
     files = {
         "a b+c%.txt": ["", " padded ", "same", "same", "one\u2028line", "x" * 5000, ""],
+        "marked.txt": ["\ufefffirst", "lone\rreturn", "ends in one\r", "\ufeff" + "y" * 2000],
         "part/é.txt": [f"line {number}" for number in range(700)],
     }
     (tmp_path / "part").mkdir()
@@ -31,6 +34,57 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path):
     assert rows_of(text_files.read_dump(spark, str(tmp_path))) == wanted
 
 
+def test_chosen_lines_are_numbered_across_files_and_splits(spark, tmp_path, monkeypatch):
+    lines = [f"{'keep' if number % 3 else 'skip'} {number}" for number in range(300)]
+    for start in (200, 0, 100):
+        (tmp_path / f"{start:03}.txt").write_text("\n".join(lines[start : start + 100]))
+
+    def numbered():
+        found = text_files.read_dump(spark, tmp_path, 12, F.col("text").startswith("keep"))
+        return found.where("doc_id IS NOT NULL").select("doc_id", "text")
+
+    wanted = list(enumerate(line for line in lines if line.startswith("keep")))
+    found = numbered()
+    assert rows_of(found) == wanted
+    assert "hashpartitioning" not in physical_plan(found)
+    assert sum("/lines-" in name for name in found.inputFiles()) >= 12
+    monkeypatch.setattr(text_files, "MAX_BROADCAST_SPLITS", 0)
+    assert rows_of(numbered()) == wanted
+
+
+def test_a_leading_byte_order_mark_survives_an_export(spark, tmp_path):
+    location = str(tmp_path / "lines")
+    text_files.write_lines(spark.sql("SELECT '\ufeffmarked' AS text"), location)
+    assert rows_of(text_files.read_lines(spark, location)) == [("\ufeffmarked",)]
+
+
+@pytest.mark.parametrize("name", ["_b.txt", ".b.txt", "part/_b.txt", "_part/b.txt"])
+def test_files_that_spark_would_skip_are_refused(spark, tmp_path, name):
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    for path in (tmp_path / "a.txt", tmp_path / name):
+        path.write_text("a page\n")
+    with pytest.raises(ValueError, match="rename"):
+        text_files.read_dump(spark, tmp_path)
+
+
+def test_arrivals_are_checked_against_overlapping_parts_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(arrival_table, "MERGED_PARTS", 3)
+
+    def table() -> ArrivalTable:
+        return ArrivalTable(spark, tmp_path, "id bigint, received_at timestamp")
+
+    def arrivals(first: int, last: int):
+        return spark.range(first, last, 1, 1).selectExpr("id", "timestamp_seconds(id) received_at")
+
+    for number in (*range(13), 4):
+        table().add(Batch("feed", number), arrivals(10 * number, 10 * number + 10))
+    assert rows_of(table().read().select("id")) == [(number,) for number in range(130)]
+    assert len(table().read().inputFiles()) == 3
+    recent = table().first_arrivals(arrivals(128, 132), "id")
+    assert len(recent.inputFiles()) == 1 and rows_of(recent.select("id")) == [(130,), (131,)]
+    assert rows_of(table().first_arrivals(arrivals(-1, 5), "id").select("id")) == [(-1,)]
+
+
 def test_scores_survive_csv_exactly(spark, tmp_path):
     titles = [
         "", " padded ", 'a,"b"', "back\\slash\\", "cr\rlf\nboth\r\n", '""', "#x", "null", "\0"
@@ -90,7 +144,7 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     def first_file(rows) -> Path:
         return Path(scratch.materialize(rows, "numbers").inputFiles()[0].removeprefix("file:"))
 
-    shared = Path(scratch.ensure_checkpoint_dir(spark).removeprefix("file:"))
+    shared = Path(ensure_checkpoint_dir(spark).removeprefix("file:"))
     lasting = first_file(spark.range(3))
     with scratch.scratch_scope(spark):
         passing = first_file(spark.range(3))
@@ -103,4 +157,4 @@ def test_a_cluster_must_name_a_shared_folder():
     cluster.sparkContext.master = "yarn"
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.ensure_checkpoint_dir(cluster)
+        ensure_checkpoint_dir(cluster)
