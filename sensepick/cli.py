@@ -33,6 +33,7 @@ def run_query(spark: SparkSession, name: str, tables: str, output: str | None =
 
 COMMANDS: dict[str, Callable] = {
     "search": answering.search_end_to_end,
+    "search-text": answering.search_text_dump,
     "import-text": indexing.import_text_dump,
     "validate": indexing.validate_corpus,
     "index": indexing.index_corpus,
@@ -108,6 +109,9 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
                 default=field.default,
                 help="default: %(default)r",
             )
+    elif parameter.name == "min_parts":
+        about = "least number of splits to read the files in; default: %(default)r"
+        command.add_argument("--min-parts", type=int, default=parameter.default, help=about)
     elif parameter.name == "pace":
         command.add_argument("--files-per-batch", type=int, help="default: all that are waiting")
         command.add_argument("--interval", help="such as '30 seconds'; default: end when caught up")

@@ -33,6 +33,13 @@ def unicode_words(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0), F.lower)
 
 
+def describe_tokenizer(tokenizer: Tokenizer) -> dict:
+    """What tells tokenizers apart across runs: their name, and any stop words that they have."""
+    named = tokenizer if hasattr(tokenizer, "__qualname__") else type(tokenizer)
+    stop_words = sorted(getattr(tokenizer, "stop_words", ()))
+    return {"name": f"{named.__module__}.{named.__qualname__}", "stop_words": stop_words}
+
+
 def feature_of(token: Column) -> Column:
     """The token's hash bucket: the first five hex digits of its MD5 digest."""
     return F.conv(F.substring(F.md5(token), 1, 5), 16, 10).cast("int")

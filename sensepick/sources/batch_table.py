@@ -1,5 +1,6 @@
 """A stored table that takes each batch exactly once, whole or not at all."""
 
+import itertools
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 from sensepick.functions import times
 from sensepick.sources.commits import CommitFolder
 
-# A table that merges rows by key is compacted when it has more parts than this.
+# A table is compacted when it has more parts than this.
 MAX_PARTS = 32
 
 
@@ -20,13 +21,15 @@ class Batch(NamedTuple):
     source: str
     position: int
 
+    def is_within(self, positions: dict[str, int]) -> bool:
+        return self.source in positions and self.position <= positions[self.source]
+
 
 class BatchTable:
-    """A Parquet table with one part per batch.
+    """A Parquet table with one part per batch, in which adding a batch is an upsert.
 
-    With `merge`, which combines rows that share a key into one, adding a batch is an upsert: it
-    writes only the batch, and reading merges the parts. `merge` must give the same result however
-    the rows are grouped into parts. Without it, batches are appended.
+    Adding writes only the batch, and reading merges the parts. `merge` combines rows that share a
+    key into one, and must give the same result however the rows are grouped into parts.
     """
 
     def __init__(
@@ -34,7 +37,7 @@ class BatchTable:
         spark: SparkSession,
         location: str,
         schema: str,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
+        merge: Callable[[DataFrame], DataFrame],
     ) -> None:
         self._folder = CommitFolder(spark, location)
         self._schema = StructType.fromDDL(schema)
@@ -43,37 +46,48 @@ class BatchTable:
     def read(self) -> DataFrame:
         """The table as of the latest commit."""
         rows = self._folder.read_parts(self._parts.values(), self._schema)
-        return self._merge(rows) if self._merge and len(self._parts) > 1 else rows
-
-    def has(self, batch: Batch) -> bool:
-        return batch.source in self._positions and batch.position <= self._positions[batch.source]
+        return self._merge(rows) if len(self._parts) > 1 else rows
 
     def add(self, batch: Batch, rows: DataFrame) -> None:
         """Add a batch, unless the table has it already."""
-        if not self.has(batch):
-            self._commit(batch, self._write(self._merge(rows) if self._merge else rows))
+        positions = self._folder.state.get("positions", {})
+        if not batch.is_within(positions):
+            self._commit(self._write(self._merge(rows)), positions=positions | dict([batch]))
 
-    def add_daily(self, arrivals: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> None:
+    def add_daily(
+        self, arrivals: DataFrame, row_id: str, prepare: Callable[[DataFrame], DataFrame]
+    ) -> None:
         """Add what is new in a feed, in one batch per UTC date of its `received_at` column.
 
+        A row is new until its `row_id` is committed along with a batch, so the feed may grow in any
+        order, and may or may not still hold what was added before. Rows with one id must be copies.
+        A day whose ids have the checksum that they had last time is not looked at again.
+
         `prepare` gets the new rows with that date as `day`, and returns the table's rows with
         `day`, at most one per key and day. However many days are due, they are prepared and
-        written in one pass, and then committed one by one. A day that was still open when it was
-        added is continued after its last `received_at`, so within a day the feed must grow in that
-        order.
+        written in one pass, and then committed one by one.
         """
         dated = arrivals.withColumn("day", times.utc_date(F.col("received_at")).cast("string"))
-        if self._positions:
-            listed = ", ".join(
-                f"'{source}', {position}L" for source, position in self._positions.items()
-            )
-            dated = dated.where(f"coalesce(unix_micros(received_at) > map({listed})[day], true)")
-        due = sorted(dated.groupBy("day").agg(F.expr("max(unix_micros(received_at))")).collect())
-        if due:
-            rows = prepare(dated).selectExpr(*self._schema.names, "day")
-            parts = self._folder.write_partitions(rows, "day")
-            for day, last_received in due:
-                self._commit(Batch(day, last_received), parts.get(day))
+        checksum = F.sum(F.xxhash64(row_id).cast("decimal(28, 0)")).cast("string")
+        due = {
+            day: found
+            for day, found in sorted(dated.groupBy("day").agg(checksum).collect())
+            if self._days.get(day, {}).get("checksum") != found
+        }
+        if not due:
+            return
+        id_parts = {day: self._days.get(day, {}).get("ids", []) for day in due}
+        taken = self._folder.read_parts(
+            itertools.chain(*id_parts.values()), arrivals.select(row_id).schema
+        )
+        new = dated.where(F.col("day").isin(*due)).join(taken, row_id, "anti")
+        rows = prepare(new).selectExpr(*self._schema.names, "day")
+        parts = self._folder.write_partitions(rows, "day")
+        for day, part in self._folder.write_partitions(new.select(row_id, "day"), "day").items():
+            id_parts[day] = [*id_parts[day], part]
+        for day, found in due.items():
+            entry = {"checksum": found, "ids": id_parts[day]}
+            self._commit(parts.get(day), days=self._days | {day: entry})
 
     def compact(self) -> None:
         """Rewrite the table as one part, which is read without merging."""
@@ -85,14 +99,16 @@ class BatchTable:
         return self._folder.state.get("parts", {})
 
     @property
-    def _positions(self) -> dict[str, int]:
-        return self._folder.state.get("positions", {})
+    def _days(self) -> dict[str, dict]:
+        if "positions" in self._folder.state:
+            raise ValueError(f"{self._folder.location} does not record which ids it has taken")
+        return self._folder.state.get("days", {})
 
     def _write(self, rows: DataFrame) -> str:
         return self._folder.write_table(rows.selectExpr(*self._schema.names), "batch")["part"]
 
-    def _commit(self, batch: Batch, part: str | None) -> None:
-        added = {f"{batch.source}@{batch.position}": part} if part else {}
-        self._folder.commit(parts=self._parts | added, positions=self._positions | dict([batch]))
-        if self._merge and len(self._parts) > MAX_PARTS:
+    def _commit(self, part: str | None, **progress: dict) -> None:
+        added = {f"batch-{len(self._parts)}": part} if part else {}
+        self._folder.commit(parts=self._parts | added, **progress)
+        if len(self._parts) > MAX_PARTS:
             self.compact()

@@ -54,7 +54,8 @@ class CommitFolder:
     def write_partitions(self, rows: DataFrame, column: str) -> dict[str, str]:
         """Write one Parquet part per value of a column, in one pass, and return them by value."""
         run = f"data/run={uuid.uuid4()}"
-        rows.write.parquet(self.path(run), partitionBy=column)
+        # Rebalancing gives each value few files of even size, and splits a large one.
+        rows.hint("rebalance", column).write.parquet(self.path(run), partitionBy=column)
         names = Folder(self.spark, self.path(run)).names(f"{column}=*")
         return {name.removeprefix(f"{column}="): f"{run}/{name}" for name in names}
 

@@ -1,13 +1,17 @@
 """What the batch jobs store, and how they behave when stopped or run again."""
 
+from functools import partial
+
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from sensepick import cli
-from sensepick.functions.tokens import unicode_words
+from sensepick.functions.tokens import EnglishTokenizer, unicode_words
 from sensepick.jobs import answering, indexing
 from sensepick.operators.factorization import FeatureFactors
+from sensepick.plans import search
 from sensepick.settings import Settings
 from sensepick.sources.commits import CommitFolder
 from sensepick.sources.index_store import IndexStore
@@ -29,9 +33,9 @@ def title_vectors(index):
 
 
 def test_the_main_job_resumes_and_answers_with_its_own_topics(spark, small, tmp_path):
-    def run(settings=QUICK):
+    def run(settings=QUICK, tokenizer=small.tokenizer):
         inputs = small.location(ARTICLES), small.location(SEARCH_REQUESTS)
-        return answering.search_end_to_end(spark, *inputs, tmp_path, small.tokenizer, settings)
+        return answering.search_end_to_end(spark, *inputs, tmp_path, tokenizer, settings)
 
     # The commits are those of the arguments, the index, the topics and the answers.
     with stop_at_commit(4):
@@ -52,6 +56,13 @@ def test_the_main_job_resumes_and_answers_with_its_own_topics(spark, small, tmp_
     assert_same_rows(run(), answers)
     with pytest.raises(ValueError, match="other"):
         run(Settings())
+    with pytest.raises(ValueError, match="other"):
+        run(tokenizer=EnglishTokenizer(["other", "words"]))
+
+
+def test_the_main_job_takes_all_four_routes(spark, medium):
+    routes = search.search_end_to_end(spark, medium.data_dir).select("route").distinct()
+    assert rows_of(routes) == [("direct",), ("disambiguated",), ("search",), ("topic_mismatch",)]
 
 
 def test_an_index_is_whole_or_absent_and_never_overwritten(spark, small, tmp_path):
@@ -157,6 +168,31 @@ def test_the_answer_cache_counts_each_search_once(spark, small, stored_index, tm
         )
 
 
+@pytest.mark.parametrize("job", ["merge_article_edits", "upsert_answer_cache"])
+def test_rows_that_arrive_behind_stored_ones_are_kept(spark, small, stored_index, tmp_path, job):
+    feed, output = tmp_path / "feed", tmp_path / "output"
+    if job == "merge_article_edits":
+        table, row_id, stored = ARTICLE_EDITS, "edit_id", indexing.corpus_table
+        dump = small.location(ARTICLES)
+        run = partial(indexing.merge_article_edits, spark, dump, str(feed), output)
+    else:
+        table, row_id, stored = SEARCH_LOG, "log_id", answering.answer_cache
+        run = partial(answering.upsert_answer_cache, spark, stored_index, str(feed), output)
+
+    # Two days with three instants each. The later files bring equal and earlier ones, and repeats.
+    instant = f"1709290800 + 86400 * pmod({row_id}, 2) + 3600 * pmod({row_id}, 3)"
+    rows = small.read(table).withColumn("received_at", F.timestamp_seconds(F.expr(instant)))
+    rows.where(f"pmod({row_id}, 9) = 1").write.parquet(str(feed))
+    run()
+    rows.where(f"pmod({row_id}, 9) < 5").write.parquet(str(feed), "append")
+    with stop_at_commit(2):
+        run()
+    kept = stored(spark, output)
+    getattr(kept, "changes", kept).compact()
+    rows.where(f"pmod({row_id}, 9) >= 4").write.parquet(str(feed), "append")
+    assert_same_rows(run(), expected(small.data_dir, job))
+
+
 def test_answering_a_log_again_replaces_only_its_days(spark, small, stored_index, tmp_path):
     output = tmp_path / "answers"
     answering.resolve_query_log(spark, stored_index, small.location(SEARCH_LOG), output)
@@ -194,3 +230,20 @@ def test_from_text_files_to_answers_on_the_command_line(spark, tmp_path):
         cli.main(command.format(tmp_path).split())
     answer = CommitFolder(spark, tmp_path / "answers").read_table("answers").first()
     assert (answer.doc_id, answer.url) == (1, "https://example.org/wiki/Precision_and_recall")
+
+
+def test_the_main_job_runs_straight_from_text_files(spark, tmp_path):
+    (tmp_path / "text").mkdir()
+    (tmp_path / "text" / "B.txt").write_text("#REDIRECT [[recall]]\n\nfirst by code point\n")
+    (tmp_path / "text" / "a.txt").write_text("\n".join(reversed(PAGES)))
+    requests = [(1, "recall", "math"), (2, "General election", None), (3, "unknown", "math")]
+    written(spark.createDataFrame(requests, SEARCH_REQUESTS.schema), tmp_path / "requests")
+    command = "search-text --text-folder {0}/text --requests {0}/requests --output {0}/out"
+    cli.main(f"{command} --rank 1 --iterations 1 --min-parts 9".format(tmp_path).split())
+    answers = CommitFolder(spark, tmp_path / "out" / "answers").read_table("answers")
+    assert rows_of(answers.select("query_id", "route", "doc_id", "source_file", "line_no")) == [
+        (1, "disambiguated", 8, "a.txt", 7),
+        (2, "direct", 4, "a.txt", 2),
+        (3, "search", None, None, None),
+    ]
+    assert IndexStore(spark, tmp_path / "out" / "index").corpus_lines().count() == 10
