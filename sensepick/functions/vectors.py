@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FEW_FEATURES = 4
+_MODERATE_FEATURES = 64
 
 
 def entries(vector: str = "vector") -> Column:
@@ -33,7 +34,8 @@ def dot(left: str, right: str) -> Column:
     """Dot product, summed in feature order so that equal vectors give equal bits.
 
     A short `right` vector, such as most categories, is spelled out term by term, because Spark
-    compiles that but interprets a lambda. Longer vectors are intersected first.
+    compiles that but interprets a lambda. If either vector is of moderate length, the few shared
+    features are looked up. Two long vectors are merged. Each way takes time linear in the lengths.
     """
 
     def weight(vector: str, feature: str) -> str:
@@ -43,13 +45,25 @@ def dot(left: str, right: str) -> Column:
         f"coalesce(get({right}.weights, {i}) * {weight(left, f'get({right}.features, {i})')}, 0D)"
         for i in range(_FEW_FEATURES)
     )
+    looked_up = f"""aggregate(
+        array_intersect({left}.features, {right}.features),
+        0D,
+        (total, shared) -> total + {weight(left, "shared")} * {weight(right, "shared")})"""
+    both = ", ".join(f"arrays_zip({side}.features, {side}.weights)" for side in (left, right))
+    merged = f"""aggregate(
+        sort_array(concat({both})),
+        named_struct('feature', -1, 'weight', 0D, 'total', 0D),
+        (last, entry) -> named_struct(
+            'feature', entry.features,
+            'weight', entry.weights,
+            'total',
+            last.total + if(entry.features = last.feature, last.weight * entry.weights, 0D)),
+        last -> last.total)"""
+    shorter = f"least(size({left}.features), size({right}.features))"
     return F.expr(f"""
-        if(size({right}.features) <= {_FEW_FEATURES},
-           {spelled_out},
-           aggregate(
-               array_intersect({left}.features, {right}.features),
-               0D,
-               (total, shared) -> total + {weight(left, "shared")} * {weight(right, "shared")}))""")
+        CASE WHEN size({right}.features) <= {_FEW_FEATURES} THEN {spelled_out}
+             WHEN {shorter} <= {_MODERATE_FEATURES} THEN {looked_up}
+             ELSE {merged} END""")
 
 
 def cosine(left: str, right: str) -> Column:

@@ -152,13 +152,13 @@ class Search:
 
     def topic_scores(self) -> DataFrame:
         """`scores`, with `topic_match`: 1 if candidate and category share a topic, else 0."""
-        return self._hand_out_all(self._topic_pairs(self._senses)).selectExpr(
+        return self._hand_out_all(self._topic_pairs()).selectExpr(
             "query_id", "doc_id", "score", "if(article_topic = category_topic, 1, 0) AS topic_match"
         )
 
     def rank_within_topic(self) -> DataFrame:
         """The candidates in the category's `topic`, each with its `rank` by similarity."""
-        kept = self._topic_pairs(self._senses).where("article_topic = category_topic")
+        kept = self._topic_pairs().where("article_topic = category_topic")
         ranked = rank_per_group(kept, "question_id", by_score(), self._most_senses)
         return self._hand_out_all(ranked).selectExpr(
             "query_id", "doc_id", "title", "article_topic AS topic", "score", "rank"
@@ -166,8 +166,15 @@ class Search:
 
     def winners_within_topic(self) -> DataFrame:
         """The first row of each request in `rank_within_topic`, without ranking the rest."""
-        kept = self._topic_pairs(self._contenders).where("article_topic = category_topic")
-        best = first_per_group(kept, ["question_id"], by_score())
+        questions, senses = self._with_topics(self._contenders)
+        # With the topic as part of the keyword, no sense of another topic is ever scored.
+        in_topic = {
+            "asked": F.col("keyword"),
+            "keyword": F.expr("category_topic || ' ' || keyword"),
+        }
+        senses = senses.withColumn("keyword", F.expr("article_topic || ' ' || keyword"))
+        best = best_senses(questions.withColumns(in_topic), senses)
+        best = best.withColumn("keyword", F.col("asked"))
         return hand_out(best, self.requests).selectExpr(
             "query_id", "keyword", "doc_id", "title", "score"
         )
@@ -189,9 +196,12 @@ class Search:
     def _most_senses(self) -> int:
         return self._senses.groupBy("keyword").count().agg(F.max("count")).first()[0] or 0
 
-    def _topic_pairs(self, senses: DataFrame) -> DataFrame:
+    def _with_topics(self, senses: DataFrame) -> tuple[DataFrame, DataFrame]:
         questions = self.index.with_topic(self._questions, "category_topic", "category_vector")
-        return score_senses(questions, self.index.with_topic(senses, "article_topic"))
+        return questions, self.index.with_topic(senses, "article_topic")
+
+    def _topic_pairs(self) -> DataFrame:
+        return score_senses(*self._with_topics(self._senses))
 
     def _hand_out_all(self, pairs: DataFrame) -> DataFrame:
         is_crowded = self._most_senses > partitioning.MIN_SHARD_ROWS
@@ -215,11 +225,16 @@ def disambiguate_links(index: Index) -> DataFrame:
     linked = ordinary.selectExpr("doc_id", "explode(array_distinct(targets)) AS keyword")
     ambiguous = salted_join(linked, senses.select("keyword"), "keyword", "semi", left_id="doc_id")
     questions = ambiguous.join(ordinary, "doc_id").selectExpr(
-        "doc_id AS question_id", "keyword", "vector AS category_vector"
+        "monotonically_increasing_id() AS question_id",
+        "doc_id AS source_id",
+        "keyword",
+        "vector AS category_vector",
     )
-    scored = score_senses(materialize(questions, "links"), senses).where("doc_id != question_id")
-    return first_per_group(scored, ["question_id", "keyword"], by_score()).selectExpr(
-        "question_id AS doc_id",
+    # Of the best two, one at most is the linking article itself.
+    scored = score_senses(materialize(questions, "links"), senses, best=2)
+    others = scored.where("doc_id != source_id")
+    return first_per_group(others, ["question_id"], by_score()).selectExpr(
+        "source_id AS doc_id",
         "keyword AS target",
         "doc_id AS sense_doc_id",
         "title AS sense_title",

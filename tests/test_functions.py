@@ -1,6 +1,10 @@
 """Column expressions, on chosen corner cases and on random text."""
 
+import functools
 import hashlib
+import itertools
+import operator
+import random
 import re
 from collections import Counter
 from datetime import UTC, date, datetime
@@ -12,7 +16,7 @@ from hypothesis import strategies as st
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from sensepick.functions import markup, times, urls
+from sensepick.functions import markup, times, urls, vectors
 from sensepick.functions.tokens import EnglishTokenizer, unicode_words
 from sensepick.operators import corpus, features, traffic
 from sensepick.settings import Settings
@@ -128,3 +132,19 @@ def test_every_kind_of_vector_unpivots_alike(spark, vector):
 def test_settings_are_checked(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
         Settings(**wrong)
+
+
+def test_dot_products_of_any_lengths_are_summed_in_feature_order(spark):
+    chance = random.Random(0)
+    drawn = [
+        {feature: chance.random() for feature in sorted(chance.sample(range(2 * size + 5), size))}
+        for size in (0, 3, 40, 70, 4000, 4001)
+    ]
+    pairs = list(itertools.product(drawn, repeat=2))
+    rows = [(n, *((list(own), list(own.values())) for own in pair)) for n, pair in enumerate(pairs)]
+    vector = "struct<features: array<int>, weights: array<double>>"
+    table = spark.createDataFrame(rows, f"n int, a {vector}, b {vector}")
+    assert rows_of(table.select("n", vectors.dot("a", "b"))) == [
+        (n, functools.reduce(operator.add, (a[key] * b[key] for key in a if key in b), 0))
+        for n, (a, b) in enumerate(pairs)
+    ]
