@@ -1,5 +1,7 @@
 """Jobs that follow links over many steps. They take outlines, as `links` describes them."""
 
+import functools
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -7,6 +9,9 @@ from sensepick.operators import links
 from sensepick.operators.partitioning import salted_join, shuffle_partitions
 from sensepick.sources.scratch import cached, checkpoint, materialize
 
+# The rounds of a walk are merged into one table when there are more, which keeps plans small.
+_MAX_PATH_TABLES = 16
+
 
 def pagerank(outlines: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each article's `pagerank` over its distinct links to other articles, with both degrees.
@@ -64,56 +69,66 @@ def _hand_on(sources: DataFrame, ranks: DataFrame) -> tuple[DataFrame, float]:
 def nested_senses(outlines: DataFrame) -> DataFrame:
     """The ordinary articles that each keyword reaches through disambiguation pages, with `depth`.
 
-    The walk runs over ambiguous titles, not pages, so pages that share a title are one node. A way
-    from a keyword to an article is a `first` link, then any shortest path among ambiguous titles,
-    then a `last` link, unless the first one already leads there.
+    The walk runs over titles, not pages, so pages that share a title are one node.
     """
     pages = outlines.where("is_disambiguation AND title IS NOT NULL")
-    linked = pages.selectExpr("title AS via", "explode(array_distinct(targets)) AS title")
-    listed = linked.distinct()
-    steps = salted_join(listed, pages.select("title").distinct(), "title", "semi", left_id="via")
-    paths = shortest_paths(steps.selectExpr("via AS source", "title AS target"))
+    ordinary = outlines.where("NOT is_disambiguation AND title IS NOT NULL")
+
+    def leading_to(articles: DataFrame) -> DataFrame:
+        listed = pages.selectExpr("title AS source", "explode(targets) AS target").distinct()
+        titles = articles.selectExpr("title AS target").distinct()
+        return salted_join(listed, titles, "target", "semi", left_id="source")
 
+    paths = paths_to_exits(leading_to(pages), leading_to(ordinary))
     # A keyword starts at its first page only, but later steps pass through all pages of a title.
     first = links.keyword_pages(outlines).selectExpr(
         "keyword", "explode(array_distinct(targets)) AS title", "1 AS depth"
     )
-    onward = salted_join(
-        first.withColumnRenamed("title", "source"),
-        paths,
-        "source",
-        left_id="keyword",
-        right_id="target",
-    )
-    passed = first.union(onward.selectExpr("keyword", "target", "1 + distance"))
-    passed = materialize(_least(passed, "depth").withColumnRenamed("title", "via"), "passed")
-    last = salted_join(passed, listed, "via", left_id="keyword", right_id="title")
-    reached = _least(first.union(last.selectExpr("keyword", "title", "depth + 1")), "depth")
-    ordinary = outlines.where("NOT is_disambiguation AND title IS NOT NULL")
+    starts = first.withColumnRenamed("title", "source")
+    onward = salted_join(starts, paths, "source", left_id="keyword", right_id="target")
+    reached = _least(first.union(onward.selectExpr("keyword", "target", "1 + distance")), "depth")
     found = salted_join(
         materialize(reached, "reached"), ordinary, "title", left_id="keyword", right_id="doc_id"
     )
     return found.selectExpr("keyword", "doc_id", "title", "depth")
 
 
-def shortest_paths(edges: DataFrame) -> DataFrame:
-    """The `distance` from each `source` to every other `target` that distinct edges lead to.
+def paths_to_exits(steps: DataFrame, exits: DataFrame) -> DataFrame:
+    """The least `distance` from each `source` to each `target` by any steps and then one exit.
 
-    Once all paths up to some length are known, the longest of them are extended by all of them.
-    That doubles the length covered, so a chain of n pages takes log2(n) steps.
+    Both tables hold distinct `source` and `target` pairs. Only paths that end in an exit are kept,
+    and each round stores just those that are new: the longest so far, with a leap of `stride` steps
+    put before them. The stride doubles whenever the table of leaps then stays about as small as
+    that of the steps, as it does along chains and rings. A chain of n pages takes log2(n) rounds.
     """
-    paths = materialize(edges.where("source != target").selectExpr("*", "1 AS distance"), "paths")
-    covered = 1
-    while not (longest := paths.where(f"distance = {covered}")).isEmpty():
-        heads = longest.selectExpr("source", "target AS via")
-        tails = paths.withColumnRenamed("source", "via")
-        joined = salted_join(heads, tails, "via", left_id="source", right_id="target")
-        longer = joined.where("source != target").selectExpr(
-            "source", "target", f"{covered} + distance"
-        )
-        paths = materialize(_least(paths.union(longer), "distance"), "paths")
-        covered *= 2
-    return paths
+    found = [materialize(exits.selectExpr("source", "target", "1 AS distance"), "paths")]
+    leaps = materialize(steps.where("source != target").selectExpr("source", "target via"), "leaps")
+    most_leaps = 2 * leaps.count()
+    covered = stride = 1
+    while True:
+        paths = functools.reduce(DataFrame.union, found)
+        if len(found) > _MAX_PATH_TABLES:
+            found = [materialize(paths, "paths")]
+        tails = paths.where(f"distance > {covered - stride}").withColumnRenamed("source", "via")
+        joined = salted_join(leaps, tails, "via", left_id="source", right_id="target")
+        longer = joined.selectExpr("source", "target", f"{stride} + distance AS distance")
+        new = _least(longer, "distance").join(paths, ["source", "target"], "anti")
+        found.append(materialize(new, "paths"))
+        if found[-1].isEmpty():
+            return paths
+        covered += stride
+        if covered >= 2 * stride and _n_double_leaps(leaps) <= most_leaps:
+            second = leaps.toDF("via", "onward")
+            doubled = salted_join(leaps, second, "via", left_id="source", right_id="onward")
+            leaps = materialize(doubled.selectExpr("source", "onward AS via").distinct(), "leaps")
+            stride *= 2
+
+
+def _n_double_leaps(leaps: DataFrame) -> int:
+    """The number of ways to take two leaps in a row, counted from the nodes' degrees."""
+    ends = leaps.selectExpr("stack(2, source, true, via, false) AS (node, leaves)")
+    ways = ends.groupBy("node").agg(F.expr("count_if(leaves) * count_if(NOT leaves) AS n"))
+    return ways.agg(F.sum("n")).first()[0] or 0
 
 
 def _least(rows: DataFrame, measure: str) -> DataFrame:

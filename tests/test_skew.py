@@ -1,13 +1,17 @@
 """The paths that only large or lopsided inputs take, reached here by lowering their thresholds."""
 
+import functools
+import math
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensepick import plans
-from sensepick.operators import graph, ordering, partitioning, search
+from sensepick.operators import graph, ordering, partitioning, search, traffic
 from sensepick.operators.partitioning import salted_join
+from sensepick.sources.scratch import materialize
 from sensepick.sources.tables import SEARCH_REQUESTS
 from tests.support import assert_same_rows, expected, physical_plan, rows_of
 
@@ -80,7 +84,9 @@ def test_queries_give_the_same_rows_on_the_large_paths(spark, small_dir, as_if_l
     assert_same_rows(plans.catalog()[name](spark, small_dir), expected(small_dir, name))
 
 
-@pytest.mark.parametrize("name", ["best_candidate", "fallback_search"])
+@pytest.mark.parametrize(
+    "name", ["best_candidate", "fallback_search", "disambiguate_links", "search_quality"]
+)
 def test_shortlists_lose_no_winner(spark, small_dir, monkeypatch, name):
     monkeypatch.setattr(partitioning, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(partitioning, "MIN_SHARD_ROWS", 1)
@@ -103,12 +109,64 @@ def test_a_shortlist_of_the_whole_corpus_is_short_and_complete(medium, medium_in
     assert len(listed) < 0.1 * questions.count() * senses.count()
 
 
+def test_links_to_a_crowded_keyword_are_scored_against_few_of_its_senses(medium_index):
+    senses = medium_index.articles.selectExpr("'k' AS keyword", "doc_id", "vector")
+    linking = senses.orderBy(F.xxhash64("doc_id")).limit(100)
+    questions = linking.selectExpr("doc_id AS question_id", "keyword", "vector AS category_vector")
+    scored = search.score_senses(questions, senses)
+    best = ordering.top_per_group(scored, ["question_id"], ordering.by_score(), 2)
+    listed = set(rows_of(search.shortlist(questions, senses, 2, "cosine")))
+    assert set(rows_of(best.select("question_id", "keyword", "doc_id"))) <= listed
+    assert len(listed) < 0.25 * questions.count() * senses.count()
+
+
 def test_paths_around_a_long_ring(spark):
     size = 37
     ring = spark.range(size).selectExpr("id AS source", f"if(id + 1 < {size}, id + 1, 0) AS target")
-    assert rows_of(graph.shortest_paths(ring)) == [
-        (source, target, (target - source) % size)
+    exits = spark.range(size).selectExpr("id AS source", "id AS target")
+    assert rows_of(graph.paths_to_exits(ring, exits)) == [
+        (source, target, (target - source) % size + 1)
         for source in range(size)
         for target in range(size)
-        if source != target
     ]
+
+
+def test_paths_through_branching_pages_are_the_shortest(spark):
+    steps = [(page, page + ahead) for page in range(30) for ahead in (1, 2, 3)]
+    tables = (spark.createDataFrame(rows, "source int, target int") for rows in (steps, [(30, -1)]))
+    assert rows_of(graph.paths_to_exits(*tables)) == [
+        (page, -1, math.ceil((30 - page) / 3) + 1) for page in range(31)
+    ]
+
+
+def test_a_long_chain_of_pages_stores_no_more_paths_than_it_gives(spark):
+    size, stored = 1000, []
+    chain = spark.range(size + 1).selectExpr(
+        "id AS doc_id",
+        "string(id) AS title",
+        f"id < {size} AS is_disambiguation",
+        "array(string(id + 1)) AS targets",
+    )
+
+    def recording(rows, label):
+        stored.append((label, materialize(rows, label)))
+        return stored[-1][1]
+
+    with mock.patch.object(graph, "materialize", recording):
+        found = rows_of(graph.nested_senses(chain))
+    assert found == sorted((str(page), size, str(size), size - page) for page in range(size))
+    rounds = [rows for label, rows in stored if label == "paths"]
+    assert len(rounds) <= 12 and functools.reduce(DataFrame.union, rounds).count() == size
+
+
+def test_every_key_above_the_threshold_is_hot_however_many_there_are(spark, as_if_large):
+    rows = spark.range(40_000).selectExpr("if(id < 30000, id % 300, id) AS key")
+    with mock.patch.object(partitioning, "SHARDS_PER_TASK", 200):
+        assert len(partitioning.hot_keys(["key"], rows)) == 300
+
+
+def test_frequent_keywords_are_the_same_without_a_broadcast(spark, small_dir, monkeypatch):
+    query = plans.catalog()["approx_top_keywords"]
+    wanted = query(spark, small_dir).toArrow()
+    monkeypatch.setattr(traffic, "MAX_BROADCAST_ROWS", 0)
+    assert_same_rows(query(spark, small_dir), wanted)
