@@ -1,7 +1,5 @@
 """Nearest neighbours by cosine, among a keyword's senses and across the whole corpus."""
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,15 +19,24 @@ PACKED_TILE_ROWS = 384
 BLOCK_ROWS = 768
 
 
-def similar_articles(index: Index, limit: int = 5, min_score: float = 0.5) -> DataFrame:
+def similar_articles(
+    index: Index, limit: int = 5, min_score: float = 0.5, width: int = 2, n_lists: int = 28
+) -> DataFrame:
     """Up to `limit` closely related articles for each: `doc_id`, `neighbor_id`, `score`, `rank`.
 
     Each vector draws several short lists of its features by weighted min-hash. Similar vectors are
     likely to draw a list in common, and only those that do are compared. Scores are exact. About
     nine in ten neighbours at a cosine of 0.5 are found, and nearly all closer ones.
+
+    Lists with the same lowest member are merged on ids, before any vector is fetched. Related
+    articles thus travel once or twice, however many lists they share.
+
+    Args:
+        width: Features in a list. With one more, far fewer unrelated vectors meet by chance, which
+            pays from some millions of articles on.
+        n_lists: Lists per article. To keep the recall, triple it for each feature added to a list.
     """
     compared, copy_pairs = _set_copies_aside(index.articles, [], limit)
-    width, n_lists = _list_shape(compared.count())
     seed = index.settings.seed
 
     @F.arrow_udf("array<int>")
@@ -40,7 +47,11 @@ def similar_articles(index: Index, limit: int = 5, min_score: float = 0.5) -> Da
     lists = f"transform(sequence(0, {n_lists - 1}), i -> {one_list})"
     drawn = compared.withColumn("drawn", draw_features("vector.features", "vector.weights"))
     members = drawn.selectExpr(f"explode(array_distinct({lists})) AS list", "doc_id")
-    pairs = nearest_within_groups(materialize(members, "lists"), "list", limit, min_score, compared)
+    members = materialize(members, "lists")
+    shared = members.groupBy("list").agg(F.expr("min(doc_id) AS leader"), F.expr("count(*) AS n"))
+    led = salted_join(members, shared.where("n > 1"), "list", left_id="doc_id")
+    groups = materialize(led.select("leader", "doc_id").distinct(), "groups")
+    pairs = nearest_within_groups(groups, "leader", limit, min_score, compared)
     found = pairs.groupBy("doc_id", "neighbor_id").agg(F.expr("max(score) AS score"))
     return top_per_group(found.union(copy_pairs), ["doc_id"], by_score("neighbor_id"), limit)
 
@@ -131,13 +142,3 @@ def _set_copies_aside(rows: DataFrame, group: list[str], limit: int) -> tuple[Da
         *group, "doc_id", f"explode(slice(ids, 1, {limit})) AS neighbor_id", "1D AS score"
     )
     return firsts.drop("fingerprint", "rank"), pairs
-
-
-def _list_shape(n_vectors: int) -> tuple[int, int]:
-    """The length and number of the lists to draw.
-
-    A larger corpus takes longer lists, so fewer unrelated vectors meet by chance, and more of them,
-    so related vectors still do.
-    """
-    extra = max(0, math.ceil(math.log(max(n_vectors, 1) / 2_000_000, 30)))
-    return 2 + extra, 28 * 3**extra

@@ -4,6 +4,7 @@ import itertools
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import DataFrame
 from pytest import approx
 
 from sensepick.functions.tokens import EnglishTokenizer
@@ -13,7 +14,7 @@ from sensepick.plans import indexing, search, traffic
 from tests.support import assert_same_rows, database, dense_matrix, expected, rows_of
 
 
-def recall_of_neighbours(index: Index) -> float:
+def recall_of_neighbours(index: Index, neighbours: DataFrame) -> float:
     """Check every row of `similar_articles` by brute force, and return the share found."""
     ids, weights = dense_matrix(index.articles)
     scaled = weights / np.linalg.norm(weights, axis=1, keepdims=True)
@@ -21,7 +22,7 @@ def recall_of_neighbours(index: Index) -> float:
     np.fill_diagonal(cosines, 0)
     best = -np.sort(-cosines, axis=1)[:, :5]
     hits = 0
-    found = rows_of(similarity.similar_articles(index))
+    found = rows_of(neighbours)
     for doc_id, rows in itertools.groupby(found, key=lambda row: row[0]):
         own = np.searchsorted(ids, doc_id)
         _, neighbours, scores, ranks = zip(
@@ -34,8 +35,14 @@ def recall_of_neighbours(index: Index) -> float:
     return hits / (best >= 0.5).sum()
 
 
-def test_similar_articles_finds_nearly_all_neighbours(medium_index):
-    assert recall_of_neighbours(medium_index) >= 0.9
+def test_similar_articles_finds_nearly_all_neighbours(spark, medium, medium_index):
+    found = search.similar_articles(spark, medium.data_dir)
+    assert recall_of_neighbours(medium_index, found) >= 0.9
+
+
+def test_longer_lists_keep_the_recall_if_there_are_more(medium_index):
+    found = similarity.similar_articles(medium_index, width=3, n_lists=84)
+    assert recall_of_neighbours(medium_index, found) >= 0.9
 
 
 def test_similar_articles_among_many_copies_and_variants(spark, monkeypatch):
@@ -47,7 +54,8 @@ def test_similar_articles_among_many_copies_and_variants(spark, monkeypatch):
     texts += [" ".join([*words[20:50], *choose(words, 3)]) for _ in range(60)]
     texts += [" ".join(choose(words, 20)) for _ in range(60)] + ["", None]
     pages = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
-    assert recall_of_neighbours(Index.build(pages, EnglishTokenizer())) >= 0.9
+    index = Index.build(pages, EnglishTokenizer())
+    assert recall_of_neighbours(index, similarity.similar_articles(index)) >= 0.9
 
 
 def test_groups_cut_into_blocks_are_compared_completely(spark, small_dir, monkeypatch):
