@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.classic import dataframe as classic
 
 from sensepick.operators.features import to_triples
 from sensepick.plans import sql
@@ -44,6 +45,27 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextlib.contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The physical plans of all that the block writes, checkpoints or fetches as Arrow."""
+    plans = []
+
+    def recording(action):
+        def record(rows: DataFrame):
+            plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+            return action(rows)
+
+        return record
+
+    with mock.patch.multiple(
+        classic.DataFrame,
+        write=property(recording(classic.DataFrame.write.fget)),
+        checkpoint=recording(classic.DataFrame.checkpoint),
+        toArrow=recording(classic.DataFrame.toArrow),
+    ):
+        yield plans
+
+
 def dense_matrix(articles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The ascending ids of the non-empty vectors, and those vectors over the features in use."""
     triples = to_triples(articles).toArrow()

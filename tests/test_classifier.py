@@ -8,6 +8,7 @@ from pytest import approx
 
 from sensepick.operators import classifier, features, relevance, topics
 from sensepick.operators.search import Search
+from sensepick.plans import search
 from sensepick.sources.index_store import IndexStore
 from sensepick.sources.tables import RELEVANCE_VOTES, SEARCH_REQUESTS, TOPIC_LABELS
 from tests.support import assert_same_rows, expected, physical_plan, rows_of
@@ -63,9 +64,9 @@ def pairs(small, index):
     return Search(index, small.read(SEARCH_REQUESTS)).topic_scores()
 
 
-def test_ranker_reaches_the_optimum_that_newtons_method_finds(small, pairs):
+def test_ranker_reaches_the_optimum_that_newtons_method_finds(spark, small):
     votes = small.read(RELEVANCE_VOTES)
-    ranked = relevance.with_relevance_probability(pairs, votes).toPandas()
+    ranked = search.fit_candidate_ranker(spark, small.data_dir).toPandas()
     matched = ranked[ranked.topic_match == 1]
     in_topic = rows_of(expected(small.data_dir, "rank_within_topic").select(["query_id", "doc_id"]))
     assert sorted(zip(matched.query_id, matched.doc_id)) == in_topic

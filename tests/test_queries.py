@@ -6,18 +6,18 @@ import pytest
 from sensepick import plans
 from sensepick.plans import sql
 from tests.odd_rows import ODD_ROWS
-from tests.support import assert_same_rows, expected, physical_plan
+from tests.support import assert_same_rows, expected, physical_plan, recorded_plans
 
 QUERIES = plans.catalog()
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & sql.names()))
 def test_query_equals_its_sql(spark, small_dir, name):
-    result = QUERIES[name](spark, small_dir)
     wanted = expected(small_dir, name)
     assert len(wanted) > 0
-    assert_same_rows(result, wanted)
-    plan = physical_plan(result)
+    with recorded_plans() as steps:
+        assert_same_rows(QUERIES[name](spark, small_dir), wanted)
+    plan = "\n".join(steps)
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan

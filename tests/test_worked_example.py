@@ -6,9 +6,11 @@ import pytest
 from pytest import approx
 
 from sensepick.functions.tokens import EnglishTokenizer
+from sensepick.operators import graph, links, relevance, traffic
+from sensepick.operators.classifier import labelled_vectors
 from sensepick.operators.index import Index
 from sensepick.operators.routing import Router
-from sensepick.operators.search import Search
+from sensepick.operators.search import Search, answer_changes, lookup_vectors
 from sensepick.settings import Settings
 from tests.support import rows_of
 
@@ -106,3 +108,77 @@ def test_without_labels_no_winner_is_confirmed(index, labels, requests):
         requests.where("query_id = 0")
     ).first()
     assert (answer.route, answer.doc_id, answer.article_topic) == ("topic_mismatch", 1, None)
+
+
+def test_lookups_by_title(index, labels, requests):
+    asked = requests.where("query_id IN (0, 4, 6)")
+    titles = ["Precision and recall", "Product recall", "Recall election", "Missing page"]
+    assert rows_of(links.title_exists(index.articles, asked)) == [
+        (0, True, True),
+        (4, True, False),
+        (6, False, False),
+    ]
+    assert rows_of(links.keyword_links(index.articles, asked)) == [
+        (0, position, 0, title) for position, title in enumerate(titles)
+    ]
+    assert rows_of(links.candidate_articles(index.articles, asked)) == [
+        (0, doc_id, title) for doc_id, title in enumerate(titles[:3], 1)
+    ]
+    found = lookup_vectors(index, asked.selectExpr("keyword AS title"))
+    assert rows_of(found.select("doc_id", "vector.norm2")) == [
+        (0, approx(8.050055)),
+        (6, approx(5.485404)),
+    ]
+    # The redirect and the empty page have no vector to learn from.
+    more = labels.union(labels.where("doc_id IN (0, 3)").selectExpr("doc_id + 5", "topic"))
+    assert rows_of(labelled_vectors(index.articles, more).drop("vector")) == LABELS
+
+
+def test_reports_on_links(index):
+    assert rows_of(links.dangling_links(index.articles)) == [("Missing page", 1, 1, 1)]
+    assert rows_of(links.default_senses(index.articles)) == [
+        ("recall", 1, "Precision and recall", 0, 3)
+    ]
+    # Against a page that nothing links to: a third of one such page, and then all of one sense.
+    sense = 1 + 0.85 / 3
+    shares = [1, sense, sense, sense, 1 + 0.85 * sense, 1, 1, 1]
+    ranks = rows_of(graph.pagerank(index.articles, iterations=8))
+    assert [row[1] for row in ranks] == approx([share / sum(shares) for share in shares], abs=1e-4)
+    assert [row[2:] for row in ranks[:5]] == [(0, 3), (1, 1), (1, 0), (1, 0), (1, 0)]
+
+
+def test_reports_on_the_log(spark, index):
+    typed = [
+        (1, "recall", 0),
+        (1, "recall in math", 60),
+        (2, "recall", 0),
+        (2, "recall in vote", 1801),
+        (2, "STATISTICS", 2000),
+        (None, "STATISTICS in math", 3000),
+    ]
+    rows = [(log_id, *row) for log_id, row in enumerate(typed)] * 2
+    log = spark.createDataFrame(rows, "log_id long, visitor_id long, user_input string, at long")
+    log = log.selectExpr("*", "timestamp_seconds(at) AS submitted_at")
+    assert rows_of(traffic.query_refinements(log)) == [
+        ("STATISTICS", 1, 0, None),
+        ("recall", 2, 1, "math"),
+    ]
+    (missed,) = traffic.unresolved_keywords(index.articles, log).collect()
+    assert (*missed[:3], missed.last_at.timestamp(), missed[4]) == ("STATISTICS", 2, 1, 3000, 4)
+
+
+def test_removing_an_article_changes_only_the_answers_that_it_gave(index, requests):
+    without = replace(index, articles=index.articles.where("doc_id != 3"))
+    assert rows_of(answer_changes(index, without, requests)) == [
+        (2, "switched", 3, approx(0.738998, abs=1e-6), 1, 0)
+    ]
+
+
+def test_raters_who_want_precision_and_recall_favour_the_topic_filter(spark, index, requests):
+    cast = [(1, 1, True), (1, 2, True), (1, 2, False), (4, 6, True), (2, 3, None)]
+    votes = spark.createDataFrame(cast, "query_id long, doc_id long, relevant boolean")
+    assert rows_of(relevance.search_quality(index, requests, votes)) == [
+        ("cosine", 2, 1, 0, 0, 0),
+        ("squared_norm", 2, 1, 0, 0, 0),
+        ("within_topic", 2, 1, 1, 0.5, 1),
+    ]
