@@ -60,7 +60,8 @@ class JaccardJoin:
             raise ValueError("n_words must be positive, and threshold above 0 and at most 1")
         self._docs = docs
         self._threshold = Fraction(threshold).limit_denominator(_MAX_DENOMINATOR)
-        self._n_blocks = f"int(least(count(*), ceil(sum(size + {_SET_OVERHEAD}) / {block_shingles})))"
+        volume = f"sum(size + {_SET_OVERHEAD})"
+        self._n_blocks = f"int(least(count(*), ceil({volume} / {block_shingles})))"
         texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
         order = fit_order(docs, n_words)
         self._profiles = _with_set_ids(_profiles(texts, order, self._threshold))
@@ -187,7 +188,9 @@ def _profiles(texts: DataFrame, order: ShingleOrder, threshold: Fraction) -> Dat
 
 def _with_set_ids(profiles: DataFrame) -> DataFrame:
     linkable = profiles.where("size > 0 AND doc_id IS NOT NULL")
-    classes = linkable.groupBy("fingerprint").agg(F.expr("min(doc_id) lowest"), F.expr("count(*) n"))
+    classes = linkable.groupBy("fingerprint").agg(
+        F.expr("min(doc_id) AS lowest"), F.expr("count(*) AS n")
+    )
     copied = materialize(classes.where("n > 1").drop("n"), "copied")
     joined = lookup_join(profiles, copied, "fingerprint", "left", row_id="doc_id")
     return joined.selectExpr(
@@ -236,7 +239,8 @@ def _whole_sets(texts: DataFrame, order: ShingleOrder, members: DataFrame) -> Da
         return pa.concat_arrays([order.sets(part).to_lists() for part in chunks(batch)])
 
     named = texts.withColumnRenamed("doc_id", "set_id")
-    wanted = lookup_join(named, members.select("set_id"), "set_id", "semi", row_id="text").distinct()
+    ids = members.select("set_id")
+    wanted = lookup_join(named, ids, "set_id", "semi", row_id="text").distinct()
     return materialize(wanted.select("set_id", shingles("text").alias("shingles")), "sets")
 
 

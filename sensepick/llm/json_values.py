@@ -93,7 +93,8 @@ def violations(value: Any, schema: Mapping | bool, path: str = "$") -> Iterator[
         for position, item in enumerate(value):
             yield from violations(item, schema.get("items", True), f"{path}[{position}]")
     elif isinstance(value, dict):
-        yield from (f"{path}.{key} required" for key in schema.get("required", ()) if key not in value)
+        missing = [key for key in schema.get("required", ()) if key not in value]
+        yield from (f"{path}.{key} required" for key in missing)
         declared, others = schema.get("properties", {}), schema.get("additionalProperties", True)
         for key in sorted(value):
             yield from violations(value[key], declared.get(key, others), f"{path}.{key}")

@@ -87,7 +87,8 @@ class LanguageModel(NamedTuple):
         cosines[:, -1] = -2
         np.divide(profiles @ self.prototypes.T, norms, out=cosines[:, :-1], where=norms > 0)
         names = pa.array([*self.languages, UNDETERMINED]).take(cosines.argmax(axis=1))
-        return pa.StructArray.from_arrays([names, cosines.max(axis=1).clip(0, 1)], ["lang", "score"])
+        scores = cosines.max(axis=1).clip(0, 1)
+        return pa.StructArray.from_arrays([names, scores], ["lang", "score"])
 
 
 def fit_language_model(docs: DataFrame, encoder: Encoder = Encoder()) -> LanguageModel:

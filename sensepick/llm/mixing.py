@@ -62,10 +62,12 @@ def plan_mix(
 
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     room = F.greatest(F.col("size").cast("double"), F.lit(_EMPTY_SIZE))
+    # The words that a document expects from its last, uncertain copy.
+    mass = rate % 1 * room
     residuals = lookup_join(sized, sources, "key", row_id="doc_id").select(
         F.struct("key.source", "source_size", "target", F.floor(rate).alias("sure")).alias("pool"),
         F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.ceil(F.col("n_docs") / fan_in)).alias("node"),
-        F.struct("doc_id", "size", room.alias("room"), (rate % 1 * room).alias("mass")).alias("doc"),
+        F.struct("doc_id", "size", room.alias("room"), mass.alias("mass")).alias("doc"),
     )
     rounded = _reduce(residuals, most_docs or 0, fan_in, seed)
     return rounded.selectExpr(
@@ -134,13 +136,15 @@ def _settle_all_but_one(docs: Column, salt: Column) -> Column:
         total = gainer["mass"] + loser["mass"]
 
         def outcome(done: Column, done_mass: Column, rest: Column) -> Column:
+            finished = done.withField("mass", done_mass)
             return F.struct(
                 rest.withField("mass", total - done_mass).alias("open"),
-                F.array_append(state["settled"], done.withField("mass", done_mass)).alias("settled"),
+                F.array_append(state["settled"], finished).alias("settled"),
             )
 
         fills_up = outcome(gainer, gainer["room"], loser)
-        return F.when(total >= gainer["room"], fills_up).otherwise(outcome(loser, F.lit(0.0), gainer))
+        runs_dry = outcome(loser, F.lit(0.0), gainer)
+        return F.when(total >= gainer["room"], fills_up).otherwise(runs_dry)
 
     def pivot(state: Column, new: Column) -> Column:
         old = state["open"]

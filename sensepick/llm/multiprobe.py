@@ -83,7 +83,8 @@ def likely_steps(n_projections: int, count: int) -> np.ndarray:
     """
     near = np.arange(1, n_projections + 1) / (2 * n_projections + 2)
     costs = (np.concatenate([near, 1 - near[::-1]]) ** 2).tolist()
-    crossings = np.vstack([np.eye(n_projections, dtype=int), -np.eye(n_projections, dtype=int)[::-1]])
+    unit_steps = np.eye(n_projections, dtype=int)
+    crossings = np.vstack([unit_steps, -unit_steps[::-1]])
     steps, heap = [np.zeros(n_projections, int)], [(costs[0], [0])]
     while heap and len(steps) < count:
         cost, borders = heapq.heappop(heap)
@@ -186,7 +187,8 @@ def _calibrate(
 ) -> tuple[HashTables, float]:
     """The finest grid that reaches the recall, with the fewest probes, and the recall reached."""
     targets = neighbours.directions()
-    searches = [(own, targets[neighbours.ids == id]) for id, own in zip(sample.ids, sample.directions())]
+    sampled = zip(sample.ids, sample.directions())
+    searches = [(own, targets[neighbours.ids == own_id]) for own_id, own in sampled]
     distances = [np.linalg.norm(target - own) for own, wanted in searches for target in wanted]
     spacing = _SPACING * max(np.quantile(distances or [1], 0.9), _LEAST_DISTANCE)
     random = np.random.default_rng(seed)

@@ -136,7 +136,8 @@ def personal_spans(model: SpanModel, text: Column | str = "text") -> Column:
     @F.arrow_udf(SPANS_TYPE)
     def find(texts: pa.Array) -> pa.Array:
         found = model.find(texts)
-        return pa.array([[(s.kind, s.start, s.end, s.by_rule) for s in own] for own in found], _SPANS)
+        fields = [[(s.kind, s.start, s.end, s.by_rule) for s in own] for own in found]
+        return pa.array(fields, _SPANS)
 
     return find(text_or_empty(text))
 
@@ -150,7 +151,8 @@ def masked(model: SpanModel, text: Column | str = "text") -> Column:
     @F.arrow_udf("string")
     def mask(texts: pa.Array) -> pa.Array:
         found = zip(texts, model.find(texts))
-        return pa.array([_mask(text.as_py(), own) if own else None for text, own in found], "string")
+        changed = [_mask(text.as_py(), own) if own else None for text, own in found]
+        return pa.array(changed, pa.string())
 
     # Only changed texts travel back from Python.
     return F.coalesce(mask(text_or_empty(text)), text)

@@ -34,14 +34,16 @@ _RULED_NUMBERS = {
 
 _CAPITALISED = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,24}"
 _STREET = "(?:Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St)"
-_SPELLED_AT, _SPELLED_DOT = r" ?[(\[]at[)\]] ?", r"(?: ?[(\[]dot[)\]] ?|\.)"
+_AREA_CODE = r"(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])"
+_SPELLED_AT = r" ?[(\[]at[)\]] ?"
+_SPELLED_DOMAIN = r"(?:[\w-]{1,63}(?: ?[(\[]dot[)\]] ?|\.)){1,8}\w{2,24}"
 # Forms that may be personal data. The first group is the span.
 _LOOSE_FORMS = [
     (kind, re.compile(pattern))
     for kind, pattern in [
-        ("email", rf"\b([\w.+-]{{1,64}}{_SPELLED_AT}(?:[\w-]{{1,63}}{_SPELLED_DOT}){{1,8}}\w{{2,24}})"),
+        ("email", rf"\b([\w.+-]{{1,64}}{_SPELLED_AT}{_SPELLED_DOMAIN})"),
         ("ip", r"(?<![\w:])((?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4})(?![\w:])"),
-        ("phone", r"(?<![\w.-])((?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{3,4}[ .-]?[0-9]{3,5})\b"),
+        ("phone", rf"(?<![\w.-])({_AREA_CODE}[0-9]{{3,4}}[ .-]?[0-9]{{3,5}})\b"),
         ("ssn", r"(?<![\w-])([0-9]{3}-[0-9]{2}-[0-9]{4})(?![\w-])"),
         ("iban", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"),
         ("secret", r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])([A-Za-z0-9_-]{16,}+)"),
@@ -87,7 +89,8 @@ def candidates(texts: pa.Array) -> Iterator[tuple[int, Candidate]]:
     for number in np.flatnonzero(pc.match_substring_regex(lines, _WORTH_A_LOOK)):
         line, offset = lines[number].as_py(), int(offsets[number])
         for kind, start, end, by_rule in _spans(line):
-            before = _CONTEXT_WORD.findall(line[max(0, start - _CONTEXT_CHARACTERS) : start].lower())
+            lead_in = line[max(0, start - _CONTEXT_CHARACTERS) : start]
+            before = _CONTEXT_WORD.findall(lead_in.lower())
             after = _CONTEXT_WORD.findall(line[end : end + _CONTEXT_CHARACTERS].lower())
             span = kind, offset + start, offset + end, line[start:end], by_rule
             yield int(owners[number]), Candidate(*span, before[-3:], after[:1])
@@ -107,7 +110,9 @@ def _spans(line: str) -> Iterator[tuple[str, int, int, bool]]:
     for kind, start, end in ruled:
         taken[start:end] = b"\1" * (end - start)
         yield kind, start, end, True
-    yield from ((kind, start, end, False) for kind, start, end in loose if not any(taken[start:end]))
+    for kind, start, end in loose:
+        if not any(taken[start:end]):
+            yield kind, start, end, False
 
 
 def _mail_addresses(line: str) -> Iterator[tuple[int, int]]:

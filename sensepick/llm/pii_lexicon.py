@@ -49,15 +49,15 @@ KNOWN_BEGINNINGS = {
 
 # Words that announce a value of each kind.
 CUES = {
-    "email": frozenset("contact correo courriel email mail mailto write".split()),
-    "ip": frozenset("address client host ip ipv4 ipv6 login server".split()),
-    "card": frozenset("amex card carte credit debit karte mastercard tarjeta visa".split()),
-    "phone": frozenset("call cell fax mobile phone tel telefon telephone téléphone teléfono".split()),
-    "ssn": frozenset("security social ssn taxpayer".split()),
-    "iban": frozenset("account bank compte cuenta iban konto transfer".split()),
-    "secret": frozenset("apikey bearer key passwd password pwd secret token".split()),
-    "name": frozenset("dear dr frau herr mme mr mrs ms name named patient prof señor señora".split()),
-    "address": frozenset("address adresse deliver dirección live lives living resides ship".split()),
+    "email": set("contact correo courriel email mail mailto write".split()),
+    "ip": set("address client host ip ipv4 ipv6 login server".split()),
+    "card": set("amex card carte credit debit karte mastercard tarjeta visa".split()),
+    "phone": set("call cell fax mobile phone tel telefon telephone téléphone teléfono".split()),
+    "ssn": set("security social ssn taxpayer".split()),
+    "iban": set("account bank compte cuenta iban konto transfer".split()),
+    "secret": set("apikey bearer key passwd password pwd secret token".split()),
+    "name": set("dear dr frau herr mme mr mrs ms name named patient prof señor señora".split()),
+    "address": set("address adresse deliver dirección live lives living resides ship".split()),
 }
 
 # Words that announce the number or code of a thing.

@@ -21,7 +21,7 @@ from sensepick.llm.text import (
 # A model has 2^20 weights, which take 8 MiB.
 FEATURE_BITS = 20
 
-# A word's shape keeps its punctuation and has one sign per run of capitals, digits or other letters.
+# A word's shape keeps its punctuation, and one sign per run of capitals, digits or other letters.
 _BYTE_SHAPES = np.arange(256, dtype=np.uint8)
 _BYTE_SHAPES[ord("0") : ord("9") + 1] = ord("0")
 _BYTE_SHAPES[ord("A") : ord("Z") + 1] = ord("A")

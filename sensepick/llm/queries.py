@@ -88,7 +88,7 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = docs.select("doc_id", pii.personal_spans(pii.fit_span_model(docs)).alias("found"))
     return found.selectExpr("*", "filter(found, s -> s.by_rule) AS ruled").selectExpr(
         "doc_id",
-        *(f"bigint(size(filter(ruled, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in RULED_KINDS),
+        *(f"bigint(size(filter(ruled, s -> s.kind = '{kind}'))) n_{kind}" for kind in RULED_KINDS),
         f"sha2({listed('ruled')}, 256) AS base_sha256",
         f"{listed('found')} AS spans",
     )

@@ -7,7 +7,13 @@ from sensepick.sources.tables import Table
 
 DOCUMENTS = Table(
     "documents",
-    {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
+    {
+        "doc_id": "bigint",
+        "text": "string",
+        "lang": "string",
+        "source": "string",
+        "n_chars": "bigint",
+    },
     required=("doc_id",),
 )
 LABELS = Table("labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"}, ("doc_id",))

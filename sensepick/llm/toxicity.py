@@ -1,7 +1,7 @@
 """Toxicity grades by cumulative-link ordinal regression on sparse text features.
 
 One weight vector is shared by all grades: P(grade > k) = sigmoid(weights . x - thresholds[k]), with
-ascending thresholds. A feature is the presence of a word or of a word's beginning. Weights are never
+ascending thresholds. A feature is the presence of a word or of its beginning. Weights are never
 negative and vectors are not normalised, so no amount of harmless text can hide an insult.
 """
 
@@ -26,7 +26,7 @@ STEM_LENGTHS = (4, 5, 6, 7)
 MAX_TERMS = 4096
 SEVERITY_TYPE = "struct<severity: double, grade: int, p_toxic: double>"
 
-# A feature is a candidate if a likelihood-ratio test ties it to toxic texts at this level (p = 1e-4).
+# A likelihood-ratio test must tie a feature to toxic texts at this level, which is p = 1e-4.
 _LEAST_EVIDENCE = 15.1
 _STEPS = 400
 _STEP_SIZE = 0.3
@@ -90,7 +90,8 @@ def severity(model: OrdinalModel, text: Column | str = "text") -> Column:
 
     @F.arrow_udf(SEVERITY_TYPE)
     def assess(texts: pa.Array) -> pa.Array:
-        above = np.vstack([model.exceeding(text_terms(part, model.terms)) for part in chunks(texts)])
+        features = (text_terms(part, model.terms) for part in chunks(texts))
+        above = np.vstack([model.exceeding(part) for part in features])
         fields = [above.sum(axis=1), (above >= 0.5).sum(axis=1, dtype=np.int32), above[:, 0]]
         return pa.StructArray.from_arrays(fields, ["severity", "grade", "p_toxic"])
 
