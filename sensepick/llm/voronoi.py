@@ -12,6 +12,7 @@ and the join becomes a blocked scan of all rows by each group.
 import math
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,6 @@ from pyspark.sql.types import IntegralType
 
 from sensepick.llm import vectors
 from sensepick.llm.vectors import Vectors, nearest, read_vectors
-from sensepick.operators.ordering import top_per_group
 from sensepick.sources.scratch import materialize
 
 # The bounds and the routes between cells are broadcast, and have at most this squared many entries.
@@ -86,17 +86,17 @@ class VoronoiJoin:
         pivots = _choose_pivots(_on_sphere(sample, radius), n_pivots)
         rows = _with_cells(rows, pivots, radius)
         queries = _with_cells(queries, pivots, None)
-        row_counts, row_radii = _cell_sizes(rows, len(pivots))
-        query_counts, query_radii = _cell_sizes(queries, len(pivots))
+        offered = _summarize(rows, len(pivots), n_inner=2 * (k + 1))
+        asking = _summarize(queries, len(pivots), n_inner=1)
         between = _distances(pivots, pivots)
-        least = _least_distances(rows, between, query_radii, k)
+        least = _least_distances(asking, offered, between, k)
 
         to_group, to_cells = [], []
-        for group, cells in enumerate(_group_cells(between, query_counts, query_block)):
+        for group, cells in enumerate(_group_cells(between, asking.counts, query_block)):
             bounds = least[cells].min(axis=0)
-            needed = np.flatnonzero((row_counts > 0) & (row_radii >= bounds))
-            n_across = math.ceil(query_counts[cells].sum() / query_block)
-            n_down = max(1, math.ceil(row_counts[needed].sum() / row_block))
+            needed = np.flatnonzero((offered.counts > 0) & (offered.radii >= bounds))
+            n_across = math.ceil(asking.counts[cells].sum() / query_block)
+            n_down = max(1, math.ceil(offered.counts[needed].sum() / row_block))
             to_group += [(cell, group, n_across, n_down, 0.0) for cell in cells]
             to_cells += [(cell, group, n_across, n_down, bounds[cell]) for cell in needed]
         self.queries = queries.join(_routes(queries, to_group), "cell").selectExpr(
@@ -173,30 +173,39 @@ def _with_cells(rows: DataFrame, pivots: np.ndarray, radius: float | None) -> Da
     return materialize(assigned, "cells")
 
 
-def _cell_sizes(assigned: DataFrame, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each cell's number of members, and the largest distance of one to the pivot."""
-    found = assigned.groupBy("cell").agg(F.count("*"), F.max("distance")).toArrow()
-    counts, radii = np.zeros(n_cells, int), np.zeros(n_cells)
-    cells, counts_found, radii_found = (column.to_numpy() for column in found.columns)
-    counts[cells], radii[cells] = counts_found, radii_found
-    return counts, radii
+class CellSummaries(NamedTuple):
+    """Each cell's size and radius, and the cell and distance of some members close to a pivot."""
+
+    counts: np.ndarray
+    radii: np.ndarray
+    inner_cells: np.ndarray
+    inner_distances: np.ndarray
+
+
+def _summarize(assigned: DataFrame, n_cells: int, n_inner: int) -> CellSummaries:
+    """One aggregate, in which each cell gives the innermost member of `n_inner` random lots."""
+    lots = assigned.groupBy("cell", F.pmod(F.xxhash64("vec_id"), F.lit(n_inner)))
+    found = lots.agg(F.count("*"), F.min("distance"), F.max("distance")).toArrow()
+    cells, _, sizes, innermost, outermost = (column.to_numpy() for column in found.columns)
+    radii = np.zeros(n_cells)
+    np.maximum.at(radii, cells, outermost)
+    return CellSummaries(np.bincount(cells, sizes, n_cells), radii, cells, innermost)
 
 
 def _least_distances(
-    rows: DataFrame, between: np.ndarray, query_radii: np.ndarray, k: int
+    queries: CellSummaries, rows: CellSummaries, between: np.ndarray, k: int
 ) -> np.ndarray:
     """For each query cell and row cell, how far from its pivot a row must be to matter.
 
-    By the triangle inequality, the k + 1 rows closest to each pivot bound the distance within which
-    every query of a cell has k neighbours besides itself. Rows nearer to their own pivot than the
-    result are beyond that reach.
+    By the triangle inequality, any k + 1 inner rows bound the distance within which every query of
+    a cell has k neighbours besides itself. Rows nearer to their own pivot than the result are
+    beyond that reach.
     """
-    innermost = top_per_group(rows.select("cell", "distance"), ["cell"], [F.col("distance")], k + 1)
-    cells, distances, _ = (column.to_numpy() for column in innermost.toArrow().columns)
-    if len(cells) <= k:
+    if len(rows.inner_cells) <= k:
         return np.full(between.shape, -np.inf)
-    reach = query_radii + [np.partition(row[cells] + distances, k)[k] for row in between]
-    return between - (query_radii + reach + _SLACK)[:, None]
+    to_inner = (to_pivots[rows.inner_cells] + rows.inner_distances for to_pivots in between)
+    reach = queries.radii + [np.partition(distances, k)[k] for distances in to_inner]
+    return between - (queries.radii + reach + _SLACK)[:, None]
 
 
 def _group_cells(between: np.ndarray, counts: np.ndarray, block: int) -> Iterator[np.ndarray]:
