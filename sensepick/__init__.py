@@ -4,4 +4,4 @@ Given a keyword with several meanings ("recall") and a category ("statistics"),
 the one article that was meant, for whole tables or streams of such requests.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
