@@ -115,12 +115,14 @@ def fitting(
     n_shards = math.ceil(n_features * learner.update_width / SHARD_CELLS)
     n_shards = max(n_shards, min(n_blocks, BUSY_SHARDS))
     with cached(_packed(rows, n_blocks, n_shards)) as blocks:
+        # Only once the cache is filled does Spark know its partitioning, and leave it in place.
+        blocks.count()
         replies = None
 
         def advance(iterations: int) -> Model:
             nonlocal replies
             # The first exchange only tells the shards which features there are.
-            for done in range(replies is not None, iterations + 1):
+            for done in range(0 if replies is None else 1, iterations + 1):
                 evidence = _observe(blocks, n_blocks, replies, learner)
                 replies = _update(evidence, n_shards, learner, is_first=replies is None)
                 if done == iterations or done and done % _ITERATIONS_PER_JOB == 0:
@@ -190,6 +192,7 @@ def _observe(
 
 def _update(evidence: DataFrame, n_shards: int, learner: Learner, is_first: bool) -> DataFrame:
     """Each shard's reply to each block. A shard reads its letters as a stream."""
+    names = evidence.columns
 
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features, wanted, shard = pd.Index([], np.int64), {}, None
@@ -213,14 +216,13 @@ def _update(evidence: DataFrame, n_shards: int, learner: Learner, is_first: bool
 
         def letter(block: int, content: object) -> pa.RecordBatch:
             numbers = [pa.array([number], pa.int32()) for number in (block, shard.as_py())]
-            return pa.record_batch([*numbers, [cloudpickle.dumps(content)]], evidence_columns)
+            return pa.record_batch([*numbers, [cloudpickle.dumps(content)]], names)
 
         yield letter(_WHOLE_SHARD, (features, parameters))
         for block, mask in wanted.items():
             slots = np.flatnonzero(np.unpackbits(np.frombuffer(mask, np.uint8)))
             yield letter(block, (parameters[slots[np.argsort(features[slots])]], summary))
 
-    evidence_columns = evidence.columns
     return _by_number(evidence, n_shards, "shard").mapInArrow(update, _LETTERS)
 
 
