@@ -1,6 +1,7 @@
 """The two halves of each topic model's iteration, as `operators.matrices` runs them in tasks."""
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from typing import Any, NamedTuple, Protocol
 
@@ -51,8 +52,7 @@ class Equations(NamedTuple):
     """
 
     gram: np.ndarray
-    summed_columns: np.ndarray
-    sums: np.ndarray
+    sums: dict[int, np.ndarray]
     columns: np.ndarray
     rows: np.ndarray
     weights: np.ndarray
@@ -97,51 +97,54 @@ class LeastSquares(NamedTuple):
             entries = slice(*np.searchsorted(by_feature.rows, [shard.start, shard.stop]))
             columns = by_feature.rows[entries] - shard.start
             docs, weights = by_feature.columns[entries], by_feature.weights[entries]
-            is_common = by_feature.sizes[shard] > 4 * self.width
-            summed, listed = is_common[columns], ~is_common[columns]
-            sums = np.zeros((is_common.sum(), self.width + 1, self.width + 1))
-            slots = is_common.cumsum()[columns[summed]] - 1
-            self._add_entries(sums, slots, docs[summed], weights[summed], factors)
-            used, docs = np.unique(docs[listed], return_inverse=True)
-            positions = columns[listed].astype(np.int32), docs.astype(np.int32)
-            common = np.flatnonzero(is_common)
-            yield Equations(gram, common, sums, *positions, weights[listed], factors[used])
+            is_common = (by_feature.sizes[shard] > 4 * self.width)[columns]
+            common = (part[is_common] for part in (columns, docs, weights))
+            sums = dict(self._sums(*common, factors))
+            used, docs = np.unique(docs[~is_common], return_inverse=True)
+            places = columns[~is_common].astype(np.int32), docs.astype(np.int32)
+            yield Equations(gram, sums, *places, weights[~is_common], factors[used])
 
     def update(self, evidence: Iterator[tuple[np.ndarray, Equations]]) -> np.ndarray:
-        rank = self.width
-        gram, sums = np.zeros((rank, rank)), np.zeros((0, rank + 1, rank + 1))
-        for parts in _in_runs(evidence):
-            sums = _with_room(sums, np.concatenate([slots for slots, _ in parts]))
-            entries, n_rows = [], 0
-            for slots, part in parts:
-                gram += part.gram
-                sums[slots[part.summed_columns]] += part.sums
-                places = slots[part.columns], n_rows + part.rows
-                entries.append((*places, part.weights, part.factors))
-                n_rows += len(part.factors)
-            self._add_entries(sums, *map(np.concatenate, zip(*entries)))
-        left, right, n_positive = sums[:, :rank, :rank], sums[:, :rank, rank:], sums[:, rank, rank:]
-        left += gram
-        left[:, range(rank), range(rank)] += self.ridge * n_positive.clip(min=1)
-        return np.linalg.solve(left, right)[:, :, 0].astype(np.float32)
-
-    def _add_entries(
-        self,
-        sums: np.ndarray,
-        slots: np.ndarray,
-        rows: np.ndarray,
-        weights: np.ndarray,
-        factors: np.ndarray,
-    ) -> None:
-        """Add entries to their features' sums, which hold E, with b beside it and n below that."""
-        by_feature = SparseRows.of_entries(slots, rows, weights, len(sums))
+        gram, sums = np.zeros((self.width, self.width)), defaultdict(float)
+        pending, n_slots, n_rows, n_entries = [], 0, 0, 0
+        for slots, part in evidence:
+            if n_entries > _PENDING_ENTRIES:
+                for slot, own in self._sums(*map(np.concatenate, zip(*pending))):
+                    sums[slot] += own
+                pending, n_rows, n_entries = [], 0, 0
+            gram += part.gram
+            for column, own in part.sums.items():
+                sums[slots[column]] += own
+            pending.append((slots[part.columns], n_rows + part.rows, part.weights, part.factors))
+            n_slots = max(n_slots, slots.max(initial=-1) + 1)
+            n_rows, n_entries = n_rows + len(part.factors), n_entries + len(part.weights) + 1
+
+        # Features that are still just a few entries are solved from those, as documents are.
+        *entries, factors = map(np.concatenate, zip(*pending))
+        is_summed = np.isin(entries[0], list(sums))
+        few = SparseRows.of_entries(*(part[~is_summed] for part in entries), n_slots)
+        solved = self.factors(few, factors.astype(np.float64), gram)
+        for slot, own in self._sums(*(part[is_summed] for part in entries), factors):
+            sums[slot] += own
+        for slot, own in sums.items():
+            penalty = self.ridge * max(own[-1, -1], 1) * np.eye(self.width)
+            solved[slot] = np.linalg.solve(gram + own[:-1, :-1] + penalty, own[:-1, -1])
+        return solved.astype(np.float32)
+
+    def _sums(
+        self, columns: np.ndarray, rows: np.ndarray, weights: np.ndarray, factors: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """For each column of some entries, a matrix of E, with b beside it and n below that."""
+        by_feature = SparseRows.of_entries(columns, rows, weights, 0)
         for features, entries, is_real in by_feature.padded_groups():
             present = factors[by_feature.columns[entries]].astype(np.float64)
             given = by_feature.weights[entries] * is_real
             extra = self.confidence * np.abs(given)
-            sums[features, :-1, :-1] += (present * extra[:, :, None]).mT @ present
-            sums[features, :-1, -1] += np.vecmat((given > 0) * (1 + extra), present)
-            sums[features, -1, -1] += (given > 0).sum(axis=1)
+            sums = np.zeros((len(features), self.width + 1, self.width + 1))
+            sums[:, :-1, :-1] = (present * extra[:, :, None]).mT @ present
+            sums[:, :-1, -1] = np.vecmat((given > 0) * (1 + extra), present)
+            sums[:, -1, -1] = (given > 0).sum(axis=1)
+            yield from zip(features.tolist(), sums)
 
 
 class KMeans(NamedTuple):
@@ -261,16 +264,3 @@ def _with_room(sums: np.ndarray, slots: np.ndarray) -> np.ndarray:
     larger = np.zeros((slots.max() + 1, *sums.shape[1:]))
     larger[: len(sums)] = sums
     return larger
-
-
-def _in_runs(evidence: Iterator[tuple[np.ndarray, Equations]]) -> Iterator[list]:
-    """The evidence in lists of bounded size."""
-    run, size = [], 0
-    for slots, part in evidence:
-        run.append((slots, part))
-        size += len(part.weights) + (len(part.sums) + 1) * len(part.gram)
-        if size > _PENDING_ENTRIES:
-            yield run
-            run, size = [], 0
-    if run:
-        yield run

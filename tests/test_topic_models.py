@@ -9,7 +9,8 @@ import pyarrow as pa
 import pytest
 from pytest import approx
 
-from sensepick.functions.kernels import exp_digamma, to_lists
+from sensepick.functions import learners
+from sensepick.functions.kernels import SparseRows, exp_digamma, to_lists
 from sensepick.functions.learners import LeastSquares
 from sensepick.operators import clustering, factorization, matrices, topics
 from sensepick.operators.factorization import FeatureFactors
@@ -91,6 +92,22 @@ def test_both_half_steps_solve_their_equations_at_rank_50(medium_index):
     assert worst_residual(weights.T, feature_matrix(after), articles) < 1e-4
 
 
+@pytest.mark.parametrize("pending_entries", [0, 60, 10**6])
+def test_features_are_solved_alike_from_sums_and_from_entries(monkeypatch, pending_entries):
+    monkeypatch.setattr(learners, "_PENDING_ENTRIES", pending_entries)
+    chance, features = np.random.default_rng(0), np.arange(12)
+    weights = 40 * chance.random((90, 12)) * (chance.random((90, 12)) < np.linspace(0.1, 1, 12))
+    learner = LeastSquares(3, 0.01, 0.01, seed=0)
+    start = learner.start(features)
+
+    def evidence(block: np.ndarray):
+        rows = SparseRows.of_entries(*np.nonzero(block), block[block > 0], len(block))
+        return features, *learner.observe(rows, start, learner.summarize(start), [slice(0, 12)])
+
+    wanted = least_squares(weights.T, least_squares(weights, start))
+    assert learner.update(map(evidence, np.split(weights, 3))) == approx(wanted, abs=1e-4)
+
+
 def test_sweeps_follow_exact_alternating_least_squares(small_index, monkeypatch):
     _, weights = dense_matrix(small_index.articles)
     # Three blocks, and four shards.
