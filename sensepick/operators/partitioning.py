@@ -7,6 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from sensepick.sources.scratch import materialize
+
 # Shards land in tasks by hash, so several small ones per task even out better than one.
 SHARDS_PER_TASK = 8
 # A key is never split into shards of fewer rows than this.
@@ -161,6 +163,14 @@ def lookup_join(
     return salted_join(rows, stored, on, how, left_id=row_id)
 
 
+def sized_for_lookup(summary: DataFrame, label: str) -> DataFrame:
+    """Ready an aggregate of stored tables for `lookup_join`.
+
+    It is no larger than those tables, so it is itself stored only if they are too large to tell.
+    """
+    return summary if input_bytes(summary) <= MAX_BROADCAST_BYTES else materialize(summary, label)
+
+
 def _configured_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
