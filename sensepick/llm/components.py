@@ -11,16 +11,18 @@ from sensepick.sources.scratch import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """For links (a, b), each linked `node` with the smallest node it can reach, as `root`.
 
-    Roots themselves get no row. Large-star and small-star steps (Kiveris et al., 2014) alternate
-    until every component is a star, which takes a number of rounds about logarithmic in its size
-    and never adds edges. Each step stores its result and pre-aggregates by node.
+    Roots themselves get no row. In each round, a node's least neighbour is its parent. The edge
+    to the parent is moved on to the grandparent, and every other edge to the parents of both its
+    ends (Liu and Tarjan, 2019). That adds no edges, and makes every component a star in a number
+    of rounds about logarithmic in its size. Each round pre-aggregates by node and is stored.
     """
-    pointing_down = links.where("a != b").selectExpr("greatest(a, b) node", "least(a, b) root")
-    edges = materialize(pointing_down.distinct(), "edges")
-    step, next_step = _large_star, _small_star
-    while not (unsettled := materialize(_unsettled(edges), "unsettled")).isEmpty():
-        edges = materialize(step(edges, unsettled).distinct(), "edges")
-        step, next_step = next_step, step
+    edges = _stored_downwards(links)
+    while not (parents := materialize(_unsettled_parents(edges), "parents")).isEmpty():
+        for end, other_end in (("node", "root"), ("root", "node")):
+            named = parents.toDF(end, f"{end}_parent")
+            edges = lookup_join(edges, named, end, "left", row_id=other_end)
+        moved = "if(node_parent < root, node_parent, node) AS a", "coalesce(root_parent, root) AS b"
+        edges = _stored_downwards(edges.selectExpr(*moved))
     return edges
 
 
@@ -35,22 +37,13 @@ def local_roots(n_nodes: int, first: np.ndarray, second: np.ndarray) -> np.ndarr
     return roots
 
 
-def _unsettled(edges: DataFrame) -> DataFrame:
-    """The nodes that have a smaller neighbour and any other, with the `least` of them."""
-    ends = edges.selectExpr("stack(2, node, root, root, node) AS (id, neighbour)")
-    nodes = ends.groupBy("id").agg(F.min("neighbour").alias("least"), F.count("*").alias("degree"))
-    return nodes.where("least < id AND degree > 1").select("id", "least")
-
+def _stored_downwards(links: DataFrame) -> DataFrame:
+    edges = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    return materialize(edges.distinct(), "edges")
 
-def _large_star(edges: DataFrame, unsettled: DataFrame) -> DataFrame:
-    """Point every node's larger neighbours at its least one."""
-    onward = unsettled.withColumnRenamed("id", "root")
-    joined = lookup_join(edges, onward, "root", "left", row_id="node")
-    return joined.selectExpr("node", "coalesce(least, root) AS root")
 
-
-def _small_star(edges: DataFrame, unsettled: DataFrame) -> DataFrame:
-    """Point every node's smaller neighbours at its least one."""
-    onward = unsettled.withColumnRenamed("id", "node")
-    joined = lookup_join(edges, onward, "node", "left", row_id="root")
-    return joined.selectExpr("if(root > least, root, node) node", "coalesce(least, root) root")
+def _unsettled_parents(edges: DataFrame) -> DataFrame:
+    """The nodes that are neither centre nor leaf of a star, each with its least neighbour."""
+    ends = edges.selectExpr("stack(2, node, root, root, node) AS (id, neighbour)")
+    nodes = ends.groupBy("id").agg(F.min("neighbour").alias("parent"), F.count("*").alias("degree"))
+    return nodes.where("parent < id AND degree > 1").select("id", "parent")

@@ -24,7 +24,7 @@ from sensepick.llm.prefix_tree import similar_sets
 from sensepick.llm.ragged import Ragged
 from sensepick.llm.shingles import FIRST_WIDESPREAD_KEY, ShingleOrder, fit_order
 from sensepick.llm.text import chunks, text_or_empty
-from sensepick.operators.partitioning import lookup_join
+from sensepick.operators.partitioning import lookup_join, sized_for_lookup
 from sensepick.sources.scratch import materialize
 
 # A set counts as this many shingles more when blocks are sized, which bounds the sets per block.
@@ -144,7 +144,7 @@ class JaccardJoin:
             F.expr("min_by(set_id, struct(-n_shared / size, set_id)) AS anchor"),
             F.expr("count(*) AS n_members"),
         )
-        groups = materialize(groups.where("n_members > 1").drop("n_members"), "groups")
+        groups = sized_for_lookup(groups.where("n_members > 1").drop("n_members"), "groups")
         placed = lookup_join(members.drop("n_shared"), groups, "leader", row_id="set_id")
         block = F.expr("int(pmod(xxhash64(set_id), n_blocks))")
         return materialize(placed.withColumn("block", block), "members")
@@ -152,7 +152,7 @@ class JaccardJoin:
     def _tiles(self, stored: DataFrame) -> GroupedData:
         """Tiles in which each of the given members meets all members of its group."""
         sizes = stored.groupBy("leader").agg(F.expr(f"{self._n_blocks} AS n_trees"))
-        sizes = materialize(sizes, "trees")
+        sizes = sized_for_lookup(sizes, "trees")
         trees = lookup_join(stored, sizes, "leader", row_id="set_id").selectExpr(
             "leader",
             "set_id",
@@ -212,19 +212,18 @@ def _groups(profiles: DataFrame, threshold: Fraction) -> DataFrame:
     widespread = F.col("shingle") >= FIRST_WIDESPREAD_KEY
     holders = F.count("*").over(Window.partitionBy("shingle", F.when(widespread, F.col("set_id"))))
     shared = postings.withColumn("is_shared", widespread | (holders > 1)).where("is_shared")
-    shared = materialize(shared.drop("is_shared"), "postings")
-
     smallest_partner = f"size - {may_differ('size')}"
-    counts = shared.groupBy("set_id", "size").count()
-    hopeful = counts.where(f"count > {may_differ(smallest_partner)} div {_EXTENSION}")
-    hopeful = materialize(hopeful.select("set_id"), "hopeful")
+    hopeful = shared.selectExpr("*", "count(*) OVER (PARTITION BY set_id) AS n_shared").where(
+        f"n_shared > {may_differ(smallest_partner)} div {_EXTENSION}"
+    )
     # From here on, a pair is only looked for at its first common shingle.
-    early = shared.where(f"position <= {may_differ('size')}")
-    early = lookup_join(early, hopeful, "set_id", "semi", row_id="shingle")
+    early = hopeful.where(f"position <= {may_differ('size')}")
+    early = materialize(early.select(*postings.columns), "postings")
+
     lists = early.groupBy("shingle").agg(
         F.expr("min(set_id) AS leader"), F.expr("max(set_id) AS last"), F.expr("min(size) smallest")
     )
-    lists = materialize(lists.where("leader < last").drop("last"), "lists")
+    lists = sized_for_lookup(lists.where("leader < last").drop("last"), "lists")
     listed = lookup_join(early, lists, "shingle", row_id="set_id")
     with_room = listed.where(f"(size - position) * {p + q} >= {p} * (size + smallest)")
     members = with_room.groupBy("leader", "set_id", "size").agg(F.expr("count(*) AS n_shared"))
@@ -240,8 +239,10 @@ def _whole_sets(texts: DataFrame, order: ShingleOrder, members: DataFrame) -> Da
 
     named = texts.withColumnRenamed("doc_id", "set_id")
     ids = members.select("set_id")
-    wanted = lookup_join(named, ids, "set_id", "semi", row_id="text").distinct()
-    return materialize(wanted.select("set_id", shingles("text").alias("shingles")), "sets")
+    wanted = lookup_join(named, ids, "set_id", "semi", row_id="text")
+    sets = materialize(wanted.select("set_id", shingles("text").alias("shingles")), "sets")
+    # Partitioned so, the sets lose their repeats in the very shuffle that joins them to tiles.
+    return sets.repartition("set_id").distinct()
 
 
 def _join_tile(threshold: Fraction, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
