@@ -30,7 +30,7 @@ from sensepick.sources.scratch import materialize
 # A set counts as this many shingles more when blocks are sized, which bounds the sets per block.
 _SET_OVERHEAD = 512
 # Prefixes are lengthened by one part in this many, and must then share that many shingles more.
-_EXTENSION = 8
+_EXTENSION = 3
 # The threshold is applied exactly, as a fraction with at most this denominator.
 _MAX_DENOMINATOR = 10**6
 
@@ -199,12 +199,40 @@ def _with_set_ids(profiles: DataFrame) -> DataFrame:
 
 
 def _groups(profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """Rows (leader, set_id, size, n_shared), such that any two similar sets share a leader."""
+    """Rows (leader, set_id, size, n_shared), such that any two similar sets share a leader.
+
+    The lengthened prefixes of similar sets share more than `spare` shingles. Each set can thus
+    leave the groups that only its weakest ties lead to, up to half that many shingles, and the two
+    still meet. Without that, a long text would travel once for every passage that it quotes.
+    """
     p, q = threshold.numerator, threshold.denominator
 
     def may_differ(size: str) -> str:
         return f"(({size}) * {q - p} div {q})"
 
+    shared = _shared_postings(profiles)
+    lists = shared.groupBy("shingle").agg(
+        F.expr("min(set_id) AS leader"), F.expr("max(set_id) AS last"), F.expr("min(size) smallest")
+    )
+    lists = sized_for_lookup(lists.where("leader < last").drop("last"), "lists")
+    listed = lookup_join(shared, lists, "shingle", row_id="set_id")
+    # A shingle too late to be among the first that even the smallest partner shares is of no use.
+    at_best = f"size - position + {may_differ('size')} div {_EXTENSION}"
+    useful = listed.where(f"({at_best}) * {p + q} >= {p} * (size + smallest)")
+    ties = useful.groupBy("set_id", "size", "leader").agg(F.expr("count(*) AS n_shared"))
+    smallest_partner = f"size - {may_differ('size')}"
+    weighed = ties.selectExpr(
+        "*",
+        f"{may_differ(smallest_partner)} div {_EXTENSION} AS spare",
+        "sum(n_shared) OVER (PARTITION BY set_id, size ORDER BY n_shared, leader) AS with_weaker",
+        "sum(n_shared) OVER (PARTITION BY set_id, size) AS in_all",
+    )
+    needed = weighed.where("in_all > spare AND with_weaker > spare div 2")
+    return materialize(needed.select(*ties.columns), "candidates")
+
+
+def _shared_postings(profiles: DataFrame) -> DataFrame:
+    """The set_id, size, position and shingle of the prefix entries that other sets may have too."""
     postings = profiles.where("doc_id = set_id").selectExpr(
         "set_id", "size", "posexplode(prefix) AS (position, shingle)"
     )
@@ -212,22 +240,7 @@ def _groups(profiles: DataFrame, threshold: Fraction) -> DataFrame:
     widespread = F.col("shingle") >= FIRST_WIDESPREAD_KEY
     holders = F.count("*").over(Window.partitionBy("shingle", F.when(widespread, F.col("set_id"))))
     shared = postings.withColumn("is_shared", widespread | (holders > 1)).where("is_shared")
-    smallest_partner = f"size - {may_differ('size')}"
-    hopeful = shared.selectExpr("*", "count(*) OVER (PARTITION BY set_id) AS n_shared").where(
-        f"n_shared > {may_differ(smallest_partner)} div {_EXTENSION}"
-    )
-    # From here on, a pair is only looked for at its first common shingle.
-    early = hopeful.where(f"position <= {may_differ('size')}")
-    early = materialize(early.select(*postings.columns), "postings")
-
-    lists = early.groupBy("shingle").agg(
-        F.expr("min(set_id) AS leader"), F.expr("max(set_id) AS last"), F.expr("min(size) smallest")
-    )
-    lists = sized_for_lookup(lists.where("leader < last").drop("last"), "lists")
-    listed = lookup_join(early, lists, "shingle", row_id="set_id")
-    with_room = listed.where(f"(size - position) * {p + q} >= {p} * (size + smallest)")
-    members = with_room.groupBy("leader", "set_id", "size").agg(F.expr("count(*) AS n_shared"))
-    return materialize(members, "candidates")
+    return materialize(shared.drop("is_shared"), "postings")
 
 
 def _whole_sets(texts: DataFrame, order: ShingleOrder, members: DataFrame) -> DataFrame:
