@@ -28,7 +28,7 @@ from sensepick.operators.partitioning import lookup_join, sized_for_lookup
 from sensepick.sources.scratch import materialize
 
 # A set counts as this many shingles more when blocks are sized, which bounds the sets per block.
-_SET_OVERHEAD = 512
+_SET_OVERHEAD = 2048
 # Prefixes are lengthened by one part in this many, and must then share that many shingles more.
 _EXTENSION = 3
 # The threshold is applied exactly, as a fraction with at most this denominator.

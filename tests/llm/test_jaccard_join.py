@@ -64,7 +64,8 @@ def corpus() -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def join(spark, corpus) -> JaccardJoin:
-    return JaccardJoin(table(spark, TEXTS, corpus), n_words=3, threshold=0.8, block_shingles=4000)
+    docs = table(spark, TEXTS, corpus)
+    return JaccardJoin(docs, n_words=3, threshold=0.8, block_shingles=15_000)
 
 
 @pytest.fixture(scope="module")
