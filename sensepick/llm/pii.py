@@ -23,7 +23,6 @@ from sensepick.llm.linear import Ftrl, Logistic, SparseVectors, sigmoid
 from sensepick.llm.pii_labelers import KINDS, LABELERS, Candidate, candidates, votes
 from sensepick.llm.ragged import Ragged
 from sensepick.llm.text import chunks, text_or_empty
-from sensepick.operators.ordering import top_per_group
 from sensepick.sources.scratch import materialize
 
 SPANS_TYPE = "array<struct<kind: string, start: long, end: long, by_rule: boolean>>"
@@ -74,13 +73,13 @@ def fit_span_model(
     docs: DataFrame,
     min_probability: float = 0.6,
     max_examples: int = 20_000,
-    max_per_ballot: int = 500,
+    per_ballot: int = 500,
 ) -> SpanModel:
     """Learn from the `text` of the documents alone; other columns are ignored.
 
     Reliabilities come from the votes on all candidates. The classifier is fitted on at most
-    `max_examples` distinct ones, of which at most `max_per_ballot` have the same kind and votes, so
-    that rare cases are heard. From a table without candidates, only the rules find anything.
+    `max_examples` distinct ones, of which about `per_ballot` at most have the same kind and votes,
+    so that rare cases are heard. From a table without candidates, only the rules find anything.
     """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,16 +92,18 @@ def fit_span_model(
     schema = "kind string, votes array<tinyint>, features array<int>"
     evidence = docs.select(text_or_empty()).mapInArrow(gather, schema)
     evidence = materialize(evidence.groupBy(*evidence.columns).count(), "evidence")
-    # There are at most three to the power of the number of labelers different ballots.
-    tally = evidence.groupBy("votes").agg(F.sum("count")).collect()
-    tally.sort()
-    accuracies = estimate_accuracies(
-        _ballots([ballot for ballot, _ in tally]), np.array([count for _, count in tally])
-    )
-
-    drawn = evidence.withColumn("draw", F.xxhash64("kind", "votes", "features"))
-    heard = top_per_group(drawn, ["kind", "votes"], [F.col("draw")], max_per_ballot)
-    sample = heard.orderBy("rank", "draw").limit(max_examples).toArrow().sort_by("draw")
+    # A kind has at most three to the power of the number of labelers different ballots.
+    cases = evidence.groupBy("kind", "votes")
+    tally = cases.agg(F.sum("count").alias("n_spans"), F.count("*").alias("n_distinct")).toArrow()
+    ballots = _ballots(tally["votes"].to_pylist())
+    accuracies = estimate_accuracies(ballots, tally["n_spans"].to_numpy())
+
+    # A uniform draw times the size of its case is about the rank that sorting the case would give.
+    drawn = evidence.join(F.broadcast(docs.sparkSession.createDataFrame(tally)), ["kind", "votes"])
+    drawn = drawn.selectExpr("*", "xxhash64(kind, votes, features) / pow(2, 64) + 0.5 AS draw")
+    rank = F.col("draw") * F.col("n_distinct")
+    sample = drawn.where(rank <= per_ballot).orderBy(rank).limit(max_examples).toArrow()
+    sample = sample.sort_by("draw")
     log_odds = _log_odds(_ballots(sample["votes"].to_pylist()), accuracies)
     vectors = _span_vectors(log_odds, sample["features"].to_pylist())
     classifier = Ftrl(l1=0.01).fit(vectors, sigmoid(log_odds), N_FEATURES)
