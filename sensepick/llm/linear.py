@@ -94,10 +94,11 @@ def labelled_sample(
 
     def as_struct(vectors: SparseVectors) -> pa.StructArray:
         values = vectors.features.with_values(vectors.values.astype(np.float32))
-        lists = [vectors.features.to_lists(), values.to_lists()]
-        return pa.StructArray.from_arrays(lists, ["features", "values"])
+        packed = [[row.tobytes() for row in rows] for rows in (vectors.features, values)]
+        fields = [pa.array(values.lengths), *(pa.array(rows, pa.binary()) for rows in packed)]
+        return pa.StructArray.from_arrays(fields, ["size", "features", "values"])
 
-    @F.arrow_udf("struct<features: array<int>, values: array<float>>")
+    @F.arrow_udf("struct<size: long, features: binary, values: binary>")
     def vector(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([as_struct(vectorize(part)) for part in chunks(texts)])
 
@@ -109,10 +110,18 @@ def labelled_sample(
     vectors = texts.select("draw", "label", vector("text").alias("vector"))
     examples = materialize(vectors.selectExpr("draw", "label", "vector.*"), "examples")
 
-    sizes = examples.selectExpr("draw", "size(features) AS size").toArrow().sort_by("draw")
-    n_fitting = int(np.searchsorted(np.cumsum(sizes["size"].to_numpy()), max_entries, "right"))
-    if n_fitting < len(sizes):
-        examples = examples.where(F.col("draw") < sizes["draw"][n_fitting].as_py())
-    sample = examples.toArrow().sort_by("draw")
-    features, values = Ragged.of_lists(sample["features"]), Ragged.of_lists(sample["values"])
-    return SparseVectors(features, values.values), sample["label"].to_numpy()
+    listed = examples.select("draw", "label", "size").toArrow().sort_by("draw")
+    listed = listed[: np.searchsorted(np.cumsum(listed["size"].to_numpy()), max_entries, "right")]
+    return _fetch_vectors(examples, listed), listed["label"].to_numpy()
+
+
+def _fetch_vectors(examples: DataFrame, listed: pa.Table) -> SparseVectors:
+    """The listed examples' vectors. They come one partition at a time, straight into place."""
+    draws, sizes = listed["draw"].to_pylist(), listed["size"].to_numpy()
+    features = Ragged.of_lengths(np.zeros(sizes.sum(), np.int32), sizes)
+    values = np.zeros(sizes.sum(), np.float32)
+    places = dict(zip(draws, itertools.starmap(slice, itertools.pairwise(features.offsets))))
+    for row in examples.where(F.col("draw") <= draws[-1]).toLocalIterator() if draws else ():
+        features.values[places[row.draw]] = np.frombuffer(row.features, np.int32)
+        values[places[row.draw]] = np.frombuffer(row.values, np.float32)
+    return SparseVectors(features, values)
