@@ -128,12 +128,13 @@ def _conjugate_gradient(
     basis: np.ndarray,
     scale: np.ndarray,
 ) -> np.ndarray:
-    """Solve the equations of several rows at once, to a relative residual of 1e-5."""
+    """Solve several rows at once, to a relative residual of 1e-7, or 1e-6 in single precision."""
+    tolerance = 1e-7 if present.dtype == np.float64 else 1e-6
     residual = direction = np.vecmat(targets, present) @ basis * scale
     solution = np.zeros_like(residual)
     error = first_error = np.vecdot(residual, residual)[:, None]
     for _ in range(4 * len(basis)):
-        if (error <= 1e-10 * first_error).all():
+        if (error <= tolerance**2 * first_error).all():
             break
         pulls = extra * np.matvec(present, (direction * scale) @ basis.T)
         response = direction + np.vecmat(pulls, present) @ basis * scale

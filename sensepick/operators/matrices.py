@@ -195,12 +195,15 @@ def _update(evidence: DataFrame, n_shards: int, learner: Learner, is_first: bool
     names = evidence.columns
 
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features, wanted, shard = pd.Index([], np.int64), {}, None
+        if (first := next(batches, None)) is None:
+            return
+        shard, features, wanted = first["shard"][0].as_py(), pd.Index([], np.int64), {}
 
         def opened() -> Iterator[tuple[np.ndarray, object]]:
-            nonlocal features, shard
-            for batch in batches:
-                for block, shard, content in zip(*batch.columns):
+            """Each block's evidence, with the rows that its features have in this shard."""
+            nonlocal features
+            for batch in itertools.chain([first], batches):
+                for block, content in zip(batch["block"], batch["content"]):
                     own, found = cloudpickle.loads(content.as_buffer())
                     if len(new := own[features.get_indexer(own) < 0]):
                         features = pd.Index(np.append(features, new))
@@ -215,7 +218,7 @@ def _update(evidence: DataFrame, n_shards: int, learner: Learner, is_first: bool
         features, summary = features.to_numpy(), learner.summarize(parameters)
 
         def letter(block: int, content: object) -> pa.RecordBatch:
-            numbers = [pa.array([number], pa.int32()) for number in (block, shard.as_py())]
+            numbers = [pa.array([number], pa.int32()) for number in (block, shard)]
             return pa.record_batch([*numbers, [cloudpickle.dumps(content)]], names)
 
         yield letter(_WHOLE_SHARD, (features, parameters))
