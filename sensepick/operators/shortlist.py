@@ -8,6 +8,9 @@ A score is the sum, over the category's features, of the category's weight times
 of weight times peak. Conversely, the articles with the highest shares of a single feature already
 assure some score. Call the quotient of the two `ratio`. An article whose shares are all below
 `ratio` times their peaks cannot reach the assured score, so it need not be looked at.
+
+A long text, such as a linking article, has many common features that add little. As many of them as
+together cannot reach the assured score are skipped, and the others must make up the difference.
 """
 
 from pyspark.sql import DataFrame
@@ -31,15 +34,25 @@ def shortlist(questions: DataFrame, senses: DataFrame, limit: int, metric: str)
         .groupBy(*term)
         .agg(F.expr("max(share) AS peak"), F.expr(f"max(if(rank = {limit}, share, 0D)) AS assured"))
     )
+    peaks = peaks.join(postings.groupBy(*term).agg(F.expr("count(*) AS n_senses")), term)
     asked = _shares(questions, "question_id", "category_vector", metric)
     per_question = "OVER (PARTITION BY question_id)"
     assured = f"max(share * assured) {per_question}"
     lowered = f"({assured} - {_MARGIN})" if metric == "cosine" else f"{assured} * (1 - {_MARGIN})"
-    ratio = f"{lowered} / sum(share * peak) {per_question}"
+    so_far = "OVER (PARTITION BY question_id ORDER BY share * share / n_senses, feature)"
+    at_most = f"sum(share * peak) {so_far}"
+    if metric == "cosine":
+        # A sense has length 1, so some features add no more than their own length.
+        at_most = f"least({at_most}, sqrt(sum(share * share) {so_far}))"
+    skipped = f"max(if(at_most < goal, at_most, 0D)) {per_question}"
+    ratio = f"(goal - {skipped}) / sum(if(at_most < goal, 0D, share * peak)) {per_question}"
     # Joining on the level of a share, not just its feature, passes over the low shares unread.
     probes = (
         salted_join(asked, peaks, term, left_id="question_id")
-        .selectExpr("question_id", *term, "peak", f"peak * {ratio} AS needed")
+        .selectExpr("*", f"{lowered} AS goal", f"{at_most} AS at_most")
+        .selectExpr("*", f"peak * {ratio} AS needed")
+        .where("at_most >= goal")
+        .select("question_id", *term, "peak", "needed")
         .selectExpr("*", f"explode(sequence({_level('needed')}, {_level('peak')})) AS level")
     )
     levelled = postings.selectExpr("*", f"{_level('share')} AS level")
