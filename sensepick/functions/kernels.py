@@ -4,7 +4,6 @@ Spark's own functions could multiply a vector by a matrix only by exploding, joi
 it. These kernels do it where the row already is.
 """
 
-import functools
 import sys
 from collections.abc import Iterator
 
@@ -36,6 +35,7 @@ class SparseRows:
 
     def __init__(self, sizes: np.ndarray, columns: np.ndarray, weights: np.ndarray) -> None:
         self.sizes = sizes
+        self.rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         self.columns = columns
         self.weights = weights
 
@@ -54,10 +54,6 @@ class SparseRows:
         order = np.argsort(rows, kind="stable")
         return SparseRows(np.bincount(rows, minlength=n_rows), columns[order], weights[order])
 
-    @functools.cached_property
-    def rows(self) -> np.ndarray:
-        return self.per_entry(np.arange(len(self.sizes)))
-
     def norms(self) -> np.ndarray:
         return np.sqrt(self.row_sums(self.weights**2))
 
