@@ -28,6 +28,11 @@ SEVERITY_TYPE = "struct<severity: double, grade: int, p_toxic: double>"
 
 # A likelihood-ratio test must tie a feature to toxic texts at this level, which is p = 1e-4.
 _LEAST_EVIDENCE = 15.1
+# Near copies are told by the least feature in each of 2^7 ranges, taken in bands of 16 ranges.
+# A band with fewer than 8 such features could agree by chance.
+_RANGE_BITS = 7
+_BAND_RANGES = 16
+_LEAST_BAND_FEATURES = 8
 _STEPS = 400
 _STEP_SIZE = 0.3
 _PUNCTUATION_TO_SPACE = np.arange(256, dtype=np.uint8)
@@ -35,6 +40,21 @@ _PUNCTUATION_TO_SPACE[list(string.punctuation.encode())] = ord(" ")
 _TYPOGRAPHIC_MARKS = "«»‹›“”„‘’‚¡¿…–—"
 
 
+class Penalty(NamedTuple):
+    """What a fit assumes about the weights of the features that are tied to toxic texts.
+
+    Attributes:
+        l1: Cost per unit of weight, which keeps chance companions of abuse out of the model.
+        l2: Pull towards the `usual` weight. Insults come in company, and without this pull one
+            that was never seen alone would leave all the weight to the others.
+        usual: The weight that such a feature is expected to have, in log-odds.
+    """
+
+    l1: float = 0.1
+    l2: float = 0.3
+    usual: float = 1.5
+
+
 class OrdinalModel(NamedTuple):
     """Ascending features with their weights, and one threshold between each two grades."""
 
@@ -55,7 +75,7 @@ def fit_severity_model(
     docs: DataFrame,
     labels: DataFrame,
     split_flags_into: int | None = None,
-    l1: float = 0.1,
+    penalty: Penalty = Penalty(),
     max_examples: int = 10_000,
     max_entries: int = 1 << 23,
 ) -> OrdinalModel:
@@ -68,17 +88,17 @@ def fit_severity_model(
     Args:
         split_flags_into: For labels that only flag toxic texts: the number of grades to sort those
             into first, in equal shares, by how much abuse a two-grade model finds in them.
-        l1: Penalty per unit of weight, which keeps chance companions of abuse out of the model.
     """
     grades = labels.selectExpr("doc_id", "int(grade) AS label").where("label >= 0")
     vectors, grades = labelled_sample(docs, grades, _term_vectors, max_examples, max_entries)
     features, is_toxic = vectors.features, grades > 0
     terms = _telling_terms(features, is_toxic)
     if split_flags_into and is_toxic.any():
-        abuse = fit_cumulative_link(features, is_toxic.astype(int), terms, l1).margins(features)
+        flagging = fit_cumulative_link(features, is_toxic.astype(int), terms, penalty)
+        abuse = flagging.margins(features)
         cuts = np.quantile(abuse[is_toxic], np.arange(1, split_flags_into) / split_flags_into)
         grades = np.where(is_toxic, 1 + np.searchsorted(cuts, abuse), 0)
-    return fit_cumulative_link(features, grades, terms, l1)
+    return fit_cumulative_link(features, grades, terms, penalty)
 
 
 def severity(model: OrdinalModel, text: Column | str = "text") -> Column:
@@ -125,7 +145,7 @@ def text_terms(texts: pa.Array, among: np.ndarray | None = None) -> Ragged:
 
 
 def fit_cumulative_link(
-    features: Ragged, grades: np.ndarray, terms: np.ndarray, l1: float
+    features: Ragged, grades: np.ndarray, terms: np.ndarray, penalty: Penalty
 ) -> OrdinalModel:
     """Maximise the penalised likelihood over the given terms, by projected Adam steps.
 
@@ -142,7 +162,7 @@ def fit_cumulative_link(
     momentum, scale = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
         gradient = _loss_gradient(design, grades, parameters[:n_terms], parameters[n_terms:])
-        gradient[:n_terms] += l1
+        gradient[:n_terms] += penalty.l1 + penalty.l2 * (parameters[:n_terms] - penalty.usual)
         momentum += 0.1 * (gradient - momentum)
         scale += 0.05 * (gradient**2 - scale)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.95**step)) + 1e-8)
@@ -168,14 +188,19 @@ def _loss_gradient(
 
 
 def _telling_terms(features: Ragged, is_toxic: np.ndarray) -> np.ndarray:
-    """The features that toxic texts have significantly more often than their lengths explain."""
-    in_toxic = features.spread(is_toxic)
-    terms, hits = np.unique(features.values[in_toxic], return_counts=True)
-    if in_toxic.all() or not in_toxic.any():
+    """The features that toxic texts have significantly more often than their lengths explain.
+
+    Near copies count once. Otherwise every rare word of a much-copied toxic text would pass.
+    """
+    is_original = _is_original(features, is_toxic)
+    in_toxic = features.values[features.spread(is_original & is_toxic)]
+    elsewhere = features.values[features.spread(is_original & ~is_toxic)]
+    terms, hits = np.unique(in_toxic, return_counts=True)
+    if not len(in_toxic) or not len(elsewhere):
         return terms[:0]
-    elsewhere = np.sort(features.values[~in_toxic])
+    elsewhere.sort()
     misses = np.searchsorted(elsewhere, terms, "right") - np.searchsorted(elsewhere, terms)
-    share, usual = hits / (hits + misses), in_toxic.mean()
+    share, usual = hits / (hits + misses), len(in_toxic) / (len(in_toxic) + len(elsewhere))
     evidence = 2 * hits * np.log(share / usual)
     evidence += 2 * misses * np.log(np.maximum(1 - share, 1e-12) / (1 - usual))
     evidence[share < usual] = 0
@@ -183,6 +208,20 @@ def _telling_terms(features: Ragged, is_toxic: np.ndarray) -> np.ndarray:
     return np.sort(terms[best[evidence[best] >= _LEAST_EVIDENCE]])
 
 
+def _is_original(features: Ragged, labels: np.ndarray) -> np.ndarray:
+    """A mask of the rows that share no min-hash band with an earlier row of the same label."""
+    shift = FEATURE_BITS - _RANGE_BITS
+    least = features.where(features.with_values(features.values >> shift).run_starts())
+    is_original = np.ones(len(features), bool)
+    for band in range((1 << _RANGE_BITS) // _BAND_RANGES):
+        own = least.where((least.values >> shift) // _BAND_RANGES == band)
+        keys = own.with_values(scramble(own.values)).sums() + labels
+        _, first, key_numbers = np.unique(keys, return_index=True, return_inverse=True)
+        is_first = first[key_numbers] == np.arange(len(keys))
+        is_original &= is_first | (own.lengths < _LEAST_BAND_FEATURES)
+    return is_original
+
+
 def _term_vectors(texts: pa.Array) -> SparseVectors:
     features = text_terms(texts)
     return SparseVectors(features, np.ones(len(features.values), np.float32))

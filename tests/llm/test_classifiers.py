@@ -83,7 +83,7 @@ def test_the_cumulative_link_fit_recovers_the_model_behind_its_data():
     weights, thresholds = np.array([0.5, 1.5, 3.0]), np.array([1.0, 2.0, 4.0])
     grades = np.searchsorted(thresholds, present @ weights + chance.logistic(size=len(present)))
     features = Ragged.of_lengths(np.nonzero(present)[1], present.sum(axis=1))
-    model = toxicity.fit_cumulative_link(features, grades, np.arange(3), l1=0)
+    model = toxicity.fit_cumulative_link(features, grades, np.arange(3), toxicity.Penalty(0, 0))
     assert model.weights == approx(weights, abs=0.15)
     assert model.thresholds == approx(thresholds, abs=0.15)
     assert model.exceeding(features).sum(axis=1).mean() == approx(grades.mean(), abs=0.02)
@@ -108,6 +108,29 @@ def test_severity_rises_with_the_grade_and_cannot_be_diluted(spark):
     assert kept.count() == sum(grade <= 1 for grade in [*grades, grades[0]]) + 4
 
 
+def flagging_model(spark, toxic: list[str], harmless: list[str]) -> toxicity.OrdinalModel:
+    docs = table(spark, TEXTS, list(enumerate(toxic + harmless)))
+    labels = docs.selectExpr("doc_id", f"int(doc_id < {len(toxic)}) AS grade")
+    return toxicity.fit_severity_model(docs, labels)
+
+
+def test_the_other_words_of_a_much_copied_toxic_text_stay_harmless(spark):
+    passage = prose(UNSEEN_WORDS, 150, 0)
+    toxic = [f"{passage} {WORDS[n]} {INSULTS[1]}" for n in range(60)]
+    toxic += [f"{prose(WORDS, 80, n)} {INSULTS[1]}" for n in range(20)]
+    model = flagging_model(spark, toxic, [prose(WORDS, 80, n) for n in range(20, 300)])
+    found = applied(spark, toxicity.severity(model), [passage, INSULTS[1]])
+    assert [own["grade"] for own in found] == [0, 1]
+
+
+def test_insults_that_were_never_seen_alone_still_count(spark):
+    lesser = INSULTS[2], INSULTS[3]
+    toxic = [f"{prose(WORDS, 30, n)} {INSULTS[1]} {lesser[n % 2]}" for n in range(40)]
+    model = flagging_model(spark, toxic, [prose(WORDS, 30, n) for n in range(40, 300)])
+    found = applied(spark, toxicity.severity(model), [" ".join(lesser), " ".join(WORDS)])
+    assert [own["grade"] for own in found] == [1, 0]
+
+
 def test_models_without_labels_decide_nothing(spark):
     docs = table(spark, TEXTS, [(1, "some text")])
     labels = table(spark, "doc_id long, quality int, grade int", [(1, None, None)])
