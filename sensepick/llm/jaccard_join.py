@@ -80,6 +80,21 @@ class JaccardJoin:
         found = _all_links(self._tiles(self._members), self._threshold)
         return found.groupBy("set_a", "set_b").agg(F.max("similarity").alias("similarity"))
 
+    def link_counts(self) -> DataFrame:
+        """Each distinct doc_id and set_id of `membership`, with `n_links` to other such rows.
+
+        Exact copies are counted by set and never paired. Rows without a doc_id are left out.
+        """
+        members = self._profiles.where("doc_id IS NOT NULL").select("doc_id", "set_id")
+        members = materialize(members.distinct(), "membership")
+        sizes = materialize(members.groupBy("set_id").count(), "set-sizes")
+        ends = self.links().selectExpr("stack(2, set_a, set_b, set_b, set_a) AS (own, set_id)")
+        linked = lookup_join(materialize(ends, "links"), sizes, "set_id", row_id="own")
+        reached = sizes.union(linked.select("own", "count")).groupBy("set_id")
+        totals = sized_for_lookup(reached.agg(F.expr("sum(count) - 1 AS n_links")), "degrees")
+        counted = lookup_join(members, totals, "set_id", row_id="doc_id")
+        return counted.select("doc_id", "set_id", "n_links")
+
     def components(self) -> DataFrame:
         """Each row's doc_id, n_shingles and component_id: the lowest doc_id that links lead to."""
         rows = self._profiles.select("doc_id", "size")

@@ -91,6 +91,15 @@ def test_links_and_membership_equal_brute_force(join, truth):
     assert sorted(rows_of(join.membership()), key=repr) == sorted(members, key=repr)
 
 
+def test_link_counts_equal_brute_force(join, truth):
+    linked = {frozenset(link[:2]) for link in truth[0]}
+    members = sorted({(doc_id, set_id) for doc_id, _, set_id in truth[1] if doc_id is not None})
+    assert rows_of(join.link_counts()) == [
+        (doc_id, own, sum(other == own or {own, other} in linked for _, other in members) - 1)
+        for doc_id, own in members
+    ]
+
+
 def test_components_equal_brute_force(join, truth):
     _, members, roots = truth
     wanted = [(doc_id, size, roots.get(doc_id, doc_id)) for doc_id, size, _ in members]
