@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sensepick.functions import vectors
 from sensepick.functions.kernels import SparseRows
-from sensepick.operators.partitioning import salted_join
+from sensepick.operators.partitioning import input_bytes, salted_join
 from sensepick.settings import DEFAULTS, HASH_WIDTH
 from sensepick.sources.scratch import materialize
 
@@ -24,6 +24,8 @@ from sensepick.sources.scratch import materialize
 MAX_TOPICS = 100_000
 # With this many topics, a model that has seen every feature takes 512 MiB. Larger ones are joined.
 MAX_BROADCAST_TOPICS = 64
+# A model to broadcast is fetched in pieces of about this stored size, far below the result limit.
+FETCH_BYTES = 32 << 20
 # Topics whose log scores lie this close to the best tie with it.
 TIE_MARGIN = 1e-9
 
@@ -108,16 +110,24 @@ class TopicClassifier:
             f"log_likelihood - {_by_topic(self.topics, 'log_unseen')} AS gain",
         )
 
+    def _gain_matrix(self) -> tuple[np.ndarray, np.ndarray]:
+        """The known features and a row of gains for each, then one of zeros for all others."""
+        cells = self._gains().selectExpr("feature", "tinyint(slot) AS slot", "gain")
+        n_pieces = min(input_bytes(cells) // FETCH_BYTES + 1, len(self.topics))
+        # Only the rows that get filled take up memory.
+        gains = np.zeros((HASH_WIDTH + 1, len(self.topics)))
+        vocabulary = np.zeros(0, np.int64)
+        for number in range(n_pieces):
+            piece = cells.where(f"feature % {n_pieces} = {number}").toArrow()
+            features, rows = np.unique(piece["feature"], return_inverse=True)
+            gains[len(vocabulary) + rows, piece["slot"].to_numpy()] = piece["gain"].to_numpy()
+            vocabulary = np.append(vocabulary, features)
+        return vocabulary, gains[: len(vocabulary) + 1]
+
     @cached_property
     def _predict(self):
         """A vectorized function that holds the broadcast model, so predicting shuffles nothing."""
-        cells = self._gains().selectExpr("feature", "tinyint(slot) AS slot", "gain").toArrow()
-        features = cells["feature"].to_numpy()
-        is_known = np.bincount(features, minlength=HASH_WIDTH) > 0
-        gains = np.zeros((is_known.sum() + 1, len(self.topics)))
-        gains[is_known.cumsum()[features] - 1, cells["slot"].to_numpy()] = cells["gain"].to_numpy()
-        context = self.likelihoods.sparkSession.sparkContext
-        model = context.broadcast((np.flatnonzero(is_known), gains))
+        model = self.likelihoods.sparkSession.sparkContext.broadcast(self._gain_matrix())
         numbers, priors, unseen = map(np.array, zip(*self.topics))
 
         @F.arrow_udf(PREDICTION_TYPE)

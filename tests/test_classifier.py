@@ -1,5 +1,7 @@
 """The idf, the topic classifier and the ranker, against independent implementations."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import NaiveBayes
@@ -7,6 +9,7 @@ from pyspark.ml.feature import IDF
 from pytest import approx
 
 from sensepick.operators import classifier, features, relevance, topics
+from sensepick.operators.partitioning import input_bytes
 from sensepick.operators.search import Search
 from sensepick.plans import search
 from sensepick.sources.index_store import IndexStore
@@ -52,6 +55,13 @@ def test_a_model_with_too_many_topics_to_broadcast_is_joined(small, index):
     )
 
 
+def test_a_model_fetched_in_pieces_predicts_the_same(small, index, monkeypatch):
+    model = replace(index.classifier)
+    monkeypatch.setattr(classifier, "FETCH_BYTES", input_bytes(model.likelihoods) // 3)
+    predicted = model.with_prediction(index.articles).select("doc_id", "prediction.*")
+    assert_same_rows(predicted, expected(small.data_dir, "predict_topic"))
+
+
 def test_accuracy_on_held_out_labels(medium, medium_index):
     labelled = classifier.labelled_vectors(medium_index.articles, medium.read(TOPIC_LABELS))
     result = topics.holdout_accuracy(topics.holdout_predictions(labelled)).first()
