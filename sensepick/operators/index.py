@@ -53,7 +53,8 @@ class Index:
         articles = corpus.drop_redirects(use_all_cores(pages.select("doc_id", "text"), "doc_id"))
         kept = [*PARSED_COLUMNS, "tokens"] if keep_tokens else PARSED_COLUMNS
         parsed = materialize(parse_articles(articles, tokenizer).selectExpr(*kept), "articles")
-        idf = Idf(features.document_frequencies(parsed), settings.min_doc_freq)
+        frequencies = materialize(features.document_frequencies(parsed), "frequencies")
+        idf = Idf(frequencies, settings.min_doc_freq)
         return cls(idf.weigh(parsed), idf, tokenizer, settings)
 
     def trained_on(self, labels: DataFrame) -> "Index":
