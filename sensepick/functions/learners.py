@@ -45,6 +45,13 @@ class Learner(Protocol):
         """New parameters from all blocks' evidence, each with the result rows that it is about."""
 
 
+def open_replies(replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The parameters of a block's features and the model's summary, from all shards' replies."""
+    opened = [cloudpickle.loads(x.as_buffer()) for x in replies.sort_by("shard")["content"]]
+    parameters, summaries = zip(*opened)
+    return np.concatenate(parameters), sum(summaries)
+
+
 class Equations(NamedTuple):
     """What a block of documents adds to the normal equations of a range of its features.
 

@@ -25,10 +25,13 @@ from sensepick.session import ensure_checkpoint_dir
 from sensepick.settings import DEFAULTS, Settings
 from sensepick.sources.scratch import materialize
 
+_FACTORS = "factors array<float>"
+
 
 def article_factors(index: Index) -> DataFrame:
-    """`doc_id`, `vector` and `factors` of every article with a non-empty vector."""
-    return FeatureFactors.fit(index).with_factors(index.articles.selectExpr("doc_id", "vector"))
+    """`doc_id` and `factors` of every article with a non-empty vector."""
+    matrix = matrices.of_vectors(index.articles).select("doc_id", "features", "weights")
+    return _both_sides(matrix, len(index.idf.vocabulary), index.settings)[0]
 
 
 def factorize_triples(triples: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -46,9 +49,9 @@ def factorize_triples(triples: DataFrame, settings: Settings = DEFAULTS) -> Data
     matrix = materialize(matrix, "matrix")
     features = matrix.selectExpr("explode(features) AS feature")
     n_features = features.agg(F.approx_count_distinct("feature")).first()[0]
-    model = FeatureFactors.fit_matrix(matrix, n_features, settings)
-    documents = model.solve(matrix).selectExpr("'document' AS side", "doc_id AS id", "factors")
-    return documents.union(model.table.selectExpr("'feature'", "feature", "factors"))
+    documents, features = _both_sides(matrix, n_features, settings)
+    documents = documents.selectExpr("'document' AS side", "doc_id AS id", "factors")
+    return documents.union(features.selectExpr("'feature'", "feature", "factors"))
 
 
 @dataclass(frozen=True)
@@ -68,7 +71,8 @@ class FeatureFactors:
     def fit_matrix(cls, matrix: DataFrame, n_features: int, settings: Settings) -> "FeatureFactors":
         if settings.solver == "mllib" and n_features:
             return cls(_mllib_factors(matrix, settings), settings)
-        model = matrices.fit(matrix, n_features, _learner(settings), settings.iterations)
+        with matrices.fitting(matrix, n_features, _learner(settings)) as start:
+            model = start.advance(settings.iterations).model()
         return cls(model.table.withColumnRenamed("parameters", "factors"), settings)
 
     def with_factors(self, rows: DataFrame) -> DataFrame:
@@ -79,9 +83,25 @@ class FeatureFactors:
         """The `factors` of each row of a matrix. Features that the model lacks are ignored."""
         learner = _learner(self.settings)
         model = matrices.Model(learner, self.table.withColumnRenamed("factors", "parameters"))
-        return model.apply(
-            matrix, "factors array<float>", lambda *block: to_lists(learner.factors(*block))
-        )
+        return model.apply(matrix, _FACTORS, _solver(learner))
+
+
+def _both_sides(
+    matrix: DataFrame, n_features: int, settings: Settings
+) -> tuple[DataFrame, DataFrame]:
+    """The `factors` of each `doc_id` of a matrix, and those of each `feature`."""
+    if settings.solver == "mllib":
+        model = FeatureFactors.fit_matrix(matrix, n_features, settings)
+        return model.solve(matrix), model.table
+    learner = _learner(settings)
+    with matrices.fitting(matrix, n_features, learner) as start:
+        fitted = start.advance(settings.iterations)
+        documents = fitted.per_document(_FACTORS, _solver(learner))
+    return documents, fitted.model().table.withColumnRenamed("parameters", "factors")
+
+
+def _solver(learner: LeastSquares) -> matrices.Compute:
+    return lambda *block: to_lists(learner.factors(*block))
 
 
 def _learner(settings: Settings) -> LeastSquares:

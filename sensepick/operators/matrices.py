@@ -19,13 +19,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sensepick.functions.kernels import SparseRows, to_lists
-from sensepick.functions.learners import Learner
+from sensepick.functions.learners import Learner, open_replies
 from sensepick.sources.scratch import cached, materialize
 
 # A block's entries times the parameters per feature. It bounds the part of a model that it needs.
@@ -43,6 +43,9 @@ _LETTERS = "block int, shard int, content binary"
 # In place of a block, this marks a shard's letter with all its features.
 _WHOLE_SHARD = -1
 
+# A value per row of a block, from the rows, the parameters of their features, and the summary.
+Compute = Callable[[SparseRows, np.ndarray, np.ndarray], pa.Array]
+
 
 class Model(NamedTuple):
     """A learner with a table of each `feature` and its `parameters`."""
@@ -64,15 +67,10 @@ class Model(NamedTuple):
         cells, values = partial.groupBy("cell").sum("value").toArrow().columns
         return total + np.bincount(cells, values, total.size).reshape(total.shape)
 
-    def apply(
-        self,
-        matrix: DataFrame,
-        column: str,
-        compute: Callable[[SparseRows, np.ndarray, np.ndarray], pa.Array],
-    ) -> DataFrame:
-        """Replace the lists of a matrix by a `column`, which is given as name and type.
+    def apply(self, matrix: DataFrame, column: str, compute: Compute) -> DataFrame:
+        """Replace the lists of any matrix by a `column`, which is given as name and type.
 
-        `compute` gets a block's rows, the parameters of their known features, and the summary.
+        For the matrix that was fitted, `Progress.per_document` does so without a shuffle of it.
         """
         width, summary = self.learner.width, self.summary()
         kept = matrix.drop("features", "weights").schema.toNullable()
@@ -95,41 +93,60 @@ class Model(NamedTuple):
         return pairs.applyInArrow(compute_block, schema)
 
 
+class Progress(NamedTuple):
+    """A fit after some iterations: the cached blocks, and the shards' stored replies to them."""
+
+    learner: Learner
+    blocks: DataFrame
+    n_blocks: int
+    n_shards: int
+    replies: DataFrame | None = None
+
+    def advance(self, iterations: int) -> "Progress":
+        """The fit after some more iterations. This one stays as it is."""
+        replies = self.replies
+        # The first exchange only tells the shards which features there are.
+        for done in range(0 if replies is None else 1, iterations + 1):
+            evidence = _observe(self.blocks, self.n_blocks, replies, self.learner)
+            replies = _update(evidence, self.n_shards, self.learner, is_first=replies is None)
+            if done == iterations or done and done % _ITERATIONS_PER_JOB == 0:
+                replies = materialize(replies, "replies")
+        return self._replace(replies=replies)
+
+    def model(self) -> Model:
+        return Model(self.learner, _parameter_table(self.replies, self.learner))
+
+    def per_document(self, column: str, compute: Compute) -> DataFrame:
+        """A stored table of each fitted `doc_id` with a `column`, given as name and type.
+
+        It is computed where the blocks are, from the replies that were already addressed to them.
+        """
+        schema = StructType.fromDDL(f"doc_id bigint, {column}")
+
+        def compute_block(packed: pa.Table, replies: pa.Table) -> pa.Table:
+            ids, rows, _, _ = cloudpickle.loads(packed["content"][0].as_buffer())
+            computed = compute(rows, *open_replies(replies))
+            return pa.table([ids, computed], schema.names).cast(to_arrow_schema(schema))
+
+        delivered = _with_replies(self.blocks, self.n_blocks, self.replies)
+        return materialize(delivered.applyInArrow(compute_block, schema), "documents")
+
+
 def of_vectors(rows: DataFrame) -> DataFrame:
     """The rows with a non-empty `vector`, as a matrix that keeps their columns."""
     return rows.where("vector.norm2 > 0").select("*", "vector.features", "vector.weights")
 
 
-def fit(matrix: DataFrame, n_features: int, learner: Learner, iterations: int) -> Model:
-    """Run a fixed number of iterations. `n_features` sizes the shards and may be an estimate."""
-    with fitting(matrix, n_features, learner) as advance:
-        return advance(iterations)
-
-
 @contextmanager
-def fitting(
-    matrix: DataFrame, n_features: int, learner: Learner
-) -> Iterator[Callable[[int], Model]]:
-    """A function that runs some more iterations and returns the model so far."""
+def fitting(matrix: DataFrame, n_features: int, learner: Learner) -> Iterator[Progress]:
+    """A fit before its first iteration. `n_features` sizes the shards and may be an estimate."""
     rows, n_blocks = _with_blocks(matrix.select("doc_id", "features", "weights"), learner.width)
     n_shards = math.ceil(n_features * learner.update_width / SHARD_CELLS)
     n_shards = max(n_shards, min(n_blocks, BUSY_SHARDS))
     with cached(_packed(rows, n_blocks, n_shards)) as blocks:
         # Only once the cache is filled does Spark know its partitioning, and leave it in place.
         blocks.count()
-        replies = None
-
-        def advance(iterations: int) -> Model:
-            nonlocal replies
-            # The first exchange only tells the shards which features there are.
-            for done in range(0 if replies is None else 1, iterations + 1):
-                evidence = _observe(blocks, n_blocks, replies, learner)
-                replies = _update(evidence, n_shards, learner, is_first=replies is None)
-                if done == iterations or done and done % _ITERATIONS_PER_JOB == 0:
-                    replies = materialize(replies, "replies")
-            return Model(learner, _parameter_table(replies, learner))
-
-        yield advance
+        yield Progress(learner, blocks, n_blocks, n_shards)
 
 
 def _with_blocks(matrix: DataFrame, width: int) -> tuple[DataFrame, int]:
@@ -156,7 +173,7 @@ def _packed(rows: DataFrame, n_blocks: int, n_shards: int) -> DataFrame:
         bounds = np.searchsorted(features % n_shards, np.arange(n_shards + 1))
         shards = list(itertools.starmap(slice, itertools.pairwise(bounds)))
         block = SparseRows.of_lists(rows["features"], rows["weights"], features)
-        content = cloudpickle.dumps((block, features, shards))
+        content = cloudpickle.dumps((rows["doc_id"].to_numpy(), block, features, shards))
         return pa.table({"block": rows["block"][:1], "content": [content]})
 
     grouped = _by_number(rows, n_blocks, "block").groupBy("block")
@@ -170,12 +187,10 @@ def _observe(
     """Each block's letter to each shard: the features that it has there, and its evidence."""
 
     def observe(packed: pa.Table, replies: pa.Table | None) -> pa.Table:
-        rows, features, shards = cloudpickle.loads(packed["content"][0].as_buffer())
+        _, rows, features, shards = cloudpickle.loads(packed["content"][0].as_buffer())
         evidence = itertools.repeat(None)
         if replies is not None:
-            opened = [cloudpickle.loads(x.as_buffer()) for x in replies.sort_by("shard")["content"]]
-            parameters, summaries = zip(*opened)
-            evidence = learner.observe(rows, np.concatenate(parameters), sum(summaries), shards)
+            evidence = learner.observe(rows, *open_replies(replies), shards)
         contents = [cloudpickle.dumps((features[own], x)) for own, x in zip(shards, evidence)]
         block = pa.repeat(packed["block"][0], len(shards))
         shard = np.arange(len(shards), dtype=np.int32)
@@ -186,8 +201,12 @@ def _observe(
 
     if replies is None:
         return blocks.groupBy("block").applyInArrow(introduce, _LETTERS)
+    return _with_replies(blocks, n_blocks, replies).applyInArrow(observe, _LETTERS)
+
+
+def _with_replies(blocks: DataFrame, n_blocks: int, replies: DataFrame) -> PandasCogroupedOps:
     inboxes = _by_number(replies.where(f"block != {_WHOLE_SHARD}"), n_blocks, "block")
-    return blocks.groupBy("block").cogroup(inboxes.groupBy("block")).applyInArrow(observe, _LETTERS)
+    return blocks.groupBy("block").cogroup(inboxes.groupBy("block"))
 
 
 def _update(evidence: DataFrame, n_shards: int, learner: Learner, is_first: bool) -> DataFrame:

@@ -118,6 +118,9 @@ def test_sweeps_follow_exact_alternating_least_squares(small_index, monkeypatch)
     ours = factor_matrix(model.with_factors(small_index.articles))
     assert ours == approx(least_squares(weights, feature_matrix(model)), abs=1e-3)
 
+    in_place = factorization.article_factors(replace(small_index, settings=settings))
+    assert factor_matrix(in_place) == approx(ours, abs=1e-4)
+
     exact = LeastSquares(4, 0.01, 0.01, seed=0).start(small_index.idf.vocabulary)
     for _ in range(settings.iterations):
         exact = least_squares(weights.T, least_squares(weights, exact))
