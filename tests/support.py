@@ -4,6 +4,7 @@ import contextlib
 import io
 import itertools
 import math
+import os
 from collections.abc import Iterator
 from pathlib import Path
 from unittest import mock
@@ -12,7 +13,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.classic import dataframe as classic
 
 from sensepick.operators.features import to_triples
@@ -66,6 +67,20 @@ def recorded_plans() -> Iterator[list[str]]:
         yield plans
 
 
+def shuffle_files(spark: SparkSession) -> set[str]:
+    """The names of the shuffle files that a local session has on disk."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    names = (name for folder in folders for _, _, found in os.walk(folder) for name in found)
+    return {name for name in names if name.startswith("shuffle_") and name.endswith(".data")}
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All that a local session has written to shuffle files so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 def dense_matrix(articles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The ascending ids of the non-empty vectors, and those vectors over the features in use."""
     triples = to_triples(articles).toArrow()
