@@ -54,3 +54,21 @@ def test_a_fit_keeps_one_copy_of_its_model_and_no_shuffle_files(spark, matrix):
         assert not files_left(spark, before)
     assert start.n_blocks == 4
     assert input_bytes(fitted.model().table) < 1.5 * N_FEATURES * 50 * 4
+
+
+FITS = {
+    "evaluate_topic_model": topics.evaluate_topic_model,
+    "article_factors": factorization.article_factors,
+    "feature_factors": factorization.FeatureFactors.fit,
+    "lda_topics": lambda index: clustering.lda_topics(index, k=2, iterations=2),
+    "learn_topics": topics.learn_topics,
+    "compare_ranks": lambda index: topics.compare_ranks(index, [2]),
+}
+
+
+@pytest.mark.parametrize("name", FITS)
+def test_no_job_needs_the_shuffle_files_of_several_iterations(small, name):
+    index = replace(small.index(), settings=Settings(rank=2, iterations=2))
+    with recorded_plans() as plans:
+        FITS[name](index)
+    assert max(plan.count("FlatMapCoGroupsInArrow") for plan in plans) == 1
