@@ -4,6 +4,7 @@ Spark's own functions could multiply a vector by a matrix only by exploding, joi
 it. These kernels do it where the row already is.
 """
 
+import itertools
 import sys
 from collections.abc import Iterator
 
@@ -18,6 +19,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Entries worked on at a time. Their model rows are few enough to stay in the processor's cache.
 _GROUP_ENTRIES = 4096
+# Entries for which the rows of a sparse model are made dense at a time.
+_SLICE_ENTRIES = 1 << 16
 # A column with more entries than this is cheaper to multiply in dense form.
 _DENSE_COLUMN_ROWS = 24
 # Columns made dense at a time, which bounds the memory that very long texts take.
@@ -47,6 +50,13 @@ class SparseRows:
         parts = sizes, columns.fill_null(len(vocabulary)), pc.list_flatten(weights)
         return SparseRows(*(part.to_numpy() for part in parts))
 
+    @staticmethod
+    def of_features(features: pa.Array, weights: pa.Array) -> "SparseRows":
+        """Rows whose columns are the features themselves."""
+        sizes = pc.list_value_length(features).fill_null(0)
+        parts = sizes, pc.list_flatten(features), pc.list_flatten(weights)
+        return SparseRows(*(part.to_numpy() for part in parts))
+
     @staticmethod
     def of_entries(
         rows: np.ndarray, columns: np.ndarray, weights: np.ndarray, n_rows: int
@@ -93,6 +103,40 @@ class SparseRows:
                 yield rows, starts[rows, None] + steps * is_real, is_real
 
 
+class SparseMatrix:
+    """A matrix of a few columns that holds only its non-zero cells, `sizes[i]` in row `i`."""
+
+    def __init__(
+        self, sizes: np.ndarray, columns: np.ndarray, values: np.ndarray, width: int
+    ) -> None:
+        self.starts = np.append(0, np.cumsum(sizes)).astype(np.int32)
+        self.columns = columns
+        self.values = values
+        self.width = width
+
+    def take(self, rows: np.ndarray) -> np.ndarray:
+        """Some of the rows in dense form."""
+        starts = self.starts[rows]
+        sizes = self.starts[rows + 1] - starts
+        cells = np.arange(sizes.sum()) + np.repeat(starts + sizes - np.cumsum(sizes), sizes)
+        offsets = np.repeat(np.arange(len(rows)) * self.width, sizes)
+        dense = np.zeros((len(rows), self.width))
+        dense.ravel()[offsets + self.columns[cells]] = self.values[cells]
+        return dense
+
+    def products(self, batch: SparseRows) -> np.ndarray:
+        """`batch.times` this matrix, of which only a bounded part is dense at any time."""
+        bounds = np.append(0, np.cumsum(batch.sizes))
+        firsts = np.unique(bounds[:-1] // _SLICE_ENTRIES, return_index=True)[1]
+        products = np.zeros((len(batch.sizes), self.width))
+        for first, end in itertools.pairwise([*firsts, len(batch.sizes)]):
+            entries = slice(bounds[first], bounds[end])
+            columns, used = pd.factorize(batch.columns[entries])
+            part = SparseRows(batch.sizes[first:end], columns, batch.weights[entries])
+            products[first:end] = part.times(self.take(used))
+        return products
+
+
 def solve_rows(
     batch: SparseRows,
     factors: np.ndarray,

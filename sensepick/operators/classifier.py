@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensepick.functions import vectors
-from sensepick.functions.kernels import SparseRows
+from sensepick.functions.kernels import SparseMatrix, SparseRows
 from sensepick.operators.partitioning import input_bytes, salted_join
 from sensepick.settings import DEFAULTS, HASH_WIDTH
 from sensepick.sources.scratch import materialize
 
 # Every vector is scored against every topic, so labels with more values are taken for a mistake.
 MAX_TOPICS = 100_000
-# With this many topics, a model that has seen every feature takes 512 MiB. Larger ones are joined.
+# With this many topics, a model with every feature in each takes 580 MiB. Larger ones are joined.
 MAX_BROADCAST_TOPICS = 64
 # A model to broadcast is fetched in pieces of about this stored size, far below the result limit.
 FETCH_BYTES = 32 << 20
@@ -110,19 +110,18 @@ class TopicClassifier:
             f"log_likelihood - {_by_topic(self.topics, 'log_unseen')} AS gain",
         )
 
-    def _gain_matrix(self) -> tuple[np.ndarray, np.ndarray]:
-        """The known features and a row of gains for each, then one of zeros for all others."""
+    def _gain_matrix(self) -> SparseMatrix:
+        """A row of gains for each feature. Only those seen in training take up memory."""
         cells = self._gains().selectExpr("feature", "tinyint(slot) AS slot", "gain")
         n_pieces = min(input_bytes(cells) // FETCH_BYTES + 1, len(self.topics))
-        # Only the rows that get filled take up memory.
-        gains = np.zeros((HASH_WIDTH + 1, len(self.topics)))
-        vocabulary = np.zeros(0, np.int64)
+        span = math.ceil(HASH_WIDTH / n_pieces)
+        sizes, slots, gains = np.zeros(HASH_WIDTH, np.int64), [], []
         for number in range(n_pieces):
-            piece = cells.where(f"feature % {n_pieces} = {number}").toArrow()
-            features, rows = np.unique(piece["feature"], return_inverse=True)
-            gains[len(vocabulary) + rows, piece["slot"].to_numpy()] = piece["gain"].to_numpy()
-            vocabulary = np.append(vocabulary, features)
-        return vocabulary, gains[: len(vocabulary) + 1]
+            piece = cells.where(f"feature DIV {span} = {number}").toArrow().sort_by("feature")
+            sizes += np.bincount(piece["feature"].to_numpy(), minlength=HASH_WIDTH)
+            slots.append(piece["slot"].to_numpy())
+            gains.append(piece["gain"].to_numpy())
+        return SparseMatrix(sizes, np.concatenate(slots), np.concatenate(gains), len(self.topics))
 
     @cached_property
     def _predict(self):
@@ -132,9 +131,9 @@ class TopicClassifier:
 
         @F.arrow_udf(PREDICTION_TYPE)
         def predict_topic(features: pa.Array, weights: pa.Array) -> pa.Array:
-            vocabulary, gains = model.value
-            batch = SparseRows.of_lists(features, weights, vocabulary)
-            scores = priors + np.outer(batch.row_sums(batch.weights), unseen) + batch.times(gains)
+            batch = SparseRows.of_features(features, weights)
+            gains = model.value.products(batch)
+            scores = priors + np.outer(batch.row_sums(batch.weights), unseen) + gains
             slots = (scores >= scores.max(axis=1, keepdims=True) - TIE_MARGIN).argmax(axis=1)
             return pa.StructArray.from_arrays(
                 [numbers[slots].astype(np.int32), scores[np.arange(len(slots)), slots]],

@@ -72,3 +72,26 @@ def test_no_job_needs_the_shuffle_files_of_several_iterations(small, name):
     with recorded_plans() as plans:
         FITS[name](index)
     assert max(plan.count("FlatMapCoGroupsInArrow") for plan in plans) == 1
+
+
+def test_a_broadcast_classifier_holds_only_the_pairs_that_it_saw(spark):
+    features = "sequence(int(id) * 5000, int(id) * 5000 + 4999)"
+    vector = f"named_struct('features', {features}, 'weights', array_repeat(1D, 5000)) AS vector"
+    labelled = spark.range(50).selectExpr("int(id) AS topic", vector)
+    context = spark.sparkContext
+    with mock.patch.object(context, "broadcast", wraps=context.broadcast) as broadcast:
+        predicted = TopicClassifier.fit(labelled).with_prediction(labelled.coalesce(1))
+    assert rows_of(predicted.select("topic", "prediction.topic")) == [(n, n) for n in range(50)]
+    dense_bytes = 250_000 * 50 * 8
+    assert len(cloudpickle.dumps(broadcast.call_args.args[0])) < dense_bytes / 10
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 40])
+def test_a_sparse_model_multiplies_in_slices_as_a_dense_one_does(monkeypatch, n_rows):
+    monkeypatch.setattr(kernels, "_SLICE_ENTRIES", 7)
+    chance = np.random.default_rng(0)
+    model = chance.random((20, 5)) * (chance.random((20, 5)) < 0.3)
+    rows = chance.random((n_rows, 20)) * (np.arange(n_rows) % 3 > 0)[:, None]
+    sparse = kernels.SparseMatrix((model > 0).sum(1), model.nonzero()[1], model[model > 0], 5)
+    batch = kernels.SparseRows.of_entries(*rows.nonzero(), rows[rows > 0], n_rows)
+    assert sparse.products(batch) == pytest.approx(rows @ model)
