@@ -105,6 +105,10 @@ class Idf:
         features, df = self._frequency_arrays
         return features[(df >= self.min_doc_freq) & (df < self.n_articles)]
 
+    def factors(self) -> np.ndarray:
+        """What `weigh` multiplies a count by, for every feature of the hash width."""
+        return self._scaler.getScalingVec().toArray()
+
     def weigh(self, counted: DataFrame, output: str = "vector") -> DataFrame:
         """Add the TF-IDF vector of each row's `counts`. Unknown features weigh nothing.
 

@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 
 from sensepick.functions import kernels
 from sensepick.functions.learners import KMeans, LeastSquares
+from sensepick.functions.packed_vectors import pack, unpack
 from sensepick.functions.tokens import EnglishTokenizer
 from sensepick.operators import clustering, factorization, fallback, matrices, similarity, topics
 from sensepick.operators.classifier import TopicClassifier
@@ -95,3 +96,21 @@ def test_a_sparse_model_multiplies_in_slices_as_a_dense_one_does(monkeypatch, n_
     sparse = kernels.SparseMatrix((model > 0).sum(1), model.nonzero()[1], model[model > 0], 5)
     batch = kernels.SparseRows.of_entries(*rows.nonzero(), rows[rows > 0], n_rows)
     assert sparse.products(batch) == pytest.approx(rows @ model)
+
+
+def test_packed_vectors_are_small_and_come_back_bit_for_bit():
+    idf = np.random.default_rng(0).random(HASH_WIDTH) + 0.01
+    features = [[0, 5, HASH_WIDTH - 1], [], [0, 1, 2, 3, 4]]
+    counts = [[1, 15, 2], [], [16, 30, 31, 1, 100_000]]
+    weights = [list(idf[own] * tfs) for own, tfs in zip(features, counts)]
+    packed = pack(pa.array(features), pa.array(weights), idf)
+    assert len(packed[0].as_py()) == 9
+    assert [part.to_pylist() for part in unpack(packed, idf)] == [features, weights]
+
+
+def test_groups_cut_into_bands_are_compared_completely(small, monkeypatch):
+    monkeypatch.setattr(similarity, "PACKED_TILE_ROWS", 2)
+    monkeypatch.setattr(similarity, "BLOCK_ROWS", 1)
+    monkeypatch.setattr(similarity, "BAND_BLOCKS", 3)
+    found = similarity.confusable_senses(small.index())
+    assert_same_rows(found, expected(small.data_dir, "confusable_senses"))
