@@ -57,6 +57,17 @@ def test_a_fit_keeps_one_copy_of_its_model_and_no_shuffle_files(spark, matrix):
     assert input_bytes(fitted.model().table) < 1.5 * N_FEATURES * 50 * 4
 
 
+def test_a_pass_of_k_means_sends_only_the_current_centres(spark, matrix):
+    learner = KMeans(matrix.limit(10).toArrow())
+    with matrices.fitting(matrix, N_FEATURES, learner) as start:
+        fitted = start.advance(2)
+        files, sent = shuffle_files(spark), shuffled_bytes(spark)
+        fitted.advance(1)
+        assert not files_left(spark, files)
+    there_and_back = 2 * start.n_blocks * N_FEATURES * 10 * 8
+    assert 0 < shuffled_bytes(spark) - sent < there_and_back
+
+
 FITS = {
     "evaluate_topic_model": topics.evaluate_topic_model,
     "article_factors": factorization.article_factors,
