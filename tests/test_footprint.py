@@ -86,6 +86,24 @@ def test_no_job_needs_the_shuffle_files_of_several_iterations(small, name):
     assert max(plan.count("FlatMapCoGroupsInArrow") for plan in plans) == 1
 
 
+def test_hits_of_the_fallback_carry_only_the_features_asked_for(spark):
+    words = " ".join(map("".join, itertools.product("abcde", repeat=3)))
+    texts = [f"'''Page {n}''' red fox {words}" + " pad" * n for n in range(12)]
+    texts += [f"'''Den''' red fox forest {words}", "'''Wood''' forest red"]
+    pages = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    index = Index.build(pages, EnglishTokenizer(), keep_tokens=True)
+    asked = [(1, "red fox", "forest"), (2, "Fox, red", None)]
+    requests = spark.createDataFrame(asked, "query_id bigint, keyword string, category string")
+    scoring = mock.patch.object(fallback.search, "score_senses", wraps=fallback.search.score_senses)
+    with scoring as score_senses:
+        found = fallback.fallback_search(index, requests, limit=2).toArrow()
+    assert [row[:3] for row in rows_of(found)] == [(1, 1, 12), (1, 2, 0), (2, 1, 0), (2, 2, 1)]
+    hits = score_senses.call_args.args[1].selectExpr("doc_id", "size(vector.features)")
+    assert rows_of(hits) == [(0, 0), (1, 0), (12, 1)]
+    with mock.patch.object(fallback, "MAX_LISTED_FEATURES", 0):
+        assert_same_rows(fallback.fallback_search(index, requests, limit=2), found)
+
+
 def test_a_broadcast_classifier_holds_only_the_pairs_that_it_saw(spark):
     features = "sequence(int(id) * 5000, int(id) * 5000 + 4999)"
     vector = f"named_struct('features', {features}, 'weights', array_repeat(1D, 5000)) AS vector"
