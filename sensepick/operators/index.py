@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from sensepick.functions.tokens import Tokenizer
 from sensepick.operators import corpus, features
-from sensepick.operators.classifier import TopicClassifier, labelled_vectors
+from sensepick.operators.classifier import TopicClassifier
 from sensepick.operators.features import Idf
 from sensepick.operators.partitioning import use_all_cores
 from sensepick.settings import DEFAULTS, Settings
@@ -59,7 +59,9 @@ class Index:
 
     def trained_on(self, labels: DataFrame) -> "Index":
         """This index with a classifier trained on `doc_id` and `topic` rows."""
-        labelled = labelled_vectors(self.articles, labels)
+        # Counts shuffle in about half the bytes of their weights, so they are weighted afterwards.
+        known = labels.where("topic IS NOT NULL").select("doc_id", "topic")
+        labelled = self.idf.weigh(known.join(self.articles.select("doc_id", "counts"), "doc_id"))
         return replace(self, classifier=TopicClassifier.fit(labelled, self.settings.smoothing))
 
     def vectorize(self, rows: DataFrame, text: str, output: str = "vector") -> DataFrame:

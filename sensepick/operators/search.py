@@ -61,10 +61,11 @@ def contenders(index: Index, asked: DataFrame | None = None, copies: int = 1) ->
     Articles with one and the same vector score alike and ties go to the lowest id, so leaving out
     the later ones changes no result, however often a page was copied.
     """
-    senses = links.senses(index.articles, "vector", asked=asked)
-    marked = senses.withColumn("fingerprint", vectors.fingerprint())
+    # Counts shuffle in about half the bytes of their weights, so no vector crosses a shuffle.
+    senses = index.idf.weigh(links.senses(index.articles, "counts", asked=asked))
+    marked = senses.withColumn("fingerprint", vectors.fingerprint()).drop("vector")
     firsts = top_per_group(marked, ["keyword", "fingerprint"], [F.col("doc_id")], copies)
-    return firsts.drop("fingerprint", "rank")
+    return index.idf.weigh(firsts).drop("counts", "fingerprint", "rank")
 
 
 def score_senses(

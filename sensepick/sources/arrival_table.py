@@ -64,7 +64,8 @@ class ArrivalTable:
         near = [part for part in self._parts if part.earliest <= latest and part.latest >= earliest]
         span = f"timestamp_micros({earliest}L) AND timestamp_micros({latest}L)"
         stored = self._read(near).where(f"received_at BETWEEN {span}")
-        return rows.distinct().join(stored.select(key), key, "anti")
+        # In this order, the join's shuffle also brings the copies together.
+        return rows.join(stored.select(key), key, "anti").distinct()
 
     @property
     def _parts(self) -> list[Part]:

@@ -11,7 +11,7 @@ from sensepick.operators.routing import Router
 from sensepick.sources.arrival_table import ArrivalTable
 from sensepick.sources.batch_table import Batch, BatchTable
 from sensepick.sources.index_store import IndexStore
-from sensepick.sources.scratch import materialize
+from sensepick.sources.scratch import materialize, transient_shuffles
 from sensepick.sources.tables import SEARCH_LOG
 from sensepick.streaming import micro_batches
 from sensepick.streaming.micro_batches import UNTIL_CAUGHT_UP, Pace
@@ -64,8 +64,11 @@ def start_counting_routes(
     seen = ArrivalTable(spark, f"{output}/seen", SEEN_SCHEMA)
 
     def count(rows: DataFrame, batch: Batch) -> None:
-        if seen.has(batch):
-            return
+        if not seen.has(batch):
+            with transient_shuffles(spark), transient_shuffles(rows.sparkSession):
+                count_new(rows, batch)
+
+    def count_new(rows: DataFrame, batch: Batch) -> None:
         searches = _new_searches(rows, seen)
         delay = "unix_micros(received_at) - unix_micros(submitted_at)"
         tallies = router.resolve(searches, "log_id").select(

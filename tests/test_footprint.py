@@ -143,3 +143,20 @@ def test_groups_cut_into_bands_are_compared_completely(small, monkeypatch):
     monkeypatch.setattr(similarity, "BAND_BLOCKS", 3)
     found = similarity.confusable_senses(small.index())
     assert_same_rows(found, expected(small.data_dir, "confusable_senses"))
+
+
+def test_counting_routes_keeps_no_shuffle_files_of_its_batches(
+    spark, small, stored_index, tmp_path
+):
+    log, output = str(tmp_path / "log"), str(tmp_path / "routes")
+    small.read(SEARCH_LOG).limit(20).write.parquet(log)
+    start, before = searches.micro_batches.start, set()
+
+    def start_noting_files(*arguments):
+        before.update(shuffle_files(spark))
+        return start(*arguments)
+
+    with mock.patch.object(searches.micro_batches, "start", start_noting_files):
+        searches.start_counting_routes(spark, stored_index, log, output).awaitTermination()
+    assert not files_left(spark, before)
+    assert searches.read_route_counts(spark, output).count() > 0
