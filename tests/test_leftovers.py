@@ -1,12 +1,17 @@
 """Steps of long jobs free the disk when they end."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from sensepick.functions.learners import LeastSquares
-from sensepick.operators import matrices
+from sensepick.operators import clustering, matrices
 from sensepick.settings import Settings
+from sensepick.sources.scratch import iterate, scratch_location
 from tests.support import assert_same_rows, shuffle_files
 from tests.test_footprint import files_left
 
@@ -18,6 +23,19 @@ def index(small):
     return replace(small.index(), settings=QUICK)
 
 
+def scratch_tables(spark) -> set[Path]:
+    folder = Path(urlparse(scratch_location(spark, "probe")).path).parent
+    return {mark.parent for mark in folder.rglob("_SUCCESS")}
+
+
+@contextmanager
+def tables_left(spark) -> Iterator[list[str]]:
+    """Once the block has ended, the labels of the scratch tables that it left behind."""
+    labels, before = [], scratch_tables(spark)
+    yield labels
+    labels += sorted(table.name.rsplit("-", 1)[0] for table in scratch_tables(spark) - before)
+
+
 def test_cached_blocks_keep_no_shuffle_files_and_can_still_be_rebuilt(spark, index):
     matrix, learner = matrices.of_vectors(index.articles), LeastSquares(2, 0.01, 0.01, seed=0)
     before, caches = shuffle_files(spark), spark.sparkContext._jsc.getPersistentRDDs
@@ -28,3 +46,21 @@ def test_cached_blocks_keep_no_shuffle_files_and_can_still_be_rebuilt(spark, ind
         (own,) = set(caches()) - others
         spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(own, True)
         assert_same_rows(start.advance(1).model().table, wanted)
+
+
+def test_lda_keeps_only_its_last_model(spark, index):
+    with tables_left(spark) as left:
+        clustering.lda_topics(index, k=2, iterations=2)
+    assert left == ["documents", "shards"]
+
+
+def test_a_loop_drops_each_table_once_the_next_is_stored(spark, index):
+    before, n_stored = scratch_tables(spark), []
+
+    def step(rows):
+        n_stored.append(len(scratch_tables(spark) - before))
+        return rows.selectExpr("doc_id + 1 AS doc_id")
+
+    ids = index.articles.select("doc_id")
+    assert_same_rows(iterate(ids, step, 3, "ids"), ids.selectExpr("doc_id + 3 AS doc_id"))
+    assert n_stored == [1, 1, 1]
