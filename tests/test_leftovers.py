@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import pytest
 
 from sensepick.functions.learners import LeastSquares
-from sensepick.operators import clustering, matrices
+from sensepick.operators import clustering, matrices, topics
 from sensepick.settings import Settings
 from sensepick.sources.scratch import iterate, scratch_location
 from tests.support import assert_same_rows, shuffle_files
@@ -64,3 +64,11 @@ def test_a_loop_drops_each_table_once_the_next_is_stored(spark, index):
     ids = index.articles.select("doc_id")
     assert_same_rows(iterate(ids, step, 3, "ids"), ids.selectExpr("doc_id + 3 AS doc_id"))
     assert n_stored == [1, 1, 1]
+
+
+def test_a_trial_of_a_rank_leaves_only_its_score(spark, index):
+    before = shuffle_files(spark)
+    with tables_left(spark) as left:
+        scores = topics.compare_ranks(index, [2, 3])
+    assert left == ["score", "score"] and not files_left(spark, before)
+    assert [row.rank for row in scores.collect()] == [2, 3]
