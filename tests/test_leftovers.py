@@ -72,3 +72,18 @@ def test_a_trial_of_a_rank_leaves_only_its_score(spark, index):
         scores = topics.compare_ranks(index, [2, 3])
     assert left == ["score", "score"] and not files_left(spark, before)
     assert [row.rank for row in scores.collect()] == [2, 3]
+
+
+def test_learning_topics_keeps_no_factors(spark, index):
+    with tables_left(spark) as left:
+        learned = topics.learn_topics(index)
+    assert left == ["topics"]
+    assert learned.count() == matrices.of_vectors(index.articles).count()
+
+
+def test_scoring_the_topic_model_leaves_only_its_predictions(spark, index):
+    before = shuffle_files(spark)
+    with tables_left(spark) as left:
+        scored = topics.evaluate_topic_model(index)
+    assert left == ["predictions"] and not files_left(spark, before)
+    assert len(scored.collect()) == matrices.of_vectors(index.articles).count()
