@@ -9,13 +9,16 @@ from urllib.parse import urlparse
 import pytest
 
 from sensepick.functions.learners import LeastSquares
+from sensepick.jobs import answering
 from sensepick.operators import clustering, matrices, topics
 from sensepick.settings import Settings
 from sensepick.sources.scratch import iterate, scratch_location
+from sensepick.sources.tables import ARTICLES, SEARCH_REQUESTS
 from tests.support import assert_same_rows, shuffle_files
 from tests.test_footprint import files_left
 
 QUICK = Settings(rank=2, iterations=1)
+TRAINING_TABLES = {"articles", "frequencies", "shards", "documents", "topics", "topic-weights"}
 
 
 @pytest.fixture(scope="module")
@@ -87,3 +90,11 @@ def test_scoring_the_topic_model_leaves_only_its_predictions(spark, index):
         scored = topics.evaluate_topic_model(index)
     assert left == ["predictions"] and not files_left(spark, before)
     assert len(scored.collect()) == matrices.of_vectors(index.articles).count()
+
+
+def test_searching_a_dump_keeps_no_second_copy_of_its_index(spark, small, index, tmp_path):
+    locations = small.location(ARTICLES), small.location(SEARCH_REQUESTS), str(tmp_path)
+    with tables_left(spark) as left:
+        answers = answering.search_end_to_end(spark, *locations, index.tokenizer, QUICK)
+    assert TRAINING_TABLES.isdisjoint(left)
+    assert answers.count() == small.read(SEARCH_REQUESTS).count()
