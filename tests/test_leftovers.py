@@ -98,3 +98,12 @@ def test_searching_a_dump_keeps_no_second_copy_of_its_index(spark, small, index,
         answers = answering.search_end_to_end(spark, *locations, index.tokenizer, QUICK)
     assert TRAINING_TABLES.isdisjoint(left)
     assert answers.count() == small.read(SEARCH_REQUESTS).count()
+
+
+def test_searching_text_files_keeps_no_second_copy_of_its_index(spark, small, index, tmp_path):
+    locations = str(tmp_path / "text"), small.location(SEARCH_REQUESTS), str(tmp_path / "search")
+    small.articles().select("text").write.text(locations[0])
+    with tables_left(spark) as left:
+        answers = answering.search_text_dump(spark, *locations, index.tokenizer, QUICK, min_parts=2)
+    assert TRAINING_TABLES.isdisjoint(left)
+    assert answers.count() == small.read(SEARCH_REQUESTS).count()
