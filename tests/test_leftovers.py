@@ -9,11 +9,12 @@ from urllib.parse import urlparse
 import pytest
 
 from sensepick.functions.learners import LeastSquares
-from sensepick.jobs import answering
+from sensepick.jobs import answering, indexing
 from sensepick.operators import clustering, matrices, topics
 from sensepick.settings import Settings
+from sensepick.sources.index_store import IndexStore
 from sensepick.sources.scratch import iterate, scratch_location
-from sensepick.sources.tables import ARTICLES, SEARCH_REQUESTS
+from sensepick.sources.tables import ARTICLE_EDITS, ARTICLES, SEARCH_REQUESTS
 from tests.support import assert_same_rows, shuffle_files
 from tests.test_footprint import files_left
 
@@ -107,3 +108,14 @@ def test_searching_text_files_keeps_no_second_copy_of_its_index(spark, small, in
         answers = answering.search_text_dump(spark, *locations, index.tokenizer, QUICK, min_parts=2)
     assert TRAINING_TABLES.isdisjoint(left)
     assert answers.count() == small.read(SEARCH_REQUESTS).count()
+
+
+def test_folding_in_edits_leaves_only_what_it_publishes(spark, small, index, tmp_path):
+    stored, feed = str(tmp_path / "index"), small.location(ARTICLE_EDITS)
+    IndexStore(spark, stored).save(index)
+    before = shuffle_files(spark)
+    with tables_left(spark) as left:
+        indexing.factorize_index(spark, stored)
+        placed = indexing.fold_in_edits(spark, stored, feed, str(tmp_path / "factors"))
+    assert left == [] and not files_left(spark, before)
+    assert {len(row.factors) for row in placed.collect()} == {QUICK.rank}
