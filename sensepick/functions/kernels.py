@@ -109,7 +109,8 @@ class SparseMatrix:
     def __init__(
         self, sizes: np.ndarray, columns: np.ndarray, values: np.ndarray, width: int
     ) -> None:
-        self.starts = np.append(0, np.cumsum(sizes)).astype(np.int32)
+        self.starts = np.zeros(len(sizes) + 1, np.int32)
+        np.cumsum(sizes, dtype=np.int32, out=self.starts[1:])
         self.columns = columns
         self.values = values
         self.width = width

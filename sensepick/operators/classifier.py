@@ -19,6 +19,7 @@ from sensepick.functions.kernels import SparseMatrix, SparseRows
 from sensepick.operators.partitioning import input_bytes, salted_join
 from sensepick.settings import DEFAULTS, HASH_WIDTH
 from sensepick.sources.scratch import materialize
+from sensepick.sources.shared_arrays import share
 
 # Every vector is scored against every topic, so labels with more values are taken for a mistake.
 MAX_TOPICS = 100_000
@@ -110,8 +111,8 @@ class TopicClassifier:
             f"log_likelihood - {_by_topic(self.topics, 'log_unseen')} AS gain",
         )
 
-    def _gain_matrix(self) -> SparseMatrix:
-        """A row of gains for each feature. Only those seen in training take up memory."""
+    def _gain_cells(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The arrays of a `SparseMatrix` with a row of gains for each feature."""
         cells = self._gains().selectExpr("feature", "tinyint(slot) AS slot", "gain")
         n_pieces = min(input_bytes(cells) // FETCH_BYTES + 1, len(self.topics))
         span = math.ceil(HASH_WIDTH / n_pieces)
@@ -121,18 +122,18 @@ class TopicClassifier:
             sizes += np.bincount(piece["feature"].to_numpy(), minlength=HASH_WIDTH)
             slots.append(piece["slot"].to_numpy())
             gains.append(piece["gain"].to_numpy())
-        return SparseMatrix(sizes, np.concatenate(slots), np.concatenate(gains), len(self.topics))
+        return sizes.astype(np.uint8), np.concatenate(slots), np.concatenate(gains)
 
     @cached_property
     def _predict(self):
-        """A vectorized function that holds the broadcast model, so predicting shuffles nothing."""
-        model = self.likelihoods.sparkSession.sparkContext.broadcast(self._gain_matrix())
+        """A vectorized function over its executor's copy of the model, so it shuffles nothing."""
+        cells = share(self.likelihoods.sparkSession, self._gain_cells())
         numbers, priors, unseen = map(np.array, zip(*self.topics))
 
         @F.arrow_udf(PREDICTION_TYPE)
         def predict_topic(features: pa.Array, weights: pa.Array) -> pa.Array:
             batch = SparseRows.of_features(features, weights)
-            gains = model.value.products(batch)
+            gains = SparseMatrix(*cells(), len(numbers)).products(batch)
             scores = priors + np.outer(batch.row_sums(batch.weights), unseen) + gains
             slots = (scores >= scores.max(axis=1, keepdims=True) - TIE_MARGIN).argmax(axis=1)
             return pa.StructArray.from_arrays(
