@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, expected
 
 PREDICTING = [
     "same_topic",
+    "predict_topic",
 ]
 
 
