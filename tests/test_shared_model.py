@@ -7,6 +7,8 @@ import pytest
 
 from sensepick import plans
 from sensepick.sources import shared_arrays
+from sensepick.sources.tables import SEARCH_LOG
+from sensepick.streaming import searches
 from tests.support import assert_same_rows, expected
 
 PREDICTING = [
@@ -41,3 +43,14 @@ def test_workers_map_large_arrays_instead_of_copying_them(spark):
 def test_a_query_copies_no_large_classifier_to_its_workers(spark, small_dir, broadcast, name):
     assert_same_rows(plans.catalog()[name](spark, small_dir), expected(small_dir, name))
     broadcast.assert_not_called()
+
+
+def test_answering_a_stream_copies_no_large_classifier_to_its_workers(
+    spark, small, stored_index, broadcast, tmp_path
+):
+    log, output = str(tmp_path / "log"), str(tmp_path / "answers")
+    small.read(SEARCH_LOG).write.parquet(log)
+    searches.start_answering(spark, stored_index, log, output).awaitTermination()
+    wanted = expected(small.data_dir, "resolve_query_log").drop_columns("search_date")
+    assert_same_rows(searches.read_answers(spark, output).drop("submitted_at"), wanted)
+    broadcast.assert_not_called()
