@@ -15,6 +15,7 @@ PREDICTING = [
     "same_topic",
     "predict_topic",
     "resolve_query_log",
+    "search_quality",
 ]
 
 
