@@ -16,6 +16,7 @@ PREDICTING = [
     "predict_topic",
     "resolve_query_log",
     "search_quality",
+    "category_topics",
 ]
 
 
