@@ -7,8 +7,8 @@ import pytest
 
 from sensepick import plans
 from sensepick.sources import shared_arrays
-from sensepick.sources.tables import SEARCH_LOG
-from sensepick.streaming import searches
+from sensepick.sources.tables import ARTICLE_EDITS, SEARCH_LOG
+from sensepick.streaming import pages, searches
 from tests.support import assert_same_rows, expected
 
 PREDICTING = [
@@ -57,3 +57,20 @@ def test_answering_a_stream_copies_no_large_classifier_to_its_workers(
     wanted = expected(small.data_dir, "resolve_query_log").drop_columns("search_date")
     assert_same_rows(searches.read_answers(spark, output).drop("submitted_at"), wanted)
     broadcast.assert_not_called()
+
+
+def test_classifying_edits_copies_no_large_classifier_to_its_workers(
+    spark, small, stored_index, broadcast, tmp_path, monkeypatch
+):
+    feed = str(tmp_path / "feed")
+    small.read(ARTICLE_EDITS).write.parquet(feed)
+
+    def classified(output: str):
+        pages.start_classifying_edits(spark, stored_index, feed, output).awaitTermination()
+        return pages.read_edit_topics(spark, output)
+
+    from_files = classified(str(tmp_path / "mapped"))
+    broadcast.assert_not_called()
+    monkeypatch.setattr(shared_arrays, "MAX_COPIED_BYTES", 1 << 30)
+    assert from_files.count() > 0
+    assert_same_rows(from_files, classified(str(tmp_path / "copied")))
