@@ -17,6 +17,7 @@ PREDICTING = [
     "resolve_query_log",
     "search_quality",
     "category_topics",
+    "topic_accuracy",
 ]
 
 
