@@ -51,11 +51,11 @@ class SparseRows:
         return SparseRows(*(part.to_numpy() for part in parts))
 
     @staticmethod
-    def of_features(features: pa.Array, weights: pa.Array) -> "SparseRows":
-        """Rows whose columns are the features themselves."""
+    def slices_of(features: pa.Array, weights: pa.Array) -> Iterator[tuple[slice, "SparseRows"]]:
+        """A batch in slices of bounded size, whose columns are the features themselves."""
         sizes = pc.list_value_length(features).fill_null(0)
         parts = sizes, pc.list_flatten(features), pc.list_flatten(weights)
-        return SparseRows(*(part.to_numpy() for part in parts))
+        return _slices(*(part.to_numpy() for part in parts))
 
     @staticmethod
     def of_entries(
@@ -103,6 +103,17 @@ class SparseRows:
                 yield rows, starts[rows, None] + steps * is_real, is_real
 
 
+def _slices(
+    sizes: np.ndarray, columns: np.ndarray, weights: np.ndarray
+) -> Iterator[tuple[slice, SparseRows]]:
+    """Runs of whole rows with about `_SLICE_ENTRIES` entries, each with its place among all."""
+    bounds = np.append(0, np.cumsum(sizes))
+    firsts = np.unique(bounds[:-1] // _SLICE_ENTRIES, return_index=True)[1]
+    for first, end in itertools.pairwise([*firsts, len(sizes)]):
+        rows, entries = slice(first, end), slice(bounds[first], bounds[end])
+        yield rows, SparseRows(sizes[rows], columns[entries], weights[entries])
+
+
 class SparseMatrix:
     """A matrix of a few columns that holds only its non-zero cells, `sizes[i]` in row `i`."""
 
@@ -117,24 +128,23 @@ class SparseMatrix:
 
     def take(self, rows: np.ndarray) -> np.ndarray:
         """Some of the rows in dense form."""
-        starts = self.starts[rows]
-        sizes = self.starts[rows + 1] - starts
-        cells = np.arange(sizes.sum()) + np.repeat(starts + sizes - np.cumsum(sizes), sizes)
-        offsets = np.repeat(np.arange(len(rows)) * self.width, sizes)
         dense = np.zeros((len(rows), self.width))
-        dense.ravel()[offsets + self.columns[cells]] = self.values[cells]
+        # The positions of cells take several times the cells' own size, so few are made at a time.
+        for first in range(0, len(rows), _GROUP_ENTRIES):
+            group = rows[first : first + _GROUP_ENTRIES]
+            starts = self.starts[group]
+            sizes = self.starts[group + 1] - starts
+            cells = np.arange(sizes.sum()) + np.repeat(starts + sizes - np.cumsum(sizes), sizes)
+            offsets = np.repeat(np.arange(first, first + len(group)) * self.width, sizes)
+            dense.ravel()[offsets + self.columns[cells]] = self.values[cells]
         return dense
 
     def products(self, batch: SparseRows) -> np.ndarray:
         """`batch.times` this matrix, of which only a bounded part is dense at any time."""
-        bounds = np.append(0, np.cumsum(batch.sizes))
-        firsts = np.unique(bounds[:-1] // _SLICE_ENTRIES, return_index=True)[1]
         products = np.zeros((len(batch.sizes), self.width))
-        for first, end in itertools.pairwise([*firsts, len(batch.sizes)]):
-            entries = slice(bounds[first], bounds[end])
-            columns, used = pd.factorize(batch.columns[entries])
-            part = SparseRows(batch.sizes[first:end], columns, batch.weights[entries])
-            products[first:end] = part.times(self.take(used))
+        for rows, part in _slices(batch.sizes, batch.columns, batch.weights):
+            part.columns, used = pd.factorize(part.columns)
+            products[rows] = part.times(self.take(used))
         return products
 
 

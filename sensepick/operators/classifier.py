@@ -132,9 +132,11 @@ class TopicClassifier:
 
         @F.arrow_udf(PREDICTION_TYPE)
         def predict_topic(features: pa.Array, weights: pa.Array) -> pa.Array:
-            batch = SparseRows.of_features(features, weights)
-            gains = SparseMatrix(*cells(), len(numbers)).products(batch)
-            scores = priors + np.outer(batch.row_sums(batch.weights), unseen) + gains
+            gains = SparseMatrix(*cells(), len(numbers))
+            scores = np.empty((len(features), len(numbers)))
+            for rows, part in SparseRows.slices_of(features, weights):
+                totals = part.row_sums(part.weights)
+                scores[rows] = priors + np.outer(totals, unseen) + gains.products(part)
             slots = (scores >= scores.max(axis=1, keepdims=True) - TIE_MARGIN).argmax(axis=1)
             return pa.StructArray.from_arrays(
                 [numbers[slots].astype(np.int32), scores[np.arange(len(slots)), slots]],
