@@ -143,7 +143,9 @@ class TopicClassifier:
                 ["topic", "log_score"],
             )
 
-        return predict_topic
+        # Otherwise Spark copies the call into each filter or join on the topic, and every copy
+        # takes a Python worker of its own in the same task.
+        return predict_topic.asNondeterministic()
 
     def _predict_by_join(self, rows: DataFrame, vector: str) -> DataFrame:
         """The same prediction through a shuffle join, with the common features salted."""

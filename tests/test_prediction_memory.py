@@ -1,14 +1,18 @@
 """What predicting topics holds in Python workers. Models and vectors are made up for the tests."""
 
+import re
 import tracemalloc
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
+from sensepick import plans
 from sensepick.functions import kernels
 from sensepick.operators.classifier import TopicClassifier
+from tests.support import physical_plan
 
 
 def with_peak_bytes(function: Callable, *arguments: object) -> tuple[object, int]:
@@ -45,3 +49,17 @@ def test_working_memory_does_not_grow_with_the_entries_of_a_batch(spark):
         assert predicted.field("log_score").to_numpy() == pytest.approx(wanted, rel=1e-10)
         peaks.append(peak)
     assert peaks[1] < 1.2 * peaks[0]
+
+
+def python_passes(result: DataFrame) -> int:
+    return len(re.findall(r"\(\d+\) ArrowEvalPython", physical_plan(result)))
+
+
+def test_a_filter_on_the_topic_starts_no_second_python_worker(small):
+    index = small.trained_index()
+    assert python_passes(index.with_topic(index.articles).where("topic > 0")) == 1
+
+
+@pytest.mark.parametrize("name", ["search_quality", "rank_within_topic"])
+def test_a_join_on_the_topic_predicts_each_side_once(spark, small_dir, name):
+    assert python_passes(plans.catalog()[name](spark, small_dir)) == 2
